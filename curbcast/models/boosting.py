@@ -4,14 +4,17 @@ Training is data-parallel histogram boosting (Friedman, 2001; Chen and Guestrin,
 sums residuals over all rows on the cluster, and the trees grow from those sums.
 
 Growing one tree after another would take a Spark job per tree level, a thousand for 200 trees. Here
-trees move through a pipeline instead. Each pass starts a small wave of trees, deepens every earlier
-wave by one level, and gives the oldest wave its leaf values. Each tree of a wave finds its splits
-on its own fold of the rows (Friedman, 2002), which keeps the trees different. Leaf values are
-Newton steps over all folds at the residuals that all earlier waves leave, shrunk by the learning
-rate. Two hundred trees then take 55 passes.
+trees move through a pipeline instead, and 200 take 55 passes. Each pass starts a small wave of
+trees, deepens every earlier wave by one level, and gives the oldest wave its leaf values.
+
+Only the splits are chosen ahead of time. Each tree of a wave finds them on its own fold of the rows
+(Friedman, 2002) and from a changing choice of inputs, which keeps the trees different.
+The leaf values are exactly those of sequential boosting: a Newton step over all folds, at the
+residuals that all earlier trees leave, shrunk by the learning rate.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -21,15 +24,18 @@ from pyspark.sql import functions as F
 
 from curbcast.errors import DamagedRecord
 from curbcast.models import inputs
-from curbcast.models.inputs import CATEGORICAL, MODEL_INPUTS, WIDTHS
+from curbcast.models.inputs import CATEGORICAL, MODEL_INPUTS, TREE_INPUTS, WIDTHS
 from curbcast.models.training_rows import TrainingRows
 from curbcast.models.trees import MAX_LEAVES, best_splits, grow, growth, leaf_index
+from curbcast.operators.features import HISTORY_FEATURES
 from curbcast.sources import formats
 from curbcast.sources.files import Location
 from curbcast.sources.journal import read_json, to_json
 
-# The trees of a wave see the same residuals, so together they may only take this much of a step.
-WAVE_STEP = 0.2
+# A wave is as large as these limits allow: on the sum of its learning rates, so that its splits are
+# not outdated when they are used; on its leaf combinations, in bits; and on its number of trees.
+MAX_WAVE_STEP = 0.4
+MAX_COMBINATION_BITS = 20
 MAX_WAVE_SIZE = 8
 # A Newton step overshoots where almost nothing was expected; it is limited on the log scale.
 MAX_LOG_STEP = 2.0
@@ -56,13 +62,24 @@ class BoostingParams:
         if not 0 <= self.l2_regularization < math.inf:
             raise ValueError("l2_regularization must be finite and not negative")
 
+    @property
+    def depth(self) -> int:
+        """The number of levels in which a tree is grown."""
+        return math.ceil(math.log2(self.max_leaf_nodes))
+
+    @property
+    def wave_size(self) -> int:
+        """The number of trees that each pass starts."""
+        by_step = max(math.floor(MAX_WAVE_STEP / self.learning_rate), 1)
+        return min(by_step, MAX_COMBINATION_BITS // self.depth, MAX_WAVE_SIZE)
+
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
     """Expected demand is the zone's level times the exponential of the summed leaf values."""
 
     params: BoostingParams
-    zone_levels: DataFrame
+    zone_profiles: DataFrame
     trees: list[np.ndarray]
     values: np.ndarray
 
@@ -78,13 +95,13 @@ class BoostedModel:
             by_row = bins.flatten().to_numpy().reshape(-1, len(WIDTHS))
             return pa.array(growth(index, values, by_row.T))
 
-        binned = inputs.with_bins(rows, self.zone_levels)
+        binned = inputs.with_bins(rows, self.zone_profiles)
         return binned.select(*rows.columns, (F.col("level") * factor("bins")).alias(output))
 
     def save(self, folder: Location) -> None:
         """Write the model, with its feature order, to a new folder."""
         staged = folder.staging()
-        formats.writer(self.zone_levels, "parquet").save((staged / "zone_levels").path)
+        formats.save(self.zone_profiles, staged / "zone_profiles")
         description = {
             "features": MODEL_INPUTS,
             "bins": WIDTHS,
@@ -106,7 +123,7 @@ class BoostedModel:
         leaves = (each.reshape(-1, math.ceil(cells / 8)) for each in packed)
         return cls(
             BoostingParams(**saved["params"]),
-            formats.read_folders(folder.spark, [folder / "zone_levels"], inputs.ZONE_LEVELS),
+            formats.read_folders(folder.spark, [folder / "zone_profiles"], inputs.ZONE_PROFILES),
             [np.unpackbits(each, axis=1, count=cells).astype(bool) for each in leaves],
             np.array(saved["values"]),
         )
@@ -115,29 +132,28 @@ class BoostedModel:
 def fit(rows: DataFrame, params: BoostingParams) -> BoostedModel:
     """Learn ``target_trip_count`` from the zone and the features of stored feature rows."""
     row_count = inputs.count_checked_targets(rows)
-    levels = inputs.zone_levels(rows)
-    wave_size = min(max(math.floor(WAVE_STEP / params.learning_rate), 1), MAX_WAVE_SIZE)
-    with TrainingRows(inputs.with_bins(rows, levels), row_count, wave_size, params.seed) as data:
-        return BoostedModel(params, levels, *_boost(data, params, wave_size))
+    profiles = inputs.zone_profiles(rows)
+    binned = inputs.with_bins(rows, profiles)
+    with TrainingRows(binned, row_count, params.wave_size, params.seed) as data:
+        return BoostedModel(params, profiles, *_boost(data, params))
 
 
-def _boost(
-    data: TrainingRows, params: BoostingParams, wave_size: int
-) -> tuple[list[np.ndarray], np.ndarray]:
+def _boost(data: TrainingRows, params: BoostingParams) -> tuple[list[np.ndarray], np.ndarray]:
     """The finished trees and the values of all their leaves."""
-    depth = math.ceil(math.log2(params.max_leaf_nodes))
-    growing: list[list[np.ndarray]] = [[] for _ in range(wave_size)]
+    random = np.random.default_rng(params.seed)
+    growing: list[list[np.ndarray]] = [[] for _ in range(params.wave_size)]
     trees: list[np.ndarray] = []
     values = np.zeros(0)
     absorbed_trees = absorbed_leaves = 0
     best_loss, best_size = math.inf, 0
 
-    for number in range(math.ceil(params.max_iter / wave_size) + depth):
-        unstarted = max(params.max_iter - number * wave_size, 0)
+    for number in range(math.ceil(params.max_iter / params.wave_size) + params.depth):
+        unstarted = max(params.max_iter - number * params.wave_size, 0)
         for own in growing[:unstarted]:
             own.append(np.ones((1, sum(WIDTHS)), bool))
-        grown = [own.pop(0) for own in growing if own] if number >= depth else []
-        sums = data.measure(trees[absorbed_trees:], values[absorbed_leaves:], grown, growing)
+        grown = [own.pop(0) for own in growing if own] if number >= params.depth else []
+        recent = trees[absorbed_trees:], values[absorbed_leaves:]
+        sums = data.measure(*recent, grown, growing, [_offered_inputs(random) for _ in growing])
 
         if sums.held_out_deviance <= best_loss:
             best_loss, best_size = sums.held_out_deviance, len(trees)
@@ -145,7 +161,7 @@ def _boost(
             return trees[:best_size], values[: sum(map(len, trees[:best_size]))]
 
         trees += grown
-        values = np.concatenate([values, _leaf_values(sums.leaves, params)])
+        values = np.concatenate([values, *_leaf_values(sums.by_leaf_combination, params)])
         growing = [_deepen(*each, params) for each in zip(growing, sums.histograms_by_fold)]
         if len(trees) - absorbed_trees >= _ABSORB_AFTER_TREES:
             data.absorb(trees, values)
@@ -153,13 +169,36 @@ def _boost(
     return trees, values
 
 
-def _leaf_values(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
-    residual, expected = sums
-    step = residual / np.maximum(expected + params.l2_regularization, np.finfo(np.float32).tiny)
-    return params.learning_rate * np.clip(step, -MAX_LOG_STEP, MAX_LOG_STEP)
-
-
-def _deepen(trees: list[np.ndarray], sums: np.ndarray, params: BoostingParams) -> list[np.ndarray]:
+def _offered_inputs(random: np.random.Generator) -> list[int]:
+    """The history inputs say much the same, so each level of a tree is offered one of them."""
+    withheld = random.permutation(HISTORY_FEATURES)[1:]
+    return [place for place, name in enumerate(TREE_INPUTS) if name not in withheld]
+
+
+def _leaf_values(sums: np.ndarray, params: BoostingParams) -> Iterator[np.ndarray]:
+    """The leaf values of a wave's trees, one tree after another.
+
+    All rows of a leaf combination are scaled by the same factors, so its two sums are enough to
+    carry each tree's effect on to the next without another pass.
+    """
+    leaf_counts = sums.shape[1:]
+    if not leaf_counts:
+        return
+    occupied = np.flatnonzero(sums[1] > 0)
+    residual, expected = sums.reshape(2, -1)[:, occupied]
+    actual = residual + expected
+    for leaves, leaf_count in zip(np.unravel_index(occupied, leaf_counts), leaf_counts):
+        slope = np.bincount(leaves, actual - expected, leaf_count)
+        curvature = np.bincount(leaves, expected, leaf_count) + params.l2_regularization
+        step = slope / np.maximum(curvature, np.finfo(np.float32).tiny)
+        values = params.learning_rate * np.clip(step, -MAX_LOG_STEP, MAX_LOG_STEP)
+        expected = expected * np.exp(values[leaves])
+        yield values
+
+
+def _deepen(
+    trees: list[np.ndarray], sums: dict[int, np.ndarray], params: BoostingParams
+) -> list[np.ndarray]:
     gains, sides = best_splits(sums, WIDTHS, CATEGORICAL, params.l2_regularization)
     ends = np.cumsum([len(tree) for tree in trees], dtype=int)
     per_tree = zip(trees, np.split(gains, ends), np.split(sides, ends))

@@ -1,13 +1,19 @@
 """Checks on training targets, and the binned form in which trees see a feature row.
 
-The zone is a category, never a number. Every zone has its own level (its mean training demand),
-from which predictions start and against which history is measured, so one tree serves quiet and
-busy zones alike. Trees can also single out zones: each of the busiest is a category of its own,
-and the others share one with zones of similar level. The trees thus stay the same size however
-many zones there are, while the levels stay a distributed table.
+The zone is a category, never a number, and enters the model in three ways:
+
+- Its level, the mean training demand, is where predictions start and what history is measured
+  against, so one tree serves quiet and busy zones alike.
+- Its rhythm, the usual demand at each hour of the day, lets one split treat all zones at their own
+  peak alike, whenever that is.
+- Trees can single out zones. Each of the busiest is a category of its own, and the others share one
+  with zones of similar level.
+
+The trees thus stay the same size however many zones there are, while the zones' profiles stay a
+distributed table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast import schemas
@@ -16,15 +22,22 @@ from curbcast.operators.features import FEATURES, HISTORY_FEATURES, TARGET
 from curbcast.session import materialize
 
 MODEL_INPUTS = ("zone_id", *FEATURES)
-ZONE_LEVELS = "zone_id bigint, level double, category int"
+ZONE_PROFILES = "zone_id bigint, level double, rhythm array<double>, category int"
 
 OWN_CATEGORIES = 224
 _LEVEL_BANDS = 32
-_HISTORY_BINS = 64
+_DEMAND_BINS = 64
 
-# The number of bins of each model input, and whether their order has a meaning.
-WIDTHS = (_LEVEL_BANDS + OWN_CATEGORIES, 24, 7, 2, *[_HISTORY_BINS] * len(HISTORY_FEATURES))
-CATEGORICAL = tuple(name == "zone_id" for name in MODEL_INPUTS)
+# What trees can split on, with the number of bins. Only the categories have no order.
+TREE_INPUTS = {
+    "category": _LEVEL_BANDS + OWN_CATEGORIES,
+    "hour": 24,
+    "day_of_week": 7,
+    "is_weekend": 2,
+    **dict.fromkeys(("usual", *HISTORY_FEATURES), _DEMAND_BINS),
+}
+WIDTHS = tuple(TREE_INPUTS.values())
+CATEGORICAL = tuple(name == "category" for name in TREE_INPUTS)
 
 
 def count_checked_targets(rows: DataFrame) -> int:
@@ -41,38 +54,46 @@ def count_checked_targets(rows: DataFrame) -> int:
     return total
 
 
-def zone_levels(rows: DataFrame) -> DataFrame:
-    """Each training zone's level, and its ``category`` if it has one to itself."""
+def zone_profiles(rows: DataFrame) -> DataFrame:
+    """Each training zone's level and rhythm, and its ``category`` if it has one to itself."""
+    hours = rows.groupBy("zone_id", "hour").agg(
+        F.sum(TARGET).cast("double").alias("total"), F.count("*").alias("n")
+    )
     # Half a pickup keeps the level of a zone without any above zero.
-    level = (F.sum(TARGET) + 0.5) / F.count("*")
-    levels = materialize(rows.groupBy("zone_id").agg(level.cast("double").alias("level")))
-    busiest = levels.orderBy(F.desc("level"), "zone_id").limit(OWN_CATEGORIES).collect()
+    zones = hours.groupBy("zone_id").agg(
+        F.expr("(sum(total) + 0.5) / sum(n) AS level"),
+        F.expr("map_from_entries(collect_list(struct(hour, total / n))) AS means"),
+    )
+    # An hour's mean rests on few days, so it is blended with its two neighbours.
+    blend = " + ".join(f"coalesce(means[pmod(h + {step}, 24)], level)" for step in (-1, 0, 0, 1))
+    rhythm = f"transform(sequence(0, 23), h -> ({blend}) / 4) AS rhythm"
+    profiles = materialize(zones.selectExpr("zone_id", "level", rhythm))
+    busiest = profiles.orderBy(F.desc("level"), "zone_id").limit(OWN_CATEGORIES).collect()
     ids = F.split(F.lit(",".join(str(zone.zone_id) for zone in busiest)), ",")
     place = F.array_position(ids, F.col("zone_id").cast("string")).cast("int")
-    return levels.withColumn("category", F.when(place > 0, place + _LEVEL_BANDS - 1))
+    return profiles.withColumn("category", F.when(place > 0, place + _LEVEL_BANDS - 1))
 
 
-def _log_bin(ratio: Column, steps: int, centre: int, width: int) -> Column:
+def _log_bin(ratio: str, steps: int, centre: int, width: int) -> str:
     """Bins that grow by a constant factor, ``steps`` per factor e; 1 falls into bin ``centre``."""
-    return F.least(F.greatest(F.floor(steps * F.log(ratio)) + centre, F.lit(0)), F.lit(width - 1))
+    return f"least(greatest(floor({steps} * ln({ratio})) + {centre}, 0), {width - 1})"
 
 
-def with_bins(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add each row's ``level`` and its ``bins`` in the order of ``MODEL_INPUTS``.
+def with_bins(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each row's ``level`` and its ``bins`` in the order of ``TREE_INPUTS``.
 
-    A zone that training never saw takes its level from its last 24 hours.
+    A zone that training never saw takes its level from its last 24 hours, and its usual demand from
+    the same hour a day and a week ago.
     """
     schemas.require_columns(rows, MODEL_INPUTS, "the model input")
-    unseen = F.greatest("rolling_mean_24h", F.lit(0.5 / 24))
-    category = F.coalesce("category", _log_bin(F.col("level"), 2, 16, _LEVEL_BANDS))
-    history = [
-        _log_bin(F.expr(f"(greatest({name}, 0) + 0.5) / (level + 0.5)"), 12, 40, _HISTORY_BINS)
-        for name in HISTORY_FEATURES
-    ]
-    bins = F.array(category, "hour", "day_of_week", "is_weekend", *history)
-    return (
-        rows.join(levels, "zone_id", "left")
-        .withColumn("level", F.coalesce("level", unseen))
-        .withColumn("bins", bins.cast("array<smallint>"))
-        .drop("category")
-    )
+    of_zone = {
+        "level": F.expr("coalesce(level, greatest(rolling_mean_24h, 0.5D / 24))"),
+        "usual": F.expr("coalesce(rhythm[hour], (lag_24h + lag_168h) / 2)"),
+    }
+    binned = {"category": f"coalesce(category, {_log_bin('level', 2, 16, _LEVEL_BANDS)})"}
+    for name in ("usual", *HISTORY_FEATURES):
+        against_level = f"(greatest({name}, 0) + 0.5) / (level + 0.5)"
+        binned[name] = _log_bin(against_level, 12, 40, _DEMAND_BINS)
+    bins = ", ".join(f"smallint({binned.get(name, name)})" for name in TREE_INPUTS)
+    profiled = rows.join(profiles, "zone_id", "left").withColumns(of_zone)
+    return profiled.select(*rows.columns, "level", F.expr(f"array({bins}) AS bins"))

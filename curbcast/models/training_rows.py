@@ -2,17 +2,19 @@
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbcast.models.inputs import WIDTHS
-from curbcast.models.trees import growth, histograms, leaf_index, leaf_sums
+from curbcast.models.trees import growth, histograms, leaf_combinations, leaf_index
 from curbcast.operators.features import TARGET
 from curbcast.session import materialize
 
@@ -27,8 +29,14 @@ MAX_ROWS_PER_TASK = 4_000_000
 # No task, and not the application either, adds up more partial sums than this.
 MERGE_FAN_IN = 32
 
-_BLOCKS = "fold int, bins binary, counts binary"
-_PARTIAL_SUMS = "sums binary"
+_BLOCKS = StructType().add("fold", "integer").add("bins", "binary").add("counts", "binary")
+_PARTIAL = StructType().add("places", "binary").add("sums", "binary")
+
+
+def fold_of(folds: int, seed: int) -> Column:
+    """A row's fold, or ``HELD_OUT``. It depends on the row alone, so a retry deals the same."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "zone_id", "hour_start"), HELD_OUT_ONE_IN * folds)
+    return F.when(lot < folds, HELD_OUT).otherwise(lot % folds)
 
 
 @dataclass(frozen=True)
@@ -36,8 +44,8 @@ class Sums:
     """What one pass measures. The first axis of the arrays is residual and expected count."""
 
     held_out_deviance: float
-    leaves: np.ndarray
-    histograms_by_fold: list[np.ndarray]
+    by_leaf_combination: np.ndarray
+    histograms_by_fold: list[dict[int, np.ndarray]]
 
 
 class TrainingRows:
@@ -54,10 +62,8 @@ class TrainingRows:
         self._tasks = max(
             2, min(slots, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK)
         )
-        lot = F.pmod(F.xxhash64(F.lit(seed), "zone_id", "hour_start"), HELD_OUT_ONE_IN * folds)
-        fold = F.when(lot < folds, HELD_OUT).otherwise(lot % folds)
         rows = (
-            binned.withColumn("fold", fold)
+            binned.withColumn("fold", fold_of(folds, seed))
             .repartition(self._tasks, "zone_id", "hour_start")
             .sortWithinPartitions("fold", "zone_id", "hour_start")
             .select("fold", "bins", F.col(TARGET).cast("double"), "level")
@@ -103,35 +109,45 @@ class TrainingRows:
         recent_values: np.ndarray,
         grown: Sequence[np.ndarray],
         growing_by_fold: Sequence[Sequence[np.ndarray]],
+        offered_by_fold: Sequence[Sequence[int]],
     ) -> Sums:
         """One pass over all rows, after applying the ``recent`` trees that are not yet absorbed.
 
-        Trees that are ``grown`` get their leaves summed over all folds. Growing trees get
-        histograms over their own fold. The sums' size depends on the trees, not on the rows.
+        For the ``grown`` trees, all folds are summed by the combination of leaves that a row lies
+        in. Growing trees get histograms of the offered inputs over their own fold. The size of the
+        sums depends on the trees and not on the rows.
         """
         recent_index, grown_index = leaf_index(recent, WIDTHS), leaf_index(grown, WIDTHS)
         growing_index = [leaf_index(trees, WIDTHS) for trees in growing_by_fold]
-        shapes = [(1,), (2, sum(map(len, grown)))]
-        shapes += [(2, sum(map(len, trees)), sum(WIDTHS)) for trees in growing_by_fold]
+        shapes = {"deviance": (1,), "combinations": (2, *map(len, grown))}
+        for fold, (trees, offered) in enumerate(zip(growing_by_fold, offered_by_fold)):
+            shapes |= {(fold, place): (2, sum(map(len, trees)), WIDTHS[place]) for place in offered}
+        size = sum(map(math.prod, shapes.values()))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            deviance, leaves, *by_fold = totals = [np.zeros(shape) for shape in shapes]
-            for batch in batches:
-                for fold, bins, actual, expected in _unpack(batch):
-                    expected = expected * growth(recent_index, recent_values, bins)
-                    if fold == HELD_OUT:
-                        deviance += _deviance(actual, expected)
-                        continue
-                    weights = np.stack([actual - expected, expected])
-                    leaves += leaf_sums(grown_index, bins, weights)
-                    by_fold[fold] += histograms(growing_index[fold], bins, weights)
-            flat = np.concatenate([total.ravel() for total in totals], dtype=np.float32)
-            yield pa.record_batch({"sums": [flat.tobytes()]})
-
-        total = _merge(self._blocks.mapInArrow(add_up, _PARTIAL_SUMS), self._tasks)
-        pieces = np.split(total, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-        deviance, leaves, *by_fold = map(np.reshape, pieces, shapes)
-        return Sums(float(deviance[0]), leaves, by_fold)
+            vector = np.zeros(size)
+            totals = _views(vector, shapes)
+            for fold, bins, actual, expected in chain.from_iterable(map(_unpack, batches)):
+                expected = expected * growth(recent_index, recent_values, bins)
+                if fold == HELD_OUT:
+                    totals["deviance"] += _deviance(actual, expected)
+                    continue
+                weights, offered = np.stack([actual - expected, expected]), offered_by_fold[fold]
+                if totals["combinations"].ndim > 1:
+                    combinations = leaf_combinations(grown_index, bins)
+                    for total, weight in zip(totals["combinations"], weights):
+                        np.add.at(total.ravel(), combinations, weight)
+                found = histograms(growing_index[fold], bins, weights, offered)
+                for place, histogram in zip(offered, found):
+                    totals[fold, place] += histogram
+            yield pa.record_batch(_sparse(vector))
+
+        sums = _views(_merge(self._blocks.mapInArrow(add_up, _PARTIAL), self._tasks, size), shapes)
+        by_fold = [
+            {place: sums[fold, place] for place in offered}
+            for fold, offered in enumerate(offered_by_fold)
+        ]
+        return Sums(float(sums["deviance"][0]), sums["combinations"], by_fold)
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,20 +163,33 @@ def _deviance(actual: np.ndarray, expected: np.ndarray) -> float:
     return 2 * np.sum(actual * np.log(ratio) - actual + expected)
 
 
-def _add_vectors(vectors: Sequence[bytes]) -> np.ndarray:
+def _views(vector: np.ndarray, shapes: dict) -> dict:
+    """One vector seen as consecutive arrays of the given shapes."""
+    pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+    return {name: piece.reshape(shapes[name]) for name, piece in zip(shapes, pieces)}
+
+
+def _sparse(vector: np.ndarray) -> dict[str, list[bytes]]:
+    """A vector's non-zero entries as one row of ``_PARTIAL``."""
+    places = np.flatnonzero(vector != 0).astype(np.int32)
+    return {"places": [places.tobytes()], "sums": [vector[places].astype(np.float32).tobytes()]}
+
+
+def _add_sparse(partials: Iterable[tuple[bytes, bytes]], size: int) -> np.ndarray:
     # Sorted, so that rounding does not depend on which task finished first.
-    return np.sum([np.frombuffer(each, np.float32) for each in sorted(vectors)], 0, np.float64)
+    places, sums = map(b"".join, zip(*sorted(partials)))
+    return np.bincount(np.frombuffer(places, np.int32), np.frombuffer(sums, np.float32), size)
 
 
-def _merge(partials: DataFrame, count: int) -> np.ndarray:
+def _merge(partials: DataFrame, count: int, size: int) -> np.ndarray:
     """Add up one vector per task, in stages on the cluster for as long as there are many."""
 
     def add(group: pa.Table) -> pa.Table:
-        total = _add_vectors(group["sums"].to_pylist())
-        return pa.table({"sums": [total.astype(np.float32).tobytes()]})
+        own = zip(group["places"].to_pylist(), group["sums"].to_pylist())
+        return pa.table(_sparse(_add_sparse(own, size)))
 
     while count > MERGE_FAN_IN:
         count = math.ceil(count / MERGE_FAN_IN)
         lanes = partials.withColumn("lane", F.pmod(F.xxhash64("sums"), F.lit(count)))
-        partials = lanes.groupBy("lane").applyInArrow(add, _PARTIAL_SUMS)
-    return _add_vectors([row.sums for row in partials.collect()])
+        partials = lanes.groupBy("lane").applyInArrow(add, _PARTIAL)
+    return _add_sparse(partials.collect(), size)

@@ -46,45 +46,45 @@ def growth(index: LeafIndex, values: np.ndarray, bins: np.ndarray) -> np.ndarray
     return np.exp(values.take(find_leaves(index, bins)).sum(axis=1))
 
 
-def leaf_sums(index: LeafIndex, bins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sums ``[weight, leaf]`` of ``[weight, row]`` weights."""
-    leaves, leaf_count = find_leaves(index, bins), index[1][-1]
-    repeated = weights.repeat(leaves.shape[1], axis=1)
-    return np.stack([np.bincount(leaves.ravel(), each, leaf_count) for each in repeated])
+def leaf_combinations(index: LeafIndex, bins: np.ndarray) -> np.ndarray:
+    """Each row's place in a flattened table that has one axis of leaves per tree."""
+    starts = index[1]
+    return np.ravel_multi_index(tuple((find_leaves(index, bins) - starts[:-1]).T), np.diff(starts))
 
 
-def histograms(index: LeafIndex, bins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sums ``[weight, leaf, cell]`` of ``[weight, row]`` weights."""
+def histograms(
+    index: LeafIndex, bins: np.ndarray, weights: np.ndarray, offered: Sequence[int]
+) -> list[np.ndarray]:
+    """For each offered input, the sums ``[weight, leaf, bin]`` of ``[weight, row]`` weights."""
     leaves, leaf_count = np.ascontiguousarray(find_leaves(index, bins).T), index[1][-1]
     repeated = np.tile(weights, len(leaves))
     sums = []
-    for column, width in zip(bins, map(len, index[0])):
-        cells = (leaves * width + column).ravel()
+    for place in offered:
+        width = len(index[0][place])
+        cells = (leaves * width + bins[place]).ravel()
         flat = [np.bincount(cells, each, leaf_count * width) for each in repeated]
         sums.append(np.reshape(flat, (len(weights), leaf_count, width)))
-    return np.concatenate(sums, axis=2)
+    return sums
 
 
 def best_splits(
-    sums: np.ndarray, widths: Sequence[int], categorical: Sequence[bool], l2: float
+    sums: dict[int, np.ndarray], widths: Sequence[int], categorical: Sequence[bool], l2: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each leaf's greatest gain, and the cells ``[leaf, side, cell]`` that its two sides allow.
 
-    ``sums`` are histograms of residuals and expected counts, which are the Poisson loss's negative
-    gradient and its curvature. Categories are cut in the order of their residual ratio, which
-    finds the best subset (Fisher, 1958).
+    ``sums`` holds, by input, histograms of residuals and expected counts, which are the Poisson
+    loss's negative gradient and its curvature. Categories are cut in the order of their residual
+    ratio, which finds the best subset (Fisher, 1958).
     """
 
     def score(residual: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return residual**2 / (np.maximum(expected, MIN_EXPECTED) + l2)
 
-    leaf_count, cell_count = sums.shape[1:]
-    best = np.zeros(leaf_count)
-    sides = np.ones((leaf_count, 2, cell_count), bool)
-    for end, width, is_category in zip(np.cumsum(widths), widths, categorical):
-        own = sums[:, :, end - width : end]
-        order = np.broadcast_to(np.arange(width), own[0].shape)
-        if is_category:
+    best = np.zeros(next(iter(sums.values())).shape[1])
+    sides = np.ones((len(best), 2, sum(widths)), bool)
+    for place, own in sums.items():
+        order = np.broadcast_to(np.arange(widths[place]), own[0].shape)
+        if categorical[place]:
             order = np.argsort(own[0] / (own[1] + MIN_EXPECTED + l2), axis=1, kind="stable")
         left = np.take_along_axis(own, order[None], axis=2).cumsum(axis=2)
         whole = left[:, :, -1:]
@@ -93,8 +93,9 @@ def best_splits(
         better = gains.max(axis=1) > best
         goes_left = order[better].argsort(axis=1) <= gains[better].argmax(axis=1)[:, None]
         best[better] = gains[better].max(axis=1)
+        cells = slice(sum(widths[:place]), sum(widths[: place + 1]))
         sides[better] = True
-        sides[better, :, end - width : end] = np.stack([goes_left, ~goes_left], axis=1)
+        sides[better, :, cells] = np.stack([goes_left, ~goes_left], axis=1)
     return best, sides
 
 

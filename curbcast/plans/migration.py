@@ -72,7 +72,7 @@ def _convert(source: Location, target: Location, outdated: Location) -> dict:
     if target.exists() and holds_the_rows(target):
         return {"status": "cached", **expected}
     staged = target.staging()
-    formats.writer(rows, "csv").save(staged.path)
+    formats.save(rows, staged, "csv")
     if not holds_the_rows(staged):
         raise LossyConversion(f"the CSV of {source} does not read back as its source")
     if target.exists():

@@ -56,14 +56,15 @@ def score_requests(
     return answers
 
 
-def replay_predictions(project: Project, day: date, alias: str = CHAMPION) -> None:
+def replay_predictions(project: Project, day: date, alias: str = CHAMPION) -> ModelIdentity:
     """Forecast and log every zone and hour of a past date, each from the week before that hour.
 
     The date's demand and that of the seven dates before it must be published. A zone that was
-    added during that week has no full history yet and is not forecast.
+    added during that week has no full history yet and is not forecast. Returns who answered.
     """
     forecaster = Forecaster.load(project, alias)
     week = project.demand.require(widen([day], before=features.HISTORY_DAYS))
     rows = features.model_features(week).where(clock.on_dates("hour_start", day, day))
     targets = rows.drop(features.TARGET).withColumnRenamed("hour_start", "target_datetime")
     project.prediction_log.append(forecaster.predict(targets))
+    return forecaster.identity

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.errors import EmptySnapshot, SnapshotChanged
+from curbcast.errors import EmptySnapshot, MissingData, SnapshotChanged
 from curbcast.functions import clock
 from curbcast.functions.fingerprints import content_fingerprint
 from curbcast.operators.features import description
@@ -32,6 +32,8 @@ class TrainingPeriod:
     @classmethod
     def load(cls, file: Location) -> "TrainingPeriod":
         """Read the two dates from the ``data`` section of a JSON file."""
+        if not file.exists():
+            raise MissingData(f"the parameter file {file} does not exist")
         section = read_json(file)["data"]
         start, cutoff = section["history_start"], section["training_cutoff"]
         return cls(date.fromisoformat(start), date.fromisoformat(cutoff))

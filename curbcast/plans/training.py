@@ -114,11 +114,12 @@ def register_if_better(project: Project, comparison: Comparison, after_version:
     return "registered"
 
 
-def train_initial_model(project: Project) -> dict:
+def train_initial_model(project: Project, validation_days: int = VALIDATION_DAYS) -> dict:
     """Freeze the configured snapshot, train on it, and register the model only if it wins."""
-    comparison = compare(project, snapshots.reproduce(project), "initial-validation")
-    registration = register_if_better(project, comparison)
-    return comparison.outcome() | {"registration": registration}
+    snapshot = snapshots.reproduce(project)
+    comparison = compare(project, snapshot, "initial-validation", validation_days=validation_days)
+    outcome = comparison.outcome() | {"run_id": comparison.best["run_id"]}
+    return outcome | {"registration": register_if_better(project, comparison)}
 
 
 def train_champion(project: Project, rows: DataFrame, params: BoostingParams) -> ModelIdentity:

@@ -1,29 +1,51 @@
 """The Spark session and its shared scratch space.
 
-Results do not depend on the session's time zone, and the library changes no SQL setting of a
-session that it is handed.
+Results do not depend on the session's time zone, and a session that the library is handed keeps
+its SQL settings.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Hourly counts compress to a few bytes a row, so Spark's least task size of 1 MB would leave most
+# cores idle on them.
+SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
 
-def get_session(app_name: str = "curbcast") -> SparkSession:
-    """Start or join a session. Master, memory and parallelism come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+_SETTINGS = (
+    ("spark.sql.session.timeZone", "UTC"),
+    ("spark.sql.adaptive.enabled", "true"),
+    ("spark.sql.adaptive.skewJoin.enabled", "true"),
+    SMALL_TASKS,
+    # Jobs consist of many short queries: keep their compiled code, and build them without tracing.
+    ("spark.sql.codegen.cache.maxEntries", "2000"),
+    ("spark.python.sql.dataFrameDebugging.enabled", "false"),
+    ("spark.ui.enabled", "false"),
+)
+
+
+def session_builder(app_name: str = "curbcast") -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master and sizing are the caller's."""
+    return SparkSession.builder.appName(app_name).config(map=dict(_SETTINGS))
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use a value for one step, unless the session has its own. Only for matters of speed."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +72,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with default_setting(frame.sparkSession, *SMALL_TASKS):
+        return frame.checkpoint()
 
 
 def run_together(spark: SparkSession, job: Callable, arguments: Sequence) -> list:

@@ -118,7 +118,7 @@ class Dataset:
             return {WHOLE: self._save(rows, f"{write}/{WHOLE}")}
         arranged = self._arrange(rows.withColumn("part", F.expr(self.part_by)))
         target = self.location / write
-        formats.writer(arranged, self.file_format).partitionBy("part").save(target.path)
+        formats.save(arranged, target, self.file_format, split_by="part")
         entries = {
             name.removeprefix("part="): {"folder": f"{write}/{name}"} for name in target.names()
         }
@@ -170,7 +170,7 @@ class Dataset:
         return spread.sortWithinPartitions("part", *self.order)
 
     def _save(self, rows: DataFrame, folder: str) -> dict:
-        formats.writer(rows, self.file_format).save((self.location / folder).path)
+        formats.save(rows, self.location / folder, self.file_format)
         return {"folder": folder}
 
 

@@ -65,7 +65,7 @@ class Location:
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to a target that must not exist."""
         if target.exists():
-            raise FileExistsError(target.path)
+            raise FileExistsError(f"{target} already exists")
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

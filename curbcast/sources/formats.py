@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbcast.session import SMALL_TASKS, default_setting
 from curbcast.sources.files import Location
 
 # By default Spark's CSV cuts times to milliseconds, trims text and splits quoted line breaks.
@@ -23,17 +24,22 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 _OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV_OPTIONS}
+# Spark lists many folders with one task each, unless this is lower.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer that loses nothing and refuses a folder that already exists."""
-    return frame.write.format(file_format).options(**_OPTIONS[file_format]).mode("errorifexists")
+def save(
+    frame: DataFrame, folder: Location, file_format: str = "parquet", split_by: str | None = None
+) -> None:
+    """Write a frame without loss. A folder that already exists is refused."""
+    with default_setting(frame.sparkSession, *SMALL_TASKS):
+        frame.write.save(folder.path, file_format, "error", split_by, **_OPTIONS[file_format])
 
 
 def write_new(frame: DataFrame, target: Location, file_format: str = "parquet") -> None:
     """Write a new folder, which appears under its name only when it is complete."""
     staged = target.staging()
-    writer(frame, file_format).save(staged.path)
+    save(frame, staged, file_format)
     staged.move_to(target)
 
 
@@ -44,18 +50,19 @@ def read_folders(
     file_format: str = "parquet",
     **options,
 ) -> DataFrame:
-    """Read what :func:`writer` wrote. No folders give an empty frame with the same columns."""
+    """Read what :func:`save` wrote. No folders give an empty frame with the same columns."""
     if not folders:
         return small_frame(spark, [], schema)
-    reader = spark.read.format(file_format).schema(schema)
-    reader = reader.options(**_OPTIONS[file_format], **options)
-    paths = [folder.path for folder in folders]
-    if file_format != "csv":
-        return reader.load(paths)
-    # An empty cell is null and "" is empty text. The reader keeps them apart only if it may put
+    # An empty CSV cell is null and "" is empty text. The reader keeps them apart only if it may put
     # something else in place of the latter.
     stand_in = uuid.uuid4().hex
-    frame = reader.option("emptyValue", stand_in).load(paths)
+    if file_format == "csv":
+        options["emptyValue"] = stand_in
+    paths = [folder.path for folder in folders]
+    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        frame = spark.read.load(paths, file_format, schema, **_OPTIONS[file_format], **options)
+    if file_format != "csv":
+        return frame
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     return frame.withColumns(
         {name: F.when(frame[name] == stand_in, "").otherwise(frame[name]) for name in texts}
@@ -65,4 +72,6 @@ def read_folders(
 def small_frame(spark: SparkSession, rows: Sequence[dict], schema: StructType | str) -> DataFrame:
     """A job's few report rows as a frame. Absent keys become null; extra keys are left out."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return spark.range(1).select(F.inline(F.array(F.lit(None).cast(fields)))).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)

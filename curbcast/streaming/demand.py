@@ -102,9 +102,14 @@ class DenseDemand:
         batch_id = self.demand.manifest().get("batch_id", -1)
         if not is_applied(self._open_hours, batch_id):
             raise RuntimeError("the stream stopped within a batch; resume it before closing")
-        if self._closed_until() < self._end:
+        if self.closed_until() < self._end:
             self._close(self._still_open(), self._end, batch_id)
 
+    def closed_until(self) -> datetime:
+        """The first hour that is still open."""
+        recorded = self.demand.manifest().get("closed_until")
+        return datetime.fromisoformat(recorded) if recorded else self._start
+
     def late_pickups(self) -> DataFrame:
         """The pickups that were set aside."""
         folders = [self._late / name for name in self._late.names()]
@@ -130,12 +135,12 @@ class DenseDemand:
             first_open = clock.add_hours(clock.floor_hour(F.max("now")), -GRACE_HOURS)
             self._close(pending, arrived.agg(first_open).first()[0] or self._start, batch_id)
         if not is_applied(self._open_hours, batch_id):
-            waiting = pending.where(F.col("hour_start") >= clock.at(self._closed_until()))
+            waiting = pending.where(F.col("hour_start") >= clock.at(self.closed_until()))
             self._open_hours.publish(_summed(waiting), batch_id=batch_id)
 
     def _close(self, pending: DataFrame, until: datetime, batch_id: int) -> None:
         """Publish the hours before ``until``, and revise closed hours that have pending counts."""
-        before = self._closed_until()
+        before = self.closed_until()
         until = min(max(until, before), self._end)
         is_closed = F.col("hour_start") < clock.at(until)
         closing = pending.where(is_closed)
@@ -146,9 +151,5 @@ class DenseDemand:
         filled = demand.fill_hours(counts, self.zones, sorted(days)) if days else counts
         self.demand.publish(filled.where(is_closed), days, batch_id=batch_id, closed_until=until)
 
-    def _closed_until(self) -> datetime:
-        recorded = self.demand.manifest().get("closed_until")
-        return datetime.fromisoformat(recorded) if recorded else self._start
-
     def _still_open(self) -> DataFrame:
-        return self._open_hours.read().where(F.col("hour_start") >= clock.at(self._closed_until()))
+        return self._open_hours.read().where(F.col("hour_start") >= clock.at(self.closed_until()))
