@@ -2,17 +2,24 @@
 
 import math
 import os
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbcast import schemas
+from curbcast.operators.features import model_features
+from curbcast.session import materialize
+from curbcast.sources.files import Location
 from curbcast.sources.formats import small_frame
 
+_STOP = "stopped by the test"
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -32,11 +39,56 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return small_frame(spark, [dict(zip(fields.names, row)) for row in rows], fields)
 
 
+def rhythmic_features(spark: SparkSession) -> DataFrame:
+    """Feature rows for 8 to 28 January of six zones with Poisson demand: one without any, one
+    quiet, and two pairs that are equally busy, one zone by day and the other by night."""
+    random = np.random.default_rng(0)
+    rows = [
+        (time("2025-01-01", hour), zone, None, int(random.poisson(level * rhythm)))
+        for zone, level in enumerate([0, 0.3, 5, 5, 60, 60], start=1)
+        for hour in range(28 * 24)
+        for rhythm in [1 + 0.8 * (-1) ** zone * math.sin(hour * math.tau / 24)]
+    ]
+    return materialize(model_features(frame(spark, schemas.DEMAND, rows)))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows, or some of their columns, as sorted tuples."""
     return _ordered((result.select(*columns) if columns else result).collect())
 
 
+def files_under(folder: Location) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was written."""
+    files = (path for path in Path(folder.path).rglob("*") if path.is_file())
+    return {path: path.stat().st_mtime_ns for path in files}
+
+
+def stop_at_each_commit(job: Callable[[], object]) -> int:
+    """Run a job until it ends, stopping it once right before and once right after each step that
+    makes output visible. Returns how often it was stopped."""
+    move, stopped = Location.move_to, set()
+
+    def stop_once(moment: str, target: Location) -> None:
+        place = (moment, Path(target.path).parent)
+        if place not in stopped:
+            stopped.add(place)
+            raise RuntimeError(_STOP)
+
+    def interrupted_move(source: Location, target: Location) -> None:
+        stop_once("before", target)
+        move(source, target)
+        stop_once("after", target)
+
+    with mock.patch.object(Location, "move_to", interrupted_move):
+        while True:
+            try:
+                job()
+                return len(stopped)
+            except Exception as error:
+                if _STOP not in str(error):
+                    raise
+
+
 def sql_result(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the sorted rows of a DuckDB query on a folder."""
     with duckdb.connect() as database:
