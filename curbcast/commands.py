@@ -171,12 +171,9 @@ def csv_demand(
 
 @_command
 def merge_late(context: Context) -> dict:
-    """Add a delivery of late trips to the published demand.
-
-    The given trips must be only that delivery: all of them are added.
-    """
-    late = dated_pickups(context.trips(), "received_at")
-    return {"corrected_zone_hours": demand.merge_late_pickups(context.project, late).count()}
+    """Correct the published demand by the trips that arrived after their date."""
+    pickups = dated_pickups(context.trips(), "received_at")
+    return {"corrected_zone_hours": demand.merge_late_pickups(context.project, pickups).count()}
 
 
 @_command
@@ -380,6 +377,5 @@ def report(
 
 @_command
 def superseded(context: Context) -> dict:
-    """List the project's folders that no manifest names any more. Nothing is deleted."""
-    datasets = context.project.datasets()
-    return {"folders": [folder.path for dataset in datasets for folder in dataset.superseded()]}
+    """List the project's folders and manifests that have been replaced. Nothing is deleted."""
+    return {"paths": [place.path for place in context.project.superseded()]}

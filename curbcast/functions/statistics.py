@@ -1,7 +1,5 @@
 """Error measures and histogram arithmetic."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,19 +19,17 @@ def improvement_pct(baseline_mae: Column, model_mae: Column) -> Column:
     return F.try_divide(100 * (baseline_mae - model_mae), baseline_mae)
 
 
-def bucket_quantile(buckets: Column, share: float) -> Column:
+def bucket_quantile(buckets: str, share: float) -> Column:
     """Estimate a quantile from cumulative buckets by interpolating inside one of them.
 
-    ``buckets`` is an array of ``(bound, total)`` in ascending order that ends with the infinite
-    bound and a positive total. A rank in that last bucket gives the highest finite bound.
+    The column ``buckets`` is an array of ``(bound, total)`` in ascending order that ends with the
+    infinite bound and a positive total. A rank in that last bucket gives the highest finite bound.
     """
-    rank = F.element_at(buckets, -1)["total"] * share
-    reached = F.array_position(F.transform(buckets, lambda each: each["total"] >= rank), True)
-    upper = F.get(buckets, reached.cast("int") - 1)
-    lower = F.get(buckets, reached.cast("int") - 2)
-    low_bound = F.coalesce(lower["bound"], F.lit(0.0))
-    low_total = F.coalesce(lower["total"], F.lit(0))
-    inside = (rank - low_total) / (upper["total"] - low_total)
-    return F.when(upper["bound"] == math.inf, lower["bound"]).otherwise(
-        low_bound + (upper["bound"] - low_bound) * inside
-    )
+    rank = f"{share}D * element_at({buckets}, -1).total"
+    reached = f"int(array_position(transform({buckets}, bucket -> bucket.total >= {rank}), true))"
+    upper, lower = f"get({buckets}, reached - 1)", f"get({buckets}, reached - 2)"
+    low_bound, low_total = f"coalesce({lower}.bound, 0)", f"coalesce({lower}.total, 0)"
+    inside = f"({rank} - {low_total}) / ({upper}.total - {low_total})"
+    estimate = f"{low_bound} + ({upper}.bound - {low_bound}) * ({inside})"
+    bounded = f"if({upper}.bound = double('Infinity'), {lower}.bound, {estimate})"
+    return F.expr(f"transform(array({reached}), reached -> {bounded})[0]")

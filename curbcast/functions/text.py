@@ -28,7 +28,7 @@ def iso_local_time(text: Column) -> Column:
 
 def iso_utc_time(text: Column) -> Column:
     """An ISO time with ``Z`` or an offset, moved to the UTC clock."""
-    utc = clock.on_utc_clock(text.try_cast("timestamp"))
+    utc = clock.on_utc_clock(text.try_cast("timestamp_ltz"))
     return F.when(text.rlike(rf"{_ISO_TIME}{_ISO_OFFSET}\z"), utc)
 
 
@@ -55,3 +55,8 @@ def number(text: Column) -> Column:
 def label_value(labels: Column | str, name: str) -> Column:
     """One value out of ``name="value"`` pairs joined by commas; empty if the name is absent."""
     return F.regexp_extract(labels, rf'(?:\A|,){name}="([^"]*)"', 1)
+
+
+def has_label(labels: Column | str, name: str, value: str) -> Column:
+    """Whether ``name="value"`` is among such pairs."""
+    return F.concat(F.lit(","), labels).contains(f',{name}="{value}"')

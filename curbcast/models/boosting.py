@@ -41,7 +41,7 @@ MAX_WAVE_SIZE = 8
 MAX_LOG_STEP = 2.0
 # Training ends once this many further trees have not lowered the held-out loss.
 PATIENCE = 10
-_ABSORB_AFTER_TREES = 48
+_ABSORB_AFTER_TREES = 32
 
 
 @dataclass(frozen=True)
@@ -130,9 +130,14 @@ class BoostedModel:
 
 
 def fit(rows: DataFrame, params: BoostingParams) -> BoostedModel:
-    """Learn ``target_trip_count`` from the zone and the features of stored feature rows."""
+    """Learn ``target_trip_count`` from the zone and the features of stored feature rows.
+
+    Without rows the model has no trees and knows no zone, so it predicts the last 24 hours' mean.
+    """
     row_count = inputs.count_checked_targets(rows)
     profiles = inputs.zone_profiles(rows)
+    if row_count == 0:
+        return BoostedModel(params, profiles, [], np.zeros(0))
     binned = inputs.with_bins(rows, profiles)
     with TrainingRows(binned, row_count, params.wave_size, params.seed) as data:
         return BoostedModel(params, profiles, *_boost(data, params))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast import schemas
-from curbcast.errors import EmptySplit, InvalidTarget
+from curbcast.errors import InvalidTarget
 from curbcast.operators.features import FEATURES, HISTORY_FEATURES, TARGET
 from curbcast.session import materialize
 
@@ -47,8 +47,6 @@ def count_checked_targets(rows: DataFrame) -> int:
     total, sound = rows.agg(
         F.count("*"), F.count_if((target >= 0) & (target < float("inf")))
     ).first()
-    if total == 0:
-        raise EmptySplit("there are no training rows")
     if sound < total:
         raise InvalidTarget(f"{total - sound} training targets are null, infinite or negative")
     return total

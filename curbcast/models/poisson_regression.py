@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.errors import EmptySplit
 from curbcast.models.inputs import count_checked_targets
 from curbcast.operators.features import HISTORY_FEATURES, TARGET
 from curbcast.session import materialize
@@ -46,7 +47,8 @@ def fit(rows: DataFrame) -> PoissonRegression:
     Rows with equal history are merged into one weighted row first. That leaves the optimum as it
     is and spares every iteration the many hours that look alike in quiet zones.
     """
-    count_checked_targets(rows)
+    if count_checked_targets(rows) == 0:
+        raise EmptySplit("there are no training rows")
     alike = rows.groupBy(*HISTORY_FEATURES).agg(
         F.avg(TARGET).alias("label"), F.count("*").cast("double").alias("weight")
     )

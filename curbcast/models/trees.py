@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_LEAVES = 64
 # A split must leave this many expected pickups on either side.
 MIN_EXPECTED = 5.0
+# Rows times trees that are looked up in one go; so many stay within the processor's cache.
+_LOOKUPS_AT_ONCE = 30_000
 
 # For several trees at once: per input a ``[bin, tree]`` table of the leaves that allow the bin, as
 # bits; and where each tree starts when all leaves are numbered through, followed by their total.
@@ -43,7 +45,8 @@ def find_leaves(index: LeafIndex, bins: np.ndarray) -> np.ndarray:
 
 def growth(index: LeafIndex, values: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The factor by which trees with these leaf values scale each row's expected count."""
-    return np.exp(values.take(find_leaves(index, bins)).sum(axis=1))
+    slices = np.array_split(bins, 1 + bins.shape[1] * len(index[1]) // _LOOKUPS_AT_ONCE, axis=1)
+    return np.exp(np.concatenate([values.take(find_leaves(index, s)).sum(axis=1) for s in slices]))
 
 
 def leaf_combinations(index: LeafIndex, bins: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbcast import schemas
 from curbcast.functions import clock
-from curbcast.operators.trips import on_days
+from curbcast.operators.trips import arrived_late, on_days
 
 
 def hourly_counts(pickups: DataFrame) -> DataFrame:
@@ -18,6 +18,15 @@ def hourly_counts(pickups: DataFrame) -> DataFrame:
     return pickups.groupBy(hour, "zone_id").agg(F.count("*").alias("trip_count"))
 
 
+def recount_late_hours(pickups: DataFrame) -> DataFrame:
+    """The full count and ``last_received_at`` of each zone-hour that has a late pickup."""
+    hours = pickups.groupBy(clock.floor_hour("pickup_time").alias("hour_start"), "zone_id").agg(
+        F.count("*").alias("trip_count"),
+        F.max(F.when(arrived_late(), F.col("received_at"))).alias("last_received_at"),
+    )
+    return hours.where("last_received_at IS NOT NULL")
+
+
 def hourly_demand(pickups: DataFrame, zones: DataFrame, days: Sequence[date]) -> DataFrame:
     """Pickups for each of the zones and each of the 24 hours of the dates, 0 where there are none.
 

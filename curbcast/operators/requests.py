@@ -90,36 +90,39 @@ def request_features(requests: DataFrame, writes: DataFrame) -> DataFrame:
     return answer_requests(validated, features_at(requested_targets(validated), writes))
 
 
-def _unknown_hours(target: str, known: str) -> Column:
-    """The hour numbers of the week before a target that are not in an array of known ones."""
+def _week_before(target: str) -> Column:
+    """The hour numbers of a target's history."""
     end = clock.hour_number(target)
-    week = F.sequence(end - HISTORY_HOURS, end - 1)
-    return F.array_except(week, F.coalesce(known, F.array()))
+    return F.sequence(end - HISTORY_HOURS, end - 1)
 
 
 def missing_history(targets: DataFrame, writes: DataFrame) -> DataFrame:
     """The targets whose week has unknown hours, with their number and the first few.
 
-    Known hours are packed by zone into overlapping fortnights, so that a target finds its whole
-    week in one array of at most 336 numbers.
+    Time is cut into fixed weeks, and each zone's unknown hours are listed once per week and the one
+    before it. A target thus finds all of its own in one array, which is usually empty.
     """
 
     def week_of(time: str) -> Column:
         return F.floor(clock.hour_number(time) / HISTORY_HOURS)
 
-    week = week_of("hour_start")
-    fortnights = (
+    fortnight = F.expr(f"sequence((week - 1) * {HISTORY_HOURS}, (week + 1) * {HISTORY_HOURS} - 1)")
+    holes = (
         known_demand(writes)
-        .withColumn("week", F.explode(F.array(week, week + 1)))
-        .groupBy("zone_id", "week")
+        .groupBy("zone_id", week_of("hour_start").alias("week"))
         .agg(F.collect_list(clock.hour_number("hour_start")).alias("known"))
+        .withColumn("week", F.expr("explode(array(week, week + 1))"))
+        .groupBy("zone_id", "week")
+        .agg(F.array_except(fortnight, F.flatten(F.collect_list("known"))).alias("holes"))
     )
+    own_holes = F.expr(f"filter(holes, hole -> target_hour - hole BETWEEN 1 AND {HISTORY_HOURS})")
     earliest = F.slice(F.sort_array("unknown"), 1, PREVIEW_LENGTH)
     listed = F.array_join(F.transform(earliest, lambda n: clock.iso_text(clock.hour_at(n))), ", ")
     return (
         targets.withColumn("week", week_of("target_datetime"))
-        .join(fortnights, ["zone_id", "week"], "left")
-        .withColumn("unknown", _unknown_hours("target_datetime", "known"))
+        .withColumn("target_hour", clock.hour_number("target_datetime"))
+        .join(holes, ["zone_id", "week"], "left")
+        .withColumn("unknown", F.coalesce(own_holes, _week_before("target_datetime")))
         .where(F.size("unknown") > 0)
         .select(
             *targets.columns,
@@ -138,7 +141,7 @@ def readiness(zones: DataFrame, writes: DataFrame) -> DataFrame:
         current_demand(last_week).groupBy("zone_id").agg(F.collect_list(known_hour).alias("known"))
     )
     known_hours = F.coalesce(F.array_size("known"), F.lit(0)).cast("bigint")
-    last_unknown = clock.hour_at(F.array_max(_unknown_hours("target_datetime", "known")))
+    unknown = F.array_except(_week_before("target_datetime"), F.coalesce("known", F.array()))
     status = (
         F.when(F.isnull("known"), "no_history")
         .when(known_hours == HISTORY_HOURS, "ready")
@@ -150,7 +153,7 @@ def readiness(zones: DataFrame, writes: DataFrame) -> DataFrame:
         .select(
             *TARGET_KEY,
             known_hours.alias("known_hours"),
-            last_unknown.alias("last_unknown_hour"),
+            clock.hour_at(F.array_max(unknown)).alias("last_unknown_hour"),
             status.alias("status"),
         )
     )

@@ -66,7 +66,7 @@ def bucket_latencies(samples: DataFrame, path: str = PREDICT_PATH) -> DataFrame:
     """A path's median and 95th percentile latency per moving window, over all instances."""
     label = text.label_value("label_text", "le")
     bound = F.when(label == "+Inf", math.inf).otherwise(text.number(label))
-    on_path = text.label_value("label_text", "path") == path
+    on_path = text.has_label("label_text", "path", path)
     minutes = (
         series_minutes(samples.where((F.col("metric_name") == LATENCY_BUCKETS) & on_path))
         .groupBy("minute_start", bound.alias("bound"))
@@ -84,7 +84,7 @@ def bucket_latencies(samples: DataFrame, path: str = PREDICT_PATH) -> DataFrame:
             F.sum(everything).cast("bigint").alias("request_count"),
         )
         .where("request_count > 0")
-        .select("window_start", "request_count", *latency_estimates(F.col("buckets")))
+        .select("window_start", "request_count", *latency_estimates("buckets"))
     )
 
 

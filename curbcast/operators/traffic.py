@@ -173,11 +173,11 @@ def bucket_latencies(requests: DataFrame) -> DataFrame:
         F.count("*").alias("request_count"), *_bucket_totals("duration_seconds", LATENCY_BOUNDS)
     )
     windows = _window_sums(minutes).withColumn("buckets", _buckets(LATENCY_BOUNDS))
-    return windows.select("window_start", "request_count", *latency_estimates(F.col("buckets")))
+    return windows.select("window_start", "request_count", *latency_estimates("buckets"))
 
 
-def latency_estimates(buckets: Column) -> list[Column]:
-    """``p50_seconds`` and ``p95_seconds`` from cumulative buckets."""
+def latency_estimates(buckets: str) -> list[Column]:
+    """``p50_seconds`` and ``p95_seconds`` from a column of cumulative buckets."""
     return [statistics.bucket_quantile(buckets, p / 100).alias(f"p{p}_seconds") for p in (50, 95)]
 
 
@@ -233,7 +233,7 @@ def dashboard(requests: DataFrame, readings: DataFrame) -> DataFrame:
             "request_rate",
             "prediction_count",
             *status_ratios(),
-            statistics.bucket_quantile(F.col("buckets"), 0.95).alias("p95_seconds"),
+            statistics.bucket_quantile("buckets", 0.95).alias("p95_seconds"),
             "serving_version",
         )
     )

@@ -1,19 +1,19 @@
 """Publishing hourly demand by date, and correcting it."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions import clock
-from curbcast.functions.dates import date_range
-from curbcast.functions.fingerprints import content_fingerprint
+from curbcast.functions.dates import date_range, preview
 from curbcast.operators import demand, history, trip_csv, trips
 from curbcast.plans.project import Project
 from curbcast.session import materialize
-from curbcast.sources.formats import small_frame
+from curbcast.sources.formats import scratch_table, small_frame
 
+_LOG = logging.getLogger(__name__)
 _FINGERPRINTS = "demand_date date, row_count bigint, fingerprint string"
 
 
@@ -31,6 +31,7 @@ def publish_demand(
     existing = set() if force else set(project.demand.dates())
     if due := [day for day in days if day not in existing]:
         project.demand.publish(demand.hourly_demand(pickups, zones, due), due)
+    _LOG.info("demand: %d dates prepared, %d skipped", len(due), len(days) - len(due))
     return {day: "skipped" if day in existing else "prepared" for day in days}
 
 
@@ -65,53 +66,35 @@ def publish_csv_demand(
     delivered = dict(trip_csv.delivered_batches(headers).collect())
     records = trip_csv.parse_records(lines, headers)
     accepted = [day for day, complete in delivered.items() if complete]
+    if refused := delivered.keys() - accepted:
+        _LOG.warning("%d CSV batches lack required columns: %s", len(refused), preview(refused))
     own_day = records.where(F.to_date("pickup_time") == F.col("batch_date"))
     statuses = dict.fromkeys(days or (), "missing") | dict.fromkeys(delivered, "missing_columns")
     statuses |= publish_demand(project, own_day, zones, accepted, force)
     return dict(sorted(statuses.items()))
 
 
-def merge_late_pickups(project: Project, late: DataFrame) -> DataFrame:
-    """Add pickups that were not counted when their date was published; return the corrections.
+def merge_late_pickups(project: Project, pickups: DataFrame) -> DataFrame:
+    """Raise published counts by the pickups that arrived after their date; return the corrections.
 
-    Trips have no id, so a date remembers the fingerprint of each delivery that was merged into it,
-    and ignores one that comes again. Dates that are not published yet and zones that are not
-    forecast are left alone.
+    Trips have no id, so adding late ones could count them twice. Instead, ``pickups`` are all that
+    have arrived so far, and the zone-hours with a late one are counted again. The merge can thus
+    run as often as more arrive. Dates and zones that are not published are left alone.
     """
-    cell = [*history.CELL]
-    arrivals = materialize(
-        late.groupBy("zone_id", clock.floor_hour("pickup_time").alias("hour_start")).agg(
-            F.count("*").alias("late_count"),
-            F.max("received_at").alias("last_received_at"),
-            content_fingerprint(["pickup_time", "received_at"]).alias("pickups"),
-        )
-    )
-    per_date = arrivals.groupBy(project.demand.part_name())
-    published = project.demand.published()
-    deliveries = {
-        day: [*published[day].get("deliveries", []), fingerprint]
-        for day, fingerprint in per_date.agg(content_fingerprint(arrivals.columns)).collect()
-        if day in published and fingerprint not in published[day].get("deliveries", [])
-    }
-    if deliveries:
-        corrected = (
-            project.demand.read(deliveries)
-            .join(arrivals, cell, "left")
-            .withColumn("trip_count", F.expr("trip_count + coalesce(late_count, 0)"))
-        )
-        written = project.demand.write(corrected, deliveries)
-        project.demand.commit(
-            published | {day: written[day] | {"deliveries": deliveries[day]} for day in deliveries}
-        )
-    corrections = project.demand.read(deliveries).join(arrivals, cell)
-    return corrections.selectExpr(
-        "hour_start",
-        "zone_id",
-        "trip_count - late_count AS published_count",
-        "late_count",
-        "trip_count",
-        "last_received_at",
+    stored, cell = project.demand, ["hour_start", "zone_id"]
+    recounted = scratch_table(demand.recount_late_hours(pickups))
+    corrections = scratch_table(
+        stored.read(stored.parts_of(recounted))
+        .withColumnRenamed("trip_count", "published_count")
+        .join(recounted, cell)
+        .where("trip_count > published_count")
     )
+    if days := stored.parts_of(corrections):
+        unchanged = stored.read(days).join(corrections, cell, "left_anti")
+        stored.publish(unchanged.unionByName(corrections.select(*stored.columns)))
+    merged = stored.read(days).join(corrections.drop("trip_count"), cell)
+    added = "trip_count - published_count AS late_count"
+    return merged.selectExpr(*cell, "published_count", added, "trip_count", "last_received_at")
 
 
 def upsert_history(project: Project, writes: DataFrame) -> list[str]:

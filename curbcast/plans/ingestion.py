@@ -103,10 +103,9 @@ def validate_stored_batches(project: Project, days: Sequence[date]) -> DataFrame
     published = project.raw_batches.published()
     entries = {str(day): published[str(day)] for day in days if str(day) in published}
     records = project.raw_batches.read_entries(entries)
-    folder_date = F.regexp_extract(F.input_file_name(), r"/part=([^/]+)/[^/]+$", 1).try_cast("date")
     batches = [{"batch_date": day, "accepted": str(day) in entries or None} for day in days]
     return trip_csv.validate_batches(
-        records.withColumn("batch_date", folder_date),
+        records.withColumn("batch_date", project.raw_batches.found_in().try_cast("date")),
         small_frame(project.spark, batches, "batch_date date, accepted boolean"),
     )
 

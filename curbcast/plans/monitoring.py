@@ -12,22 +12,20 @@ from curbcast.operators import evaluation, features, history, log_lines, perform
 from curbcast.operators.performance import DEFAULT_RULE, RetrainRule
 from curbcast.plans import snapshots, training
 from curbcast.plans.project import Project
-from curbcast.session import materialize
 from curbcast.sources import formats
 from curbcast.sources.files import Location
 
 
-def load_log_lines(lines: DataFrame, report: Location) -> DataFrame:
+def load_log_lines(lines: DataFrame, folder: Location) -> DataFrame:
     """The typed predictions of raw log lines. One bad line fails its whole file.
 
-    The failed files are written to the new folder ``report``, each with its first bad line.
+    The lines are parsed once into the new ``folder``, which also gets a report of the failed files,
+    each with its first bad line.
     """
-    parsed = materialize(log_lines.parse_lines(lines).drop("line_text", "request_id"))
+    parsed = formats.store(log_lines.parse_lines(lines).drop("line_text"), folder / "lines")
     failed = log_lines.file_check(parsed).where("status = 'failed'")
-    formats.write_new(failed, report, "json")
-    return log_lines.sound_predictions(
-        parsed, formats.read_folders(lines.sparkSession, [report], failed.schema, "json")
-    )
+    reported = formats.store(failed, folder / "failed_files", "json")
+    return log_lines.sound_predictions(parsed, reported)
 
 
 def demand_as_writes(demand: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from curbcast import schemas
 from curbcast.plans.tracking import Registry, Runs
 from curbcast.session import scratch_folder
-from curbcast.sources.datasets import Dataset, by_date
+from curbcast.sources.datasets import Dataset, Layout, by_date
 from curbcast.sources.files import Location
 from curbcast.sources.journal import Journal
 from curbcast.sources.prediction_log import PredictionLog
@@ -18,16 +18,13 @@ class Project:
         self.spark = spark
         self.root = root = Location(spark, str(folder))
 
+        trips, pickups = schemas.INPUTS["taxi_trips"], schemas.PICKUPS
         self.trip_csv = Dataset(
-            root / "trip_csv", schemas.INPUTS["taxi_trips"], "source_month", file_format="csv"
+            root / "trip_csv", trips, "source_month", layout=Layout.AS_READ, file_format="csv"
         )
         month = "substring(string(to_date(pickup_time)), 1, 7)"
-        self.replay_source = Dataset(
-            root / "replay_source", schemas.PICKUPS, month, order=("pickup_time",)
-        )
-        self.raw_batches = by_date(
-            root / "raw_batches", schemas.PICKUPS, "pickup_time", total_order=True
-        )
+        self.replay_source = Dataset(root / "replay_source", pickups, month, layout=Layout.AS_READ)
+        self.raw_batches = by_date(root / "raw_batches", pickups, "pickup_time", Layout.ORDERED)
         self.demand = by_date(root / "demand", schemas.DEMAND, "hour_start")
         self.features = by_date(root / "features", schemas.FEATURES, "hour_start")
 
@@ -58,7 +55,9 @@ class Project:
             raise ValueError(f"a snapshot is given by its name, not by a path: {name}")
         return Dataset(self.root / "snapshots" / name, schemas.FEATURES)
 
-    def datasets(self) -> list[Dataset]:
-        """All of the project's data sets, snapshots included."""
-        layers = [layer for layer in vars(self).values() if isinstance(layer, Dataset)]
-        return layers + [self.snapshot(name) for name in (self.root / "snapshots").names()]
+    def superseded(self) -> list[Location]:
+        """What none of the project's data sets needs any more, those of its streams included."""
+        jobs = [self.streams / name for name in self.streams.names()]
+        parents = (self.root, self.root / "snapshots", *jobs)
+        folders = [Dataset(parent / name, "") for parent in parents for name in parent.names()]
+        return [place for folder in folders for place in folder.superseded()]

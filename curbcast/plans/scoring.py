@@ -13,7 +13,7 @@ from curbcast.operators import features, requests
 from curbcast.operators.performance import CHAMPION
 from curbcast.plans.project import Project
 from curbcast.plans.tracking import ModelIdentity
-from curbcast.session import materialize
+from curbcast.sources.formats import scratch_table
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,10 @@ class Forecaster:
 
         The model runs once per distinct zone and target, however often each is asked for.
         """
-        targets = materialize(requests.features_at(requests.requested_targets(validated), writes))
+        targets = scratch_table(requests.features_at(requests.requested_targets(validated), writes))
         scored = self.predict(targets.where("status = 'ok'"))
         answers = scored.unionByName(targets.where("status != 'ok'"), allowMissingColumns=True)
-        return materialize(requests.answer_requests(validated, answers))
+        return scratch_table(requests.answer_requests(validated, answers))
 
 
 def score_requests(

@@ -189,9 +189,7 @@ def backtest(
 
 def write_error_reports(report: DataFrame, folder: Location) -> DataFrame:
     """Keep a row-level error report, and its errors by zone as CSV; return the stored rows."""
-    rows = folder / "validation_predictions"
-    formats.write_new(report, rows)
-    stored = formats.read_folders(folder.spark, [rows], report.schema)
+    stored = formats.store(report, folder / "validation_predictions")
     formats.write_new(validation.errors_by_zone(stored), folder / "error_by_zone.csv", "csv")
     return stored
 

@@ -21,7 +21,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.gauges(Tables(spark, data_dir).read("performance_summaries"))
+    return summaries.gauges(Tables(spark, data_dir).read_to_parse("performance_summaries"))
 
 
 REQUESTS_CTE = """

@@ -58,9 +58,9 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the demand known by each midnight, merge the later trips, and show what changed."""
     tables, project = Tables(spark, data_dir), Project.scratch(spark)
     pickups = trips.dated_pickups(tables.read("taxi_trips"), "received_at")
-    days, late = date_range(FIRST_DAY, LAST_DAY), trips.arrived_late()
-    demand.publish_demand(project, pickups.where(~late), common.served_zones(tables), days)
-    return demand.merge_late_pickups(project, pickups.where(late))
+    days, in_time = date_range(FIRST_DAY, LAST_DAY), pickups.where(~trips.arrived_late())
+    demand.publish_demand(project, in_time, common.served_zones(tables), days)
+    return demand.merge_late_pickups(project, pickups)
 
 
 MERGE_LATE_TRIPS_SQL = f"""
@@ -112,7 +112,7 @@ def daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, project = Tables(spark, data_dir), Project.scratch(spark)
     zones, history = common.served_zones(tables), date_range(FIRST_DAY, TRAINING_CUTOFF)
     ingestion.prepare_replay_source(
-        project, tables.read("taxi_trips"), tables.read("zone_lookup"), common.TRIP_MONTHS
+        project, tables.read("taxi_trips"), tables.read("zone_lookup"), ["2025-01"]
     )
     demand.publish_demand(project, ingestion.replay_pickups(project, history), zones, history)
     finished = []

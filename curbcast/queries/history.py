@@ -11,7 +11,7 @@ from curbcast.operators import features, history, validation
 from curbcast.plans import demand
 from curbcast.plans.project import Project
 from curbcast.queries.common import KNOWN_DEMAND_CTE, complete_features_sql
-from curbcast.session import materialize
+from curbcast.sources.formats import scratch_table
 from curbcast.sources.tables import Tables
 
 
@@ -123,7 +123,7 @@ STORED_FEATURES_SQL = f"WITH {KNOWN_DEMAND_CTE} {complete_features_sql('known')}
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features' training side and last five days; no rows if either side is empty."""
     described = ("hour_start", "zone_id", features.TARGET)
-    rows = materialize(stored_features(spark, data_dir).select(*described))
+    rows = scratch_table(stored_features(spark, data_dir).select(*described))
     try:
         split = validation.split_by_time(rows)
     except EmptySplit:

@@ -57,8 +57,8 @@ lines AS (
 
 def load_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw JSON Lines logs as a typed table, without blank lines and damaged files."""
-    lines = Tables(spark, data_dir).read("prediction_json_lines")
-    return monitoring.load_log_lines(lines, Project.scratch(spark).root / "failed_log_files")
+    lines = Tables(spark, data_dir).read_to_parse("prediction_json_lines")
+    return monitoring.load_log_lines(lines, Project.scratch(spark).root / "loaded_log")
 
 
 LOAD_PREDICTION_LOG_SQL = f"""
@@ -69,7 +69,7 @@ WHERE kind = 'good' AND file_id NOT IN (SELECT file_id FROM lines WHERE kind = '
 
 def prediction_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prediction log files can be loaded, and where the others are damaged."""
-    lines = Tables(spark, data_dir).read("prediction_json_lines")
+    lines = Tables(spark, data_dir).read_to_parse("prediction_json_lines")
     return log_lines.file_check(log_lines.parse_lines(lines))
 
 

@@ -17,8 +17,7 @@ from curbcast.plans import lifecycle, snapshots, training
 from curbcast.plans.project import Project
 from curbcast.queries import common
 from curbcast.queries.common import FEATURES_CTE, FIRST_DAY, LAST_DAY, TRAINING_CUTOFF
-from curbcast.session import materialize
-from curbcast.sources.formats import small_frame
+from curbcast.sources.formats import scratch_table, small_frame
 from curbcast.sources.tables import Tables
 
 BACKTEST_CUTOFFS = (date(2025, 1, 26), date(2025, 2, 23), date(2025, 3, 23))
@@ -26,7 +25,7 @@ BACKTEST_CUTOFFS = (date(2025, 1, 26), date(2025, 2, 23), date(2025, 3, 23))
 
 def _stored_features(spark: SparkSession, data_dir: str, end: date) -> DataFrame:
     demand = common.demand_between(Tables(spark, data_dir), FIRST_DAY, end)
-    return materialize(model_features(demand.drop("zone_name")))
+    return scratch_table(model_features(demand.drop("zone_name")))
 
 
 def _baseline_report(spark: SparkSession, data_dir: str, last_cutoff: date) -> DataFrame:
@@ -51,14 +50,16 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train once and return each run's record: settings, data, split, code, timings, artifacts.
+    """The records of two experiments: settings, data, split, code, timings and artifacts.
 
-    A run that the data made fail is shown too, with its error.
+    The second holds out four weeks. That leaves the snapshot nothing to train on, so its record is
+    that of a failed run, with the error.
     """
     project = common.project_with_demand(Tables(spark, data_dir), TRAINING_CUTOFF)
     snapshot = snapshots.reproduce(project)
-    with suppress(DataError):
-        training.compare(project, snapshot, "initial-validation")
+    for stage, days in (("initial-validation", VALIDATION_DAYS), ("long-validation", 28)):
+        with suppress(DataError):
+            training.compare(project, snapshot, stage, validation_days=days)
     return project.runs.read().selectExpr(
         "* EXCEPT (params, features, artifacts)",
         "params.*",
@@ -152,7 +153,7 @@ FROM validation GROUP BY hour_start"""
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's validation residuals in 30 bins of equal width."""
     report = _baseline_report(spark, data_dir, TRAINING_CUTOFF)
-    return validation.residual_histogram(materialize(report.select("residual")))
+    return validation.residual_histogram(scratch_table(report.select("residual")))
 
 
 RESIDUAL_HISTOGRAM_SQL = f"""

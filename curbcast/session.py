@@ -70,7 +70,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
+    """Checkpoint a frame in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     with default_setting(frame.sparkSession, *SMALL_TASKS):
         return frame.checkpoint()

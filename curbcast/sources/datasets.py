@@ -16,6 +16,8 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from enum import Enum, auto
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +37,30 @@ Entries = dict[str, dict]
 WHOLE = "all"
 
 
+class Layout(Enum):
+    """How rows get into their part's files."""
+
+    # No shuffle, for input that already comes part by part.
+    AS_READ = auto()
+    # Few files per part, while a large part is still split over many tasks.
+    GATHERED = auto()
+    # A part's files follow each other in order, at the cost of a sampling pass.
+    ORDERED = auto()
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A stored table with a declared schema.
 
     ``part_by`` is an SQL expression that names each row's part; without it the table is one part.
-    Files are sorted by ``order``. With ``total_order`` a part's files also follow each other in
-    that order, at the cost of a sampling pass.
+    The rows in a part's files are sorted by ``order``.
     """
 
     location: Location
     schema: str
     part_by: str | None = None
     order: tuple[str, ...] = ()
-    total_order: bool = False
+    layout: Layout = Layout.GATHERED
     file_format: str = "parquet"
 
     @property
@@ -56,12 +68,12 @@ class Dataset:
         """The session that reads and writes this data set."""
         return self.location.spark
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The declared column names."""
         return StructType.fromDDL(self.schema).names
 
-    @property
+    @cached_property
     def journal(self) -> Journal:
         """The manifests; the newest is in force."""
         return Journal(self.location / "manifest")
@@ -70,6 +82,10 @@ class Dataset:
         """The name of the part that a row belongs to."""
         return F.expr(self.part_by).cast("string") if self.part_by else F.lit(WHOLE)
 
+    def found_in(self) -> Column:
+        """The name of the part from whose folder a row was read, whatever the row itself says."""
+        return F.regexp_extract(F.input_file_name(), r"/part=([^/]+)/[^/]+$", 1)
+
     def manifest(self) -> dict:
         """The manifest in force: ``parts`` and the notes that were committed with them."""
         manifest = self.journal.latest()
@@ -153,30 +169,32 @@ class Dataset:
         return self.publish(combine(self.read(touched).unionByName(updates)), touched, **notes)
 
     def superseded(self) -> list[Location]:
-        """Folders that the manifest does not name. With no job running, they may be expired."""
+        """Earlier manifests and unnamed folders. With no job running, they may be expired."""
         writes = [name for name in self.location.names() if name.startswith("write-")]
         current = {entry["folder"] for entry in self.manifest()["parts"].values()}
-        return [self.location / folder for folder in sorted(self._folders(writes) - current)]
+        unnamed = [self.location / folder for folder in sorted(self._folders(writes) - current)]
+        return self.journal.files()[:-1] + unnamed
 
     def _folders(self, writes: Iterable[str]) -> set[str]:
         return {f"{write}/{name}" for write in writes for name in (self.location / write).names()}
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each part into few files, while a large part is still split over many tasks."""
-        if self.total_order:
-            spread = rows.repartitionByRange("part", *self.order)
-        else:
-            spread = rows.hint("rebalance", "part")
-        return spread.sortWithinPartitions("part", *self.order)
+        if self.layout is Layout.ORDERED:
+            rows = rows.repartitionByRange("part", *self.order)
+        elif self.layout is Layout.GATHERED:
+            rows = rows.hint("rebalance", "part")
+        return rows.sortWithinPartitions("part", *self.order)
 
     def _save(self, rows: DataFrame, folder: str) -> dict:
         formats.save(rows, self.location / folder, self.file_format)
         return {"folder": folder}
 
 
-def by_date(location: Location, schema: str, time: str, total_order: bool = False) -> Dataset:
+def by_date(
+    location: Location, schema: str, time: str, layout: Layout = Layout.GATHERED
+) -> Dataset:
     """A Parquet data set with one part per date of ``time``, sorted by that time."""
-    return Dataset(location, schema, f"to_date({time})", (time,), total_order)
+    return Dataset(location, schema, f"to_date({time})", (time,), layout)
 
 
 def _names_a_folder(entry: object) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from curbcast.session import SMALL_TASKS, default_setting
+from curbcast.session import SMALL_TASKS, default_setting, scratch_folder
 from curbcast.sources.files import Location
 
 # By default Spark's CSV cuts times to milliseconds, trims text and splits quoted line breaks.
@@ -20,10 +20,11 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+}
+_CSV_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-_OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV_OPTIONS}
 # Spark lists many folders with one task each, unless this is lower.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -32,8 +33,9 @@ def save(
     frame: DataFrame, folder: Location, file_format: str = "parquet", split_by: str | None = None
 ) -> None:
     """Write a frame without loss. A folder that already exists is refused."""
+    options = _CSV_OPTIONS | _CSV_TIMES if file_format == "csv" else {}
     with default_setting(frame.sparkSession, *SMALL_TASKS):
-        frame.write.save(folder.path, file_format, "error", split_by, **_OPTIONS[file_format])
+        frame.write.save(folder.path, file_format, "error", split_by, **options)
 
 
 def write_new(frame: DataFrame, target: Location, file_format: str = "parquet") -> None:
@@ -43,6 +45,20 @@ def write_new(frame: DataFrame, target: Location, file_format: str = "parquet")
     staged.move_to(target)
 
 
+def store(frame: DataFrame, target: Location, file_format: str = "parquet") -> DataFrame:
+    """Write a new folder, and return its rows as read from there."""
+    write_new(frame, target, file_format)
+    return read_folders(target.spark, [target], frame.schema, file_format)
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Compute a large frame once into the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns they need.
+    """
+    return store(frame, Location(frame.sparkSession, scratch_folder(frame.sparkSession)))
+
+
 def read_folders(
     spark: SparkSession,
     folders: Sequence[Location],
@@ -57,10 +73,10 @@ def read_folders(
     # something else in place of the latter.
     stand_in = uuid.uuid4().hex
     if file_format == "csv":
-        options["emptyValue"] = stand_in
+        options |= {**_CSV_OPTIONS, "emptyValue": stand_in}
     paths = [folder.path for folder in folders]
     with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        frame = spark.read.load(paths, file_format, schema, **_OPTIONS[file_format], **options)
+        frame = spark.read.load(paths, file_format, schema, **options)
     if file_format != "csv":
         return frame
     texts = [name for name, kind in frame.dtypes if kind == "string"]

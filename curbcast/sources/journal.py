@@ -1,7 +1,6 @@
 """Numbered JSON records in a folder: manifests, run records, alias moves and summaries."""
 
 import json
-from dataclasses import dataclass
 from datetime import date
 
 from curbcast.errors import DamagedRecord
@@ -30,14 +29,15 @@ def _iso(value: object) -> str:
     return value.isoformat()
 
 
-@dataclass(frozen=True)
 class Journal:
     """A folder in which the newest record counts and the earlier ones stay as history.
 
     Records are only ever added, so a failed write leaves the previous one in force.
     """
 
-    folder: Location
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self._last_seen = 0
 
     def files(self) -> list[Location]:
         """The record files, oldest first."""
@@ -45,10 +45,21 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The newest record, or ``None`` before the first."""
-        files = self.files()
-        return read_json(files[-1]) if files else None
+        number = self._last_number()
+        return read_json(self._file(number)) if number else None
 
     def append(self, record: dict) -> None:
         """Add a record under the next number."""
-        numbers = [int(name.removesuffix(".json")) for name in self.folder.names()]
-        (self.folder / f"{max(numbers, default=0) + 1:010d}.json").write_text(to_json(record))
+        self._file(self._last_number() + 1).write_text(to_json(record))
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"
+
+    def _last_number(self) -> int:
+        """A stream adds a record per batch, so the folder is listed once and only probed after."""
+        if not self._file(self._last_seen).exists():
+            numbers = (int(name.removesuffix(".json")) for name in self.folder.names())
+            self._last_seen = max(numbers, default=0)
+        while self._file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen

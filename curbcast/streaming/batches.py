@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbcast.errors import MissingData
 from curbcast.sources.datasets import Dataset
 from curbcast.sources.files import Location
 
@@ -12,8 +13,13 @@ from curbcast.sources.files import Location
 def each_batch(
     stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle`` with each batch and its number, and resumes after a stop."""
+    """A writer that calls ``handle`` with each batch and its number, and resumes after a stop.
+
+    Output without its checkpoint is refused, since all input would be counted into it again.
+    """
     checkpoint = folder / "checkpoint"
+    if folder.names() and not checkpoint.exists():
+        raise MissingData(f"{folder} has output but no checkpoint; start in a new folder")
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint.path)
 
 

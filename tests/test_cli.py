@@ -63,6 +63,11 @@ def test_reports_and_streams(spark, run, tmp_path):
     assert "top_pickup_zones" in run("report --name nonsense")
     assert Path(run("stream --job latest-predictions")["folder"], "latest").is_dir()
     assert "no streaming job" in run("stream --job nonsense")
+    closed = run("stream-demand --start 2025-03-31 --end 2025-06-30 --close")
+    assert closed["closed_until"] == "2025-07-01T00:00:00"
+    run("init --history-start 2025-01-01 --training-cutoff 2025-01-26")
+    replaced = run("superseded")["paths"]
+    assert replaced and all(path.startswith(closed["folder"]) for path in replaced)
 
 
 def test_the_commands_in_the_readme_exist():

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast import errors, schemas
+from curbcast.functions import clock
 from curbcast.functions.dates import date_range
 from curbcast.operators.features import model_features
 from curbcast.operators.trips import dated_pickups
@@ -126,20 +127,23 @@ def test_csv_dates_are_refused_with_their_reason(spark, project, zones):
     assert project.demand.dates() == [january(1)]
 
 
-def test_each_delivery_of_late_trips_counts_once(spark, project, source, zones):
+def test_late_trips_count_once_however_often_they_are_merged(spark, project, source, zones):
     demand.backfill(project, source, zones, january(1), january(3))
-    untouched = data_files(project.demand, january(3))
-    first = trips_at(spark, *[(time("2025-01-01 00:40"), 1)] * 2, (time("2025-01-02 03:00"), 9))
-    second = trips_at(spark, (time("2025-01-01 00:50"), 1), (time("2025-01-09"), 1))
+    untouched = data_files(project.demand, january(2))
+
+    def late(*pickups):
+        return trips_at(spark, *pickups).withColumn("received_at", clock.at(january(20)))
 
     def merge(trips):
         corrections = demand.merge_late_pickups(project, dated_pickups(trips, "received_at"))
         return rows_of(corrections, "published_count", "late_count", "trip_count")
 
-    assert [merge(first), merge(second), merge(first)] == [[(1, 2, 3)], [(3, 1, 4)], []]
-    assert data_files(project.demand, january(3)) == untouched
-    merged, everything = rows_of(project.demand.read()), source.union(first).union(second)
-    demand.backfill(project, everything, zones, january(1), january(3), force=True)
+    some = source.union(late(*[(time("2025-01-01 00:40"), 1)] * 2, (time("2025-01-02 03:00"), 9)))
+    more = some.union(late((time("2025-01-01 00:50"), 1), (time("2025-01-09"), 1)))
+    assert [*map(merge, (some, some, more, some))] == [[(1, 2, 3)], [], [(3, 1, 4)], []]
+    assert data_files(project.demand, january(2)) == untouched
+    merged = rows_of(project.demand.read())
+    demand.backfill(project, more, zones, january(1), january(3), force=True)
     assert merged == rows_of(project.demand.read())
 
 

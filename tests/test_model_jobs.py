@@ -164,6 +164,6 @@ def test_monitoring_shows_unknown_as_unknown_until_the_actual_arrives(spark, pro
 def test_failed_log_files_are_reported(spark, folder):
     # Made-up log lines: a blank file and a damaged one.
     lines = frame(spark, "prediction_json_lines", [(1, 1, " "), (2, 4, ""), (2, 5, "{")])
-    assert monitoring.load_log_lines(lines, folder / "failed").count() == 0
-    report = spark.read.json((folder / "failed").path)
+    assert monitoring.load_log_lines(lines, folder).count() == 0
+    report = spark.read.json((folder / "failed_files").path)
     assert rows_of(report, "file_id", "first_bad_line") == [(2, 5)]

@@ -66,7 +66,10 @@ def test_hyperparameter_search(spark, tables, features):
 
 
 def test_experiment_lineage(spark, tables):
-    model, baseline = training.experiment_lineage(spark, tables).orderBy("config_name").collect()
+    runs = training.experiment_lineage(spark, tables)
+    baseline, model, failed = runs.orderBy("started_at").collect()
+    assert (failed.run_status, failed.dataset_sha256) == ("FAILED", model.dataset_sha256)
+    assert failed.error.startswith("EmptySplit") and failed.validation_days == 28
     for shared in ("comparison_id", "dataset_sha256", "code_revision", "train_end", "run_status"):
         assert model[shared] == baseline[shared] is not None
     assert (model.run_status, model.validation_start) == ("FINISHED", time("2025-01-22"))

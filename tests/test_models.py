@@ -188,6 +188,13 @@ def test_both_models_cope_with_no_demand_at_all(split):
         assert 0 <= predictions(fitted, zeros).max() < 0.01
 
 
+def test_a_model_without_training_rows_predicts_the_last_days_mean(split, folder):
+    boosting.fit(split.train.rows.limit(0), QUICK).save(folder / "model")
+    scored = BoostedModel.load(folder / "model").transform(split.validation.rows)
+    busy = scored.where("zone_id > 2")
+    assert rows_of(busy, "prediction") == rows_of(busy, "rolling_mean_24h")
+
+
 def test_the_split_takes_the_last_calendar_days_even_if_unfinished(spark):
     hours = ["2025-01-21 23:00", "2025-01-22 00:00", "2025-01-26 03:00"]
     rows = frame(spark, "hour_start timestamp_ntz", [(time(hour),) for hour in hours])

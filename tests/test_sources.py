@@ -38,7 +38,8 @@ def test_publishing_replaces_only_its_own_dates(spark, dataset):
     assert rows_of(dataset.read(), "zone_id") == [(1,), (20,), (30,)]
     assert rows_of(earlier, "zone_id") == [(1,), (2,)]
     assert old_files.items() <= files_under(dataset.location).items()
-    assert [Path(each.path).name for each in dataset.superseded()] == [f"part={DAY_2}"]
+    superseded = [Path(each.path).name for each in dataset.superseded()]
+    assert superseded == ["0000000001.json", f"part={DAY_2}"]
 
 
 def test_a_listed_date_without_rows_is_published_empty(spark, dataset):

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from curbcast.errors import MissingData
 from curbcast.models.boosting import BoostingParams
 from curbcast.operators.requests import request_features
 from curbcast.plans import training
@@ -46,8 +47,8 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path / "feed")
+def feed(spark, tmp_path_factory):
+    return Feed(spark, tmp_path_factory.mktemp("feed"))
 
 
 @pytest.fixture
@@ -68,6 +69,14 @@ def test_hourly_counts(feed, folder, zones, odd_dir):
         is_applied(job.counts, 0)
 
 
+def test_output_without_its_checkpoint_is_refused(feed, folder, zones):
+    job = HourlyCounts(folder)
+    job.counts.commit({}, batch_id=0)
+    feed.add("taxi_trips", [])
+    with pytest.raises(MissingData, match="no checkpoint"):
+        job.follow(feed.stream("taxi_trips"), zones)
+
+
 def test_dense_demand(feed, folder, zones, odd_dir):
     job = DenseDemand(folder, zones, common.FIRST_DAY, common.LAST_DAY)
     feed.play(["taxi_trips"], lambda: job.follow(feed.stream("taxi_trips")))
