@@ -21,6 +21,7 @@ _OPTION_KINDS = {
     str: {},
     str | None: {},
     int | None: {"type": int},
+    float | None: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     list[str]: {"nargs": "+"},

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast import schemas
 from curbcast.functions.dates import date_range
+from curbcast.models.boosting import BoostingParams
 from curbcast.operators.performance import CHAMPION, DEFAULT_RULE, RetrainRule
 from curbcast.operators.summaries import gauges
 from curbcast.operators.trips import dated_pickups
@@ -32,6 +33,7 @@ from curbcast.queries.catalog import find_query
 from curbcast.sources import formats
 from curbcast.sources.datasets import by_date
 from curbcast.sources.files import Location
+from curbcast.sources.lines import read_daily_csv_lines
 from curbcast.sources.tables import Tables, read_monthly_trip_files, read_zone_csv
 from curbcast.streaming.batches import drain
 from curbcast.streaming.demand import ClosedHours, DenseDemand, HourlyCounts
@@ -89,6 +91,12 @@ class Context:
         """The zones that are forecast."""
         return borough_zones(self.lookup(), self.borough)
 
+    def snapshot(self, name: str | None) -> snapshots.Snapshot:
+        """A frozen snapshot by name, or else that of the parameter file, brought up to date."""
+        if name:
+            return snapshots.Snapshot.open(self.project, name)
+        return snapshots.reproduce(self.project)
+
     def service_table(self, name: str, from_tables: bool) -> DataFrame:
         """A table of the forecast service: an input table, or the project's own counterpart."""
         if from_tables:
@@ -161,11 +169,21 @@ def backfill(context: Context, start: date, end: date, force: bool = False) -> d
 
 @_command
 def csv_demand(
-    context: Context, start: date | None = None, end: date | None = None, force: bool = False
+    context: Context,
+    start: date | None = None,
+    end: date | None = None,
+    files: str | None = None,
+    force: bool = False,
 ) -> dict:
-    """Publish hourly demand from the delivered CSV batches, by default from all of them."""
+    """Publish hourly demand from the delivered CSV batches, by default from all of them.
+
+    They are the table trip_csv_lines, or the files below --files, which have dates in their paths.
+    """
     days = date_range(start or end, end or start) if start or end else None
-    lines = context.tables.read("trip_csv_lines")
+    if files:
+        lines = read_daily_csv_lines(context.spark, files)
+    else:
+        lines = context.tables.read("trip_csv_lines")
     return _tally(demand.publish_csv_demand(context.project, lines, context.zones(), days, force))
 
 
@@ -213,26 +231,55 @@ def replay_day(context: Context, day: date, force: bool = False) -> dict:
 
 
 @_command
-def snapshot(context: Context) -> dict:
-    """Freeze the training snapshot that the parameter file describes."""
-    frozen = snapshots.reproduce(context.project)
+def snapshot(context: Context, cutoff: date | None = None) -> dict:
+    """Freeze the parameter file's training snapshot, or the daily features through --cutoff."""
+    project = context.project
+    if cutoff:
+        frozen = snapshots.freeze(project, project.features.read(), cutoff)
+    else:
+        frozen = snapshots.reproduce(project)
     return {"snapshot_name": frozen.name, **frozen.dataset.manifest()["summary"]}
 
 
 @_command
-def train(context: Context, validation_days: int = VALIDATION_DAYS) -> dict:
-    """Train on the snapshot, and register the model as challenger if it beats the baseline."""
-    return training.train_initial_model(context.project, validation_days)
+def train(
+    context: Context,
+    snapshot_name: str | None = None,
+    config_name: str = "balanced",
+    learning_rate: float | None = None,
+    max_iter: int | None = None,
+    max_leaf_nodes: int | None = None,
+    validation_days: int = VALIDATION_DAYS,
+) -> dict:
+    """Train on a snapshot, and register the model as challenger if it beats the baseline.
+
+    The settings are those of compact, balanced or slow-learning, changed by the other options. Any
+    other configuration name starts from balanced.
+    """
+    given = {"learning_rate": learning_rate, "max_iter": max_iter, "max_leaf_nodes": max_leaf_nodes}
+    changes = {name: value for name, value in given.items() if value is not None}
+    params = replace(training.CONFIGURATIONS.get(config_name, BoostingParams()), **changes)
+    inputs = context.snapshot(snapshot_name), {config_name: params}, validation_days
+    return training.train_challenger(context.project, *inputs)
 
 
 @_command
-def search(context: Context, validation_days: int = VALIDATION_DAYS) -> dict:
-    """Compare three model configurations on the snapshot and select one."""
-    frozen = snapshots.reproduce(context.project)
+def search(
+    context: Context, snapshot_name: str | None = None, validation_days: int = VALIDATION_DAYS
+) -> dict:
+    """Compare three model configurations on a snapshot and select one."""
+    frozen = context.snapshot(snapshot_name)
     table = training.search(context.project, frozen, validation_days=validation_days)
     return {"runs": [run.asDict() for run in table.collect()]}
 
 
+@_command
+def chart_data(context: Context, run_id: str, output: str) -> dict:
+    """Write a run's hourly validation totals and its residual histogram into a folder."""
+    training.write_chart_data(context.project, run_id, Location(context.spark, output))
+    return {"output": output}
+
+
 @_command
 def register(context: Context, run_id: str) -> dict:
     """Make a run's model the next version and the challenger."""
@@ -375,6 +422,13 @@ def report(
     return {"columns": dict(result.dtypes), "output": output}
 
 
+@_command
+def export(context: Context, table: str, output: str, file_format: str = "csv") -> dict:
+    """Write one of the project's tables, such as demand or runs, or a snapshot to a new folder."""
+    formats.write_new(context.project.read(table), Location(context.spark, output), file_format)
+    return {"output": output}
+
+
 @_command
 def superseded(context: Context) -> dict:
     """List the project's folders and manifests that have been replaced. Nothing is deleted."""

@@ -1,6 +1,8 @@
 """Exact and approximate quantiles of groups that may be too large for one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,13 +37,13 @@ def exact_quantiles(
         return (F.col("start") <= position) & (position < F.col("start") + F.col("n"))
 
     positions = {name: share * (F.col("row_count") - 1) for name, share in shares.items()}
-    neighbours = F.array(*[side(at) for at in positions.values() for side in (F.floor, F.ceil)])
+    neighbours = [side(at) for at in positions.values() for side in (F.floor, F.ceil)]
     wanted_bands = (
         tallies.groupBy(*group, "band")
         .agg(F.sum("n").alias("n"))
         .withColumn("start", rows_before(group, "band"))
         .withColumn("row_count", F.sum("n").over(Window.partitionBy(*group)))
-        .where(F.exists(neighbours, holds))
+        .where(reduce(or_, map(holds, neighbours)))
         .drop("n")
     )
     placed = tallies.join(wanted_bands, [*group, "band"]).withColumn(

@@ -1,6 +1,6 @@
 """Where a forecasting project keeps what its jobs publish."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbcast import schemas
 from curbcast.plans.tracking import Registry, Runs
@@ -10,6 +10,8 @@ from curbcast.sources.files import Location
 from curbcast.sources.journal import Journal
 from curbcast.sources.prediction_log import PredictionLog
 
+_READABLE = (Dataset, PredictionLog, Registry, Runs)
+
 
 class Project:
     """The stored layers under one folder, in the order in which data flows through them."""
@@ -55,6 +57,14 @@ class Project:
             raise ValueError(f"a snapshot is given by its name, not by a path: {name}")
         return Dataset(self.root / "snapshots" / name, schemas.FEATURES)
 
+    def read(self, name: str) -> DataFrame:
+        """A stored layer, such as ``demand`` or ``runs``, or a snapshot, by its name."""
+        layers = {key: layer for key, layer in vars(self).items() if isinstance(layer, _READABLE)}
+        layers |= {key: self.snapshot(key) for key in (self.root / "snapshots").names()}
+        if name not in layers:
+            raise ValueError(f"the project has no {name}; choose from {', '.join(layers)}")
+        return layers[name].read()
+
     def superseded(self) -> list[Location]:
         """What none of the project's data sets needs any more, those of its streams included."""
         jobs = [self.streams / name for name in self.streams.names()]

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.errors import UnknownModel
 from curbcast.functions import clock, statistics
 from curbcast.models import boosting
 from curbcast.models.boosting import BoostingParams
@@ -31,6 +32,7 @@ CONFIGURATIONS = {
 }
 DEFAULT_CANDIDATE = {"balanced": CONFIGURATIONS["balanced"]}
 
+_PREDICTIONS = "validation_predictions"
 _RUN_FIGURES = """
     config_name string, learning_rate double, max_iter int, max_leaf_nodes int,
     l2_regularization double, validation_rows bigint, baseline_mae double, mae double, rmse double,
@@ -114,10 +116,14 @@ def register_if_better(project: Project, comparison: Comparison, after_version:
     return "registered"
 
 
-def train_initial_model(project: Project, validation_days: int = VALIDATION_DAYS) -> dict:
-    """Freeze the configured snapshot, train on it, and register the model only if it wins."""
-    snapshot = snapshots.reproduce(project)
-    comparison = compare(project, snapshot, "initial-validation", validation_days=validation_days)
+def train_challenger(
+    project: Project,
+    snapshot: snapshots.Snapshot,
+    configurations: Mapping[str, BoostingParams] = DEFAULT_CANDIDATE,
+    validation_days: int = VALIDATION_DAYS,
+) -> dict:
+    """Train on a snapshot against the baseline, and register the model only if it wins."""
+    comparison = compare(project, snapshot, "initial-validation", configurations, validation_days)
     outcome = comparison.outcome() | {"run_id": comparison.best["run_id"]}
     return outcome | {"registration": register_if_better(project, comparison)}
 
@@ -189,11 +195,21 @@ def backtest(
 
 def write_error_reports(report: DataFrame, folder: Location) -> DataFrame:
     """Keep a row-level error report, and its errors by zone as CSV; return the stored rows."""
-    stored = formats.store(report, folder / "validation_predictions")
+    stored = formats.store(report, folder / _PREDICTIONS)
     formats.write_new(validation.errors_by_zone(stored), folder / "error_by_zone.csv", "csv")
     return stored
 
 
+def write_chart_data(project: Project, run_id: str, folder: Location) -> None:
+    """Write a finished run's hourly validation totals and its residual histogram as CSV."""
+    stored = project.runs.artifacts(run_id) / _PREDICTIONS
+    if not stored.exists():
+        raise UnknownModel(f"run {run_id} has no validation predictions")
+    report = project.spark.read.parquet(stored.path)
+    formats.write_new(validation.hourly_totals(report), folder / "hourly_totals.csv", "csv")
+    formats.write_new(validation.residual_histogram(report), folder / "residuals.csv", "csv")
+
+
 def _bounds(split: Split) -> dict:
     bounds = {}
     for name, side in (("train", split.train), ("validation", split.validation)):

@@ -39,7 +39,7 @@ def _baseline_report(spark: SparkSession, data_dir: str, last_cutoff: date) -> D
 def train_initial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first training from end to end: its errors beside the baseline's, and the verdict."""
     project = common.project_with_demand(Tables(spark, data_dir), TRAINING_CUTOFF)
-    outcome = training.train_initial_model(project)
+    outcome = training.train_challenger(project, snapshots.reproduce(project))
     return small_frame(spark, [outcome], f"{training.OUTCOME}, registration string")
 
 

@@ -36,10 +36,10 @@ class Tables:
     def read_to_parse(self, name: str) -> DataFrame:
         """A table of texts that cost far more to parse than to read.
 
-        If its files split into fewer tasks than there are cores, the rows are spread first.
+        A small table has too few row groups to occupy the cores, so its rows are spread first.
         """
         table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+        return table.repartition(cores) if table.rdd.getNumPartitions() < 2 * cores else table
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""

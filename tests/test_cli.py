@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from curbcast import cli
-from tests.support import data_dir, files_under
+from tests.support import data_dir, files_under, rows_of
 
 
 @pytest.fixture
@@ -57,6 +57,32 @@ def test_from_raw_trips_to_a_monitored_champion(run, project, tmp_path):
     assert [files_under(stage.location) for stage in stages] == finished
 
 
+def test_from_delivered_csv_files_to_an_exported_custom_run(spark, run, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for day in range(1, 11):
+        records = [f"2025-02-{day:02d} {hour:02d}:30:00,1" for hour in range(0, 24, day)]
+        lines = ["tpep_pickup_datetime,PULocationID", *records]
+        (tmp_path / "feed" / f"2025-02-{day:02d}.csv").write_text("\r\n".join(lines))
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone\n1,Queens,Airport\n")
+
+    zones = f"--zone-csv {tmp_path}/zones.csv --borough queens"
+    assert run(f"{zones} csv-demand --files {tmp_path}/feed")["counts"] == {"prepared": 10}
+    assert run("build-features --start 2025-02-01 --end 2025-02-09")["status"] == "rebuilt"
+    assert run("append-features --start 2025-02-10")["written"] == ["2025-02-10"]
+    frozen = run("snapshot --cutoff 2025-02-10")
+    assert (frozen["row_count"], frozen["target_sum"]) == (72, 9)
+
+    settings = "--config-name tiny --max-iter 2 --max-leaf-nodes 2 --validation-days 1"
+    trained = run(f"train --snapshot-name {frozen['snapshot_name']} {settings}")
+    run(f"chart-data --run-id {trained['run_id']} --output {tmp_path}/charts")
+    run(f"export --table runs --output {tmp_path}/runs --file-format json")
+    run(f"export --table demand --output {tmp_path}/demand.csv")
+    assert rows_of(spark.read.json(f"{tmp_path}/runs"), "params.max_iter") == [(None,), (2,)]
+    written = ("charts/hourly_totals.csv", "charts/residuals.csv", "demand.csv")
+    sizes = [spark.read.csv(f"{tmp_path}/{name}", header=True).count() for name in written]
+    assert sizes == [24, 30, 240]
+
+
 def test_reports_and_streams(spark, run, tmp_path):
     run(f"report --name top_pickup_zones --output {tmp_path}/top --file-format csv")
     assert spark.read.csv(f"{tmp_path}/top", header=True).count() == 10

@@ -14,6 +14,7 @@ from curbcast.operators.zones import borough_zones
 from curbcast.sources import formats
 from curbcast.sources.datasets import Dataset, by_date
 from curbcast.sources.journal import Journal
+from curbcast.sources.lines import read_lines
 from curbcast.sources.prediction_log import PredictionLog
 from curbcast.sources.tables import Tables, read_monthly_trip_files, read_zone_csv
 from tests.support import assert_same_rows, files_under, frame, rows_of, time
@@ -129,6 +130,17 @@ def test_a_csv_zone_list_keeps_its_order_and_refuses_bad_ids(spark, tmp_path):
         read_zone_csv(spark, str(file)).collect()
 
 
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
+    contents = {"a.txt": [f"line {n}" * (n % 3) for n in range(3000)], "b.txt": ["only"]}
+    for name, lines in contents.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    with session.default_setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+        table = read_lines(spark, str(tmp_path))
+    found = [(Path(row.file_path).name, row.line_no, row.line_text) for row in table.collect()]
+    expected = [(name, *line) for name in contents for line in enumerate(contents[name], start=1)]
+    assert sorted(found) == expected
+
+
 def test_the_prediction_log_appends_and_reads_back_exactly(spark, folder):
     log = PredictionLog(folder / "log")
     assert log.read().count() == 0
