@@ -8,9 +8,9 @@ trees move through a pipeline instead, and 200 take 55 passes. Each pass starts
 trees, deepens every earlier wave by one level, and gives the oldest wave its leaf values.
 
 Only the splits are chosen ahead of time. Each tree of a wave finds them on its own fold of the rows
-(Friedman, 2002) and from a changing choice of inputs, which keeps the trees different.
-The leaf values are exactly those of sequential boosting: a Newton step over all folds, at the
-residuals that all earlier trees leave, shrunk by the learning rate.
+(Friedman, 2002) and from a changing choice of inputs, which keeps the trees different. The leaf
+values are exactly those of sequential boosting: a Newton step over all folds, at the residuals that
+all earlier trees leave, shrunk by the learning rate.
 """
 
 import math

@@ -26,6 +26,8 @@ _SETTINGS = (
     # Jobs consist of many short queries: keep their compiled code, and build them without tracing.
     ("spark.sql.codegen.cache.maxEntries", "2000"),
     ("spark.python.sql.dataFrameDebugging.enabled", "false"),
+    # A running stream takes checkpoints with every batch; Spark drops them once they are unused.
+    ("spark.cleaner.referenceTracking.cleanCheckpoints", "true"),
     ("spark.ui.enabled", "false"),
 )
 

@@ -45,6 +45,10 @@ class Location:
         """Whether there is a file here, not a folder."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The visible children in order; none if the folder is absent."""
         if not self.exists():

@@ -21,9 +21,11 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_TIMES = {
+_CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    # A file with quoted line breaks is read by one task, so it must not grow without bound.
+    "maxRecordsPerFile": 500_000,
 }
 # Spark lists many folders with one task each, unless this is lower.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -33,13 +35,15 @@ def save(
     frame: DataFrame, folder: Location, file_format: str = "parquet", split_by: str | None = None
 ) -> None:
     """Write a frame without loss. A folder that already exists is refused."""
-    options = _CSV_OPTIONS | _CSV_TIMES if file_format == "csv" else {}
+    options = _CSV_OPTIONS | _CSV_WRITE_OPTIONS if file_format == "csv" else {}
     with default_setting(frame.sparkSession, *SMALL_TASKS):
         frame.write.save(folder.path, file_format, "error", split_by, **options)
 
 
 def write_new(frame: DataFrame, target: Location, file_format: str = "parquet") -> None:
     """Write a new folder, which appears under its name only when it is complete."""
+    if target.exists():
+        raise FileExistsError(f"{target} already exists")
     staged = target.staging()
     save(frame, staged, file_format)
     staged.move_to(target)
@@ -56,7 +60,9 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint it is compressed, and later steps read only the columns they need.
     """
-    return store(frame, Location(frame.sparkSession, scratch_folder(frame.sparkSession)))
+    folder = Location(frame.sparkSession, scratch_folder(frame.sparkSession))
+    save(frame, folder)
+    return read_folders(frame.sparkSession, [folder], frame.schema)
 
 
 def read_folders(

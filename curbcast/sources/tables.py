@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from curbcast import schemas
 from curbcast.sources.files import Location
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -39,7 +41,8 @@ class Tables:
         A small table has too few row groups to occupy the cores, so its rows are spread first.
         """
         table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if table.rdd.getNumPartitions() < 2 * cores else table
+        is_small = self.location(name).size() < cores * _ROW_GROUP_BYTES
+        return table.repartition(cores) if is_small else table
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
