@@ -1,6 +1,6 @@
 """Rebuilding only those parts of a derived data set whose inputs or content have changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,16 @@ NO_ROWS = {"row_count": 0, "fingerprint": None}
 SKIP_BROKEN_FILES = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
 
 
-def fingerprints(frame: DataFrame, part: Column) -> dict[str, dict]:
-    """``row_count`` and content ``fingerprint`` of each part that has rows."""
+def fingerprints(frame: DataFrame, part: Column, figures: Sequence[str] = ()) -> dict[str, dict]:
+    """``row_count``, content ``fingerprint`` and further SQL aggregates of each part with rows."""
     per_part = frame.groupBy(part.alias("part")).agg(
-        F.count("*"), content_fingerprint(frame.columns)
+        F.struct(
+            F.count("*").alias("row_count"),
+            content_fingerprint(frame.columns).alias("fingerprint"),
+            *map(F.expr, figures),
+        )
     )
-    return {name: {"row_count": n, "fingerprint": value} for name, n, value in per_part.collect()}
+    return {name: measured.asDict() for name, measured in per_part.collect()}
 
 
 def recorded(dataset: Dataset) -> dict:
@@ -44,18 +48,19 @@ def refresh(
     known: Entries,
     inputs: dict[str, dict],
     build: Callable[[list[str]], DataFrame],
+    figures: Sequence[str] = (),
 ) -> Refresh:
     """Write the outdated parts, leaving the commit to the caller.
 
     ``inputs`` describes what each wanted part is made from, and ``build`` gives the rows of the
     named parts. A ``known`` part is kept only if it was made from equal inputs and its files still
-    have the recorded fingerprint.
+    have the recorded fingerprint. ``figures`` are recorded with it, as each part's ``output``.
     """
 
     def measure(entries: Entries, **options) -> dict[str, dict]:
         if not entries:
             return {}
-        found = fingerprints(dataset.read_entries(entries, **options), dataset.part_name())
+        found = fingerprints(dataset.read_entries(entries, **options), dataset.part_name(), figures)
         return {name: found.get(name, NO_ROWS) for name in entries}
 
     same_inputs = {n: known[n] for n in inputs if known.get(n, {}).get("inputs") == inputs[n]}

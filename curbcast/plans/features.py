@@ -17,6 +17,15 @@ from curbcast.operators.features import HISTORY_DAYS
 from curbcast.plans import caching
 from curbcast.sources.datasets import Dataset, Entries
 
+# Recorded for each date, so that describing the table does not mean reading its history.
+_DATE_FIGURES = (
+    "string(min(hour_start)) AS start_hour",
+    "string(max(hour_start)) AS end_hour",
+    f"sum({features.TARGET}) AS target_sum",
+    "count(DISTINCT xxhash64(zone_id)) AS zone_count",
+    "bit_xor(DISTINCT xxhash64(zone_id)) AS zone_set",
+)
+
 
 def build_features(
     demand: Dataset, output: Dataset, start: date, end: date, force: bool = False
@@ -82,7 +91,8 @@ def _refresh(
         history = demand.read(widen(due, before=HISTORY_DAYS))
         return features.model_features(history).where(clock.on_any_of("hour_start", due))
 
-    return caching.refresh(output, known, {str(day): inputs(day) for day in days}, build)
+    wanted = {str(day): inputs(day) for day in days}
+    return caching.refresh(output, known, wanted, build, _DATE_FIGURES)
 
 
 def _range(demand_days: Sequence[date]) -> dict[str, str]:
@@ -90,5 +100,17 @@ def _range(demand_days: Sequence[date]) -> dict[str, str]:
 
 
 def _commit(output: Dataset, entries: Entries, demand_days: Sequence[date]) -> None:
-    summary = output.read_entries(entries).agg(*features.description()).first()
-    output.commit(entries, range=_range(demand_days), summary=summary.asDict())
+    dates = [entry["output"] for entry in entries.values() if entry["output"]["row_count"]]
+    zone_counts = {day["zone_set"]: day["zone_count"] for day in dates}
+    if len(zone_counts) > 1:
+        zone_count = output.read_entries(entries).select("zone_id").distinct().count()
+    else:
+        zone_count = sum(zone_counts.values())
+    summary = {
+        "row_count": sum(day["row_count"] for day in dates),
+        "zone_count": zone_count,
+        "start_hour": min((day["start_hour"] for day in dates), default=None),
+        "end_hour": max((day["end_hour"] for day in dates), default=None),
+        "target_sum": sum(day["target_sum"] for day in dates) if dates else None,
+    }
+    output.commit(entries, range=_range(demand_days), summary=summary)

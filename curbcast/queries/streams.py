@@ -111,7 +111,7 @@ def stream_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of predictions matched with the stream of actuals; unmatched ones stay pending."""
     tables, job = Tables(spark, data_dir), TruthJoin(_new_folder(spark))
     drain(job.follow(tables.stream("prediction_log"), tables.stream("stored_demand")))
-    return job.matched.read()
+    return job.read()
 
 
 STREAM_TRUTH_JOIN_SQL = f"""

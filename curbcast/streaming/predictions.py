@@ -15,9 +15,7 @@ from curbcast.streaming.batches import each_batch, merge_once
 
 _KEY = "zone_id bigint, target_datetime timestamp_ntz, model_version string"
 _ANSWER = f"{_KEY}, line_no bigint, logged_at timestamp_ntz, predicted_trip_count double"
-_MATCHED = f"""
-    {_KEY}, predicted_trip_count double, status string, actual_trip_count bigint,
-    absolute_error double"""
+_MATCHED = f"{_ANSWER}, status string, actual_trip_count bigint, absolute_error double"
 _SAMPLES = f"{_ANSWER}, absolute_error double, squared_error double"
 _FIGURES = """
     model_version string, evaluation_count bigint, recent_mae double, recent_rmse double,
@@ -51,7 +49,6 @@ class TruthJoin:
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.predictions = by_date(folder / "predictions", _ANSWER, "target_datetime")
         self.actuals = by_date(folder / "actuals", schemas.CURRENT_DEMAND, "hour_start")
         self.matched = by_date(folder / "matched", _MATCHED, "target_datetime")
 
@@ -60,15 +57,18 @@ class TruthJoin:
         both = log.unionByName(writes, allowMissingColumns=True)
         return each_batch(both, self.folder, self._absorb)
 
+    def read(self) -> DataFrame:
+        """The matched rows, without the log positions that decide between repeats."""
+        return self.matched.read().drop("line_no", "logged_at")
+
     def _absorb(self, both: DataFrame, batch_id: int) -> None:
         # Every step gives the same result when repeated, so none needs the batch number.
-        answers = both.where("target_datetime IS NOT NULL").select(*self.predictions.columns)
+        answers = both.where("target_datetime IS NOT NULL")
         writes = both.where("hour_start IS NOT NULL").select(*self.actuals.columns)
-        days = {
-            *self.predictions.merge(answers, latest_predictions),
-            *self.actuals.merge(writes, history.current_demand),
-        }
-        rows = evaluation.with_actuals(self.predictions.read(days), self.actuals.read(days), "left")
+        days = self.actuals.merge(writes, history.current_demand) + self.matched.parts_of(answers)
+        stored = self.matched.read(days).drop("status", "actual_trip_count", "absolute_error")
+        latest = latest_predictions(stored.union(answers.select(*stored.columns)))
+        rows = evaluation.with_actuals(latest, self.actuals.read(days), "left")
         status = F.when(F.isnull("actual_trip_count"), "pending").otherwise("evaluated")
         self.matched.publish(rows.withColumn("status", status), days)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.operators import traffic
+from curbcast.session import materialize
 from curbcast.sources.datasets import Dataset, by_date
 from curbcast.sources.files import Location
 from curbcast.streaming.batches import each_batch, merge_once
@@ -52,7 +53,7 @@ class RequestWindows:
 
     def _absorb(self, requests: DataFrame, batch_id: int) -> None:
         earlier = self.seen.read(self.seen.parts_of(requests))
-        new = requests.distinct().join(earlier, "request_id", "left_anti")
+        new = materialize(requests.distinct().join(earlier, "request_id", "left_anti"))
         minutes = traffic.by_minute(new, "path").agg(
             *traffic.status_counts(),
             F.sum("duration_seconds").alias("total_seconds"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbcast import errors, schemas
 from curbcast.functions import clock
 from curbcast.functions.dates import date_range
-from curbcast.operators.features import model_features
+from curbcast.operators.features import description, model_features
 from curbcast.operators.trips import dated_pickups
 from curbcast.operators.zones import borough_zones
 from curbcast.plans import daily, demand, features, ingestion, migration, snapshots
@@ -205,6 +205,15 @@ def test_appending_feature_days_twice_writes_them_once(project, source, zones):
     assert status == "cached"
 
 
+def test_the_feature_summary_counts_zones_that_come_and_go(project, source, zones):
+    demand.backfill(project, source, zones.where("zone_id = 1"), january(1), january(8))
+    demand.backfill(project, source, zones.where("zone_id = 2"), january(9), january(17))
+    features.build_features(project.demand, project.features, january(1), january(17))
+    measured = project.features.read().agg(*description()).first().asDict()
+    assert features.stored_summary(project.features) == measured
+    assert (measured["row_count"], measured["zone_count"]) == (3 * 24, 2)
+
+
 def test_the_daily_job_survives_a_stop_at_any_step(project, source, lookup, zones):
     ingestion.prepare_replay_source(project, source, lookup, ["2025-01"])
     demand.backfill(project, source, zones, january(1), january(9))

@@ -146,7 +146,7 @@ def test_latest_predictions(feed, folder, odd_dir):
 def test_truth_join(feed, folder, odd_dir):
     job, tables = TruthJoin(folder), ["prediction_log", "stored_demand"]
     feed.play(tables, lambda: job.follow(*map(feed.stream, tables)))
-    assert_matches_sql(job.matched.read(), odd_dir, streams.STREAM_TRUTH_JOIN_SQL)
+    assert_matches_sql(job.read(), odd_dir, streams.STREAM_TRUTH_JOIN_SQL)
 
 
 def test_recent_error(spark, feed, folder, odd_dir):
