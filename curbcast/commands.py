@@ -29,7 +29,7 @@ from curbcast.plans import (
 )
 from curbcast.plans.lifecycle import run_lifecycle
 from curbcast.plans.project import Project
-from curbcast.queries.catalog import find_query
+from curbcast.queries.catalog import all_queries, find_query
 from curbcast.sources import formats
 from curbcast.sources.datasets import by_date
 from curbcast.sources.files import Location
@@ -132,11 +132,15 @@ def convert_csv(context: Context, months: list[str] | None = None, force: bool =
 
 @_command
 def migrate(
-    context: Context, folder: str, dry_run: bool = False, keep_legacy: bool = False
+    context: Context,
+    folder: str,
+    downloads: list[str] | None = None,
+    dry_run: bool = False,
+    keep_legacy: bool = False,
 ) -> dict:
-    """Migrate a folder of Parquet data sets to CSV and archive the derived ones."""
-    place = Location(context.spark, folder)
-    return {"datasets": migration.migrate_to_csv(place, dry_run=dry_run, keep_legacy=keep_legacy)}
+    """Migrate a folder of Parquet data sets to CSV and archive all but the --downloads."""
+    place, originals = Location(context.spark, folder), downloads or migration.DOWNLOADS
+    return {"datasets": migration.migrate_to_csv(place, originals, dry_run, keep_legacy)}
 
 
 @_command
@@ -189,7 +193,10 @@ def csv_demand(
 
 @_command
 def merge_late(context: Context) -> dict:
-    """Correct the published demand by the trips that arrived after their date."""
+    """Correct the published demand by the trips that arrived after their date.
+
+    The next build-features finds the corrected dates and rebuilds what depends on them.
+    """
     pickups = dated_pickups(context.trips(), "received_at")
     return {"corrected_zone_hours": demand.merge_late_pickups(context.project, pickups).count()}
 
@@ -397,7 +404,7 @@ def _stream_writer(context: Context, job: str, folder: Location) -> DataStreamWr
         case "request-windows":
             return RequestWindows(folder).follow(arriving("api_requests"))
         case "scoring":
-            scorer = RequestScorer(context.project, read("stored_demand"), name=job)
+            scorer = RequestScorer(context.project, lambda: read("stored_demand"), name=job)
             return scorer.follow(arriving("forecast_requests"))
     raise ValueError(f"there is no streaming job called {job}")
 
@@ -409,6 +416,12 @@ def _run_stream(writer: DataStreamWriter, every_seconds: int | None) -> None:
         writer.trigger(processingTime=f"{every_seconds} seconds").start().awaitTermination()
 
 
+@_command
+def reports(context: Context) -> dict:
+    """List the ready-made queries and what each returns."""
+    return {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+
+
 @_command
 def report(
     context: Context, name: str, output: str | None = None, file_format: str = "parquet"

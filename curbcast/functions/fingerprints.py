@@ -17,14 +17,16 @@ import curbcast
 def content_fingerprint(columns: Sequence[str]) -> Column:
     """An aggregate that identifies a multiset of rows, whatever their order or files.
 
-    Row hashes are summed, so each task contributes one number and repeated rows do not cancel out
+    Row hashes are summed, so each task contributes a few numbers and repeats do not cancel out
     as they would under XOR. ``xxhash64`` skips nulls; hashing the null flags as well keeps
     ``(1, null)`` apart from ``(null, 1)``. It detects accidents, not forgery.
     """
     quoted = ["`" + name.replace("`", "``") + "`" for name in columns]
     cells = ", ".join(f"isnull({name}), {name}" for name in quoted)
-    total = f"sum(cast(xxhash64({cells}) AS decimal(28, 0)))"
-    return F.expr(f"sha2(concat_ws(':', string(count(*)), string({total})), 256)")
+    # Summing the hash's four 16-bit pieces cannot overflow, and is far quicker than a decimal sum.
+    pieces = (f"(shiftright(xxhash64({cells}), {shift}) & 65535)" for shift in (0, 16, 32, 48))
+    totals = ", ".join(f"string(sum({piece}))" for piece in pieces)
+    return F.expr(f"sha2(concat_ws(':', string(count(*)), {totals}), 256)")
 
 
 @cache

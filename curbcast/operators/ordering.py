@@ -16,15 +16,17 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's ``count`` rows with the greatest values of ``order``.
 
-    Rows first compete in hashed heats, so a group's final sees a bounded number of them.
+    Each task passes on only its own best rows. These compete in heats, so that a group's final sees
+    a bounded number of rows however many tasks there are.
     """
 
-    def leaders(rows: DataFrame, *partition: Column | str) -> DataFrame:
+    def leaders(rows: DataFrame, *partition: str) -> DataFrame:
         ranking = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
         ranked = rows.withColumn("_rank", F.row_number().over(ranking))
         return ranked.where(F.col("_rank") <= count).drop("_rank")
 
-    return leaders(leaders(frame, *group, F.pmod(F.hash(*order), F.lit(_HEATS))), *group)
+    heats = frame.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    return leaders(leaders(heats, *group, "_heat"), *group).drop("_heat")
 
 
 def in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:

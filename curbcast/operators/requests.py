@@ -10,20 +10,25 @@ from curbcast.operators.history import CELL, current_demand, known_demand
 
 TARGET_KEY = ("zone_id", "target_datetime")
 
-_OFFSET = r"(Z|[+-]\d\d:\d\d)\z"
+_OFFSET_LENGTH = """CASE WHEN endswith(target_text, 'Z') THEN 1
+    WHEN right(target_text, 6) RLIKE '^[+-][0-9]{2}:[0-9]{2}' THEN 6 ELSE 0 END"""
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Every request with ``valid`` or the first rule it breaks. Only valid ones get a target."""
-    time = text.clock_time(F.regexp_replace("target_text", _OFFSET, ""))
     status = (
         F.when(F.isnull("zone_id") | (F.col("zone_id") < 1), "bad_zone")
         .when(F.isnull("time"), "bad_time")
-        .when(F.col("target_text").rlike(_OFFSET), "has_timezone")
+        .when(F.col("clock_text") != F.col("target_text"), "has_timezone")
         .when(F.col("time") != clock.floor_hour("time"), "off_hour")
         .otherwise("valid")
     )
-    judged = requests.withColumn("time", time).withColumn("status", status)
+    without_offset = F.expr(f"left(target_text, length(target_text) - {_OFFSET_LENGTH})")
+    judged = (
+        requests.withColumn("clock_text", without_offset)
+        .withColumn("time", text.clock_time(F.col("clock_text")))
+        .withColumn("status", status)
+    )
     # Filters are not pushed through a generator, so later ones don't parse the text again.
     verdict = "struct(status, if(status = 'valid', time, NULL) AS target_datetime)"
     return judged.selectExpr("request_id", "zone_id", f"inline(array({verdict}))")

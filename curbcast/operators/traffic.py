@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbcast.functions import clock, statistics
 from curbcast.operators import quantiles, summaries
 from curbcast.operators.ordering import carry_forward, time_slots
+from curbcast.session import materialize
 
 PREDICT_PATH = "/predict"
 # The service's routes. Any other path is counted as "other", which keeps the labels few.
@@ -249,7 +250,7 @@ def dashboard(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
     lasting = {name: F.col(name) for name in ("serving_version", "summary")}
     return (
-        carry_forward(slots, ["window_start"], lasting)
+        carry_forward(materialize(slots), ["window_start"], lasting)
         .select(
             *traffic.columns,
             "summary.status_code",

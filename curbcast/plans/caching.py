@@ -24,7 +24,7 @@ def fingerprints(frame: DataFrame, part: Column, figures: Sequence[str] = ()) ->
             *map(F.expr, figures),
         )
     )
-    return {name: measured.asDict() for name, measured in per_part.collect()}
+    return {str(name): measured.asDict() for name, measured in per_part.collect()}
 
 
 def recorded(dataset: Dataset) -> dict:
@@ -60,7 +60,7 @@ def refresh(
     def measure(entries: Entries, **options) -> dict[str, dict]:
         if not entries:
             return {}
-        found = fingerprints(dataset.read_entries(entries, **options), dataset.part_name(), figures)
+        found = fingerprints(dataset.read_entries(entries, **options), dataset.part(), figures)
         return {name: found.get(name, NO_ROWS) for name in entries}
 
     same_inputs = {n: known[n] for n in inputs if known.get(n, {}).get("inputs") == inputs[n]}

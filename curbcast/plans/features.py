@@ -77,7 +77,7 @@ def _refresh(
     days: Sequence[date],
     demand_days: Sequence[date],
 ) -> caching.Refresh:
-    found = caching.fingerprints(demand.require(demand_days), demand.part_name())
+    found = caching.fingerprints(demand.require(demand_days), demand.part())
 
     def inputs(day: date) -> dict:
         week = map(str, widen([day], before=HISTORY_DAYS))

@@ -31,7 +31,7 @@ def convert_to_csv(
     if months is not None:
         months = checked_months(months)
         source = _of_months(source, months)
-    found = caching.fingerprints(source, dataset.part_name())
+    found = caching.fingerprints(source, dataset.part())
     months = checked_months(found) if months is None else months
     inputs = {month: {"source": found.get(month, caching.NO_ROWS)} for month in months}
 

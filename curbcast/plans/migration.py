@@ -15,12 +15,13 @@ from curbcast.sources import formats
 from curbcast.sources.files import Location
 from curbcast.sources.journal import to_json
 
+DOWNLOADS = ("taxi_trips",)
 REPORT = "dataset_name string, status string, row_count bigint, archived boolean"
 
 
 def migrate_to_csv(
     folder: Location,
-    downloads: Collection[str] = ("taxi_trips",),
+    downloads: Collection[str] = DOWNLOADS,
     dry_run: bool = False,
     keep_legacy: bool = False,
 ) -> list[dict]:

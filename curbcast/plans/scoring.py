@@ -44,14 +44,14 @@ class Forecaster:
         targets = materialize(requests.features_at(requests.requested_targets(validated), writes))
         scored = self.predict(targets.where("status = 'ok'"))
         answers = scored.unionByName(targets.where("status != 'ok'"), allowMissingColumns=True)
-        return materialize(requests.answer_requests(validated, answers))
+        return requests.answer_requests(validated, answers)
 
 
 def score_requests(
     project: Project, asked: DataFrame, writes: DataFrame, alias: str = CHAMPION
 ) -> DataFrame:
     """Answer a table of requests from stored history. Only the answered ones are logged."""
-    answers = Forecaster.load(project, alias).answer(requests.validate(asked), writes)
+    answers = materialize(Forecaster.load(project, alias).answer(requests.validate(asked), writes))
     project.prediction_log.append(answers.where("status = 'ok'"))
     return answers
 

@@ -12,6 +12,7 @@ from curbcast.plans import ingestion
 from curbcast.plans.project import Project
 from curbcast.queries import common
 from curbcast.queries.common import DEMAND_CTE, PICKUPS_CTE
+from curbcast.session import materialize
 from curbcast.sources.formats import small_frame
 from curbcast.sources.tables import Tables
 
@@ -141,7 +142,7 @@ def bootstrap_replay_source(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = tables.read("taxi_trips"), tables.read("zone_lookup"), common.TRIP_MONTHS
     first, second = (ingestion.prepare_replay_source(project, *inputs) for _ in range(2))
     stored = project.replay_source
-    months = trips.pickup_summary(stored.read(), stored.part_name().alias("source_month"))
+    months = trips.pickup_summary(stored.read(), stored.part().alias("source_month"))
     return (
         _two_runs(spark, first, second)
         .join(months, "source_month", "left")
@@ -236,7 +237,7 @@ PARSE_TRIP_CSV_SQL = f"WITH {CSV_RECORDS_CTE} FROM records"
 def validate_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of the CSV feed, whether its batch may be aggregated, or the first objection."""
     lines = Tables(spark, data_dir).read("trip_csv_lines")
-    headers = trip_csv.file_headers(lines)
+    headers = materialize(trip_csv.file_headers(lines))
     days = [{"batch_date": day} for day in date_range(common.FIRST_REPLAY_DAY, LAST_CSV_BATCH)]
     expected = small_frame(spark, days, "batch_date date")
     batches = expected.join(trip_csv.delivered_batches(headers), "batch_date", "left")

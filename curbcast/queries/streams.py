@@ -152,7 +152,7 @@ FROM windowed GROUP BY ALL"""
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a newly trained champion's answers to a stream of forecast requests."""
     tables, project = Tables(spark, data_dir), project_in_service(spark, data_dir)
-    job = RequestScorer(project, tables.read("stored_demand"))
+    job = RequestScorer(project, lambda: tables.read("stored_demand"))
     drain(job.follow(tables.stream("forecast_requests")))
     return project.prediction_log.read().select(
         "request_id", "zone_id", "target_datetime", "model_version", "predicted_trip_count"

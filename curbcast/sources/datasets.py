@@ -78,9 +78,9 @@ class Dataset:
         """The manifests; the newest is in force."""
         return Journal(self.location / "manifest")
 
-    def part_name(self) -> Column:
-        """The name of the part that a row belongs to."""
-        return F.expr(self.part_by).cast("string") if self.part_by else F.lit(WHOLE)
+    def part(self) -> Column:
+        """The date or text that names the part to which a row belongs."""
+        return F.expr(self.part_by) if self.part_by else F.lit(WHOLE)
 
     def found_in(self) -> Column:
         """The name of the part from whose folder a row was read, whatever the row itself says."""
@@ -132,7 +132,7 @@ class Dataset:
         rows = frame.select(*self.columns)
         if self.part_by is None:
             return {WHOLE: self._save(rows, f"{write}/{WHOLE}")}
-        arranged = self._arrange(rows.withColumn("part", F.expr(self.part_by)))
+        arranged = self._arrange(rows.withColumn("part", self.part()))
         target = self.location / write
         formats.save(arranged, target, self.file_format, split_by="part")
         entries = {
@@ -155,7 +155,7 @@ class Dataset:
 
     def parts_of(self, frame: DataFrame) -> list[str]:
         """The names of the parts that a frame's rows belong to."""
-        return sorted(row[0] for row in frame.select(self.part_name()).distinct().collect())
+        return sorted(str(row[0]) for row in frame.select(self.part()).distinct().collect())
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes

@@ -4,17 +4,12 @@ Table data never passes through here, and nothing here deletes or overwrites.
 """
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from curbcast.errors import DamagedRecord
-
-# What the file system throws for a file that was altered or cut after it was written.
-_DAMAGE = ("ChecksumException", "EOFException")
-
 
 @dataclass(frozen=True)
 class Location:
@@ -35,7 +30,9 @@ class Location:
 
     @cached_property
     def _system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        system = self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # On local disks Hadoop would add checksum files, and then refuse a file edited by hand.
+        return system.getRaw() if system.getUri().getScheme() == "file" else system
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -76,23 +73,12 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        try:
-            stream = self._system.open(self._path)
-            try:
-                return bytes(stream.readAllBytes()).decode(errors="replace")
-            finally:
-                stream.close()
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getSimpleName() in _DAMAGE:
-                raise DamagedRecord(f"{self} fails its checksum") from error
-            raise
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         staged = self.staging()
-        stream = self._system.create(staged._path, False)
-        try:
+        with closing(self._system.create(staged._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         staged.move_to(self)

@@ -1,5 +1,7 @@
 """Answering a stream of forecast requests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,14 +21,19 @@ _REJECTED = "request_id bigint, zone_id bigint, status string, target_datetime t
 class RequestScorer:
     """Logs one answer per request that can be served, and keeps the others with their reason.
 
-    The alias is looked up for every batch, so a promotion takes effect without a restart. Outputs
-    are named after the batch, so a batch that is repeated after a stop adds nothing.
+    The alias is looked up and ``read_history`` is called for every batch, so a promotion and new
+    demand take effect without a restart. A batch's answers are stored before anything else, and its
+    outputs are named after it, so one that is repeated after a stop changes and adds nothing.
     """
 
     def __init__(
-        self, project: Project, writes: DataFrame, alias: str = CHAMPION, name: str = "scoring"
+        self,
+        project: Project,
+        read_history: Callable[[], DataFrame],
+        alias: str = CHAMPION,
+        name: str = "scoring",
     ) -> None:
-        self.project, self.writes, self.alias, self.name = project, writes, alias, name
+        self.project, self.read_history, self.alias, self.name = project, read_history, alias, name
         self.folder = project.streams / name
         self._rejected = self.folder / "rejected"
         self._forecaster = Forecaster.load(project, alias)
@@ -41,19 +48,25 @@ class RequestScorer:
         return formats.read_folders(self.project.spark, folders, _REJECTED)
 
     def _absorb(self, validated: DataFrame, batch_id: int) -> None:
-        if self.project.registry.resolve(self.alias) != self._forecaster.identity:
-            self._forecaster = Forecaster.load(self.project, self.alias)
         batch = f"{self.name}-{batch_id:010d}"
-        answers = self._forecaster.answer(validated, self._history_for(validated))
+        decided = self.folder / "answers" / batch
+        if not decided.exists():
+            formats.write_new(self._answer(validated), decided)
+        answers = self.project.spark.read.parquet(decided.path)
         self.project.prediction_log.append(answers.where("status = 'ok'"), batch)
         if not (self._rejected / batch).exists():
             refused = answers.where("status != 'ok'").select(*validated.columns)
             formats.write_new(refused, self._rejected / batch)
 
+    def _answer(self, validated: DataFrame) -> DataFrame:
+        if self.project.registry.resolve(self.alias) != self._forecaster.identity:
+            self._forecaster = Forecaster.load(self.project, self.alias)
+        return self._forecaster.answer(validated, self._history_for(validated))
+
     def _history_for(self, validated: DataFrame) -> DataFrame:
         """The writes of only those zones and dates that a batch's targets look back on."""
         asked = validated.select("zone_id", F.to_date("target_datetime").alias("last")).distinct()
         week = F.explode(F.sequence(F.date_sub("last", HISTORY_DAYS), "last"))
         needed = asked.select("zone_id", week.alias("day")).distinct()
-        dated = self.writes.withColumn("day", F.to_date("hour_start"))
+        dated = self.read_history().withColumn("day", F.to_date("hour_start"))
         return join_lookup(dated, needed, ["zone_id", "day"], "left_semi", spread_by="line_no")

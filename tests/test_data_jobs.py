@@ -259,6 +259,13 @@ def test_a_snapshot_is_reused_until_it_is_touched(project, source, zones):
     assert snapshots.reproduce(project).verified_rows().count() == 96
 
 
+def test_the_parameter_file_can_be_edited_by_hand(project):
+    snapshots.TrainingPeriod().save(project.parameters)
+    file = Path(project.parameters.path)
+    file.write_text(file.read_text().replace("2025-01-26", "2025-01-28"))
+    assert snapshots.TrainingPeriod.load(project.parameters).training_cutoff == january(28)
+
+
 def test_senseless_snapshots_are_refused(spark, project):
     with pytest.raises(ValueError, match="before the history start"):
         snapshots.TrainingPeriod(january(2), january(1))

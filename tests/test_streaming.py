@@ -164,7 +164,7 @@ def test_request_windows(feed, folder, odd_dir):
 def test_each_request_is_answered_once_by_the_champion_of_its_time(spark, feed, project, odd_dir):
     tables, params = Tables(spark, odd_dir), BoostingParams(0.5, 1, 2)
     first = training.train_champion(project, rhythmic_features(spark), params)
-    job = RequestScorer(project, tables.read("stored_demand"))
+    job = RequestScorer(project, lambda: tables.read("stored_demand"))
     feed.play(["forecast_requests"], lambda: job.follow(feed.stream("forecast_requests")))
 
     expected = request_features(tables.read("forecast_requests"), tables.read("stored_demand"))
@@ -177,3 +177,20 @@ def test_each_request_is_answered_once_by_the_champion_of_its_time(spark, feed,
     drain(job.follow(feed.stream("forecast_requests")))
     by_second = project.prediction_log.read().where("model_version = '2'")
     assert rows_of(by_second, "request_id") == [(-1,)]
+
+
+def test_a_repeated_batch_keeps_its_outcome_although_history_has_changed(
+    spark, feed, project, odd_dir
+):
+    training.train_champion(project, rhythmic_features(spark), BoostingParams(0.5, 1, 2))
+    writes = Tables(spark, odd_dir).read("stored_demand")
+
+    def gone_once_logged():
+        return writes.limit(0) if project.prediction_log.location.names() else writes
+
+    job = RequestScorer(project, gone_once_logged)
+    for request_id in (1, 2):
+        feed.add("forecast_requests", [(request_id, None, 1, "2025-03-09T02:00:00")])
+        stop_at_each_commit(lambda: drain(job.follow(feed.stream("forecast_requests"))))
+    assert rows_of(project.prediction_log.read(), "request_id") == [(1,)]
+    assert rows_of(job.rejected(), "request_id", "status") == [(2, "no_history")]
