@@ -17,6 +17,10 @@ class DamagedRecord(DataError):
     """A manifest or another JSON record cannot be read."""
 
 
+class ConcurrentWrite(DataError):
+    """Another job committed first, and going on would undo its change."""
+
+
 class LossyConversion(DataError):
     """A converted copy does not read back as its source."""
 

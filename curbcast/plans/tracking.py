@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -138,12 +139,16 @@ class Registry:
         schema = schemas.INPUTS["model_aliases"]
         return formats.read_folders(self.location.spark, folders, schema, "json", multiLine=True)
 
+    @cached_property
+    def _moves(self) -> Journal:
+        return Journal(self.location)
+
     def _state(self) -> dict:
-        return Journal(self.location).latest() or {"change_id": 0, "versions": {}, "aliases": {}}
+        return self._moves.latest() or {"change_id": 0, "versions": {}, "aliases": {}}
 
     def _move(self, state: dict, alias: str, version: str) -> ModelIdentity:
         identity = ModelIdentity(self.model_name, version, alias, state["versions"][version])
-        Journal(self.location).append(
+        self._moves.revise(
             {
                 "change_id": state["change_id"] + 1,
                 "changed_at": clock.utc_now(),

@@ -9,7 +9,7 @@ write into a new folder, and takes effect when a small manifest names it::
 
 Output that no manifest names, such as that of a job that stopped, is never read. Nothing is
 deleted, so a frame that was read earlier stays valid while its data set is replaced. A data set
-has one writer at a time.
+should have one writer at a time; a commit that would undo another job's parts is refused.
 """
 
 import uuid
@@ -144,7 +144,8 @@ class Dataset:
 
     def commit(self, entries: Entries, **notes) -> None:
         """Make exactly these parts the data set's content, in one step with the notes."""
-        self.journal.append({**notes, "parts": dict(sorted(entries.items()))})
+        record = self.journal.revise if self.part_by else self.journal.append
+        record({**notes, "parts": dict(sorted(entries.items()))})
 
     def publish(self, frame: DataFrame, parts: Iterable[PartName] = (), **notes) -> list[str]:
         """Replace the parts that get rows or are listed, keep the others, and name the former."""

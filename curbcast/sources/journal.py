@@ -3,7 +3,7 @@
 import json
 from datetime import date
 
-from curbcast.errors import DamagedRecord
+from curbcast.errors import ConcurrentWrite, DamagedRecord
 from curbcast.sources.files import Location
 
 
@@ -52,6 +52,14 @@ class Journal:
         """Add a record under the next number."""
         self._file(self._last_number() + 1).write_text(to_json(record))
 
+    def revise(self, record: dict) -> None:
+        """Add a record that builds on the one last read, unless another has come in between."""
+        try:
+            self._file(self._last_seen + 1).write_text(to_json(record))
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"another job changed {self.folder}; run again") from error
+        self._last_seen += 1
+
     def _file(self, number: int) -> Location:
         return self.folder / f"{number:010d}.json"
 

@@ -1,12 +1,12 @@
 """The input tables, as batches or as streams."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast import schemas
+from curbcast.errors import MissingData
 from curbcast.sources.files import Location
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -21,7 +21,10 @@ class Tables:
 
     def location(self, name: str) -> Location:
         """Where a table lies."""
-        return Location(self.spark, str(self.folder)) / f"{name}.parquet"
+        location = Location(self.spark, str(self.folder)) / f"{name}.parquet"
+        if not location.exists():
+            raise MissingData(f"the input table {location} does not exist")
+        return location
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema.
@@ -48,7 +51,7 @@ class Tables:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
         location = self.location(name)
         # The file source takes folders and patterns, so a single file is named by a pattern.
-        path = re.sub(r"t$", "[t]", location.path) if location.is_file() else location.path
+        path = f"{location.path[:-1]}[t]" if location.is_file() else location.path
         reader = self.spark.readStream.schema(schemas.INPUTS[name])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 

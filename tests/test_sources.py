@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast import schemas, session
-from curbcast.errors import DamagedRecord, MissingColumns, MissingData
+from curbcast.errors import ConcurrentWrite, DamagedRecord, MissingColumns, MissingData
 from curbcast.operators.zones import borough_zones
 from curbcast.sources import formats
 from curbcast.sources.datasets import Dataset, by_date
@@ -70,6 +70,15 @@ def test_a_damaged_manifest_is_not_taken_for_an_empty_table(spark, dataset):
         dataset.merge(pickups(spark, (DAY_1, 5)), lambda rows: rows)
 
 
+def test_a_commit_does_not_undo_that_of_another_job(spark, dataset):
+    seen = dataset.published()
+    by_date(dataset.location, schemas.PICKUPS, "pickup_time").publish(pickups(spark, (DAY_3, 3)))
+    with pytest.raises(ConcurrentWrite):
+        dataset.commit(seen)
+    dataset.publish(pickups(spark, (DAY_1, 10)))
+    assert rows_of(dataset.read(), "zone_id") == [(2,), (3,), (10,)]
+
+
 def test_an_empty_table_keeps_its_columns(spark, folder):
     table = Dataset(folder / "table", schemas.PICKUPS)
     assert table.read().dtypes == pickups(spark).dtypes
@@ -107,10 +116,12 @@ def test_a_record_that_cannot_be_written_leaves_the_previous_one(folder):
     assert journal.latest() == {"recent_mae": 1.0}
 
 
-def test_missing_input_columns_are_named(spark, folder):
+def test_missing_inputs_and_columns_are_named(spark, folder):
     formats.write_new(frame(spark, "locationid bigint", [(1,)]), folder / "zone_lookup.parquet")
     with pytest.raises(MissingColumns, match="borough, line_no, zone_name"):
         Tables(spark, folder.path).read("zone_lookup")
+    with pytest.raises(MissingData, match="taxi_trips.parquet does not exist"):
+        Tables(spark, folder.path).read("taxi_trips")
 
 
 def test_downloaded_trip_files_get_their_month_from_their_name(spark, tmp_path):
