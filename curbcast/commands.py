@@ -195,7 +195,7 @@ def csv_demand(
 def merge_late(context: Context) -> dict:
     """Correct the published demand by the trips that arrived after their date.
 
-    The next build-features finds the corrected dates and rebuilds what depends on them.
+    The next replay-day or build-features rebuilds the features that depend on the corrected dates.
     """
     pickups = dated_pickups(context.trips(), "received_at")
     return {"corrected_zone_hours": demand.merge_late_pickups(context.project, pickups).count()}

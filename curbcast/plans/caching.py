@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.errors import DamagedRecord
@@ -15,12 +15,12 @@ NO_ROWS = {"row_count": 0, "fingerprint": None}
 SKIP_BROKEN_FILES = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
 
 
-def fingerprints(frame: DataFrame, part: Column, figures: Sequence[str] = ()) -> dict[str, dict]:
-    """``row_count``, content ``fingerprint`` and further SQL aggregates of each part with rows."""
-    per_part = frame.groupBy(part.alias("part")).agg(
+def fingerprints(frame: DataFrame, figures: Sequence[str] = ()) -> dict[str, dict]:
+    """``row_count``, content ``fingerprint`` and further SQL aggregates per value of ``part``."""
+    per_part = frame.groupBy("part").agg(
         F.struct(
             F.count("*").alias("row_count"),
-            content_fingerprint(frame.columns).alias("fingerprint"),
+            content_fingerprint(frame.drop("part").columns).alias("fingerprint"),
             *map(F.expr, figures),
         )
     )
@@ -60,7 +60,7 @@ def refresh(
     def measure(entries: Entries, **options) -> dict[str, dict]:
         if not entries:
             return {}
-        found = fingerprints(dataset.read_entries(entries, **options), dataset.part(), figures)
+        found = fingerprints(dataset.read_with_part(entries, **options), figures)
         return {name: found.get(name, NO_ROWS) for name in entries}
 
     same_inputs = {n: known[n] for n in inputs if known.get(n, {}).get("inputs") == inputs[n]}

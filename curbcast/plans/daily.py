@@ -5,10 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from curbcast.errors import InvalidBatch
-from curbcast.functions.dates import date_range, widen
 from curbcast.operators.demand import daily_summary
-from curbcast.operators.features import HISTORY_DAYS
-from curbcast.plans import caching, demand, features, ingestion
+from curbcast.plans import demand, features, ingestion
 from curbcast.plans.project import Project
 
 HISTORY_START = date(2025, 1, 1)
@@ -38,18 +36,11 @@ def bring_in_day(project: Project, zones: DataFrame, day: date, force: bool = Fa
 def refresh_features(project: Project, day: date, history_start: date = HISTORY_START) -> dict:
     """After a date's demand was published, complete the features through the newest demand date.
 
-    Only the dates that this one reaches and those still absent are built, so redoing an older day
-    never costs newer hours. Returns the description of the whole feature table.
+    Only what is absent or rests on changed demand is built, so redoing an older day never costs
+    newer hours. Returns the description of the whole feature table.
     """
     newest = max([day, *project.demand.dates()])
-    manifest = caching.recorded(project.features)
-    wanted = date_range(history_start, newest)[HISTORY_DAYS:]
-    if wanted and "summary" in manifest:
-        reached = widen([day], after=HISTORY_DAYS)
-        due = [each for each in wanted if each in reached or str(each) not in manifest["parts"]]
-        features.update_days(project.demand, project.features, due)
-    else:
-        features.build_features(project.demand, project.features, history_start, newest)
+    features.catch_up(project.demand, project.features, history_start, newest)
     return features.stored_summary(project.features)
 
 

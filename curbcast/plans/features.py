@@ -4,6 +4,7 @@ A date's features depend on that date's demand and on the seven dates before it.
 those fingerprints for every date, so a change rebuilds only the dates that it reaches.
 """
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -25,6 +26,7 @@ _DATE_FIGURES = (
     "count(DISTINCT xxhash64(zone_id)) AS zone_count",
     "bit_xor(DISTINCT xxhash64(zone_id)) AS zone_set",
 )
+_SUMMARY_KEYS = {"row_count", "zone_count", "start_hour", "end_hour", "target_sum"}
 
 
 def build_features(
@@ -37,11 +39,11 @@ def build_features(
     """
     days = date_range(start, end)
     manifest = caching.recorded(output)
-    usable = not force and isinstance(manifest.get("summary"), dict)
+    usable = not force and _has_summary(manifest)
     known = manifest["parts"] if usable else {}
     result = _refresh(demand, output, known, days[HISTORY_DAYS:], days)
-    unchanged = result.entries == manifest["parts"] and manifest.get("range") == _range(days)
-    if usable and unchanged:
+    same_range = manifest.get("range") == _range(days) and known.keys() == result.entries.keys()
+    if usable and same_range and not result.rebuilt:
         return "cached"
     _commit(output, result.entries, days)
     return "rebuilt"
@@ -57,12 +59,29 @@ def update_days(demand: Dataset, output: Dataset, days: Sequence[date]) -> list[
         return []
     known = output.published()
     result = _refresh(demand, output, known, days, widen(days, before=HISTORY_DAYS))
-    if result.rebuilt:
-        entries = known | result.entries
+    if (entries := known | result.entries) != known:
         _commit(output, entries, widen(map(date.fromisoformat, entries), before=HISTORY_DAYS))
     return [date.fromisoformat(name) for name in result.rebuilt]
 
 
+def catch_up(demand: Dataset, output: Dataset, start: date, end: date) -> None:
+    """Bring the features of a demand range up to date without reading the whole history.
+
+    The manifests tell which dates are absent, were built by other code, or rest on demand that has
+    been published anew. Only those are checked, and no date is ever removed.
+    """
+    manifest, published = caching.recorded(output), demand.published()
+
+    def in_doubt(day: date) -> bool:
+        entry = manifest["parts"].get(str(day), {})
+        return "output" not in entry or entry.get("checked") != _origin(published, day)
+
+    if _has_summary(manifest):
+        update_days(demand, output, [*filter(in_doubt, date_range(start, end)[HISTORY_DAYS:])])
+    else:
+        build_features(demand, output, start, end)
+
+
 def stored_summary(output: Dataset) -> dict:
     """The feature table's size, zones, first and last hour and summed target, as last measured."""
     summary = output.manifest()["summary"]
@@ -77,7 +96,8 @@ def _refresh(
     days: Sequence[date],
     demand_days: Sequence[date],
 ) -> caching.Refresh:
-    found = caching.fingerprints(demand.require(demand_days), demand.part())
+    published = demand.published()
+    found = caching.fingerprints(demand.require(demand_days).withColumn("part", demand.part()))
 
     def inputs(day: date) -> dict:
         week = map(str, widen([day], before=HISTORY_DAYS))
@@ -92,7 +112,20 @@ def _refresh(
         return features.model_features(history).where(clock.on_any_of("hour_start", due))
 
     wanted = {str(day): inputs(day) for day in days}
-    return caching.refresh(output, known, wanted, build, _DATE_FIGURES)
+    result = caching.refresh(output, known, wanted, build, _DATE_FIGURES)
+    checked = {str(d): result.entries[str(d)] | {"checked": _origin(published, d)} for d in days}
+    return caching.Refresh(checked, result.rebuilt)
+
+
+def _origin(demand_parts: Entries, day: date) -> str:
+    """A short hash of the code and of the demand folders that a date's features rest on."""
+    week = [demand_parts.get(str(each), {}).get("folder") for each in widen([day], HISTORY_DAYS)]
+    return hashlib.sha256(f"{code_fingerprint(features, clock)} {week}".encode()).hexdigest()[:16]
+
+
+def _has_summary(manifest: dict) -> bool:
+    summary = manifest.get("summary")
+    return isinstance(summary, dict) and summary.keys() == _SUMMARY_KEYS
 
 
 def _range(demand_days: Sequence[date]) -> dict[str, str]:

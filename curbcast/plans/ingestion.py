@@ -4,6 +4,7 @@ Every job here handles all of its months or dates in one Spark job, and returns
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,12 +27,13 @@ def convert_to_csv(
     A month is ``cached`` while source and output both match their recorded fingerprints, and
     ``converted`` otherwise. Nothing is published unless it reads back equal to its source.
     """
-    dataset = project.trip_csv
-    source = source.select(*dataset.columns)
+    declared = project.trip_csv.columns
+    source = source.select(*declared, *source.drop(*declared).columns)
+    dataset = replace(project.trip_csv, schema=source.schema.toDDL())
     if months is not None:
         months = checked_months(months)
         source = _of_months(source, months)
-    found = caching.fingerprints(source, dataset.part())
+    found = caching.fingerprints(source.withColumn("part", dataset.part()))
     months = checked_months(found) if months is None else months
     inputs = {month: {"source": found.get(month, caching.NO_ROWS)} for month in months}
 
@@ -61,9 +63,8 @@ def prepare_replay_source(
     """
     dataset, months = project.replay_source, checked_months(months)
     served = zones.borough_zones(lookup, borough)
-    found = caching.fingerprints(
-        trips.dated_pickups(_of_months(source, months), "source_month"), F.col("source_month")
-    )
+    usable = trips.dated_pickups(_of_months(source, months), "source_month")
+    found = caching.fingerprints(usable.withColumnRenamed("source_month", "part"))
     shared = {
         "lookup": lookup.agg(content_fingerprint(lookup.columns)).first()[0],
         "borough": borough,
@@ -102,10 +103,10 @@ def validate_stored_batches(project: Project, days: Sequence[date]) -> DataFrame
     """Judge the dates' stored raw batches by their files' content, one row per date."""
     published = project.raw_batches.published()
     entries = {str(day): published[str(day)] for day in days if str(day) in published}
-    records = project.raw_batches.read_entries(entries)
+    records = project.raw_batches.read_with_part(entries)
     batches = [{"batch_date": day, "accepted": str(day) in entries or None} for day in days]
     return trip_csv.validate_batches(
-        records.withColumn("batch_date", project.raw_batches.found_in().try_cast("date")),
+        records.withColumn("batch_date", F.col("part").try_cast("date")),
         small_frame(project.spark, batches, "batch_date date, accepted boolean"),
     )
 

@@ -4,7 +4,7 @@ Overwriting a partition deletes its old files before the new ones are in place,
 fingerprint or a stream position in the same step. So each write is an ordinary partitioned Spark
 write into a new folder, and takes effect when a small manifest names it::
 
-    demand/write-5f0c.../part=2025-01-27/part-00000-....parquet
+    demand/write=5f0c.../part=2025-01-27/part-00000-....parquet
     demand/manifest/0000000007.json
 
 Output that no manifest names, such as that of a job that stopped, is never read. Nothing is
@@ -14,7 +14,7 @@ should have one writer at a time; a commit that would undo another job's parts i
 
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum, auto
 from functools import cached_property
@@ -82,10 +82,6 @@ class Dataset:
         """The date or text that names the part to which a row belongs."""
         return F.expr(self.part_by) if self.part_by else F.lit(WHOLE)
 
-    def found_in(self) -> Column:
-        """The name of the part from whose folder a row was read, whatever the row itself says."""
-        return F.regexp_extract(F.input_file_name(), r"/part=([^/]+)/[^/]+$", 1)
-
     def manifest(self) -> dict:
         """The manifest in force: ``parts`` and the notes that were committed with them."""
         manifest = self.journal.latest()
@@ -126,9 +122,14 @@ class Dataset:
         locations = [self.location / folder for folder in folders]
         return formats.read_folders(self.spark, locations, self.schema, self.file_format, **options)
 
+    def read_with_part(self, entries: Entries, **options) -> DataFrame:
+        """The same with ``part``: the folder in which a row lies, whatever the row itself says."""
+        named = replace(self, schema=f"{self.schema}, write string, part string")
+        return named.read_entries(entries, basePath=self.location.path, **options).drop("write")
+
     def write(self, frame: DataFrame, parts: Iterable[PartName] = ()) -> Entries:
         """Write rows without making them visible. Listed parts that get no row become empty."""
-        write = f"write-{uuid.uuid4().hex}"
+        write = f"write={uuid.uuid4().hex}"
         rows = frame.select(*self.columns)
         if self.part_by is None:
             return {WHOLE: self._save(rows, f"{write}/{WHOLE}")}
@@ -139,7 +140,7 @@ class Dataset:
             name.removeprefix("part="): {"folder": f"{write}/{name}"} for name in target.names()
         }
         if empty := set(map(str, parts)) - entries.keys():
-            entries |= dict.fromkeys(empty, self._save(rows.limit(0), f"{write}/empty"))
+            entries |= dict.fromkeys(empty, self._save(rows.limit(0), f"{write}/part=empty"))
         return entries
 
     def commit(self, entries: Entries, **notes) -> None:
@@ -171,7 +172,7 @@ class Dataset:
 
     def superseded(self) -> list[Location]:
         """Earlier manifests and unnamed folders. With no job running, they may be expired."""
-        writes = [name for name in self.location.names() if name.startswith("write-")]
+        writes = [name for name in self.location.names() if name.startswith("write=")]
         current = {entry["folder"] for entry in self.manifest()["parts"].values()}
         unnamed = [self.location / folder for folder in sorted(self._folders(writes) - current)]
         return self.journal.files()[:-1] + unnamed

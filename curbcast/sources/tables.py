@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbcast import schemas
 from curbcast.errors import MissingData
@@ -59,14 +60,20 @@ class Tables:
 def read_monthly_trip_files(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded trip files named like ``*_2025-01.parquet``, in the shape of ``taxi_trips``.
 
-    The month comes from each file's name. Such files have no arrival time, so it is null.
+    The month comes from each file's name. Declared columns that the files lack, such as the arrival
+    time, are null, and further columns are kept at the end.
     """
-    required = ("tpep_pickup_datetime", "pulocationid")
-    schemas.require_columns(spark.read.parquet(path), required, "the trip files")
+    files = spark.read.parquet(path, mergeSchema=True)
+    schemas.require_columns(files, ("tpep_pickup_datetime", "pulocationid"), "the trip files")
     month = F.regexp_substr(F.col("_metadata.file_name"), F.lit(r"\d{4}-\d\d(?=\.parquet$)"))
     unnamed = F.raise_error(F.lit("a trip file's name must end with YYYY-MM.parquet"))
-    trips = spark.read.schema(schemas.INPUTS["taxi_trips"]).parquet(path)
-    return trips.withColumn("source_month", F.coalesce(month, unnamed))
+    given = {name.lower(): F.col(name) for name in files.columns}
+    given["source_month"] = F.coalesce(month, unnamed)
+    declared = [
+        given.pop(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schemas.INPUTS["taxi_trips"])
+    ]
+    return files.select(*declared, *given.values())
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +63,9 @@ def test_a_month_is_converted_again_only_for_a_reason(spark, project, source):
     assert run(grown) == ["cached", "converted"]
     data_files(project.trip_csv, "2025-01")[0].write_text("made-up damage")
     assert run(grown) == ["converted", "cached"]
+    added = data_files(project.trip_csv, "2025-01")[0].with_name("added.csv")
+    added.write_text("source_month\n2025-02\n")
+    assert run(grown) == ["converted", "cached"]
     Path(project.trip_csv.journal.files()[-1].path).write_text("[]")
     assert run(grown) == ["converted", "converted"]
     assert run(grown, months=["2025-02"], force=True) == ["converted"]
@@ -225,6 +229,22 @@ def test_the_daily_job_survives_a_stop_at_any_step(project, source, lookup, zone
     assert project.demand.read().count() == 10 * 48
 
 
+def test_the_daily_job_picks_up_corrections_of_other_dates(project, source, zones, monkeypatch):
+    demand.backfill(project, source, zones, january(1), january(20))
+    daily.refresh_features(project, january(20))
+    demand.backfill(project, source.union(source), zones, january(2), january(2), force=True)
+    demand.backfill(project, source, zones, january(20), january(21), force=True)
+
+    update_days = mock.Mock(wraps=features.update_days)
+    monkeypatch.setattr(features, "update_days", update_days)
+    daily.refresh_features(project, january(21))
+    daily.refresh_features(project, january(21))
+    checked = [[day.day for day in call.args[2]] for call in update_days.call_args_list]
+    assert checked == [[8, 9, 20, 21], []]
+    stored = project.features.read()
+    assert rows_of(stored) == rows_of(model_features(project.demand.read()), *stored.columns)
+
+
 def test_no_step_runs_after_a_failed_validation(spark, project, source, lookup, zones):
     ingestion.prepare_replay_source(project, source, lookup, ["2025-01"])
     with pytest.raises(errors.InvalidBatch, match="missing"):

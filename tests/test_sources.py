@@ -5,12 +5,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from curbcast import schemas, session
 from curbcast.errors import ConcurrentWrite, DamagedRecord, MissingColumns, MissingData
 from curbcast.operators.zones import borough_zones
+from curbcast.plans.ingestion import convert_to_csv
 from curbcast.sources import formats
 from curbcast.sources.datasets import Dataset, by_date
 from curbcast.sources.journal import Journal
@@ -124,12 +126,15 @@ def test_missing_inputs_and_columns_are_named(spark, folder):
         Tables(spark, folder.path).read("taxi_trips")
 
 
-def test_downloaded_trip_files_get_their_month_from_their_name(spark, tmp_path):
-    schema = "tpep_pickup_datetime timestamp_ntz, PULocationID int, extra double"
-    trips = frame(spark, schema, [(time("2025-01-31 23:00"), 161, 1.5)])
-    trips.toPandas().to_parquet(tmp_path / "trips_2025-02.parquet", coerce_timestamps="us")
-    read = read_monthly_trip_files(spark, str(tmp_path))
-    assert rows_of(read, "source_month", "pulocationid", "received_at") == [("2025-02", 161, None)]
+def test_downloaded_trip_files_are_converted_with_all_their_columns(spark, project, tmp_path):
+    schema = "tpep_pickup_datetime timestamp_ntz, PULocationID int, payment_type long, Toll double"
+    file = tmp_path / "trips_2025-02.parquet"
+    pq.write_table(frame(spark, schema, [(time("2025-01-31 23:00"), 161, 2, 1.5)]).toArrow(), file)
+    convert_to_csv(project, read_monthly_trip_files(spark, str(file)))
+    stored = project.trip_csv.read()
+    columns = ("source_month", "pulocationid", "payment_type", "received_at")
+    assert rows_of(stored, *columns) == [("2025-02", 161, 2, None)]
+    assert spark.read.csv(stored.inputFiles(), header=True).first().Toll == "1.5"
 
 
 def test_a_csv_zone_list_keeps_its_order_and_refuses_bad_ids(spark, tmp_path):
