@@ -19,17 +19,19 @@ def improvement_pct(baseline_mae: Column, model_mae: Column) -> Column:
     return F.try_divide(100 * (baseline_mae - model_mae), baseline_mae)
 
 
-def bucket_quantile(buckets: str, share: float) -> Column:
-    """Estimate a quantile from cumulative buckets by interpolating inside one of them.
+def bucket_quantile(buckets: str, count: str, share: float) -> Column:
+    """Estimate a quantile of ``count`` values by interpolating inside one cumulative bucket.
 
-    The column ``buckets`` is an array of ``(bound, total)`` in ascending order that ends with the
-    infinite bound and a positive total. A rank in that last bucket gives the highest finite bound.
+    The column ``buckets`` is an array of ``(bound, total)`` in ascending order. The estimate walks
+    along it from 0 until it reaches the rank, but never beyond the highest finite bound.
     """
-    rank = f"{share}D * element_at({buckets}, -1).total"
-    reached = f"int(array_position(transform({buckets}, bucket -> bucket.total >= {rank}), true))"
-    upper, lower = f"get({buckets}, reached - 1)", f"get({buckets}, reached - 2)"
-    low_bound, low_total = f"coalesce({lower}.bound, 0)", f"coalesce({lower}.total, 0)"
-    inside = f"({rank} - {low_total}) / ({upper}.total - {low_total})"
-    estimate = f"{low_bound} + ({upper}.bound - {low_bound}) * ({inside})"
-    bounded = f"if({upper}.bound = double('Infinity'), {lower}.bound, {estimate})"
-    return F.expr(f"transform(array({reached}), reached -> {bounded})[0]")
+    rank, low = f"{share}D * {count}", "coalesce(reached.bound, 0)"
+    inside = f"({rank} - reached.total) / (bucket.total - reached.total)"
+    return F.expr(
+        f"""aggregate({buckets}, struct(double(NULL) AS bound, 0D AS total), (reached, bucket) ->
+            CASE WHEN reached.total >= {rank} OR bucket.bound = double('Infinity') THEN reached
+                 WHEN bucket.total < {rank}
+                 THEN struct(bucket.bound AS bound, double(bucket.total) AS total)
+                 ELSE struct({low} + (bucket.bound - {low}) * ({inside}) AS bound, {rank} AS total)
+            END).bound"""
+    )

@@ -84,7 +84,7 @@ def bucket_latencies(samples: DataFrame, path: str = PREDICT_PATH) -> DataFrame:
             F.sum(everything).cast("bigint").alias("request_count"),
         )
         .where("request_count > 0")
-        .select("window_start", "request_count", *latency_estimates("buckets"))
+        .select("window_start", "request_count", *latency_estimates(50, 95))
     )
 
 

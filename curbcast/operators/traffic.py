@@ -174,12 +174,15 @@ def bucket_latencies(requests: DataFrame) -> DataFrame:
         F.count("*").alias("request_count"), *_bucket_totals("duration_seconds", LATENCY_BOUNDS)
     )
     windows = _window_sums(minutes).withColumn("buckets", _buckets(LATENCY_BOUNDS))
-    return windows.select("window_start", "request_count", *latency_estimates("buckets"))
+    return windows.select("window_start", "request_count", *latency_estimates(50, 95))
 
 
-def latency_estimates(buckets: str) -> list[Column]:
-    """``p50_seconds`` and ``p95_seconds`` from a column of cumulative buckets."""
-    return [statistics.bucket_quantile(buckets, p / 100).alias(f"p{p}_seconds") for p in (50, 95)]
+def latency_estimates(*percents: int) -> list[Column]:
+    """Columns like ``p95_seconds``, from cumulative ``buckets`` and their ``request_count``."""
+    return [
+        statistics.bucket_quantile("buckets", "request_count", p / 100).alias(f"p{p}_seconds")
+        for p in percents
+    ]
 
 
 def exact_latencies(requests: DataFrame) -> DataFrame:
@@ -234,7 +237,7 @@ def dashboard(requests: DataFrame, readings: DataFrame) -> DataFrame:
             "request_rate",
             "prediction_count",
             *status_ratios(),
-            statistics.bucket_quantile("buckets", 0.95).alias("p95_seconds"),
+            *latency_estimates(95),
             "serving_version",
         )
     )

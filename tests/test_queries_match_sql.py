@@ -6,6 +6,7 @@ import pytest
 
 from curbcast.queries import demand, history
 from curbcast.queries.catalog import all_queries
+from curbcast.session import run_together
 from tests.support import assert_matches_sql, data_dir
 
 WITH_SQL = [
@@ -22,11 +23,14 @@ def tables_dir(request):
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_query_matches_its_sql(spark, tables_dir, query, sql):
-    result = query(spark, tables_dir)
-    assert_matches_sql(result, tables_dir, sql)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def test_query_matches_its_sql(spark, odd_dir, query, sql):
+    def check(folder):
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, sql)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+    run_together(spark, check, [data_dir("sf0.01"), odd_dir])
 
 
 def test_training_snapshot_figures(spark, tables_dir):

@@ -88,6 +88,17 @@ def test_one_large_date_is_written_by_many_tasks(spark, folder, as_if_large):
     assert len(dataset.dates()) == 1 and len(dataset.read().inputFiles()) >= 4
 
 
+@pytest.mark.parametrize(
+    "query", [monitoring.performance_history, dashboard.retrain_alert_episodes]
+)
+def test_ordered_results_survive_lost_shuffle_files(spark, odd_dir, as_if_large, query):
+    result = query(spark, odd_dir)
+    first = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), first)
+
+
 def test_top_rows_of_a_hot_and_a_tiny_group(spark):
     rows = [("hot", n // 7, n % 7) for n in range(5000)] + [("tiny", 1, 1)]
     table = frame(spark, "g string, a int, b int", rows).repartition(5)
