@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -175,9 +175,10 @@ def _sparse(vector: np.ndarray) -> dict[str, list[bytes]]:
     return {"places": [places.tobytes()], "sums": [vector[places].astype(np.float32).tobytes()]}
 
 
-def _add_sparse(partials: Iterable[tuple[bytes, bytes]], size: int) -> np.ndarray:
+def _add_sparse(partials: pa.Table, size: int) -> np.ndarray:
     # Sorted, so that rounding does not depend on which task finished first.
-    places, sums = map(b"".join, zip(*sorted(partials)))
+    rows = sorted(zip(partials["places"].to_pylist(), partials["sums"].to_pylist()))
+    places, sums = map(b"".join, zip(*rows))
     return np.bincount(np.frombuffer(places, np.int32), np.frombuffer(sums, np.float32), size)
 
 
@@ -185,11 +186,10 @@ def _merge(partials: DataFrame, count: int, size: int) -> np.ndarray:
     """Add up one vector per task, in stages on the cluster for as long as there are many."""
 
     def add(group: pa.Table) -> pa.Table:
-        own = zip(group["places"].to_pylist(), group["sums"].to_pylist())
-        return pa.table(_sparse(_add_sparse(own, size)))
+        return pa.table(_sparse(_add_sparse(group, size)))
 
     while count > MERGE_FAN_IN:
         count = math.ceil(count / MERGE_FAN_IN)
         lanes = partials.withColumn("lane", F.pmod(F.xxhash64("sums"), F.lit(count)))
         partials = lanes.groupBy("lane").applyInArrow(add, _PARTIAL)
-    return _add_sparse(partials.collect(), size)
+    return _add_sparse(partials.toArrow(), size)

@@ -3,13 +3,18 @@
 Table data never passes through here, and nothing here deletes or overwrites.
 """
 
+import os
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import SparkSession
 
+# A longer reply from the JVM goes out in two packets, and the second waits some 40 ms.
+_PIECE_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,7 +37,10 @@ class Location:
     def _system(self):
         system = self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         # On local disks Hadoop would add checksum files, and then refuse a file edited by hand.
-        return system.getRaw() if system.getUri().getScheme() == "file" else system
+        checksummed = getattr(self.spark._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")
+        if get_java_class(checksummed).isInstance(system):
+            return system.getRawFileSystem()
+        return system
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -56,7 +64,7 @@ class Location:
     def resolved(self) -> str:
         """The absolute path, without ``..`` and, on local disks, without symbolic links."""
         if self._system.getUri().getScheme() == "file":
-            return self._system.pathToFile(self._path).getCanonicalPath()
+            return os.path.realpath(self._path.toUri().getPath())
         return self._system.makeQualified(self._path).toString()
 
     def staging(self) -> "Location":
@@ -74,7 +82,8 @@ class Location:
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode(errors="replace")
+            pieces = iter(lambda: bytes(stream.readNBytes(_PIECE_BYTES)), b"")
+            return b"".join(pieces).decode(errors="replace")
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
