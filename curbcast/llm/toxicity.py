@@ -36,7 +36,7 @@ _CODE_BYTES = 16
 _FOLDS = 4
 _COMMON_WORDS, _TYPICAL_TERMS = 200, 4000
 # A typical term is this many times as frequent in its class, with this log-likelihood ratio.
-_MIN_RATE_RATIO, _MIN_EVIDENCE = 10, 11
+_MIN_RATE_RATIO, _MIN_EVIDENCE = 20, 11
 _GAIN_THRESHOLDS = range(1, 8)
 
 
@@ -76,7 +76,7 @@ class ToxicityModel:
         return pa.array(sigmoid(evidence @ self.coefficients))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> ToxicityModel:
     """Train on at most ``max_examples`` documents that ``labels`` (``doc_id, toxic``) covers.
 
     Near copies count once. The threshold and the curve are calibrated on gains under dictionaries
@@ -189,8 +189,9 @@ def _train(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Dictiona
 
 
 def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -> np.ndarray:
+    # The faster strategies keep one match per hash slot, and lose others at random.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, min_match=7, window_log=18, hash_log=18, chain_log=18
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=5, hash_log=18, chain_log=18
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
