@@ -30,9 +30,9 @@ def split_words(texts: pa.Array) -> Words:
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     words = lists.flatten()
     present = pc.binary_length(words).to_numpy() > 0
-    encoded = words.dictionary_encode()
+    encoded = words.filter(present).dictionary_encode()
     offsets = offsets_of(present)[lists.offsets.to_numpy()]
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[present], offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
