@@ -1,20 +1,17 @@
 """Gradient-boosted trees with Poisson loss, which Spark ML does not offer.
 
 Training is data-parallel histogram boosting (Friedman, 2001; Chen and Guestrin, 2016): every pass
-sums residuals over all rows on the cluster, and the trees grow from those sums.
-
-Growing one tree after another would take a Spark job per tree level, a thousand for 200 trees. Here
-trees move through a pipeline instead, and 200 take 55 passes. Each pass starts a small wave of
-trees, deepens every earlier wave by one level, and gives the oldest wave its leaf values.
-
-Only the splits are chosen ahead of time. Each tree of a wave finds them on its own fold of the rows
-(Friedman, 2002) and from a changing choice of inputs, which keeps the trees different. The leaf
-values are exactly those of sequential boosting: a Newton step over all folds, at the residuals that
-all earlier trees leave, shrunk by the learning rate.
+sums the residuals of all fitting rows over all inputs on the cluster, and trees grow best-first from
+those sums. Nothing is sampled, and only the number of leaves limits a tree.
+
+Growing one tree after another would take a Spark job per tree level, two thousand for 200 trees.
+Here the trees overlap instead: each pass starts one, deepens those under way, and finishes the
+oldest. A tree thus chooses its splits while its last few predecessors are still being refined. Its
+leaf values are exactly those of sequential boosting: a Newton step at the residuals that all earlier
+trees leave, shrunk by the learning rate.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -24,24 +21,27 @@ from pyspark.sql import functions as F
 
 from curbcast.errors import DamagedRecord
 from curbcast.models import inputs
-from curbcast.models.inputs import CATEGORICAL, MODEL_INPUTS, TREE_INPUTS, WIDTHS
+from curbcast.models.inputs import CATEGORICAL, MODEL_INPUTS, TREE_INPUTS
 from curbcast.models.training_rows import TrainingRows
-from curbcast.models.trees import MAX_LEAVES, best_splits, grow, growth, leaf_index
-from curbcast.operators.features import HISTORY_FEATURES
+from curbcast.models.trees import (
+    MAX_LEAVES,
+    NEUTRAL_RANK,
+    Bins,
+    GrowingTree,
+    Tree,
+    best_splits,
+    growth,
+)
+from curbcast.session import materialize
 from curbcast.sources import formats
 from curbcast.sources.files import Location
 from curbcast.sources.journal import read_json, to_json
 
-# A wave is as large as these limits allow: on the sum of its learning rates, so that its splits are
-# not outdated when they are used; on its leaf combinations, in bits; and on its number of trees.
-MAX_WAVE_STEP = 0.4
-MAX_COMBINATION_BITS = 20
-MAX_WAVE_SIZE = 8
 # A Newton step overshoots where almost nothing was expected; it is limited on the log scale.
 MAX_LOG_STEP = 2.0
-# Training ends once this many further trees have not lowered the held-out loss.
-PATIENCE = 10
-_ABSORB_AFTER_TREES = 32
+# Gains have stopped once this many further trees lower the held-out loss by less than this share.
+PATIENCE, TOLERANCE = 10, 1e-3
+_ABSORB_AFTER_TREES = 16
 
 
 @dataclass(frozen=True)
@@ -62,17 +62,6 @@ class BoostingParams:
         if not 0 <= self.l2_regularization < math.inf:
             raise ValueError("l2_regularization must be finite and not negative")
 
-    @property
-    def depth(self) -> int:
-        """The number of levels in which a tree is grown."""
-        return math.ceil(math.log2(self.max_leaf_nodes))
-
-    @property
-    def wave_size(self) -> int:
-        """The number of trees that each pass starts."""
-        by_step = max(math.floor(MAX_WAVE_STEP / self.learning_rate), 1)
-        return min(by_step, MAX_COMBINATION_BITS // self.depth, MAX_WAVE_SIZE)
-
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
@@ -80,34 +69,40 @@ class BoostedModel:
 
     params: BoostingParams
     zone_profiles: DataFrame
-    trees: list[np.ndarray]
-    values: np.ndarray
+    bins: Bins
+    trees: list[Tree]
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the expected demand, which is finite and not negative, to complete feature rows.
 
         Features are taken by name, so the model gets them in training order whatever the frame's.
         """
-        index, values = leaf_index(self.trees, WIDTHS), self.values
+        bins, trees = self.bins, self.trees
+        rankings = 1 + max((tree.ranking for tree in trees), default=0)
 
         @F.arrow_udf("double")
-        def factor(bins: pa.Array) -> pa.Array:
-            by_row = bins.flatten().to_numpy().reshape(-1, len(WIDTHS))
-            return pa.array(growth(index, values, by_row.T))
+        def factor(steps: pa.Array, ranks: pa.Array) -> pa.Array:
+            cells = bins.cells(steps.flatten().to_numpy()).T.copy()
+            by_row = np.frombuffer(b"".join(ranks.to_pylist()), np.uint8).reshape(-1, rankings)
+            return pa.array(growth(trees, cells, by_row.T))
 
-        binned = inputs.with_bins(rows, self.zone_profiles)
-        return binned.select(*rows.columns, (F.col("level") * factor("bins")).alias(output))
+        neutral = F.lit(bytes([NEUTRAL_RANK] * rankings))
+        ranks = F.coalesce(F.substring("ranks", 1, rankings), neutral)
+        expected = (F.col("level") * factor("steps", ranks)).alias(output)
+        return inputs.with_inputs(rows, self.zone_profiles).select(*rows.columns, expected)
 
     def save(self, folder: Location) -> None:
-        """Write the model, with its feature order, to a new folder."""
+        """Write the model, with its feature order and its bins, to a new folder."""
         staged = folder.staging()
         formats.save(self.zone_profiles, staged / "zone_profiles")
         description = {
             "features": MODEL_INPUTS,
-            "bins": WIDTHS,
+            "bins": {name: each.tolist() for name, each in zip(TREE_INPUTS[1:], self.bins.edges)},
             "params": asdict(self.params),
-            "trees": [np.packbits(tree, axis=1).tobytes().hex() for tree in self.trees],
-            "values": self.values.tolist(),
+            "trees": [
+                [tree.masks.astype("<u8").tobytes().hex(), tree.values.tolist(), tree.ranking]
+                for tree in self.trees
+            ],
         }
         (staged / "model.json").write_text(to_json(description))
         staged.move_to(folder)
@@ -116,95 +111,67 @@ class BoostedModel:
     def load(cls, folder: Location) -> "BoostedModel":
         """Read a saved model. One that was trained on other features is refused."""
         saved = read_json(folder / "model.json")
-        if (tuple(saved["features"]), tuple(saved["bins"])) != (MODEL_INPUTS, WIDTHS):
+        if (tuple(saved["features"]), tuple(saved["bins"])) != (MODEL_INPUTS, TREE_INPUTS[1:]):
             raise DamagedRecord(f"{folder} was trained on other inputs: {saved['features']}")
-        cells = sum(WIDTHS)
-        packed = (np.frombuffer(bytes.fromhex(tree), np.uint8) for tree in saved["trees"])
-        leaves = (each.reshape(-1, math.ceil(cells / 8)) for each in packed)
         return cls(
             BoostingParams(**saved["params"]),
             formats.read_folders(folder.spark, [folder / "zone_profiles"], inputs.ZONE_PROFILES),
-            [np.unpackbits(each, axis=1, count=cells).astype(bool) for each in leaves],
-            np.array(saved["values"]),
+            Bins([np.array(edges) for edges in saved["bins"].values()]),
+            [
+                Tree(np.frombuffer(bytes.fromhex(masks), "<u8"), np.array(values), ranking)
+                for masks, values, ranking in saved["trees"]
+            ],
         )
 
 
 def fit(rows: DataFrame, params: BoostingParams) -> BoostedModel:
     """Learn ``target_trip_count`` from the zone and the features of stored feature rows.
 
-    Without rows the model has no trees and knows no zone, so it predicts the last 24 hours' mean.
+    Training is refused if there are no rows, or if a target is null, infinite or negative.
     """
     row_count = inputs.count_checked_targets(rows)
     profiles = inputs.zone_profiles(rows)
-    if row_count == 0:
-        return BoostedModel(params, profiles, [], np.zeros(0))
-    binned = inputs.with_bins(rows, profiles)
-    with TrainingRows(binned, row_count, params.wave_size, params.seed) as data:
-        return BoostedModel(params, profiles, *_boost(data, params))
-
-
-def _boost(data: TrainingRows, params: BoostingParams) -> tuple[list[np.ndarray], np.ndarray]:
-    """The finished trees and the values of all their leaves."""
-    random = np.random.default_rng(params.seed)
-    growing: list[list[np.ndarray]] = [[] for _ in range(params.wave_size)]
-    trees: list[np.ndarray] = []
-    values = np.zeros(0)
-    absorbed_trees = absorbed_leaves = 0
-    best_loss, best_size = math.inf, 0
-
-    for number in range(math.ceil(params.max_iter / params.wave_size) + params.depth):
-        unstarted = max(params.max_iter - number * params.wave_size, 0)
-        for own in growing[:unstarted]:
-            own.append(np.ones((1, sum(WIDTHS)), bool))
-        grown = [own.pop(0) for own in growing if own] if number >= params.depth else []
-        recent = trees[absorbed_trees:], values[absorbed_leaves:]
-        sums = data.measure(*recent, grown, growing, [_offered_inputs(random) for _ in growing])
-
-        if sums.held_out_deviance <= best_loss:
-            best_loss, best_size = sums.held_out_deviance, len(trees)
-        elif len(trees) - best_size >= PATIENCE:
-            return trees[:best_size], values[: sum(map(len, trees[:best_size]))]
-
-        trees += grown
-        values = np.concatenate([values, *_leaf_values(sums.by_leaf_combination, params)])
-        growing = [_deepen(*each, params) for each in zip(growing, sums.histograms_by_fold)]
-        if len(trees) - absorbed_trees >= _ABSORB_AFTER_TREES:
-            data.absorb(trees, values)
-            absorbed_trees, absorbed_leaves = len(trees), len(values)
-    return trees, values
-
-
-def _offered_inputs(random: np.random.Generator) -> list[int]:
-    """The history inputs say much the same, so each level of a tree is offered one of them."""
-    withheld = random.permutation(HISTORY_FEATURES)[1:]
-    return [place for place, name in enumerate(TREE_INPUTS) if name not in withheld]
-
-
-def _leaf_values(sums: np.ndarray, params: BoostingParams) -> Iterator[np.ndarray]:
-    """The leaf values of a wave's trees, one tree after another.
-
-    All rows of a leaf combination are scaled by the same factors, so its two sums are enough to
-    carry each tree's effect on to the next without another pass.
-    """
-    leaf_counts = sums.shape[1:]
-    if not leaf_counts:
-        return
-    occupied = np.flatnonzero(sums[1] > 0)
-    residual, expected = sums.reshape(2, -1)[:, occupied]
-    actual = residual + expected
-    for leaves, leaf_count in zip(np.unravel_index(occupied, leaf_counts), leaf_counts):
-        slope = np.bincount(leaves, actual - expected, leaf_count)
-        curvature = np.bincount(leaves, expected, leaf_count) + params.l2_regularization
-        step = slope / np.maximum(curvature, np.finfo(np.float32).tiny)
-        values = params.learning_rate * np.clip(step, -MAX_LOG_STEP, MAX_LOG_STEP)
-        expected = expected * np.exp(values[leaves])
-        yield values
-
-
-def _deepen(
-    trees: list[np.ndarray], sums: dict[int, np.ndarray], params: BoostingParams
-) -> list[np.ndarray]:
-    gains, sides = best_splits(sums, WIDTHS, CATEGORICAL, params.l2_regularization)
-    ends = np.cumsum([len(tree) for tree in trees], dtype=int)
-    per_tree = zip(trees, np.split(gains, ends), np.split(sides, ends))
-    return [grow(*each, params.max_leaf_nodes) for each in per_tree]
+    prepared = inputs.with_inputs(rows, profiles)
+    bins = inputs.fit_bins(prepared)
+    with TrainingRows(prepared, bins, row_count, params.seed) as data:
+        trees = _boost(data, bins.widths, params)
+        return BoostedModel(params, materialize(profiles.join(data.ranks(), "zone_id")), bins, trees)
+
+
+def _boost(data: TrainingRows, widths: list[int], params: BoostingParams) -> list[Tree]:
+    finished: list[Tree] = []
+    growing: list[GrowingTree] = []
+    absorbed, losses = 0, {}
+    while len(finished) < params.max_iter:
+        if len(finished) + len(growing) < params.max_iter:
+            growing.append(GrowingTree(sum(widths), params.max_leaf_nodes, data.ranking))
+        drafts = [_draft(tree, params) for tree in growing]
+        sums = data.measure(finished[absorbed:], drafts, [tree.unmeasured for tree in growing])
+
+        losses[len(finished)] = sums.held_out_deviance
+        earlier = losses.get(len(finished) - PATIENCE, math.inf)
+        if sums.held_out_deviance >= earlier * (1 - TOLERANCE):
+            return finished[: min(losses, key=losses.get)]
+
+        oldest_is_grown = not growing[0].unmeasured
+        for tree, histograms in zip(growing, sums.histograms):
+            if tree.unmeasured:
+                tree.extend(*best_splits(histograms, widths, CATEGORICAL, params.l2_regularization))
+        if oldest_is_grown:
+            values = _leaf_values(*sums.by_leaf_of_first_tree, params)
+            finished.append(growing.pop(0).with_values(values))
+        if len(finished) - absorbed >= _ABSORB_AFTER_TREES:
+            data.absorb(finished[absorbed:])
+            absorbed = len(finished)
+    return finished
+
+
+def _draft(tree: GrowingTree, params: BoostingParams) -> Tree:
+    """The tree as it stands, so that later trees need not learn what it will already cover."""
+    residual, expected = np.stack([leaf.sums for leaf in tree.leaves], axis=1)
+    return tree.with_values(_leaf_values(residual, expected, params))
+
+
+def _leaf_values(residual: np.ndarray, expected: np.ndarray, params: BoostingParams) -> np.ndarray:
+    curvature = np.maximum(expected + params.l2_regularization, np.finfo(np.float32).tiny)
+    return params.learning_rate * np.clip(residual / curvature, -MAX_LOG_STEP, MAX_LOG_STEP)

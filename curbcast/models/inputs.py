@@ -1,59 +1,56 @@
 """Checks on training targets, and the binned form in which trees see a feature row.
 
-The zone is a category, never a number, and enters the model in three ways:
+The zone is a category, never a number. Every zone, however many there are, enters in three ways:
 
 - Its level, the mean training demand, is where predictions start and what history is measured
   against, so one tree serves quiet and busy zones alike.
 - Its rhythm, the usual demand at each hour of the day, lets one split treat all zones at their own
   peak alike, whenever that is.
-- Trees can single out zones. Each of the busiest is a category of its own, and the others share one
-  with zones of similar level.
+- Its rank by its own gradient sums, renewed during training, lets trees single out the zones that
+  the model so far misjudges.
 
-The trees thus stay the same size however many zones there are, while the zones' profiles stay a
-distributed table.
+The trees thus stay the same size, while what is known of each zone stays a distributed table.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast import schemas
-from curbcast.errors import InvalidTarget
-from curbcast.operators.features import FEATURES, HISTORY_FEATURES, TARGET
+from curbcast.errors import EmptySplit, InvalidTarget
+from curbcast.models.trees import Bins
+from curbcast.operators.features import CALENDAR_FEATURES, FEATURES, HISTORY_FEATURES, TARGET
 from curbcast.session import materialize
 
 MODEL_INPUTS = ("zone_id", *FEATURES)
-ZONE_PROFILES = "zone_id bigint, level double, rhythm array<double>, category int"
+ZONE_PROFILES = "zone_id bigint, level double, rhythm array<double>, ranks binary"
 
-OWN_CATEGORIES = 224
-_LEVEL_BANDS = 32
-_DEMAND_BINS = 64
+# What trees can split on. The first two stand for the zone, so their bins have no order.
+TREE_INPUTS = ("zone_rank", "level", "usual", *FEATURES)
+CATEGORICAL = tuple(name in ("zone_rank", "level") for name in TREE_INPUTS)
 
-# What trees can split on, with the number of bins. Only the categories have no order.
-TREE_INPUTS = {
-    "category": _LEVEL_BANDS + OWN_CATEGORIES,
-    "hour": 24,
-    "day_of_week": 7,
-    "is_weekend": 2,
-    **dict.fromkeys(("usual", *HISTORY_FEATURES), _DEMAND_BINS),
-}
-WIDTHS = tuple(TREE_INPUTS.values())
-CATEGORICAL = tuple(name == "category" for name in TREE_INPUTS)
+MAX_BINS = 64
+# Demand is measured on a logarithmic scale without ends, in this many steps per factor e.
+_STEPS = 24
 
 
 def count_checked_targets(rows: DataFrame) -> int:
-    """The number of training rows. Poisson loss needs every target finite and not negative."""
+    """The number of training rows. There must be some, and Poisson loss needs every target finite
+    and not negative."""
     schemas.require_columns(rows, ("hour_start", *MODEL_INPUTS, TARGET), "the training data")
     target = F.col(TARGET).cast("double")
     total, sound = rows.agg(
         F.count("*"), F.count_if((target >= 0) & (target < float("inf")))
     ).first()
+    if total == 0:
+        raise EmptySplit("there are no training rows")
     if sound < total:
         raise InvalidTarget(f"{total - sound} training targets are null, infinite or negative")
     return total
 
 
 def zone_profiles(rows: DataFrame) -> DataFrame:
-    """Each training zone's level and rhythm, and its ``category`` if it has one to itself."""
+    """Each training zone's level and rhythm."""
     hours = rows.groupBy("zone_id", "hour").agg(
         F.sum(TARGET).cast("double").alias("total"), F.count("*").alias("n")
     )
@@ -65,20 +62,11 @@ def zone_profiles(rows: DataFrame) -> DataFrame:
     # An hour's mean rests on few days, so it is blended with its two neighbours.
     blend = " + ".join(f"coalesce(means[pmod(h + {step}, 24)], level)" for step in (-1, 0, 0, 1))
     rhythm = f"transform(sequence(0, 23), h -> ({blend}) / 4) AS rhythm"
-    profiles = materialize(zones.selectExpr("zone_id", "level", rhythm))
-    busiest = profiles.orderBy(F.desc("level"), "zone_id").limit(OWN_CATEGORIES).collect()
-    ids = F.split(F.lit(",".join(str(zone.zone_id) for zone in busiest)), ",")
-    place = F.array_position(ids, F.col("zone_id").cast("string")).cast("int")
-    return profiles.withColumn("category", F.when(place > 0, place + _LEVEL_BANDS - 1))
+    return materialize(zones.selectExpr("zone_id", "level", rhythm))
 
 
-def _log_bin(ratio: str, steps: int, centre: int, width: int) -> str:
-    """Bins that grow by a constant factor, ``steps`` per factor e; 1 falls into bin ``centre``."""
-    return f"least(greatest(floor({steps} * ln({ratio})) + {centre}, 0), {width - 1})"
-
-
-def with_bins(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each row's ``level`` and its ``bins`` in the order of ``TREE_INPUTS``.
+def with_inputs(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each row's zone profile, and as ``steps`` its tree inputs after the zone rank.
 
     A zone that training never saw takes its level from its last 24 hours, and its usual demand from
     the same hour a day and a week ago.
@@ -88,10 +76,30 @@ def with_bins(rows: DataFrame, profiles: DataFrame) -> DataFrame:
         "level": F.expr("coalesce(level, greatest(rolling_mean_24h, 0.5D / 24))"),
         "usual": F.expr("coalesce(rhythm[hour], (lag_24h + lag_168h) / 2)"),
     }
-    binned = {"category": f"coalesce(category, {_log_bin('level', 2, 16, _LEVEL_BANDS)})"}
-    for name in ("usual", *HISTORY_FEATURES):
-        against_level = f"(greatest({name}, 0) + 0.5) / (level + 0.5)"
-        binned[name] = _log_bin(against_level, 12, 40, _DEMAND_BINS)
-    bins = ", ".join(f"smallint({binned.get(name, name)})" for name in TREE_INPUTS)
+    ratios = {n: f"(greatest({n}, 0) + 0.5) / (level + 0.5)" for n in ("usual", *HISTORY_FEATURES)}
+    steps = [
+        name if name in CALENDAR_FEATURES else f"floor({_STEPS} * ln({ratios.get(name, name)}))"
+        for name in TREE_INPUTS[1:]
+    ]
     profiled = rows.join(profiles, "zone_id", "left").withColumns(of_zone)
-    return profiled.select(*rows.columns, "level", F.expr(f"array({bins}) AS bins"))
+    return profiled.withColumn("steps", F.expr(f"array({', '.join(steps)})"))
+
+
+def fit_bins(inputs: DataFrame) -> Bins:
+    """Bins from an exact count of all rows' steps, of which a double's range holds only so many.
+
+    Half of an input's edges divide its rows evenly, and half its distinct values. So the bins are
+    fine where most rows lie, and a rare surge is still told from a greater one.
+    """
+    counted = sorted(inputs.select(F.posexplode("steps")).groupBy("pos", "col").count().collect())
+    places, values, counts = np.array(counted, float).T
+    shares, edges = np.arange(1, MAX_BINS // 2) / (MAX_BINS // 2), []
+    for place in np.unique(places):
+        own, running = values[places == place], counts[places == place].cumsum()
+        cuts = np.arange(len(own))
+        if len(own) > MAX_BINS:
+            by_rows = np.searchsorted(running, shares * running[-1])
+            cuts = np.union1d(by_rows, (shares * len(own)).astype(int))
+        cuts = cuts[cuts < len(own) - 1]
+        edges.append((own[cuts] + own[cuts + 1]) / 2)
+    return Bins(edges)

@@ -4,7 +4,6 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbcast.models.inputs import WIDTHS
-from curbcast.models.trees import growth, histograms, leaf_combinations, leaf_index
+from curbcast.models.trees import NEUTRAL_RANK, Bins, Tree, growth, histograms, zone_ranks
 from curbcast.operators.features import TARGET
 from curbcast.session import materialize
 
@@ -23,20 +21,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One row in ten shapes no tree; the loss on those rows tells when gains have stopped.
 HELD_OUT_ONE_IN = 10
-HELD_OUT = -1
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 4_000_000
+MAX_ROWS_PER_TASK = 1_000_000
 # No task, and not the application either, adds up more partial sums than this.
 MERGE_FAN_IN = 32
 
-_BLOCKS = StructType().add("fold", "integer").add("bins", "binary").add("counts", "binary")
+_ZONES = "zone_id bigint, cells binary, counts binary, ranks binary"
 _PARTIAL = StructType().add("places", "binary").add("sums", "binary")
 
 
-def fold_of(folds: int, seed: int) -> Column:
-    """A row's fold, or ``HELD_OUT``. It depends on the row alone, so a retry deals the same."""
-    lot = F.pmod(F.xxhash64(F.lit(seed), "zone_id", "hour_start"), HELD_OUT_ONE_IN * folds)
-    return F.when(lot < folds, HELD_OUT).otherwise(lot % folds)
+def is_held_out(seed: int) -> Column:
+    """It depends on the row alone, so a repeated task decides the same."""
+    return F.pmod(F.xxhash64(F.lit(seed), "zone_id", "hour_start"), HELD_OUT_ONE_IN) == 0
 
 
 @dataclass(frozen=True)
@@ -44,118 +40,110 @@ class Sums:
     """What one pass measures. The first axis of the arrays is residual and expected count."""
 
     held_out_deviance: float
-    by_leaf_combination: np.ndarray
-    histograms_by_fold: list[dict[int, np.ndarray]]
+    by_leaf_of_first_tree: np.ndarray
+    histograms: list[np.ndarray]
 
 
 class TrainingRows:
-    """Binned rows, dealt into folds by a seeded hash and packed into column blocks.
+    """One packed row per zone: its hours' cells and counts, and its rank in each zone ranking.
 
-    A block holds a few thousand rows of one fold: their bins, and their actual and expected
-    counts. The blocks are checkpointed once. Expected counts are always derived from that
-    checkpoint and the trees, so the lineage stays one step long and a lost executor costs only
-    its own blocks.
+    The calendar bounds a zone's size, however busy it is. The rows are checkpointed in the shared
+    folder, so the lineage stays one step long and a lost executor costs only a read.
     """
 
-    def __init__(self, binned: DataFrame, row_count: int, folds: int, seed: int) -> None:
-        slots = binned.sparkSession.sparkContext.defaultParallelism
+    def __init__(self, inputs: DataFrame, bins: Bins, row_count: int, seed: int) -> None:
+        slots = inputs.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(
             2, min(slots, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK)
         )
-        rows = (
-            binned.withColumn("fold", fold_of(folds, seed))
-            .repartition(self._tasks, "zone_id", "hour_start")
-            .sortWithinPartitions("fold", "zone_id", "hour_start")
-            .select("fold", "bins", F.col(TARGET).cast("double"), "level")
-        )
+        self._cell_count, self.ranking = sum(bins.widths), 0
+        counts = F.array(TARGET, "level", is_held_out(seed).cast("double")).alias("counts")
+        hours = F.sort_array(F.collect_list(F.struct("hour_start", "steps", counts))).alias("hours")
+        zones = inputs.repartition(self._tasks, "zone_id").groupBy("zone_id").agg(hours)
+        flat = [F.flatten(f"hours.{name}").alias(name) for name in ("steps", "counts")]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                dealt = batch["fold"].to_numpy()
-                bins = batch["bins"].flatten().to_numpy().reshape(-1, len(WIDTHS)).astype(np.uint8)
-                counts = np.column_stack([batch[TARGET], batch["level"]])
-                for each in np.unique(dealt):
-                    own = dealt == each
-                    block = {"bins": [bins[own].T.tobytes()], "counts": [counts[own].T.tobytes()]}
-                    yield pa.record_batch({"fold": pa.array([each], pa.int32()), **block})
+                packed = {
+                    "cells": [bins.cells(own.values.to_numpy()).tobytes() for own in batch["steps"]],
+                    "counts": [own.values.to_numpy().tobytes() for own in batch["counts"]],
+                    "ranks": [bytes([NEUTRAL_RANK])] * len(batch),
+                }
+                yield pa.record_batch({"zone_id": batch["zone_id"].cast(pa.int64()), **packed})
 
-        self._untrained = materialize(rows.mapInArrow(pack, _BLOCKS))
-        self._blocks = self._untrained.persist()
+        self._zones = materialize(zones.select("zone_id", *flat).mapInArrow(pack, _ZONES)).persist()
 
     def __enter__(self) -> "TrainingRows":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._blocks.unpersist()
+        self._zones.unpersist()
+
+    def ranks(self) -> DataFrame:
+        """``zone_id`` and ``ranks``, which has one byte per ranking so far."""
+        return self._zones.select("zone_id", "ranks")
 
-    def absorb(self, trees: Sequence[np.ndarray], values: np.ndarray) -> None:
-        """Work all finished trees into the expected counts, so that passes need not apply them."""
-        index = leaf_index(trees, WIDTHS)
+    def absorb(self, recent: Sequence[Tree]) -> None:
+        """Work finished trees into the expected counts, so that passes need not apply them, and
+        rank every zone anew by the gradient sums that they leave."""
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                advanced = []
-                for _, bins, actual, expected in _unpack(batch):
-                    expected = expected * growth(index, values, bins)
-                    advanced.append(np.stack([actual, expected]).tobytes())
-                yield batch.set_column(2, "counts", pa.array(advanced, pa.binary()))
-
-        self._blocks.unpersist()
-        self._blocks = self._untrained.mapInArrow(advance, _BLOCKS).persist()
+                starts, cells, ranks, (actual, expected, held_out) = _unpack(batch)
+                expected = expected * growth(recent, cells, ranks)
+                totals = np.add.reduceat([actual, expected] * (1 - held_out), starts, axis=1)
+                counts = np.split(np.stack([actual, expected, held_out], axis=1), starts[1:])
+                latest = zip(batch["ranks"].to_pylist(), zone_ranks(*totals))
+                batch = batch.set_column(2, "counts", pa.array([own.tobytes() for own in counts]))
+                yield batch.set_column(3, "ranks", pa.array([a + b.tobytes() for a, b in latest]))
+
+        advanced = materialize(self._zones.mapInArrow(advance, _ZONES))
+        self._zones.unpersist()
+        self._zones, self.ranking = advanced.persist(), self.ranking + 1
 
     def measure(
-        self,
-        recent: Sequence[np.ndarray],
-        recent_values: np.ndarray,
-        grown: Sequence[np.ndarray],
-        growing_by_fold: Sequence[Sequence[np.ndarray]],
-        offered_by_fold: Sequence[Sequence[int]],
+        self, recent: Sequence[Tree], growing: Sequence[Tree], unmeasured: Sequence[int]
     ) -> Sums:
         """One pass over all rows, after applying the ``recent`` trees that are not yet absorbed.
 
-        For the ``grown`` trees, all folds are summed by the combination of leaves that a row lies
-        in. Growing trees get histograms of the offered inputs over their own fold. The size of the
-        sums depends on the trees and not on the rows.
+        Each growing tree gets histograms of all inputs for its first ``unmeasured`` leaves, at the
+        counts that the trees before it leave. Their size depends on the trees, not on the rows.
         """
-        recent_index, grown_index = leaf_index(recent, WIDTHS), leaf_index(grown, WIDTHS)
-        growing_index = [leaf_index(trees, WIDTHS) for trees in growing_by_fold]
-        shapes = {"deviance": (1,), "combinations": (2, *map(len, grown))}
-        for fold, (trees, offered) in enumerate(zip(growing_by_fold, offered_by_fold)):
-            shapes |= {(fold, place): (2, sum(map(len, trees)), WIDTHS[place]) for place in offered}
-        size = sum(map(math.prod, shapes.values()))
+        shapes = [(1,), (2, len(growing[0].values))]
+        shapes += [(2, count, self._cell_count) for count in unmeasured]
+        size = sum(map(math.prod, shapes))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = np.zeros(size)
-            totals = _views(vector, shapes)
-            for fold, bins, actual, expected in chain.from_iterable(map(_unpack, batches)):
-                expected = expected * growth(recent_index, recent_values, bins)
-                if fold == HELD_OUT:
-                    totals["deviance"] += _deviance(actual, expected)
-                    continue
-                weights, offered = np.stack([actual - expected, expected]), offered_by_fold[fold]
-                if totals["combinations"].ndim > 1:
-                    combinations = leaf_combinations(grown_index, bins)
-                    for total, weight in zip(totals["combinations"], weights):
-                        np.add.at(total.ravel(), combinations, weight)
-                found = histograms(growing_index[fold], bins, weights, offered)
-                for place, histogram in zip(offered, found):
-                    totals[fold, place] += histogram
+            deviance, by_leaf, *by_cell = _views(vector, shapes)
+            for _, cells, ranks, (actual, expected, held_out) in map(_unpack, batches):
+                expected, fits = expected * growth(recent, cells, ranks), held_out == 0
+                deviance += _deviance(actual[~fits], expected[~fits])
+                for tree, total in zip(growing, by_cell):
+                    leaves = tree.find_leaves(cells, ranks)
+                    weights = np.stack([actual - expected, expected])
+                    if tree is growing[0]:
+                        by_leaf += [np.bincount(leaves, w * fits, len(tree.values)) for w in weights]
+                    rows = np.flatnonzero(fits & (leaves < total.shape[1]))
+                    inputs = np.vstack([ranks[tree.ranking, rows], cells.take(rows, axis=1)])
+                    total += histograms(leaves[rows], inputs, weights[:, rows], total.shape[1:])
+                    expected = expected * np.exp(tree.values).take(leaves)
             yield pa.record_batch(_sparse(vector))
 
-        sums = _views(_merge(self._blocks.mapInArrow(add_up, _PARTIAL), self._tasks, size), shapes)
-        by_fold = [
-            {place: sums[fold, place] for place in offered}
-            for fold, offered in enumerate(offered_by_fold)
-        ]
-        return Sums(float(sums["deviance"][0]), sums["combinations"], by_fold)
+        partials = self._zones.mapInArrow(add_up, _PARTIAL)
+        deviance, by_leaf, *by_cell = _views(_merge(partials, self._tasks, size), shapes)
+        return Sums(float(deviance[0]), by_leaf, by_cell)
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each block's fold, ``[input, row]`` bins, actual counts and expected counts."""
-    for fold, bins, counts in zip(*batch.columns):
-        actual, expected = np.frombuffer(counts.as_py()).reshape(2, -1)
-        by_input = np.frombuffer(bins.as_buffer(), np.uint8).reshape(len(WIDTHS), -1)
-        yield fold.as_py(), by_input, actual, expected
+def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each zone's rows start; their ``[input, row]`` cells and ``[ranking, row]`` ranks; and
+    their actual counts, expected counts and hold-out flags."""
+    cells, counts, ranks = (batch[name].to_pylist() for name in ("cells", "counts", "ranks"))
+    sizes = np.array([len(own) // (3 * 8) for own in counts])
+    cells = np.frombuffer(b"".join(cells), np.uint16).reshape(sizes.sum(), -1).T.copy()
+    ranks = np.frombuffer(b"".join(ranks), np.uint8).reshape(len(sizes), -1).T.repeat(sizes, axis=1)
+    counts = np.frombuffer(b"".join(counts)).reshape(-1, 3).T.copy()
+    return sizes.cumsum() - sizes, cells, ranks, counts
 
 
 def _deviance(actual: np.ndarray, expected: np.ndarray) -> float:
@@ -163,23 +151,23 @@ def _deviance(actual: np.ndarray, expected: np.ndarray) -> float:
     return 2 * np.sum(actual * np.log(ratio) - actual + expected)
 
 
-def _views(vector: np.ndarray, shapes: dict) -> dict:
+def _views(vector: np.ndarray, shapes: list[tuple]) -> list[np.ndarray]:
     """One vector seen as consecutive arrays of the given shapes."""
-    pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-    return {name: piece.reshape(shapes[name]) for name, piece in zip(shapes, pieces)}
+    pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes]))
+    return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
 
 
 def _sparse(vector: np.ndarray) -> dict[str, list[bytes]]:
     """A vector's non-zero entries as one row of ``_PARTIAL``."""
     places = np.flatnonzero(vector != 0).astype(np.int32)
-    return {"places": [places.tobytes()], "sums": [vector[places].astype(np.float32).tobytes()]}
+    return {"places": [places.tobytes()], "sums": [vector[places].tobytes()]}
 
 
 def _add_sparse(partials: pa.Table, size: int) -> np.ndarray:
     # Sorted, so that rounding does not depend on which task finished first.
     rows = sorted(zip(partials["places"].to_pylist(), partials["sums"].to_pylist()))
     places, sums = map(b"".join, zip(*rows))
-    return np.bincount(np.frombuffer(places, np.int32), np.frombuffer(sums, np.float32), size)
+    return np.bincount(np.frombuffer(places, np.int32), np.frombuffer(sums), size)
 
 
 def _merge(partials: DataFrame, count: int, size: int) -> np.ndarray:

@@ -1,12 +1,12 @@
-"""Decision trees over binned inputs, and the split rule for Poisson loss.
+"""Decision trees over binned inputs, and how they grow under Poisson loss.
 
-A tree is a boolean matrix with one row per leaf and one column per cell, a cell being one bin of
-one input. A row of data lies in the leaf that allows all of its cells. Tasks use this module to
-sum their rows into histograms; only those sums decide how a tree grows.
+A cell is one bin of one input, and a leaf is the set of cells that it allows. Tasks use this module
+to sum their rows into histograms over the cells; only those sums decide how a tree grows.
 """
 
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
@@ -17,94 +17,147 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_LEAVES = 64
 # A split must leave this many expected pickups on either side.
 MIN_EXPECTED = 5.0
-# Rows times trees that are looked up in one go; so many stay within the processor's cache.
-_LOOKUPS_AT_ONCE = 30_000
+ZONE_RANKS = 63
+NEUTRAL_RANK = ZONE_RANKS // 2
 
-# For several trees at once: per input a ``[bin, tree]`` table of the leaves that allow the bin, as
-# bits; and where each tree starts when all leaves are numbered through, followed by their total.
-LeafIndex = tuple[list[np.ndarray], np.ndarray]
 
+@dataclass(frozen=True, eq=False)
+class Bins:
+    """For each numeric input, the values at which a new bin begins. The outer bins are open.
+
+    The cells are numbered through: first the zone ranks, then the bins of each input.
+    """
+
+    edges: list[np.ndarray]
+
+    @property
+    def widths(self) -> list[int]:
+        """The number of cells of the zone rank and of each input."""
+        return [ZONE_RANKS, *(len(edges) + 1 for edges in self.edges)]
+
+    def cells(self, values: np.ndarray) -> np.ndarray:
+        """The cells ``[row, input]`` of values that are given row by row."""
+        columns = values.reshape(-1, len(self.edges)).T
+        bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, columns)]
+        return (np.stack(bins, axis=1) + np.cumsum(self.widths[:-1])).astype(np.uint16)
 
-def leaf_index(trees: Sequence[np.ndarray], widths: Sequence[int]) -> LeafIndex:
-    """Prepare trees for finding a row's leaf by one bitwise AND per input (Lucchese, 2015)."""
-    kind = np.uint32 if all(len(tree) <= 32 for tree in trees) else np.uint64
-    masks = np.zeros((sum(widths), len(trees)), kind)
-    for place, tree in enumerate(trees):
-        masks[:, place] = (kind(1) << np.arange(len(tree), dtype=kind)) @ tree
-    return np.split(masks, np.cumsum(widths)[:-1]), np.cumsum([0, *map(len, trees)])
 
+@dataclass(frozen=True, eq=False)
+class Tree:
+    """Per cell the leaves that allow it, as bits; the leaves' values; and which of the successive
+    zone rankings the tree was grown on."""
 
-def find_leaves(index: LeafIndex, bins: np.ndarray) -> np.ndarray:
-    """The leaf numbers ``[row, tree]`` of rows given as ``[input, row]`` bins."""
-    masks, starts = index
-    remaining = masks[0].take(bins[0], axis=0)
-    for mask, column in zip(masks[1:], bins[1:]):
-        remaining &= mask.take(column, axis=0)
-    return np.bitwise_count(remaining - 1) + starts[:-1]
+    masks: np.ndarray
+    values: np.ndarray
+    ranking: int
 
+    def find_leaves(self, cells: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The leaves of rows with ``[input, row]`` cells and ``[ranking, row]`` zone ranks, by one
+        bitwise AND per input (Lucchese, 2015)."""
+        remaining = self.masks.take(ranks[self.ranking])
+        for column in cells:
+            remaining &= self.masks.take(column)
+        return np.bitwise_count(remaining - 1).astype(np.intp)
 
-def growth(index: LeafIndex, values: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The factor by which trees with these leaf values scale each row's expected count."""
-    slices = np.array_split(bins, 1 + bins.shape[1] * len(index[1]) // _LOOKUPS_AT_ONCE, axis=1)
-    return np.exp(np.concatenate([values.take(find_leaves(index, s)).sum(axis=1) for s in slices]))
 
+def growth(trees: Sequence[Tree], cells: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The factor by which the trees scale each row's expected count."""
+    logs = (tree.values.take(tree.find_leaves(cells, ranks)) for tree in trees)
+    return np.exp(sum(logs, np.zeros(cells.shape[1])))
 
-def leaf_combinations(index: LeafIndex, bins: np.ndarray) -> np.ndarray:
-    """Each row's place in a flattened table that has one axis of leaves per tree."""
-    starts = index[1]
-    return np.ravel_multi_index(tuple((find_leaves(index, bins) - starts[:-1]).T), np.diff(starts))
+
+def zone_ranks(actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Rank zones by the ratio of their summed counts. The scale holds every ratio from 0 to
+    infinity, is finest around 1, and needs no look at other zones."""
+    excess = (actual - expected) / (actual + expected + MIN_EXPECTED)
+    return np.rint(NEUTRAL_RANK * (1 + np.sign(excess) * np.sqrt(np.abs(excess)))).astype(np.uint8)
 
 
 def histograms(
-    index: LeafIndex, bins: np.ndarray, weights: np.ndarray, offered: Sequence[int]
-) -> list[np.ndarray]:
-    """For each offered input, the sums ``[weight, leaf, bin]`` of ``[weight, row]`` weights."""
-    leaves, leaf_count = np.ascontiguousarray(find_leaves(index, bins).T), index[1][-1]
-    repeated = np.tile(weights, len(leaves))
-    sums = []
-    for place in offered:
-        width = len(index[0][place])
-        cells = (leaves * width + bins[place]).ravel()
-        flat = [np.bincount(cells, each, leaf_count * width) for each in repeated]
-        sums.append(np.reshape(flat, (len(weights), leaf_count, width)))
-    return sums
+    leaves: np.ndarray, cells: np.ndarray, weights: np.ndarray, shape: tuple[int, int]
+) -> np.ndarray:
+    """The sums ``[weight, leaf, cell]`` of ``[weight, row]`` weights."""
+    places = (leaves * shape[1] + cells).ravel()
+    flat = [np.bincount(places, np.tile(each, len(cells)), shape[0] * shape[1]) for each in weights]
+    return np.reshape(flat, (len(weights), *shape))
 
 
 def best_splits(
-    sums: dict[int, np.ndarray], widths: Sequence[int], categorical: Sequence[bool], l2: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's greatest gain, and the cells ``[leaf, side, cell]`` that its two sides allow.
-
-    ``sums`` holds, by input, histograms of residuals and expected counts, which are the Poisson
-    loss's negative gradient and its curvature. Categories are cut in the order of their residual
-    ratio, which finds the best subset (Fisher, 1958).
+    sums: np.ndarray, widths: Sequence[int], categorical: Sequence[bool], l2: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each leaf's greatest gain, the cells ``[leaf, side, cell]`` that the two sides allow, and
+    their sums ``[leaf, side, weight]``.
+
+    ``sums`` holds histograms of residuals and expected counts, which are the Poisson loss's
+    negative gradient and its curvature. Categories are cut in the order of their residual ratio,
+    which finds the best subset (Fisher, 1958).
     """
 
     def score(residual: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return residual**2 / (np.maximum(expected, MIN_EXPECTED) + l2)
 
-    best = np.zeros(next(iter(sums.values())).shape[1])
-    sides = np.ones((len(best), 2, sum(widths)), bool)
-    for place, own in sums.items():
-        order = np.broadcast_to(np.arange(widths[place]), own[0].shape)
-        if categorical[place]:
+    best = np.zeros(sums.shape[1])
+    sides, totals = np.ones((len(best), 2, sum(widths)), bool), np.zeros((len(best), 2, 2))
+    for width, end, is_category in zip(widths, np.cumsum(widths), categorical):
+        own = sums[:, :, end - width : end]
+        order = np.broadcast_to(np.arange(width), own[0].shape)
+        if is_category:
             order = np.argsort(own[0] / (own[1] + MIN_EXPECTED + l2), axis=1, kind="stable")
         left = np.take_along_axis(own, order[None], axis=2).cumsum(axis=2)
-        whole = left[:, :, -1:]
-        gains = score(*left) + score(*(whole - left)) - score(*whole)
-        gains[np.minimum(left[1], whole[1] - left[1]) < MIN_EXPECTED] = 0
-        better = gains.max(axis=1) > best
-        goes_left = order[better].argsort(axis=1) <= gains[better].argmax(axis=1)[:, None]
-        best[better] = gains[better].max(axis=1)
-        cells = slice(sum(widths[:place]), sum(widths[: place + 1]))
-        sides[better] = True
-        sides[better, :, cells] = np.stack([goes_left, ~goes_left], axis=1)
-    return best, sides
-
-
-def grow(tree: np.ndarray, gains: np.ndarray, sides: np.ndarray, max_leaves: int) -> np.ndarray:
-    """Split each leaf that gains from it once, the best first while the tree has room."""
-    chosen = np.argsort(-gains, kind="stable")[: max_leaves - len(tree)]
-    chosen = chosen[gains[chosen] > 0]
-    children = (tree[chosen, None] & sides[chosen]).reshape(-1, tree.shape[1])
-    return np.concatenate([np.delete(tree, chosen, axis=0), children])
+        right = left[:, :, -1:] - left
+        gains = score(*left) + score(*right) - score(*left[:, :, -1:])
+        gains[np.minimum(left[1], right[1]) < MIN_EXPECTED] = 0
+        # Two inputs may describe the same split; rounding must not choose between them.
+        better = np.flatnonzero(gains.max(axis=1) > best * (1 + 1e-9))
+        cut = gains[better].argmax(axis=1)
+        goes_left = order[better].argsort(axis=1) <= cut[:, None]
+        best[better], sides[better] = gains[better, cut], True
+        sides[better, :, end - width : end] = np.stack([goes_left, ~goes_left], axis=1)
+        totals[better] = np.stack([left[:, better, cut].T, right[:, better, cut].T], axis=1)
+    return best, sides, totals
+
+
+@dataclass(eq=False)
+class Node:
+    """A leaf of a growing tree. Its gain is unknown until its rows have been measured."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+    gain: float | None = None
+    children: Sequence["Node"] = ()
+
+
+class GrowingTree:
+    """A tree that grows best-first, limited by nothing but its number of leaves.
+
+    ``leaves`` is always the best-first tree among the splits known so far, with its unmeasured
+    leaves in front. A deeper split that proves better displaces a weaker one elsewhere. Once no
+    leaf is unmeasured, this is the tree that splitting one leaf at a time would have given.
+    """
+
+    def __init__(self, cell_count: int, max_leaves: int, ranking: int) -> None:
+        self.root = Node(np.ones(cell_count, bool), np.zeros(2))
+        self.leaves, self.max_leaves, self.ranking = [self.root], max_leaves, ranking
+
+    @property
+    def unmeasured(self) -> int:
+        """How many leaves still need histograms."""
+        return sum(leaf.gain is None for leaf in self.leaves)
+
+    def extend(self, gains: np.ndarray, sides: np.ndarray, totals: np.ndarray) -> None:
+        """Take in the best splits of the unmeasured leaves."""
+        for leaf, gain, allowed, sums in zip(self.leaves, gains, sides, totals):
+            leaf.gain, leaf.children = gain, list(map(Node, leaf.cells & allowed, sums))
+        leaves = [self.root]
+        while len(leaves) < self.max_leaves:
+            best = max(leaves, key=lambda leaf: leaf.gain or 0)
+            if not best.gain:
+                break
+            leaves.remove(best)
+            leaves += best.children
+        self.leaves = sorted(leaves, key=lambda leaf: leaf.gain is not None)
+
+    def with_values(self, values: np.ndarray) -> Tree:
+        """The present leaves as a tree."""
+        bits = np.uint64(1) << np.arange(len(self.leaves), dtype=np.uint64)
+        return Tree(bits @ np.stack([leaf.cells for leaf in self.leaves]), values, self.ranking)

@@ -13,10 +13,11 @@ from curbcast import errors
 from curbcast.models import boosting, inputs, poisson_regression, training_rows, trees
 from curbcast.models.boosting import BoostedModel, BoostingParams
 from curbcast.operators import validation
-from curbcast.operators.features import HISTORY_FEATURES, TARGET
+from curbcast.operators.features import HISTORY_FEATURES, TARGET, model_features
+from curbcast.session import materialize
 from tests.support import frame, rhythmic_features, rows_of, time
 
-QUICK = BoostingParams(learning_rate=0.1, max_iter=13, max_leaf_nodes=7)
+QUICK = BoostingParams(learning_rate=0.1, max_iter=27, max_leaf_nodes=7)
 
 
 @pytest.fixture(scope="module")
@@ -41,12 +42,11 @@ def test_the_split_rule_finds_the_best_of_all_possible_splits():
         expected = np.full(2000, 3.0)
         residual = random.poisson(np.take(effects, bins[0]) * (1 + 0.3 * (bins[1] > 3))) - expected
 
-        root = np.ones((1, sum(widths)), bool)
-        index = trees.leaf_index([root], widths)
-        found = trees.histograms(index, bins, np.stack([residual, expected]), offered=(0, 1))
-        gains, sides = trees.best_splits(dict(enumerate(found)), widths, (True, False), l2=0.0)
-        grown = trees.leaf_index([trees.grow(root, gains, sides, 2)], widths)
-        chosen = trees.find_leaves(grown, bins)[:, 0] == 0
+        cells, weights = bins + [[0], [widths[0]]], np.stack([residual, expected])
+        found = trees.histograms(np.zeros(2000, int), cells, weights, (1, sum(widths)))
+        gains, sides, totals = trees.best_splits(found, widths, (True, False), l2=0.0)
+        chosen = sides[0, 0][cells].all(axis=0)
+        assert totals[0, 0] == pytest.approx(weights[:, chosen].sum(axis=1))
 
         subsets = (c for size in (1, 2) for c in itertools.combinations(range(5), size))
         options = [np.isin(bins[0], c) for c in subsets] + [bins[1] <= cut for cut in range(5)]
@@ -60,9 +60,39 @@ def test_the_split_rule_finds_the_best_of_all_possible_splits():
 
 @pytest.mark.parametrize("leaf_count", [1, 32, 33, 64])
 def test_every_row_finds_its_leaf(leaf_count):
-    index = trees.leaf_index([np.eye(leaf_count, dtype=bool)] * 2, [leaf_count])
-    found = trees.find_leaves(index, np.arange(leaf_count)[None])
-    assert found.tolist() == [[leaf, leaf_count + leaf] for leaf in range(leaf_count)]
+    tree = trees.Tree(np.uint64(1) << np.arange(leaf_count, dtype=np.uint64), np.zeros(0), 0)
+    cells = np.arange(leaf_count)[None]
+    assert tree.find_leaves(cells, cells).tolist() == list(range(leaf_count))
+
+
+def test_gain_alone_decides_which_leaves_split():
+    # Each bin is four times as wrong as the one before, so the best tree of eight leaves is a chain.
+    cells, weights = np.arange(12)[None], np.stack([4.0 ** np.arange(12), np.full(12, 10.0)])
+    growing = trees.GrowingTree(12, max_leaves=8, ranking=0)
+    while growing.unmeasured:
+        leaves = growing.with_values(np.zeros(0)).find_leaves(cells, cells)
+        sums = trees.histograms(leaves, cells, weights, (8, 12))[:, : growing.unmeasured]
+        growing.extend(*trees.best_splits(sums, [12], [False], l2=0.0))
+    bins_by_leaf = sorted(np.flatnonzero(leaf.cells).tolist() for leaf in growing.leaves)
+    assert bins_by_leaf == [[0, 1, 2, 3, 4], [5], [6], [7], [8], [9], [10], [11]]
+
+
+def features_of(spark, zones, days, demand):
+    """Feature rows of a demand that is an SQL expression of ``zone_id`` and ``day``."""
+    hours = spark.range(zones * days * 24).selectExpr(
+        f"id % {zones} AS zone_id",
+        f"id div {zones * 24} AS day",
+        f"timestampadd(HOUR, id div {zones}, TIMESTAMP_NTZ '2025-01-01') AS hour_start",
+    )
+    return materialize(model_features(hours.withColumn("trip_count", F.expr(demand))))
+
+
+def test_a_surge_is_told_from_a_greater_one(spark):
+    surges = "CASE day WHEN 8 + zone_id % 9 THEN 60 WHEN 18 + zone_id % 10 THEN 200 ELSE 2 END"
+    rows = features_of(spark, zones=40, days=60, demand=surges)
+    scored = boosting.fit(rows, BoostingParams(0.2, 40)).transform(rows).where("hour >= 14")
+    means = dict(scored.groupBy(TARGET).avg("prediction").collect())
+    assert means == pytest.approx({2: 2, 60: 60, 200: 200}, rel=0.15)
 
 
 def test_boosting_learns_opposite_rhythms_of_equally_busy_zones(split):
@@ -78,22 +108,23 @@ def test_boosting_learns_opposite_rhythms_of_equally_busy_zones(split):
 
 
 def test_leaf_values_equal_those_of_boosting_one_tree_at_a_time(model, split):
-    shaping = training_rows.fold_of(QUICK.wave_size, QUICK.seed) != training_rows.HELD_OUT
-    rows = inputs.with_bins(split.train.rows.where(shaping), model.zone_profiles).toPandas()
-    cells = np.stack(rows.bins) + np.cumsum([0, *inputs.WIDTHS[:-1]])
-    actual, expected, values = rows[TARGET].to_numpy(), rows.level.to_numpy().copy(), []
-    for leaf in np.concatenate(model.trees):
-        inside = leaf[cells].all(axis=1)
-        curvature = expected[inside].sum() + QUICK.l2_regularization
-        step = min((actual - expected)[inside].sum() / curvature, boosting.MAX_LOG_STEP)
-        values.append(QUICK.learning_rate * step)
-        expected[inside] *= np.exp(values[-1])
-    assert QUICK.wave_size > 1 and model.values == pytest.approx(values, abs=1e-6)
+    fitting = split.train.rows.where(~training_rows.is_held_out(QUICK.seed))
+    rows = inputs.with_inputs(fitting, model.zone_profiles).toPandas()
+    cells, ranks = model.bins.cells(np.stack(rows.steps)).T, np.array([*map(list, rows.ranks)]).T
+    actual, expected = rows[TARGET].to_numpy(), rows.level.to_numpy().copy()
+    for tree in model.trees:
+        for leaf, value in enumerate(tree.values):
+            inside = tree.find_leaves(cells, ranks) == leaf
+            curvature = expected[inside].sum() + QUICK.l2_regularization
+            step = min((actual - expected)[inside].sum() / curvature, boosting.MAX_LOG_STEP)
+            assert value == pytest.approx(QUICK.learning_rate * step, abs=1e-9)
+            expected[inside] *= np.exp(value)
+    assert model.trees[-1].ranking == 1
 
 
 def test_the_limits_on_trees_and_leaves_hold(model):
     assert len(model.trees) == QUICK.max_iter
-    assert max(map(len, model.trees)) == QUICK.max_leaf_nodes
+    assert max(len(tree.values) for tree in model.trees) == QUICK.max_leaf_nodes
 
 
 def test_training_stops_when_there_is_nothing_to_learn(split):
@@ -134,17 +165,24 @@ def test_the_model_depends_on_neither_task_count_nor_cached_blocks(model, split,
     monkeypatch.setattr(training_rows.TrainingRows, "measure", after_losing_all_cached_blocks)
     monkeypatch.setattr(training_rows, "MAX_ROWS_PER_TASK", 400)
     monkeypatch.setattr(training_rows, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(boosting, "_ABSORB_AFTER_TREES", 4)
     spread = boosting.fit(split.train.rows.repartition(5), QUICK)
     rows = split.train.rows
     assert predictions(spread, rows) == pytest.approx(predictions(model, rows), rel=1e-4)
 
 
-def test_zones_beyond_the_own_categories_keep_their_own_level(split, monkeypatch):
-    monkeypatch.setattr(inputs, "OWN_CATEGORIES", 2)
-    levels = rows_of(inputs.zone_profiles(split.train.rows), "level", "category")
-    assert [category is not None for _, category in levels] == [False] * 4 + [True] * 2
-    assert levels[0][0] > 0
+@pytest.mark.parametrize("zones", [16, 2000])
+def test_every_zone_has_its_own_level_and_rank_however_many_there_are(spark, zones, monkeypatch):
+    monkeypatch.setattr(boosting, "_ABSORB_AFTER_TREES", 2)
+    rows = features_of(spark, zones, days=8, demand="1 + zone_id")
+    fitted = boosting.fit(rows, BoostingParams(max_iter=2, max_leaf_nodes=2))
+    assert fitted.zone_profiles.where("length(ranks) = 2").count() == zones
+    errors_found = fitted.transform(rows).where(f"abs(prediction / {TARGET} - 1) > 0.05")
+    assert errors_found.isEmpty()
+
+
+def test_zone_ranks_follow_the_ratio_of_actual_to_expected_demand():
+    ranks = trees.zone_ranks(np.array([0, 900, 1000, 1010, 5000, 1e12]), np.full(6, 1000.0))
+    assert ranks.tolist() == [0, 24, trees.NEUTRAL_RANK, 33, 56, trees.ZONE_RANKS - 1]
 
 
 @pytest.mark.parametrize("bad", [None, -1.0, float("inf"), float("nan")])
@@ -188,11 +226,10 @@ def test_both_models_cope_with_no_demand_at_all(split):
         assert 0 <= predictions(fitted, zeros).max() < 0.01
 
 
-def test_a_model_without_training_rows_predicts_the_last_days_mean(split, folder):
-    boosting.fit(split.train.rows.limit(0), QUICK).save(folder / "model")
-    scored = BoostedModel.load(folder / "model").transform(split.validation.rows)
-    busy = scored.where("zone_id > 2")
-    assert rows_of(busy, "prediction") == rows_of(busy, "rolling_mean_24h")
+def test_training_without_rows_is_refused(split):
+    for fit in (poisson_regression.fit, lambda data: boosting.fit(data, QUICK)):
+        with pytest.raises(errors.EmptySplit, match="no training rows"):
+            fit(split.train.rows.limit(0))
 
 
 def test_the_split_takes_the_last_calendar_days_even_if_unfinished(spark):
