@@ -19,12 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.joins import broadcast_if_small, join_groups
+from curbcast.llm.joins import broadcast_if_small, every_salt, join_groups
 from curbcast.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SIZE_PARTITIONS = 32
-_ALL_SALTS = -1
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ def find_leaks(
     items = materialize(items).where(F.size("shingles") > 0)
     candidates = _candidates(docs, items, params)
 
-    by_item = items.select("item", "shingles", F.lit(_ALL_SALTS).cast("bigint").alias("salts"))
+    by_item = items.select("item", "shingles", every_salt())
     suspected = join_groups(candidates, by_item, ["item"], "suspect").groupBy("suspect")
     suspected = suspected.agg(F.collect_list(F.struct("item.item_id", "shingles")).alias("items"))
     paired = docs.join(broadcast_if_small(suspected), F.expr("doc_id <=> suspect"))
@@ -130,7 +129,7 @@ def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) ->
 
     sketch = _once(_shingles(params, F.xxhash64, distinct=False), sketched)
     probes = docs.select(F.col("doc_id").alias("suspect"), F.explode(sketch).alias("hash"))
-    index = index.select("hash", "item", F.lit(_ALL_SALTS).cast("bigint").alias("salts"))
+    index = index.select("hash", "item", every_salt())
     return join_groups(probes, index, ["hash"], "suspect").select("suspect", "item").distinct()
 
 

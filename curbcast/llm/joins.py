@@ -18,6 +18,11 @@ def used_salts(spread_by: str) -> Column:
     return F.bit_or(bit).alias("salts")
 
 
+def every_salt() -> Column:
+    """``salts`` for a group whose rows are not known yet."""
+    return F.lit(-1).cast("bigint").alias("salts")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

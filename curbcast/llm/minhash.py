@@ -10,7 +10,7 @@ Documents connected by such pairs form candidate groups, inside which links are
 shingle sets. Equal sets are collapsed first, and no step lists the pairs of a group.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.batches import from_bytes, map_texts, offsets_of, text_bytes
@@ -30,6 +30,7 @@ from curbcast.llm.words import mix, shingle_sets
 from curbcast.session import materialize
 
 _SKETCH = "struct<n_shingles: bigint, fingerprint: binary, signature: binary>"
+_SHARD_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -109,9 +110,44 @@ def drop_near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams(
 
 def hamming_links(signatures: DataFrame, params: MinHashParams) -> DataFrame:
     """Links ``a, b`` that connect all rows (``id, signature``) within ``params.max_distance``."""
-    keys = signatures.mapInArrow(partial(_index_keys, params=params), "group bigint, id bigint")
     matcher = partial(_close_signatures, params=params)
-    return spanning_links(keys, signatures, matcher, params.signatures_per_block)
+    buckets = _shared_buckets(signatures, params)
+    return spanning_links(buckets, signatures, matcher, params.signatures_per_block)
+
+
+def _shared_buckets(signatures: DataFrame, params: MinHashParams) -> DataFrame:
+    """``group, id, size`` for the members of each index bucket that has several.
+
+    The index is shuffled once, and a shard of documents sends one leader per key, so even a key
+    that a third of all documents have is small. Near copies share most of their keys; buckets are
+    therefore named after their members, which makes equal ones coincide.
+    """
+    shard = F.pmod(F.xxhash64("id"), F.lit(1 + signatures.count() // _SHARD_ROWS))
+    # A fixed task count: adaptive execution would size the tasks by the rows before they expand.
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = signatures.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard")
+
+    def leaders(rows: pa.Table) -> pa.Table:
+        keys, ids, starts = _sorted_index(rows, params)
+        marks = mix(ids).view(np.int64)
+        marks[starts] = 0
+        rest = [np.diff(starts, append=len(ids)) - 1, np.bitwise_xor.reduceat(marks, starts)]
+        return pa.table([keys[starts], ids[starts], *rest], ["key", "leader", "others", "mark"])
+
+    def followers(rows: pa.Table) -> pa.Table:
+        keys, ids, starts = _sorted_index(rows, params)
+        leader = ids[starts].repeat(np.diff(starts, append=len(ids)))
+        return pa.table({"key": keys, "leader": leader, "id": ids}).filter(ids != leader)
+
+    bucket = Window.partitionBy("key")
+    size = F.sum(F.col("others") + 1).over(bucket).alias("size")
+    members = F.bit_xor(F.xxhash64("leader", "mark")).over(bucket).alias("members")
+    index = shards.applyInArrow(leaders, "key bigint, leader bigint, others bigint, mark bigint")
+    shared = index.select("key", "leader", size, members).where("size > 1")
+    shared = materialize(shared.selectExpr("key", "leader", "size", "xxhash64(members, size) AS group"))
+    led = shards.applyInArrow(followers, "key bigint, leader bigint, id bigint")
+    led = led.join(shared, ["key", "leader"]).select("group", "id", "size")
+    return led.union(shared.select("group", "leader", "size")).distinct()
 
 
 def _confirmed_links(
@@ -124,9 +160,10 @@ def _confirmed_links(
     wanted = broadcast_if_small(candidates.select("id"))
     texts = docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "semi")
     sets = texts.select("id", map_texts(packed_sets, "binary", "text").alias("shingles"))
-    values = materialize(sets.distinct().join(signatures, "id"))
+    values = materialize(sets.repartition("id").distinct().join(signatures, "id"))
     members = candidates.select(F.col("component_id").alias("group"), "id")
-    members = members.join(values.select("id"), "id")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), used_salts("id"))
+    members = join_groups(members, sizes, ["group"], "id")
     matcher = partial(_similar_sets, params=params)
     return spanning_links(members, values, matcher, params.sets_per_block)
 
@@ -149,18 +186,18 @@ def _sketch(texts: pa.Array, params: MinHashParams) -> pa.Array:
     return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
-def _index_keys(
-    batches: Iterator[pa.RecordBatch], params: MinHashParams
-) -> Iterator[pa.RecordBatch]:
+def _sorted_index(rows: pa.Table, params: MinHashParams) -> tuple[np.ndarray, ...]:
+    """The rows' keys and ids, ordered by both, and where each distinct key starts."""
     compared = combinations(range(params.chunk_symbols), params.chunk_symbols - params.chunk_errors)
     masks = np.array([sum(0xFF << 8 * place for place in places) for places in compared], np.uint64)
     index_of = mix(np.arange(params.chunks * len(masks))).reshape(params.chunks, len(masks))
-    shifts = 8 * np.arange(params.chunk_symbols, dtype=np.uint64)
-    for rows in batches:
-        symbols = text_bytes(rows["signature"])[0].reshape(len(rows), params.chunks, -1)
-        chunks = (symbols << shifts).sum(axis=2, keepdims=True)
-        keys = ((chunks & masks) ^ index_of).view(np.int64).ravel()
-        yield pa.record_batch({"group": keys, "id": rows["id"].to_numpy().repeat(index_of.size)})
+    rows = rows.sort_by("id")
+    symbols = text_bytes(rows["signature"].combine_chunks())[0].reshape(len(rows), params.chunks, -1)
+    chunks = (symbols << 8 * np.arange(params.chunk_symbols, dtype=np.uint64)).sum(2, keepdims=True)
+    keys = ((chunks & masks) ^ index_of).view(np.int64).ravel()
+    order = np.argsort(keys, kind="stable")
+    keys, ids = keys[order], rows["id"].to_numpy()[order // index_of.size]
+    return keys, ids, np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
 
 
 def _close_signatures(rows: pa.RecordBatch, _: np.ndarray, params: MinHashParams) -> Callable:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.components import merge_labels
-from curbcast.llm.joins import join_groups, used_salts
+from curbcast.llm.joins import every_salt, join_groups
 from curbcast.session import materialize
 
 # Given rows and the index of the first row of each one's tile, a test of pairs of row indexes.
@@ -33,13 +33,10 @@ def spanning_links(
 ) -> DataFrame:
     """Links ``a, b`` that connect the matching members of each group.
 
-    ``members`` has the bigint columns ``group`` and ``id``. ``values`` has ``id`` and the columns
-    that ``matcher`` reads.
+    ``members`` has the bigint columns ``group``, ``id`` and the group's ``size``. ``values`` has
+    ``id`` and the columns that ``matcher`` reads.
     """
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), used_salts("id"))
-    blocks = F.ceil(F.col("size") / block_rows).alias("blocks")
-    groups = materialize(groups.where(F.col("size") > 1).select("group", blocks, "salts"))
-    placed = join_groups(members, groups, ["group"], "id")
+    placed = members.select("group", "id", F.ceil(F.col("size") / block_rows).alias("blocks"))
     placed = materialize(placed.withColumn("block", _block("blocks")))
 
     is_anchor = F.col("block") == 0
@@ -51,7 +48,7 @@ def spanning_links(
     loose = found.where(F.col("partner").isNull()).drop("partner")
     if loose.count():
         loose_blocks = F.ceil(F.count("*") / block_rows).alias("loose_blocks")
-        unsettled = loose.groupBy("group").agg(loose_blocks).join(groups.drop("blocks"), "group")
+        unsettled = loose.groupBy("group").agg(loose_blocks, every_salt())
         rows = placed.where(~is_anchor).unionByName(loose, allowMissingColumns=True)
         rows = join_groups(rows, unsettled, ["group"], "id")
         is_loose = F.col("block").isNull()
