@@ -62,6 +62,42 @@ def find_leaks(
     wordless texts match nothing. Repeated rows give one result, a null id is treated like any other
     id, and other columns are ignored.
     """
+    leaks = _leaks(docs, items, params).groupBy(F.col("suspect.doc_id").alias("doc_id"), "item_id")
+    return leaks.agg(F.max("containment").alias("containment"))
+
+
+def contamination_report(
+    docs: DataFrame, items: DataFrame, params: ContainmentParams = ContainmentParams()
+) -> DataFrame:
+    """``doc_id, contaminated, item_ids, max_containment`` for each row of ``docs``."""
+    leaks = _leaks(docs, items, params).groupBy("suspect")
+    leaks = leaks.agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("containment").alias("max_containment"),
+    )
+    rows = docs.select(_identity().alias("suspect")).join(leaks, "suspect", "left")
+    return rows.select(
+        "suspect.doc_id",
+        F.col("max_containment").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("max_containment", F.lit(0.0)).alias("max_containment"),
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, params: ContainmentParams = ContainmentParams()
+) -> DataFrame:
+    """The rows, with all their columns, in whose text no item was found."""
+    leaky = broadcast_if_small(_leaks(docs, items, params).select("suspect").distinct())
+    return docs.join(leaky, _identity() == leaky["suspect"], "anti")
+
+
+def _identity() -> Column:
+    """What tells documents apart even where their ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("variant"))
+
+
+def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
     docs = docs.select("doc_id", "text")
     items = items.select("item_id", "text").distinct()
     items = items.select(
@@ -75,7 +111,7 @@ def find_leaks(
     by_item = items.select("item", "shingles", every_salt())
     suspected = join_groups(candidates, by_item, ["item"], "suspect").groupBy("suspect")
     suspected = suspected.agg(F.collect_list(F.struct("item.item_id", "shingles")).alias("items"))
-    paired = docs.join(broadcast_if_small(suspected), F.expr("doc_id <=> suspect"))
+    paired = docs.join(broadcast_if_small(suspected), _identity() == F.col("suspect"))
 
     def verified(item: Column, held: Column) -> Column:
         share = F.size(F.array_intersect(held, item.shingles)) / F.size(item.shingles)
@@ -83,39 +119,11 @@ def find_leaks(
 
     shingles = _shingles(params, lambda *words: F.concat_ws(" ", *words), distinct=False)
     shares = _once(shingles, lambda held: F.transform("items", lambda item: verified(item, held)))
-    leaks = paired.select("doc_id", F.inline(shares)).where(F.col("containment") >= params.threshold)
-    return leaks.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
-
-
-def contamination_report(
-    docs: DataFrame, items: DataFrame, params: ContainmentParams = ContainmentParams()
-) -> DataFrame:
-    """``doc_id, contaminated, item_ids, max_containment`` for each row of ``docs``."""
-    leaks = find_leaks(docs, items, params).groupBy(F.col("doc_id").alias("leaky"))
-    leaks = leaks.agg(
-        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
-        F.max("containment").alias("max_containment"),
-    )
-    rows = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaky"), "left")
-    return rows.select(
-        "doc_id",
-        F.col("max_containment").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("max_containment", F.lit(0.0)).alias("max_containment"),
-    )
-
-
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, params: ContainmentParams = ContainmentParams()
-) -> DataFrame:
-    """The rows, with all their columns, under whose ``doc_id`` no item was found."""
-    leaky = broadcast_if_small(find_leaks(docs, items, params).select("doc_id").distinct())
-    same_id = F.expr("docs.doc_id <=> leaky.doc_id")
-    return docs.alias("docs").join(leaky.alias("leaky"), same_id, "anti")
+    return paired.select("suspect", F.inline(shares)).where(F.col("containment") >= params.threshold)
 
 
 def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
-    """The distinct ``suspect`` document ids and ``item`` keys whose sketches share a hash."""
+    """The distinct ``suspect`` documents and ``item`` keys whose sketches share a hash."""
     partition = F.ceil(F.log2(F.size("shingles"))).cast("int")
     sketch_sizes = F.lit([params.sketch_size(each) for each in range(_SIZE_PARTITIONS)])
     sketch = F.slice("hashes", 1, sketch_sizes[partition])
@@ -128,7 +136,9 @@ def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) ->
         return _once(cutoff, lambda top: F.filter(hashes, lambda value: value <= top))
 
     sketch = _once(_shingles(params, F.xxhash64, distinct=False), sketched)
-    probes = docs.select(F.col("doc_id").alias("suspect"), F.explode(sketch).alias("hash"))
+    # Inside the generator the text is hashed once, and not again for each of its shingles.
+    sketches = F.inline(F.array(F.struct(_identity().alias("suspect"), sketch.alias("sketch"))))
+    probes = docs.select(sketches).select("suspect", F.explode("sketch").alias("hash"))
     index = index.select("hash", "item", every_salt())
     return join_groups(probes, index, ["hash"], "suspect").select("suspect", "item").distinct()
 

@@ -75,9 +75,32 @@ def near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) ->
     reported, and texts under one id share that id's links. A row without an id joins its exact
     copies, but links nothing. Other columns are ignored.
     """
+    return _classified(docs, params).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns. Rows that repeat an id and
+    its text stay once."""
+    rows = _classified(docs, params).groupBy("doc_id", "text_hash", "kept").count()
+    special = broadcast_if_small(rows.where("NOT kept OR count > 1").drop("count")).alias("special")
+    same = F.expr("docs.doc_id <=> special.doc_id AND xxhash64(docs.text) = special.text_hash")
+    docs = docs.alias("docs")
+    repeated = docs.join(special.where("kept"), same, "semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(special, same, "anti").union(repeated)
+
+
+def hamming_links(signatures: DataFrame, params: MinHashParams) -> DataFrame:
+    """Links ``a, b`` that connect all rows (``id, signature``) within ``params.max_distance``."""
+    matcher = partial(_close_signatures, params=params)
+    buckets = _shared_buckets(signatures, params)
+    return spanning_links(buckets, signatures, matcher, params.signatures_per_block)
+
+
+def _classified(docs: DataFrame, params: MinHashParams) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketch = map_texts(partial(_sketch, params=params), _SKETCH, "text").alias("sketch")
-    sketches = materialize(docs.select("doc_id", sketch).select("doc_id", "sketch.*"))
+    sketches = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch)
+    sketches = materialize(sketches.select("doc_id", "text_hash", "sketch.*"))
     originals = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
@@ -94,25 +117,7 @@ def near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) ->
     placed = join_groups(sketches.drop("signature"), classes, ["fingerprint"], "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept)
-
-
-def drop_near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Rows that repeat an id and
-    its text stay once, and the texts under one id stay or go together."""
-    ids = near_duplicates(docs, params).groupBy("doc_id")
-    ids = ids.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
-    special = broadcast_if_small(ids.where("NOT kept OR n_rows > 1").drop("n_rows")).alias("special")
-    docs, same_id = docs.alias("docs"), F.expr("docs.doc_id <=> special.doc_id")
-    repeated = docs.join(special.where("kept"), same_id, "semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(special, same_id, "anti").union(repeated)
-
-
-def hamming_links(signatures: DataFrame, params: MinHashParams) -> DataFrame:
-    """Links ``a, b`` that connect all rows (``id, signature``) within ``params.max_distance``."""
-    matcher = partial(_close_signatures, params=params)
-    buckets = _shared_buckets(signatures, params)
-    return spanning_links(buckets, signatures, matcher, params.signatures_per_block)
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept, "text_hash")
 
 
 def _shared_buckets(signatures: DataFrame, params: MinHashParams) -> DataFrame:
