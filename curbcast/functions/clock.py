@@ -7,11 +7,17 @@ has 24 hours in every session.
 
 from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbcast.functions.dates import covering_ranges
+
 EPOCH = date(1970, 1, 1)
+# A filter of more ranges would cost more to plan than it saves in reading.
+_MAX_RANGES = 32
 
 
 def utc_now() -> datetime:
@@ -30,16 +36,18 @@ def on_dates(time: str, first: date, last: date) -> Column:
 
 
 def on_any_of(time: str, days: Collection[date]) -> Column:
-    """Whether a time falls on one of the dates. Their overall range reaches the Parquet scan."""
-    first, last = min(days), max(days)
-    if len(set(days)) > (last - first).days:
-        return on_dates(time, first, last)
-    return on_dates(time, first, last) & F.to_date(time).isin(*days)
+    """Whether a time falls on one of the dates. The ranges that they form reach the Parquet scan."""
+    ranges = covering_ranges(days, _MAX_RANGES)
+    if not ranges:
+        return F.lit(False)
+    within = reduce(or_, (on_dates(time, *each) for each in ranges))
+    is_exact = sum((last - first).days + 1 for first, last in ranges) == len(set(days))
+    return within if is_exact else within & F.to_date(time).cast("string").isin(*map(str, days))
 
 
 def through(time: str, last: date) -> Column:
     """Whether a time falls on or before the date ``last``."""
-    return F.col(time) < at(last + timedelta(days=1))
+    return F.col(time) < at(last + timedelta(days=1)) if last < date.max else F.isnotnull(time)
 
 
 def add_hours(time: Column | str, hours: Column | int) -> Column:
@@ -94,13 +102,8 @@ def epoch_millis(utc_time: Column) -> Column:
     return F.floor(seconds_between(at(EPOCH), utc_time) * 1000).cast("bigint")
 
 
-def as_instant(utc_time: Column) -> Column:
-    """A zoneless time, taken as UTC, as the ``TIMESTAMP`` that watermarks need."""
-    return F.timestamp_seconds(seconds_between(at(EPOCH), utc_time))
-
-
 def on_utc_clock(instant: Column | str) -> Column:
-    """The inverse of :func:`as_instant`."""
+    """A ``TIMESTAMP`` as the zoneless time that a UTC clock shows."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), at(EPOCH))
 
 

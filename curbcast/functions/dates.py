@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import pairwise
 
 PREVIEW_LENGTH = 5
 
@@ -16,8 +17,17 @@ def date_range(start: date, end: date) -> list[date]:
 
 def widen(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
     """The given dates together with their neighbours, in order and without repeats."""
-    offsets = range(-before, after + 1)
-    return sorted({day + timedelta(days=offset) for day in days for offset in offsets})
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
+
+
+def covering_ranges(days: Iterable[date], most: int) -> list[tuple[date, date]]:
+    """The first and last dates of at most ``most`` ranges that hold the dates and few others."""
+    ordered = sorted(set(days))
+    gaps = [(after - before, before, after) for before, after in pairwise(ordered)]
+    widest = sorted(gap[1:] for gap in sorted(gaps, reverse=True)[: most - 1] if gap[0].days > 1)
+    firsts = ordered[:1] + [after for _, after in widest]
+    return list(zip(firsts, [before for before, _ in widest] + ordered[-1:]))
 
 
 def preview(days: Iterable[date]) -> str:
@@ -27,6 +37,11 @@ def preview(days: Iterable[date]) -> str:
     return shown + "..." if len(ordered) > PREVIEW_LENGTH else shown
 
 
+def months_of(days: Iterable[date]) -> list[str]:
+    """The months of the dates as ``YYYY-MM``, in order and without repeats."""
+    return sorted({f"{day:%Y-%m}" for day in days})
+
+
 def checked_months(months: Iterable[str]) -> list[str]:
     """The distinct months in order; anything but ``YYYY-MM`` with 01 to 12 is refused."""
     ordered = sorted(set(months))

@@ -37,7 +37,7 @@ def hourly_demand(pickups: DataFrame, zones: DataFrame, days: Sequence[date]) ->
 
 
 def fill_hours(counts: DataFrame, zones: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Complete sparse counts, unique by ``hour_start`` and ``zone_id``, to the full grid.
+    """Complete the dates' sparse counts, unique by ``hour_start`` and ``zone_id``, to the grid.
 
     The grid's hours are numbered as slots. Each zone contributes a header row at slot -1, and each
     row then expands into zeros up to its zone's next row. Only the sparse rows are shuffled, and
@@ -46,7 +46,11 @@ def fill_hours(counts: DataFrame, zones: DataFrame, days: Sequence[date]) -> Dat
     values = [name for name in counts.columns if name not in ("hour_start", "zone_id")]
     days = sorted(set(days))
     calendar = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
-    slot = (F.array_position(calendar, F.to_date("hour_start")) - 1) * 24 + F.hour("hour_start")
+    if (days[-1] - days[0]).days < len(days):
+        day_number = F.datediff(F.to_date("hour_start"), F.lit(days[0]))
+    else:
+        day_number = F.array_position(calendar, F.to_date("hour_start")) - 1
+    slot = day_number * 24 + F.hour("hour_start")
     sparse = counts.select("zone_id", slot.cast("int").alias("slot"), *values)
     headers = zones.select("zone_id", "zone_name", F.lit(-1).alias("slot"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbcast.functions import clock
 from curbcast.operators.history import known_demand, stored_dates
 from curbcast.operators.predictions import latest_predictions
-from curbcast.operators.requests import TARGET_KEY
+from curbcast.operators.requests import TARGET_KEY, target_dates
 
 # Two errors closer than this are a tie.
 WIN_MARGIN = 0.000001
@@ -26,14 +26,21 @@ def with_actuals(predictions: DataFrame, writes: DataFrame, how: str = "inner")
     )
 
 
+def writes_on_target_dates(log: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes of only those dates that the log has predictions for; others are not read."""
+    return writes.where(clock.on_any_of("hour_start", target_dates(log)))
+
+
 def evaluate(log: DataFrame, writes: DataFrame, model_version: str | None = None) -> DataFrame:
     """The latest prediction per zone, target and version whose actual is known, with its errors.
 
     Both sides are reduced to their keys before they meet, so neither repeated requests nor
-    rewritten demand multiply rows or skew the join.
+    rewritten demand multiply rows or skew the join. For one version, only the demand of its own
+    target dates is read.
     """
     if model_version is not None:
         log = log.where(F.col("model_version") == str(model_version))
+        writes = writes_on_target_dates(log, writes)
     return with_actuals(latest_predictions(log), writes)
 
 

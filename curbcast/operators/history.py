@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions import clock, dates
 from curbcast.functions.fingerprints import content_fingerprint
-from curbcast.operators.features import earlier_hours, zone_timeline
+from curbcast.operators.features import earlier_hours, model_features, zone_timeline
 
 CELL = ("zone_id", "hour_start")
 
@@ -27,6 +27,12 @@ def known_demand(writes: DataFrame) -> DataFrame:
     return current_demand(writes).where("trip_count IS NOT NULL").select(*CELL, "trip_count")
 
 
+def features_through(writes: DataFrame, cutoff: date) -> DataFrame:
+    """The training features up to a date. Spark cannot move a time filter below the feature
+    windows, so the later writes are left out before them."""
+    return model_features(known_demand(writes.where(clock.through("hour_start", cutoff))))
+
+
 def stored_dates(writes: DataFrame, name: str) -> DataFrame:
     """The dates that have a write of any zone, in a column called ``name``."""
     return writes.select(F.to_date("hour_start").alias(name)).distinct()

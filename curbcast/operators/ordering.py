@@ -70,6 +70,7 @@ def time_slots(span: DataFrame, seconds: int, name: str) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.lit(86_400 - seconds), F.lit(seconds)))
     return (
         span.withColumn("day", days)
+        .repartition(span.sparkSession.sparkContext.defaultParallelism, "day")
         .withColumn("offset", offsets)
         .withColumn(name, clock.add_seconds(clock.midnight("day"), F.col("offset")))
         .where(F.col(name).between(F.col("first"), F.col("last")))

@@ -1,12 +1,22 @@
 """Forecast requests: their validation, and model input from only the hours before each target."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions import clock, text
-from curbcast.functions.dates import PREVIEW_LENGTH
-from curbcast.operators.features import FEATURES, HISTORY_HOURS, earlier_hours, with_features
+from curbcast.functions.dates import PREVIEW_LENGTH, widen
+from curbcast.operators.features import (
+    FEATURES,
+    HISTORY_DAYS,
+    HISTORY_HOURS,
+    earlier_hours,
+    with_features,
+)
 from curbcast.operators.history import CELL, current_demand, known_demand
+from curbcast.operators.joins import join_lookup
+from curbcast.session import materialize
 
 TARGET_KEY = ("zone_id", "target_datetime")
 
@@ -35,9 +45,28 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def requested_targets(validated: DataFrame) -> DataFrame:
-    """The distinct zone-hours that valid requests ask for, with their ``request_count``."""
+    """The distinct zone-hours that valid requests ask for, with their ``request_count``.
+
+    They are stored, since they also decide which history is read.
+    """
     valid = validated.where(F.col("status") == "valid")
-    return valid.groupBy(*TARGET_KEY).agg(F.count("*").alias("request_count"))
+    return materialize(valid.groupBy(*TARGET_KEY).agg(F.count("*").alias("request_count")))
+
+
+def target_dates(targets: DataFrame) -> list[date]:
+    """The distinct dates of ``target_datetime``. The calendar bounds their number."""
+    days = targets.select(F.to_date("target_datetime")).dropna().distinct()
+    return [day for (day,) in days.collect()]
+
+
+def history_for(targets: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes of only those zones and dates that the targets look back on.
+
+    The dates reach the scan as ranges, so a target that lies years away adds just its own week.
+    """
+    days = widen(target_dates(targets), before=HISTORY_DAYS)
+    dated, zones = writes.where(clock.on_any_of("hour_start", days)), targets.select("zone_id")
+    return join_lookup(dated, zones.distinct(), ["zone_id"], "left_semi", spread_by="hour_start")
 
 
 def features_at(targets: DataFrame, writes: DataFrame) -> DataFrame:
@@ -92,7 +121,8 @@ def answer_requests(validated: DataFrame, answers: DataFrame) -> DataFrame:
 def request_features(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """Every request with its model input, or with the reason why it has none."""
     validated = validate(requests)
-    return answer_requests(validated, features_at(requested_targets(validated), writes))
+    targets = requested_targets(validated)
+    return answer_requests(validated, features_at(targets, history_for(targets, writes)))
 
 
 def _week_before(target: str) -> Column:
@@ -113,7 +143,7 @@ def missing_history(targets: DataFrame, writes: DataFrame) -> DataFrame:
 
     fortnight = F.expr(f"sequence((week - 1) * {HISTORY_HOURS}, (week + 1) * {HISTORY_HOURS} - 1)")
     holes = (
-        known_demand(writes)
+        known_demand(history_for(targets, writes))
         .groupBy("zone_id", week_of("hour_start").alias("week"))
         .agg(F.collect_list(clock.hour_number("hour_start")).alias("known"))
         .withColumn("week", F.expr("explode(array(week, week + 1))"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.dates import date_range, preview
+from curbcast.functions.dates import date_range, months_of, preview
 from curbcast.operators import demand, history, trip_csv, trips
 from curbcast.plans.project import Project
 from curbcast.session import materialize
@@ -43,9 +43,13 @@ def backfill(
     end: date,
     force: bool = False,
 ) -> dict[date, str]:
-    """Publish the demand of a range of dates straight from source trips."""
+    """Publish the demand of a range of dates straight from source trips.
+
+    Wrong clocks give every file a wide range of times, so files are skipped by their month.
+    """
     days = date_range(start, end)
-    return publish_demand(project, trips.dated_pickups(source), zones, days, force)
+    of_months = source.where(F.col("source_month").isin(months_of(days)))
+    return publish_demand(project, trips.dated_pickups(of_months), zones, days, force)
 
 
 def publish_csv_demand(

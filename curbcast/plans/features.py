@@ -23,8 +23,9 @@ _DATE_FIGURES = (
     "string(min(hour_start)) AS start_hour",
     "string(max(hour_start)) AS end_hour",
     f"sum({features.TARGET}) AS target_sum",
-    "count(DISTINCT xxhash64(zone_id)) AS zone_count",
-    "bit_xor(DISTINCT xxhash64(zone_id)) AS zone_set",
+    # Demand is published in whole dates, so a zone has all hours of a date or none.
+    "count_if(hour = 23) AS zone_count",
+    "bit_xor(if(hour = 23, xxhash64(zone_id), 0)) AS zone_set",
 )
 _SUMMARY_KEYS = {"row_count", "zone_count", "start_hour", "end_hour", "target_sum"}
 

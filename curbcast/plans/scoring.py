@@ -41,7 +41,8 @@ class Forecaster:
 
         The model runs once per distinct zone and target, however often each is asked for.
         """
-        targets = materialize(requests.features_at(requests.requested_targets(validated), writes))
+        asked = requests.requested_targets(validated)
+        targets = materialize(requests.features_at(asked, requests.history_for(asked, writes)))
         scored = self.predict(targets.where("status = 'ok'"))
         answers = scored.unionByName(targets.where("status != 'ok'"), allowMissingColumns=True)
         return requests.answer_requests(validated, answers)
