@@ -15,10 +15,11 @@ HISTORY_START = date(2025, 1, 1)
 def bring_in_day(project: Project, zones: DataFrame, day: date, force: bool = False) -> dict:
     """Release and validate a date's raw batch and publish its demand; return their figures.
 
-    A batch that is absent or invalid raises before any demand is touched. ``force`` releases the
-    batch anew, as is needed after late trips reached the replay source.
+    A date without pickups or an invalid batch raises before any demand is touched. ``force``
+    releases the batch anew, as is needed after late trips reached the replay source.
     """
-    ingestion.release_batches(project, [day], force)
+    if ingestion.release_batches(project, [day], force)[day] == "no_trips":
+        raise InvalidBatch(f"the raw batch of {day} is missing: the replay source has no pickups")
     batch = ingestion.validate_stored_batches(project, [day]).first()
     if batch.status != "valid":
         raise InvalidBatch(f"the raw batch of {day} cannot be used: {batch.status}")

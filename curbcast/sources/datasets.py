@@ -155,6 +155,10 @@ class Dataset:
         self.commit(kept | written, **notes)
         return sorted(written)
 
+    def publish_whole(self, frame: DataFrame) -> None:
+        """Make these rows the whole content; parts that get none are no longer named."""
+        self.journal.append({"parts": self.write(frame)})
+
     def parts_of(self, frame: DataFrame) -> list[str]:
         """The names of the parts that a frame's rows belong to."""
         return sorted(str(row[0]) for row in frame.select(self.part()).distinct().collect())
@@ -165,10 +169,16 @@ class Dataset:
         """Rewrite only the parts that ``updates`` touch, and name them.
 
         ``combine`` gets those parts' stored rows together with the updates, and reduces them to
-        one row per key.
+        one row per key. If another job commits meanwhile, the merge is refused.
         """
-        touched = self.parts_of(updates) if self.manifest()["parts"] else []
-        return self.publish(combine(self.read(touched).unionByName(updates)), touched, **notes)
+        # A copy has its own place in the journal, so the commit is checked against this very read.
+        own = replace(self)
+        kept = own.manifest()["parts"]
+        touched = self.parts_of(updates) if kept else []
+        stored = self.read_entries({name: kept[name] for name in touched if name in kept})
+        written = self.write(combine(stored.unionByName(updates)), touched)
+        own.commit(kept | written, **notes)
+        return sorted(written)
 
     def superseded(self) -> list[Location]:
         """Earlier manifests and unnamed folders. With no job running, they may be expired."""

@@ -81,6 +81,16 @@ def test_a_commit_does_not_undo_that_of_another_job(spark, dataset):
     assert rows_of(dataset.read(), "zone_id") == [(2,), (3,), (10,)]
 
 
+def test_overlapping_merges_lose_no_update(spark, dataset):
+    def while_another_job_merges(rows):
+        dataset.merge(pickups(spark, (DAY_1, 7)), lambda own: own)
+        return rows
+
+    with pytest.raises(ConcurrentWrite):
+        dataset.merge(pickups(spark, (DAY_1, 8)), while_another_job_merges)
+    assert rows_of(dataset.read([DAY_1]), "zone_id") == [(1,), (7,)]
+
+
 def test_an_empty_table_keeps_its_columns(spark, folder):
     table = Dataset(folder / "table", schemas.PICKUPS)
     assert table.read().dtypes == pickups(spark).dtypes
