@@ -1,28 +1,38 @@
 """Typed access to JSON objects through Spark's variant type.
 
-``from_json`` turns numbers into text and overlooks trailing junk, so it cannot tell a sound record
-from a damaged one. A variant keeps the JSON type of every value.
+By itself ``from_json`` turns numbers into text and overlooks trailing junk, so it cannot tell a sound
+record from a damaged one. A variant keeps the JSON type of every value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of text"
-
-
-def parse_object(text: Column) -> Column:
-    """The keys and variant values of a text that is exactly one JSON object, else null."""
-    # The parser stops after the first value. Inside an array, it reaches the mark only if nothing
-    # but white space follows that value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    objects = F.transform(
-        F.array(wrapped),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(parsed, "$[0]", "map<string,variant>"),
-        ),
-    )
-    return objects[0]
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damage",
+}
+
+
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """The variant values of some keys of a text that is exactly one JSON object, else null.
+
+    Other keys do not matter, and of a repeated key the last value counts.
+    """
+    # The parser stops after the first value. Inside an array, it reaches the mark next only if
+    # nothing but white space follows that value. No text can imitate a mark that is its own hash.
+    mark = F.sha2(text, 256)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), mark, F.lit('"}]}'))
+    fields = ", ".join(f"`{key}` variant" for key in keys)
+    schema = f"items array<struct<{fields}, _end string>>, _damage string"
+
+    def checked(parsed: Column) -> Column:
+        is_whole = parsed["_damage"].isNull() & (F.get(parsed["items"], 1)["_end"] == mark)
+        return F.when(is_whole, F.get(parsed["items"], 0))
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked)[0]
 
 
 def any_text(value: Column) -> Column:

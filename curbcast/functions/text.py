@@ -11,7 +11,7 @@ from curbcast.functions import clock
 
 _TO_THE_MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d"
 _CLOCK_TIME = rf"\A{_TO_THE_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?\z"
-_ISO_TIME = rf"\A{_TO_THE_MINUTE}:[0-5]\d(?:\.\d+)?"
+_ISO_TIME = rf"\A{_TO_THE_MINUTE}(?::[0-5]\d(?:\.\d+)?)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
@@ -22,13 +22,15 @@ def clock_time(text: Column) -> Column:
 
 
 def iso_local_time(text: Column) -> Column:
-    """An ISO time without an offset."""
+    """An ISO time without an offset. Here and below, the seconds may be left out."""
     return F.when(text.rlike(rf"{_ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
 def iso_utc_time(text: Column) -> Column:
     """An ISO time with ``Z`` or an offset, moved to the UTC clock."""
-    utc = clock.on_utc_clock(text.try_cast("timestamp_ltz"))
+    # Spark's cast takes an offset only after seconds.
+    with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
+    utc = clock.on_utc_clock(with_seconds.try_cast("timestamp_ltz"))
     return F.when(text.rlike(rf"{_ISO_TIME}{_ISO_OFFSET}\z"), utc)
 
 

@@ -42,7 +42,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A good line is one JSON object that has every field with the right type. Key order and extra
     keys don't matter. ``logged_at`` must carry an offset and is moved to UTC.
     """
-    parsed = lines.withColumn("_object", json_fields.parse_object(F.col("line_text")))
+    keys = (*LOG_FIELDS, "request_id")
+    parsed = lines.withColumn("_object", json_fields.parse_object(F.col("line_text"), keys))
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LOG_FIELDS))
     kind = (
         F.when(complete, "good")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbcast.functions import clock, json_fields, text
 from curbcast.operators.ordering import carry_forward, in_blocks, time_slots
 from curbcast.operators.performance import DEFAULT_RULE
+from curbcast.operators.predictions import last_logged
 
 # The status codes that the dashboard shows.
 NOT_EVALUATED, INSUFFICIENT_SAMPLES, WITHIN_THRESHOLD, RETRAIN_RECOMMENDED = 0, 1, 2, 3
@@ -16,14 +17,15 @@ LOCAL_ZONE = "America/New_York"
 _COUNTS = ("evaluation_count", "min_samples")
 _ERRORS = ("recent_mae", "reference_mae", "threshold_mae")
 _TIME_ZONES = {"evaluated_at": "UTC", "latest_target_datetime": LOCAL_ZONE}
-_LABELS = ("model_name", "model_version", "retrain_recommended")
+_MODEL = ("model_name", "model_version", "run_id")
+_LABELS = (*_MODEL, "retrain_recommended")
 _WRITE_ORDER = ("written_at", "summary_id")
 
 
 def _read_bodies(summaries: DataFrame) -> DataFrame:
     """Add ``body``: the typed keys of ``body_text``, or null if any of them is damaged."""
-    parsed = summaries.withColumn("object", json_fields.parse_object(F.col("body_text")))
     keys = (*_COUNTS, *_ERRORS, *_TIME_ZONES, *_LABELS)
+    parsed = summaries.withColumn("object", json_fields.parse_object(F.col("body_text"), keys))
     texts = parsed.withColumns({key: json_fields.any_text(F.col("object")[key]) for key in keys})
     figures = {
         **{key: text.number(F.col(key)).try_cast("bigint") for key in _COUNTS},
@@ -58,7 +60,7 @@ def gauges(summaries: DataFrame) -> DataFrame:
         recent_mae.alias("recent_mae"),
         "body.reference_mae",
         "body.threshold_mae",
-        F.when(named, body.model_version).alias("model_version"),
+        *[F.when(named, body[label]).alias(label) for label in _MODEL],
         clock.epoch_millis(evaluated_at).alias("evaluated_epoch_ms"),
         clock.epoch_millis(body.latest_target_datetime).alias("latest_target_epoch_ms"),
     )
@@ -70,7 +72,7 @@ def newest(*columns: str) -> Column:
 
 
 def newest_gauges(readings: DataFrame) -> DataFrame:
-    """The newest summary's gauges as ``(metric, model_version, value)``; unknown is NaN.
+    """The newest summary's gauges, one row each and labelled with its model; unknown is NaN.
 
     Without any summary the status and the counts are 0, as for a damaged one.
     """
@@ -87,12 +89,18 @@ def newest_gauges(readings: DataFrame) -> DataFrame:
     current = readings.agg(newest(*readings.columns).alias("current")).select("current.*")
     values = [f"coalesce(double({value}), {unknown}) AS {name}" for name, value in metrics.items()]
     return (
-        current.selectExpr("model_version", *values)
-        .unpivot("model_version", list(metrics), "metric", "value")
-        .select("metric", "model_version", "value")
+        current.selectExpr(*_MODEL, *values)
+        .unpivot(_MODEL, list(metrics), "metric", "value")
+        .withColumn("model_alias", F.lit(None).cast("string"))
     )
 
 
+def serving_model_gauge(log: DataFrame) -> DataFrame:
+    """A gauge of 1 that is labelled with the model that answered last; no row if none has."""
+    last = log.agg(last_logged(F.struct(*_MODEL, "model_alias")).alias("model")).dropna()
+    return last.selectExpr("'serving_model_info' AS metric", "model.*", "1D AS value")
+
+
 def age_series(readings: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """For each whole hour, the figures of the summary then in force and its age.
 

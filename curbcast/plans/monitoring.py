@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbcast import schemas
 from curbcast.functions import clock
-from curbcast.operators import evaluation, features, history, log_lines, performance, summaries
+from curbcast.operators import evaluation, history, log_lines, performance, summaries
 from curbcast.operators.performance import DEFAULT_RULE, RetrainRule
 from curbcast.plans import snapshots, training
 from curbcast.plans.project import Project
@@ -37,7 +37,7 @@ def publish_evaluations(
     project: Project, log: DataFrame, writes: DataFrame, model_version: str | None = None
 ) -> DataFrame:
     """Replace the evaluation table, which keeps its columns even when empty, and return it."""
-    project.evaluations.publish(evaluation.evaluate(log, writes, model_version))
+    project.evaluations.publish_whole(evaluation.evaluate(log, writes, model_version))
     return project.evaluations.read()
 
 
@@ -75,8 +75,7 @@ def retrain_if_recommended(
     if not summary["retrain_recommended"]:
         return {"status": "not_needed", "reason": summary["evaluation_status"]}
     cutoff = summary["latest_target_datetime"].date()
-    rows = features.model_features(history.known_demand(writes))
-    snapshot = snapshots.freeze(project, rows, cutoff)
+    snapshot = snapshots.freeze(project, history.features_through(writes, cutoff), cutoff)
     comparison = training.compare(project, snapshot, "retraining-validation")
     highest_version = aliases.agg(F.max(F.col("model_version").try_cast("bigint"))).first()[0]
     return {
@@ -104,7 +103,13 @@ def published_summaries(project: Project) -> DataFrame:
     )
 
 
-def publish_gauges(project: Project, readings: DataFrame) -> DataFrame:
-    """Replace the dashboard's gauges by those of the newest summary, and return them."""
-    project.gauges.publish(summaries.newest_gauges(readings))
+def publish_gauges(project: Project, readings: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Replace the dashboard's gauges by those of the newest summary, and return them.
+
+    With a prediction log they also name the serving model, which need not be the evaluated one.
+    """
+    gauges = summaries.newest_gauges(readings)
+    if log is not None:
+        gauges = gauges.unionByName(summaries.serving_model_gauge(log))
+    project.gauges.publish(gauges)
     return project.gauges.read()

@@ -37,10 +37,11 @@ class Project:
         self.training_features = by_date(root / "training_features", schemas.FEATURES, "hour_start")
         self.runs = Runs(root / "runs")
         self.comparisons = root / "comparisons"
+        self.reviews = root / "reviews"
         self.registry = Registry(root / "registry", self.runs)
 
         self.prediction_log = PredictionLog(root / "prediction_log")
-        self.evaluations = Dataset(root / "evaluations", schemas.EVALUATIONS)
+        self.evaluations = by_date(root / "evaluations", schemas.EVALUATIONS, "target_datetime")
         self.summaries = Journal(root / "summaries")
         self.gauges = Dataset(root / "gauges", schemas.GAUGES)
 

@@ -258,6 +258,8 @@ figures AS (
            (body ->> 'threshold_mae')::DOUBLE AS threshold_mae,
            if((body ->> 'model_name') != '', nullif(body ->> 'model_version', ''), NULL)
                AS model_version,
+           if(model_version IS NULL, NULL, body ->> 'model_name') AS model_name,
+           if(model_version IS NULL, NULL, body ->> 'run_id') AS run_id,
            CASE WHEN (body ->> 'evaluated_at') SIMILAR TO '.{19,}[Z+-].*'
                 THEN epoch_us((body ->> 'evaluated_at')::TIMESTAMPTZ)
                 WHEN body IS NOT NULL
@@ -280,30 +282,37 @@ def performance_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluation summary as dashboard gauges. The newest one's are also published."""
     readings = _readings(spark, data_dir)
     monitoring.publish_gauges(Project.scratch(spark), readings)
-    return readings.drop("written_at")
+    return readings.drop("written_at", "model_name", "run_id")
 
 
-PERFORMANCE_GAUGES_SQL = f"WITH {_GAUGES_CTE} SELECT * EXCLUDE (written_at) FROM gauges"
+PERFORMANCE_GAUGES_SQL = f"""
+WITH {_GAUGES_CTE} SELECT * EXCLUDE (written_at, model_name, run_id) FROM gauges"""
 
 
 def current_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the gauges of the newest summary, one row each, with NaN for unknown."""
-    return monitoring.publish_gauges(Project.scratch(spark), _readings(spark, data_dir))
+    """Publish and return the newest summary's gauges and the serving model, one row each."""
+    log = Tables(spark, data_dir).read("prediction_log")
+    return monitoring.publish_gauges(Project.scratch(spark), _readings(spark, data_dir), log)
 
 
 CURRENT_GAUGES_SQL = f"""
 WITH {_GAUGES_CTE},
 newest AS (SELECT unnest(last(gauges ORDER BY written_at, summary_id)) FROM gauges),
 named AS (
-    SELECT model_version, coalesce(status_code, 0) AS evaluation_status,
+    SELECT model_name, model_version, run_id, coalesce(status_code, 0) AS evaluation_status,
            (evaluation_status = 3)::INT AS retrain_recommended,
            coalesce(evaluation_count, 0) AS evaluated_predictions,
            min_samples AS min_evaluation_samples, recent_mae, reference_mae, threshold_mae,
            evaluated_epoch_ms / 1000 AS last_evaluation_timestamp_seconds,
            latest_target_epoch_ms / 1000 AS latest_target_timestamp_seconds
     FROM newest)
-SELECT metric, model_version, coalesce(value, 'NaN')::DOUBLE AS value
-FROM named UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (model_version))))"""
+SELECT metric, model_name, model_version, NULL::VARCHAR AS model_alias, run_id,
+       coalesce(value, 'NaN')::DOUBLE AS value
+FROM named UNPIVOT INCLUDE NULLS (
+    value FOR metric IN (COLUMNS(* EXCLUDE (model_name, model_version, run_id))))
+UNION ALL (
+    SELECT 'serving_model_info', model_name, model_version, model_alias, run_id, 1
+    FROM prediction_log ORDER BY logged_at DESC, line_no DESC LIMIT 1)"""
 
 
 def evaluation_age_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,9 @@ EVALUATIONS = """
     model_version string, run_id string, predicted_trip_count double, actual_trip_count bigint,
     absolute_error double, squared_error double"""
 
-GAUGES = "metric string, model_version string, value double"
+GAUGES = """
+    metric string, model_name string, model_version string, model_alias string, run_id string,
+    value double"""
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> None:

@@ -26,7 +26,7 @@ def test_the_skipped_spring_hour_is_an_hour_like_any_other(spark):
     assert result(lambda t: clock.floor_slot(t, 300)) == time("2025-03-09 02:35")
     assert result(lambda t: clock.add_hours(t, -24)) == time("2025-03-08 02:37:10.5")
     assert result(lambda t: clock.hour_at(clock.hour_number(t))) == time("2025-03-09 02:00")
-    assert result(lambda t: clock.on_utc_clock(clock.as_instant(t))) == moment[0]
+    assert result(lambda t: text.iso_utc_time(F.concat(clock.iso_text(t), F.lit("Z")))) == moment[0]
     assert result(clock.iso_text) == "2025-03-09T02:37:10.5"
 
 
@@ -55,8 +55,24 @@ def test_zone_numbers_are_never_rounded(spark):
 def test_only_one_whole_json_object_is_parsed(spark):
     # Made-up damaged records.
     texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}]', '{"a": 1},2', "{'a': 1}", "[1]"]
-    parsed = applied(spark, "string", texts, lambda t: json_fields.parse_object(t).isNotNull())
-    assert parsed == [True, True] + [False] * 5
+    texts += ['{"a": 1},"end of text"] junk', '{"a": 1},{"_end": "x"}]} junk', '{"a": 1},{}', "null"]
+    parsed = applied(spark, "string", texts, lambda t: json_fields.parse_object(t, ["a"]).isNotNull())
+    assert parsed == [True, True] + [False] * 9
+
+
+def test_of_a_repeated_json_key_the_last_value_counts(spark):
+    def value(line):
+        return json_fields.whole_number(json_fields.parse_object(line, ["a"])["a"])
+
+    texts = ['{"note": 1, "a": 4, "note": {"x": 1, "x": 2}}', '{"a": 4, "a": 5}', '{"A": 4}']
+    assert applied(spark, "string", texts, value) == [4, 5, None]
+
+
+def test_iso_times_may_end_with_the_minute(spark):
+    texts = ["2025-05-01T10:00", "2025-05-01T10:00Z", "2025-05-01 12:00+02:00", "2025-05-01T10:00.5"]
+    utc = applied(spark, "string", texts, lambda t: text.iso_time_in_zone(t, "UTC"))
+    assert utc == [time("2025-05-01 10:00")] * 3 + [None]
+    assert applied(spark, "string", texts[:1], text.clock_time) == [None]
 
 
 def test_fingerprints_see_every_change_but_not_row_order(spark):
@@ -83,10 +99,11 @@ def test_the_code_revision_names_version_and_source():
     assert version.count(".") == 2 and len(digest) == 16
 
 
-def test_error_measures(spark):
-    errors = frame(spark, "e double", [(0.0,), (-1.0,), (2.0,)])
-    mae, rmse = errors.agg(statistics.mae(F.col("e")), statistics.rmse(F.col("e"))).first()
-    assert (mae, rmse) == (1.0, pytest.approx((5 / 3) ** 0.5))
+def test_one_large_miss_weighs_more_in_the_squared_measure(spark):
+    misses = [("even", 6.0), ("even", -6.0)] * 2 + [("spike", -24.0)] + [("spike", 0.0)] * 3
+    zones = frame(spark, "zone string, e double", misses).groupBy("zone")
+    measured = zones.agg(statistics.mae(F.col("e")), statistics.rmse(F.col("e")))
+    assert sorted(measured.collect()) == [("even", 6.0, 6.0), ("spike", 6.0, 12.0)]
 
 
 def test_bucket_quantiles_interpolate_and_stop_at_the_highest_finite_bound(spark):
@@ -97,7 +114,7 @@ def test_bucket_quantiles_interpolate_and_stop_at_the_highest_finite_bound(spark
     assert estimates.first() == (0.5, 1.0, 2.5, 4.0)
 
 
-@pytest.mark.parametrize("month", ["2025-1", "25-01", "2025-13", "january", "2025-01\n"])
+@pytest.mark.parametrize("month", ["2024-00", " 2024-06", "2024-06\n", "2024-06-01", "２０２４-06", ""])
 def test_malformed_months_are_refused(month):
     with pytest.raises(ValueError, match="YYYY-MM"):
         dates.checked_months(["2025-01", month])
@@ -111,3 +128,13 @@ def test_date_ranges():
     assert dates.preview(week).endswith("2025-02-03...")
     with pytest.raises(ValueError, match="before the start"):
         dates.date_range(week[1], week[0])
+
+
+def test_scattered_dates_are_covered_by_few_ranges(spark):
+    days = [date.min, *(date(2025, 1, day) for day in (1, 2, 4, 20)), date.max]
+    assert dates.covering_ranges(days, 9)[1:3] == [(days[1], days[2]), (days[3], days[3])]
+    assert dates.covering_ranges(days, 3) == [(date.min,) * 2, (days[1], days[4]), (date.max,) * 2]
+    assert len(dates.widen([date.min, date.max], before=1, after=1)) == 4
+    noons = spark.range(200).selectExpr("timestampadd(DAY, id, TIMESTAMP_NTZ '2025-01-01 12:00') AS t")
+    every_other = dates.date_range(date(2025, 1, 1), date(2025, 4, 10))[::2]
+    assert noons.where(clock.on_any_of("t", [*every_other, date.max])).count() == 50
