@@ -12,8 +12,9 @@ from curbcast.queries.common import (
     RECENT_ERRORS_CTE,
 )
 from curbcast.queries.dashboard import REQUESTS_CTE
-from curbcast.queries.serving import project_in_service
+from curbcast.queries.serving import SCORED_REQUESTS, project_in_service
 from curbcast.sources.files import Location
+from curbcast.sources.formats import small_frame
 from curbcast.sources.tables import Tables
 from curbcast.streaming.batches import drain
 from curbcast.streaming.demand import ClosedHours, DenseDemand, HourlyCounts
@@ -39,16 +40,16 @@ WITH {PICKUPS_CTE} SELECT hour_start, zone_id, count(*) AS trip_count FROM picku
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per zone and hour, each emitted once when the watermark passes the hour's end."""
+    """Pickups per zone and hour, each emitted once, with the trips received before it closed."""
     tables, job = Tables(spark, data_dir), ClosedHours(_new_folder(spark))
-    drain(job.follow(tables.stream("taxi_trips"), common.served_zones(tables)))
-    return job.read()
+    job.catch_up(tables.stream("taxi_trips"), common.served_zones(tables), has_ended=True)
+    return job.emitted.read()
 
 
 STREAM_CLOSED_HOURS_SQL = f"""
 WITH {PICKUPS_CTE}
 SELECT hour_start, zone_id, count(*) AS trip_count FROM pickups
-WHERE hour_start + INTERVAL 3 HOUR <= (SELECT max(pickup_time) FROM pickups) GROUP BY ALL"""
+WHERE received_at < hour_start + INTERVAL 3 HOUR GROUP BY ALL"""
 
 
 def stream_dense_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def stream_dense_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DenseDemand(_new_folder(spark), zones, common.FIRST_DAY, common.LAST_DAY)
     drain(job.follow(tables.stream("taxi_trips")))
     job.close_all()
-    return job.demand.read()
+    return job.read()
 
 
 STREAM_DENSE_DEMAND_SQL = f"""
@@ -73,7 +74,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving features, kept current as hourly demand and its corrections arrive."""
     job = LiveFeatures(_new_folder(spark))
     drain(job.follow(Tables(spark, data_dir).stream("stored_demand")))
-    return job.features.read()
+    return job.read()
 
 
 STREAM_FEATURES_SQL = f"""
@@ -152,8 +153,9 @@ FROM windowed GROUP BY ALL"""
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a newly trained champion's answers to a stream of forecast requests."""
     tables, project = Tables(spark, data_dir), project_in_service(spark, data_dir)
+    columns = ("request_id", "zone_id", "target_datetime", "model_version", "predicted_trip_count")
+    if project is None:
+        return small_frame(spark, [], SCORED_REQUESTS).select(*columns)
     job = RequestScorer(project, lambda: tables.read("stored_demand"))
     drain(job.follow(tables.stream("forecast_requests")))
-    return project.prediction_log.read().select(
-        "request_id", "zone_id", "target_datetime", "model_version", "predicted_trip_count"
-    )
+    return project.prediction_log.read().select(*columns)

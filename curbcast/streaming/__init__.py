@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Most of these must take a correction however late it comes. No watermark allows that, and a state
-store without one grows for ever. So their state is the stored table itself: a micro-batch rewrites
-only the dates that it touches, and older dates cost nothing until a late row reaches them.
+store without one grows for ever. So their state is the stored table itself: a micro-batch appends
+only the rows that it changes, and reading the table reduces the changes to one row per key.
 
 Each job owns one folder. Its ``follow`` method returns a stream writer, which the caller starts
 with a trigger of their choice or hands to :func:`curbcast.streaming.batches.drain`.

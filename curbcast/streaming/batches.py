@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.errors import MissingData
-from curbcast.sources.datasets import Dataset
 from curbcast.sources.files import Location
 
 
@@ -30,22 +29,3 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def is_applied(dataset: Dataset, batch_id: int) -> bool:
-    """Whether a data set already holds a batch, which Spark repeats if it stopped during it.
-
-    The batch number is committed in the same step as the rows.
-    """
-    last = dataset.manifest().get("batch_id", -1)
-    if batch_id < last:
-        raise RuntimeError(f"{dataset.location} is ahead of the stream; was its checkpoint lost?")
-    return batch_id == last
-
-
-def merge_once(
-    dataset: Dataset, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
-) -> None:
-    """Merge a batch's updates unless that was done before, so that sums never count it twice."""
-    if not is_applied(dataset, batch_id):
-        dataset.merge(updates, combine, batch_id=batch_id)

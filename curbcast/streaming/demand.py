@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,29 +12,54 @@ from curbcast.functions.dates import date_range
 from curbcast.operators import demand, trips
 from curbcast.operators.history import CELL
 from curbcast.session import materialize
-from curbcast.sources import formats
-from curbcast.sources.datasets import Dataset, by_date
+from curbcast.sources.changes import ChangeLog
 from curbcast.sources.files import Location
-from curbcast.streaming.batches import each_batch, is_applied, merge_once
+from curbcast.streaming.batches import drain, each_batch
 
 # How long after its end an hour stays open for trips that are still on their way.
 GRACE_HOURS = 2
 
 _COUNTS = "hour_start timestamp_ntz, zone_id bigint, trip_count bigint"
 _SPLIT_COUNTS = f"{_COUNTS}, late_count bigint"
+_LATE_PICKUPS = f"{schemas.PICKUPS}, received_at timestamp_ntz"
+_DATE = "to_date(hour_start)"
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    values = [name for name in counts.columns if name not in CELL]
+    values = counts.drop(*CELL, "batch").columns
     return counts.groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in values])
 
 
+def _came_after_its_hour_closed() -> Column:
+    closes = clock.add_hours(clock.floor_hour("pickup_time"), 1 + GRACE_HOURS)
+    return (F.col("received_at") >= closes).eqNullSafe(True)
+
+
+def _split_counts(pickups: DataFrame, late: Column) -> tuple[DataFrame, datetime]:
+    """On-time and late pickups per zone-hour, and the first hour that the newest arrival leaves
+    open. A pickup's own time never moves that clock, so a misdated trip closes nothing."""
+    counts = materialize(
+        pickups.groupBy(clock.floor_hour("pickup_time").alias("hour_start"), "zone_id").agg(
+            F.count_if(~late).alias("trip_count"),
+            F.count_if(late).alias("late_count"),
+            F.max("received_at").alias("now"),
+        )
+    )
+    first_open = counts.agg(clock.add_hours(clock.floor_hour(F.max("now")), -GRACE_HOURS)).first()[0]
+    return counts.drop("now"), first_open or datetime.min
+
+
+def _closed_until(log: ChangeLog, otherwise: datetime = datetime.min) -> datetime:
+    recorded = log.last_commit().get("closed_until")
+    return datetime.fromisoformat(recorded) if recorded else otherwise
+
+
 class HourlyCounts:
     """``counts``: pickups per zone and hour, corrected by every trip however late it comes."""
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.counts = by_date(folder / "counts", _COUNTS, "hour_start")
+        self.counts = ChangeLog(folder / "counts", _COUNTS, _DATE, _summed)
 
     def follow(self, source: DataFrame, zones: DataFrame) -> DataStreamWriter:
         """Count the zones' pickups in a stream of trips."""
@@ -42,53 +67,63 @@ class HourlyCounts:
         return each_batch(pickups, self.folder, self._absorb)
 
     def _absorb(self, pickups: DataFrame, batch_id: int) -> None:
-        merge_once(self.counts, demand.hourly_counts(pickups), _summed, batch_id)
+        self.counts.append(demand.hourly_counts(pickups), batch_id)
 
 
 class ClosedHours:
-    """An append-only feed of each zone-hour's count, for consumers that cannot take corrections.
+    """``emitted``: each zone-hour's count once, for consumers that cannot take corrections.
 
-    An hour is emitted once, when a pickup two hours past its end has been seen; trips that come
-    after that are dropped. In return Spark's state holds only the open hours.
+    An hour closes two hours after its end, by the clock of ``received_at``. Hours are emitted only
+    when everything that has arrived is counted, so it does not matter how a backlog is ordered or
+    cut into batches. A pickup that is received after its hour closed, or is delivered after its hour
+    was emitted, goes to ``set_aside``. Every pickup is thus emitted, still open or set aside.
     """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        self.emitted = ChangeLog(folder / "emitted", _COUNTS, _DATE)
+        self.set_aside = ChangeLog(folder / "set_aside", _LATE_PICKUPS, "to_date(pickup_time)")
+        self._counted = ChangeLog(folder / "counted", _COUNTS, _DATE, _summed)
+
+    def catch_up(self, source: DataFrame, zones: DataFrame, has_ended: bool = False) -> None:
+        """Count all trips that have arrived, then emit the closed hours; all if the feed ended."""
+        self.emitted.finish_pending()
+        pickups = trips.in_zones(trips.dated_pickups(source, "received_at"), zones)
+        drain(each_batch(pickups, self.folder, self._absorb))
+        until = datetime.max if has_ended else _closed_until(self._counted)
+        if until > _closed_until(self.emitted):
+            closing = self.open_hours().where(F.col("hour_start") < clock.at(until))
+            number = self.emitted.last_commit()["batch_id"] + 1
+            self.emitted.append(closing, number, closed_until=until)
+
+    def open_hours(self) -> DataFrame:
+        """The counts so far of the hours that have not been emitted."""
+        first_open = _closed_until(self.emitted)
+        days = [day for day in self._counted.parts() if day >= first_open.date().isoformat()]
+        return self._counted.read(days).where(F.col("hour_start") >= clock.at(first_open))
 
-    def follow(self, source: DataFrame, zones: DataFrame) -> DataStreamWriter:
-        """Count the zones' pickups in a stream of trips under a watermark.
-
-        Trips with a wrong clock are dropped first, or one of them would close years of hours.
-        """
-        counts = (
-            trips.in_zones(trips.dated_pickups(source), zones)
-            .withColumn("instant", clock.as_instant(F.col("pickup_time")))
-            .withWatermark("instant", f"{GRACE_HOURS} hours")
-            .groupBy(F.window("instant", "1 hour"), "zone_id")
-            .agg(F.count("*").alias("trip_count"))
-            .select(clock.on_utc_clock("window.start").alias("hour_start"), "zone_id", "trip_count")
-        )
-        return counts.writeStream.format("parquet").options(
-            path=(self.folder / "counts").path, checkpointLocation=(self.folder / "checkpoint").path
-        )
-
-    def read(self) -> DataFrame:
-        """The hours emitted so far."""
-        return formats.read_folders(self.folder.spark, [self.folder / "counts"], _COUNTS)
+    def _absorb(self, pickups: DataFrame, batch_id: int) -> None:
+        was_emitted = F.col("pickup_time") < clock.at(_closed_until(self.emitted))
+        late = _came_after_its_hour_closed() | was_emitted
+        self.set_aside.append(pickups.where(late), batch_id)
+        counts, first_open = _split_counts(pickups, late)
+        until = max(first_open, _closed_until(self._counted))
+        self._counted.append(counts.where("trip_count > 0"), batch_id, closed_until=until)
 
 
 class DenseDemand:
-    """``demand``: every zone and closed hour of a date range, with on-time and late pickups.
+    """Every zone and closed hour of a date range, with its on-time and its late pickups.
 
     The stream's clock is the newest ``received_at``. Whether a pickup is late depends only on its
-    own two times, so the final table is the same in whatever order the records are delivered.
+    own two times, so the final table is the same in whatever order the records are delivered. A
+    batch stores its counts, and a zero for every zone and hour that it closes.
     """
 
     def __init__(self, folder: Location, zones: DataFrame, start: date, end: date) -> None:
         self.folder, self.zones, self.days = folder, zones, date_range(start, end)
-        self.demand = by_date(folder / "demand", _SPLIT_COUNTS, "hour_start")
-        self._open_hours = Dataset(folder / "open_hours", _SPLIT_COUNTS)
-        self._late = folder / "late_pickups"
+        self.late_pickups = ChangeLog(folder / "late_pickups", _LATE_PICKUPS, "to_date(received_at)")
+        # Stream batch n is stored as 2n + 1, which leaves the even numbers for a closing.
+        self._demand = ChangeLog(folder / "demand", _SPLIT_COUNTS, _DATE, _summed)
         self._start = datetime.combine(start, time())
         self._end = datetime.combine(end + timedelta(days=1), time())
 
@@ -97,59 +132,35 @@ class DenseDemand:
         pickups = trips.on_days(trips.dated_pickups(source, "received_at"), self.days)
         return each_batch(trips.in_zones(pickups, self.zones), self.folder, self._absorb)
 
+    def read(self) -> DataFrame:
+        """The demand of the closed hours."""
+        return self._demand.read().where(F.col("hour_start") < clock.at(self.closed_until()))
+
     def close_all(self) -> None:
         """Close the remaining hours, once the stream has ended."""
-        batch_id = self.demand.manifest().get("batch_id", -1)
-        if not is_applied(self._open_hours, batch_id):
-            raise RuntimeError("the stream stopped within a batch; resume it before closing")
         if self.closed_until() < self._end:
-            self._close(self._still_open(), self._end, batch_id)
+            batch_id = self.late_pickups.last_commit()["batch_id"]
+            if batch_id >= 0 and not self._demand.holds(2 * batch_id + 1):
+                raise RuntimeError("the stream stopped within a batch; resume it before closing")
+            self._publish(self._demand.read([]), self._end, 2 * batch_id + 2)
 
     def closed_until(self) -> datetime:
         """The first hour that is still open."""
-        recorded = self.demand.manifest().get("closed_until")
-        return datetime.fromisoformat(recorded) if recorded else self._start
-
-    def late_pickups(self) -> DataFrame:
-        """The pickups that were set aside."""
-        folders = [self._late / name for name in self._late.names()]
-        schema = f"{schemas.PICKUPS}, received_at timestamp_ntz"
-        return formats.read_folders(self.folder.spark, folders, schema)
+        return _closed_until(self._demand, self._start)
 
     def _absorb(self, pickups: DataFrame, batch_id: int) -> None:
-        hour = clock.floor_hour("pickup_time")
-        late = (F.col("received_at") >= clock.add_hours(hour, 1 + GRACE_HOURS)).eqNullSafe(True)
-        set_aside = self._late / f"batch-{batch_id:010d}"
-        if not set_aside.exists():
-            formats.write_new(pickups.where(late), set_aside)
-
-        arrived = materialize(
-            pickups.groupBy(hour.alias("hour_start"), "zone_id").agg(
-                F.count_if(~late).alias("trip_count"),
-                F.count_if(late).alias("late_count"),
-                F.max("received_at").alias("now"),
-            )
-        )
-        pending = self._still_open().unionByName(arrived.drop("now"))
-        if not is_applied(self.demand, batch_id):
-            first_open = clock.add_hours(clock.floor_hour(F.max("now")), -GRACE_HOURS)
-            self._close(pending, arrived.agg(first_open).first()[0] or self._start, batch_id)
-        if not is_applied(self._open_hours, batch_id):
-            waiting = pending.where(F.col("hour_start") >= clock.at(self.closed_until()))
-            self._open_hours.publish(_summed(waiting), batch_id=batch_id)
-
-    def _close(self, pending: DataFrame, until: datetime, batch_id: int) -> None:
-        """Publish the hours before ``until``, and revise closed hours that have pending counts."""
+        late = _came_after_its_hour_closed()
+        self.late_pickups.append(pickups.where(late), batch_id)
+        if self._demand.last_commit()["batch_id"] < 2 * batch_id + 1:
+            self._publish(*_split_counts(pickups, late), 2 * batch_id + 1)
+
+    def _publish(self, counts: DataFrame, until: datetime, number: int) -> None:
         before = self.closed_until()
         until = min(max(until, before), self._end)
-        is_closed = F.col("hour_start") < clock.at(until)
-        closing = pending.where(is_closed)
-        days = set(map(date.fromisoformat, self.demand.parts_of(closing)))
         if until > before:
-            days.update(date_range(before.date(), (until - timedelta(hours=1)).date()))
-        counts = _summed(self.demand.read(days).where("trip_count + late_count > 0").union(closing))
-        filled = demand.fill_hours(counts, self.zones, sorted(days)) if days else counts
-        self.demand.publish(filled.where(is_closed), days, batch_id=batch_id, closed_until=until)
-
-    def _still_open(self) -> DataFrame:
-        return self._open_hours.read().where(F.col("hour_start") >= clock.at(self.closed_until()))
+            last_hour = until - timedelta(hours=1)
+            days = date_range(before.date(), last_hour.date())
+            zeros = demand.fill_hours(counts.limit(0), self.zones, days).drop("zone_name")
+            is_closing = F.col("hour_start").between(clock.at(before), clock.at(last_hour))
+            counts = counts.unionByName(zeros.where(is_closing))
+        self._demand.append(counts, number, closed_until=until)

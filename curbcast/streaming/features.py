@@ -3,40 +3,61 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast import schemas
 from curbcast.functions import clock
 from curbcast.functions.dates import widen
 from curbcast.operators import history, requests
-from curbcast.operators.features import HISTORY_DAYS
-from curbcast.sources.datasets import by_date
+from curbcast.operators.features import HISTORY_DAYS, HISTORY_HOURS, zone_timeline
+from curbcast.operators.joins import join_lookup
+from curbcast.session import materialize
+from curbcast.sources.changes import ChangeLog, last_change
 from curbcast.sources.files import Location
 from curbcast.streaming.batches import each_batch
 
-_FEATURES = f"target_datetime timestamp_ntz, zone_id bigint, {schemas.FEATURE_VALUES}"
+_OUTCOMES = f"target_datetime timestamp_ntz, zone_id bigint, {schemas.FEATURE_VALUES}, status string"
 
 
 class LiveFeatures:
-    """``features``: one row per zone and target hour whose whole preceding week is known.
+    """One row of features per zone and target hour whose whole preceding week is known.
 
-    A late or rewritten hour adds, revises or withdraws the rows of the week after it.
+    A late or rewritten hour adds, revises or withdraws its own zone's rows of the week after it.
     """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.history = by_date(folder / "history", schemas.CURRENT_DEMAND, "hour_start")
-        self.features = by_date(folder / "features", _FEATURES, "target_datetime")
+        self.history = ChangeLog(
+            folder / "history", schemas.CURRENT_DEMAND, "to_date(hour_start)", history.current_demand
+        )
+        self.outcomes = ChangeLog(
+            folder / "features",
+            _OUTCOMES,
+            "to_date(target_datetime)",
+            lambda changes: last_change(changes, *requests.TARGET_KEY),
+        )
 
     def follow(self, writes: DataFrame) -> DataStreamWriter:
         """Keep the features current with a stream of demand writes."""
         return each_batch(writes, self.folder, self._absorb)
 
+    def read(self) -> DataFrame:
+        """The current features."""
+        return self.outcomes.read().where("status = 'ok'").drop("status")
+
     def _absorb(self, writes: DataFrame, batch_id: int) -> None:
-        # Both steps give the same result when repeated, so they need no batch number.
-        touched = self.history.merge(writes, history.current_demand)
-        if days := widen(map(date.fromisoformat, touched), after=HISTORY_DAYS):
-            stored = self.history.read(widen(days, before=HISTORY_DAYS))
-            targets = stored.withColumn("target_datetime", clock.add_hours("hour_start", 1))
-            due = targets.where(clock.on_any_of("target_datetime", days))
-            self.features.publish(requests.features_at(due, stored).where("status = 'ok'"), days)
+        arrived = materialize(history.current_demand(writes))
+        self.history.append(arrived, batch_id)
+        touched = map(date.fromisoformat, self.history.parts_of(arrived))
+        nearby = self.history.changes(widen(touched, HISTORY_DAYS, HISTORY_DAYS))
+        zones = arrived.select("zone_id").distinct()
+        stored = join_lookup(nearby, zones, ["zone_id"], "left_semi", spread_by="hour_start")
+
+        changed_hour = F.when(F.col("batch") == batch_id, F.col("hour_start"))
+        reach = clock.add_hours(F.max(changed_hour).over(zone_timeline()), HISTORY_HOURS)
+        hours = stored.withColumns(
+            {"target_datetime": clock.add_hours("hour_start", 1), "reach": reach}
+        )
+        due = hours.where("target_datetime <= reach")
+        self.outcomes.append(requests.features_at(due, stored), batch_id)

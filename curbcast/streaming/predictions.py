@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast import schemas
-from curbcast.functions import clock
 from curbcast.operators import evaluation, history, performance
 from curbcast.operators.performance import DEFAULT_RULE, RetrainRule
-from curbcast.operators.predictions import latest_predictions
-from curbcast.sources.datasets import Dataset, by_date
+from curbcast.operators.predictions import PREDICTION_KEY, latest_predictions
+from curbcast.operators.requests import TARGET_KEY
+from curbcast.session import materialize
+from curbcast.sources.changes import ChangeLog, last_change
+from curbcast.sources.datasets import Dataset
 from curbcast.sources.files import Location
-from curbcast.streaming.batches import each_batch, merge_once
+from curbcast.streaming.batches import each_batch
 
 _KEY = "zone_id bigint, target_datetime timestamp_ntz, model_version string"
 _ANSWER = f"{_KEY}, line_no bigint, logged_at timestamp_ntz, predicted_trip_count double"
@@ -20,6 +22,7 @@ _SAMPLES = f"{_ANSWER}, absolute_error double, squared_error double"
 _FIGURES = """
     model_version string, evaluation_count bigint, recent_mae double, recent_rmse double,
     latest_target_datetime timestamp_ntz, enough_samples boolean"""
+_TARGET_DATE = "to_date(target_datetime)"
 
 
 class LatestPredictions:
@@ -28,15 +31,14 @@ class LatestPredictions:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         schema = f"{_ANSWER}, logged_count bigint"
-        self.latest = by_date(folder / "latest", schema, "target_datetime")
+        self.latest = ChangeLog(folder / "latest", schema, _TARGET_DATE, latest_predictions)
 
     def follow(self, log: DataFrame) -> DataStreamWriter:
         """Keep the table current with a stream of logged predictions."""
-        answers = log.withColumn("logged_count", F.lit(1)).select(*self.latest.columns)
-        return each_batch(answers, self.folder, self._absorb)
+        return each_batch(log, self.folder, self._absorb)
 
     def _absorb(self, answers: DataFrame, batch_id: int) -> None:
-        merge_once(self.latest, answers, latest_predictions, batch_id)
+        self.latest.append(latest_predictions(answers), batch_id)
 
 
 class TruthJoin:
@@ -44,13 +46,17 @@ class TruthJoin:
 
     Either side may come first, by any delay, and either may be revised. Spark's stream-stream join
     can neither take a row back nor wait without end, so both sides are stored by target date and
-    the dates that a batch touches are joined again.
+    only the zone-hours that a batch touches are joined again.
     """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.actuals = by_date(folder / "actuals", schemas.CURRENT_DEMAND, "hour_start")
-        self.matched = by_date(folder / "matched", _MATCHED, "target_datetime")
+        self.actuals = ChangeLog(
+            folder / "actuals", schemas.CURRENT_DEMAND, "to_date(hour_start)", history.current_demand
+        )
+        self.matched = ChangeLog(
+            folder / "matched", _MATCHED, _TARGET_DATE, lambda rows: last_change(rows, *PREDICTION_KEY)
+        )
 
     def follow(self, log: DataFrame, writes: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that one checkpoint holds both positions."""
@@ -62,15 +68,20 @@ class TruthJoin:
         return self.matched.read().drop("line_no", "logged_at")
 
     def _absorb(self, both: DataFrame, batch_id: int) -> None:
-        # Every step gives the same result when repeated, so none needs the batch number.
-        answers = both.where("target_datetime IS NOT NULL")
-        writes = both.where("hour_start IS NOT NULL").select(*self.actuals.columns)
-        days = self.actuals.merge(writes, history.current_demand) + self.matched.parts_of(answers)
-        stored = self.matched.read(days).drop("status", "actual_trip_count", "absolute_error")
-        latest = latest_predictions(stored.union(answers.select(*stored.columns)))
-        rows = evaluation.with_actuals(latest, self.actuals.read(days), "left")
+        # A write has no version and no log time, so one reduction keeps the last of either kind.
+        keyed = both.withColumn("target_datetime", F.coalesce("target_datetime", "hour_start"))
+        arrived = materialize(latest_predictions(keyed.drop("model_name", "model_alias", "run_id")))
+        self.actuals.append(arrived.where("hour_start IS NOT NULL"), batch_id)
+
+        days, touched = self.matched.parts_of(arrived), arrived.select(*TARGET_KEY)
+        stored = self.matched.changes(days).join(touched, [*TARGET_KEY], "left_semi")
+        stored = stored.drop("status", "actual_trip_count", "absolute_error", "batch")
+        answers = arrived.where("hour_start IS NULL").select(*stored.columns)
+        cells = touched.toDF(*history.CELL)
+        writes = self.actuals.changes(days).join(cells, [*history.CELL], "left_semi")
+        rows = evaluation.with_actuals(latest_predictions(stored.union(answers)), writes, "left")
         status = F.when(F.isnull("actual_trip_count"), "pending").otherwise("evaluated")
-        self.matched.publish(rows.withColumn("status", status), days)
+        self.matched.append(rows.withColumn("status", status), batch_id)
 
 
 class RecentError:
@@ -90,8 +101,7 @@ class RecentError:
         return each_batch(log, self.folder, self._absorb)
 
     def _absorb(self, log: DataFrame, batch_id: int) -> None:
-        span = log.agg(F.min("target_datetime"), F.max("target_datetime")).first()
-        writes = self.writes.where(F.col("hour_start").between(*map(clock.at, span)))
+        writes = evaluation.writes_on_target_dates(log, self.writes)
         arrived = evaluation.evaluate(log, writes).select(*self.samples.columns)
         samples = latest_predictions(self.samples.read().union(arrived))
         self.samples.publish(performance.recent_evaluations(samples, self.rule.recent_limit))

@@ -3,12 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.operators import requests
-from curbcast.operators.features import HISTORY_DAYS
-from curbcast.operators.joins import join_lookup
 from curbcast.operators.performance import CHAMPION
 from curbcast.plans.project import Project
 from curbcast.plans.scoring import Forecaster
@@ -61,12 +58,4 @@ class RequestScorer:
     def _answer(self, validated: DataFrame) -> DataFrame:
         if self.project.registry.resolve(self.alias) != self._forecaster.identity:
             self._forecaster = Forecaster.load(self.project, self.alias)
-        return self._forecaster.answer(validated, self._history_for(validated))
-
-    def _history_for(self, validated: DataFrame) -> DataFrame:
-        """The writes of only those zones and dates that a batch's targets look back on."""
-        asked = validated.select("zone_id", F.to_date("target_datetime").alias("last")).distinct()
-        week = F.explode(F.sequence(F.date_sub("last", HISTORY_DAYS), "last"))
-        needed = asked.select("zone_id", week.alias("day")).distinct()
-        dated = self.read_history().withColumn("day", F.to_date("hour_start"))
-        return join_lookup(dated, needed, ["zone_id", "day"], "left_semi", spread_by="line_no")
+        return self._forecaster.answer(validated, self.read_history())

@@ -1,14 +1,14 @@
 """Live traffic, error and latency figures from a stream of request records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.operators import traffic
 from curbcast.session import materialize
-from curbcast.sources.datasets import Dataset, by_date
+from curbcast.sources.changes import ChangeLog
 from curbcast.sources.files import Location
-from curbcast.streaming.batches import each_batch, merge_once
+from curbcast.streaming.batches import each_batch
 
 _TOTALS = """
     window_start timestamp_ntz, path string, request_count bigint, count_4xx bigint,
@@ -17,9 +17,10 @@ _SEEN = "request_id bigint, requested_at timestamp_ntz"
 _HOUR = "concat(to_date(requested_at), 'T', hour(requested_at))"
 
 
-def _added_up() -> list[Column]:
+def _added_up(windows: GroupedData) -> DataFrame:
     sums = ("request_count", "count_4xx", "count_5xx", "total_seconds")
-    return [*(F.sum(name).alias(name) for name in sums), F.max("max_seconds").alias("max_seconds")]
+    longest = F.max("max_seconds").alias("max_seconds")
+    return windows.agg(*[F.sum(name).alias(name) for name in sums], longest)
 
 
 class RequestWindows:
@@ -31,8 +32,13 @@ class RequestWindows:
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.totals = by_date(folder / "totals", _TOTALS, "window_start")
-        self.seen = Dataset(folder / "seen", _SEEN, _HOUR)
+        self.totals = ChangeLog(
+            folder / "totals",
+            _TOTALS,
+            "to_date(window_start)",
+            lambda changes: _added_up(changes.groupBy("window_start", "path")),
+        )
+        self.seen = ChangeLog(folder / "seen", _SEEN, _HOUR)
 
     def follow(self, requests: DataFrame) -> DataStreamWriter:
         """Keep the windows current with a stream of request records."""
@@ -60,10 +66,5 @@ class RequestWindows:
             F.max("duration_seconds").alias("max_seconds"),
         )
         # The totals go first: a batch that is repeated must still find its requests unseen.
-        merge_once(
-            self.totals,
-            traffic.by_moving_window(minutes, "path").agg(*_added_up()),
-            lambda totals: totals.groupBy("window_start", "path").agg(*_added_up()),
-            batch_id,
-        )
-        merge_once(self.seen, new.select(*self.seen.columns), lambda ids: ids, batch_id)
+        self.totals.append(_added_up(traffic.by_moving_window(minutes, "path")), batch_id)
+        self.seen.append(new, batch_id)

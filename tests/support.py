@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -65,11 +66,11 @@ def files_under(folder: Location) -> dict[Path, int]:
 
 def stop_at_each_commit(job: Callable[[], object]) -> int:
     """Run a job until it ends, stopping it once right before and once right after each step that
-    makes output visible. Returns how often it was stopped."""
+    makes output visible; of a table's parts, the first stands for all. Returns the number of stops."""
     move, stopped = Location.move_to, set()
 
     def stop_once(moment: str, target: Location) -> None:
-        place = (moment, Path(target.path).parent)
+        place = (moment, re.sub(r"(part=|_new-)[^/]*", r"\1", str(Path(target.path).parent)))
         if place not in stopped:
             stopped.add(place)
             raise RuntimeError(_STOP)

@@ -1,5 +1,6 @@
 """The plan shapes that large data relies on, and the paths that only large data takes."""
 
+import re
 from bisect import bisect_left, bisect_right
 from contextlib import ExitStack
 from datetime import date
@@ -10,13 +11,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast import schemas
-from curbcast.operators import joins, ordering, predictions, quantiles, requests
+from curbcast.models.boosting import BoostingParams
+from curbcast.operators import history, joins, ordering, predictions, quantiles, requests
 from curbcast.operators.features import model_features
+from curbcast.plans import scoring, training
+from curbcast.plans.demand import backfill
+from curbcast.plans.monitoring import publish_evaluations
 from curbcast.queries import common, dashboard, ingestion, monitoring, streams
-from curbcast.session import default_setting
+from curbcast.session import default_setting, materialize
+from curbcast.sources import formats
 from curbcast.sources.datasets import by_date
 from curbcast.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sql_result
+from curbcast.streaming.batches import drain
+from curbcast.streaming.scoring import RequestScorer
+from tests import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rhythmic_features,
+    rows_of,
+    sql_result,
+    time,
+)
 
 
 def final_plan(result):
@@ -48,6 +65,60 @@ def test_features_add_no_shuffle_to_demand_and_the_scan_is_pruned(spark, odd_dir
     assert "fare_amount" not in plan and "received_at" not in plan
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Gives the filters pushed into each scan of a table by all that was checkpointed or saved."""
+    plans = []
+
+    def recording(action):
+        def record(rows, *arguments, **options):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments, **options)
+
+        return record
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording(type(spark.range(0)).checkpoint))
+    monkeypatch.setattr(formats, "save", recording(formats.save))
+    with default_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        yield lambda table: re.findall(rf"{table}\.parquet.*PushedFilters: (.*)", "\n".join(plans))
+
+
+def dates_in(filters):
+    return {day for each in filters for day in re.findall(r"hour_start,([\d-]+)", each) or ["all"]}
+
+
+def test_serving_reads_only_the_weeks_before_its_targets(spark, odd_dir, project, scans, tmp_path):
+    training.train_champion(project, rhythmic_features(spark), BoostingParams(0.5, 1, 2))
+    rows = [(1, None, 1, "2025-03-09T02:00:00"), (2, None, 1, "2031-01-20T00:00:00")]
+    odd_tables.write_table("forecast_requests", rows, tmp_path / "forecast_requests.parquet")
+    tables, writes = Tables(spark, str(tmp_path)), Tables(spark, odd_dir).read("stored_demand")
+    asked = tables.read("forecast_requests")
+
+    materialize(requests.request_features(asked, writes))
+    materialize(requests.missing_history(requests.requested_targets(requests.validate(asked)), writes))
+    scoring.score_requests(project, asked, writes)
+    drain(RequestScorer(project, lambda: writes).follow(tables.stream("forecast_requests")))
+    assert len(scans("stored_demand")) == 4
+    assert dates_in(scans("stored_demand")) == {"2025-03-02", "2025-03-10", "2031-01-13", "2031-01-21"}
+
+
+def test_monitoring_reads_only_the_dates_that_it_judges(spark, odd_dir, project, scans):
+    writes, days = Tables(spark, odd_dir).read("stored_demand"), {"1": "2025-03-05", "2": "2025-03-09"}
+    rows = [(1, time(day), 1, time(day), 1.0, "m", version) for version, day in days.items()]
+    for version in days:
+        publish_evaluations(project, frame(spark, "prediction_log", rows), writes, version)
+    assert project.evaluations.dates() == [date(2025, 3, 9)]
+    materialize(history.features_through(writes, date(2025, 3, 20)))
+    pushed = [dates_in([each]) for each in scans("stored_demand")[1:]]
+    assert pushed == [{"2025-03-09", "2025-03-10"}, {"2025-03-21"}]
+
+
+def test_a_backfill_reads_only_its_months(spark, odd_dir, project, scans):
+    tables, day = Tables(spark, odd_dir), date(2025, 2, 3)
+    backfill(project, tables.read("taxi_trips"), common.served_zones(tables), day, day)
+    assert ["source_month,2025-02" in each for each in scans("taxi_trips")] == [True]
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -2,8 +2,11 @@
 before and after every step that makes output visible."""
 
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from curbcast.errors import MissingData
 from curbcast.models.boosting import BoostingParams
@@ -11,14 +14,21 @@ from curbcast.operators.requests import request_features
 from curbcast.plans import training
 from curbcast.queries import common, streams
 from curbcast.sources.tables import Tables
-from curbcast.streaming.batches import drain, is_applied
+from curbcast.streaming.batches import drain
 from curbcast.streaming.demand import ClosedHours, DenseDemand, HourlyCounts
 from curbcast.streaming.features import LiveFeatures
 from curbcast.streaming.predictions import LatestPredictions, RecentError, TruthJoin
 from curbcast.streaming.scoring import RequestScorer
 from curbcast.streaming.traffic import RequestWindows
 from tests import odd_tables
-from tests.support import assert_matches_sql, rhythmic_features, rows_of, stop_at_each_commit, time
+from tests.support import (
+    assert_matches_sql,
+    rhythmic_features,
+    rows_of,
+    sql_result,
+    stop_at_each_commit,
+    time,
+)
 
 ODD_ROWS = odd_tables.generate()
 
@@ -66,12 +76,12 @@ def test_hourly_counts(feed, folder, zones, odd_dir):
     feed.play(["taxi_trips"], lambda: job.follow(feed.stream("taxi_trips"), zones))
     assert_matches_sql(job.counts.read(), odd_dir, streams.STREAM_HOURLY_COUNTS_SQL)
     with pytest.raises(RuntimeError, match="checkpoint lost"):
-        is_applied(job.counts, 0)
+        job.counts.holds(0)
 
 
 def test_output_without_its_checkpoint_is_refused(feed, folder, zones):
     job = HourlyCounts(folder)
-    job.counts.commit({}, batch_id=0)
+    job.counts.append(job.counts.read(), batch_id=0)
     feed.add("taxi_trips", [])
     with pytest.raises(MissingData, match="no checkpoint"):
         job.follow(feed.stream("taxi_trips"), zones)
@@ -81,8 +91,8 @@ def test_dense_demand(feed, folder, zones, odd_dir):
     job = DenseDemand(folder, zones, common.FIRST_DAY, common.LAST_DAY)
     feed.play(["taxi_trips"], lambda: job.follow(feed.stream("taxi_trips")))
     job.close_all()
-    assert_matches_sql(job.demand.read(), odd_dir, streams.STREAM_DENSE_DEMAND_SQL)
-    assert job.late_pickups().count() == job.demand.read().groupBy().sum("late_count").first()[0]
+    assert_matches_sql(job.read(), odd_dir, streams.STREAM_DENSE_DEMAND_SQL)
+    assert job.late_pickups.read().count() == job.read().groupBy().sum("late_count").first()[0]
 
 
 def test_dense_demand_publishes_an_hour_only_when_it_closes(feed, folder, zones):
@@ -94,7 +104,7 @@ def test_dense_demand_publishes_an_hour_only_when_it_closes(feed, folder, zones)
         return published()
 
     def published():
-        return [row[2:] for row in rows_of(job.demand.read().where("zone_id = 1"))]
+        return [row[2:] for row in rows_of(job.read().where("zone_id = 1"))]
 
     assert published_after(trip("00:10", "02:59:59")) == []
     assert published_after(trip("02:30", "04:00"), trip("00:20", "03:00")) == [(1, 1), (0, 0)]
@@ -103,23 +113,83 @@ def test_dense_demand_publishes_an_hour_only_when_it_closes(feed, folder, zones)
     assert published() == [(1, 1), (0, 0), (1, 0)] + [(0, 0)] * 21
 
 
-def test_the_watermark_emits_an_hour_once_and_drops_what_comes_later(feed, folder, zones):
+def test_an_hour_is_emitted_once_and_what_comes_later_is_set_aside(feed, folder, zones):
     job = ClosedHours(folder)
 
-    def emitted_after(*pickups):
-        feed.add("taxi_trips", [trip(pickup, pickup) for pickup in pickups])
-        drain(job.follow(feed.stream("taxi_trips"), zones))
-        return [(hour.hour, count) for hour, _, count in rows_of(job.read())]
+    def emitted_after(*trips):
+        feed.add("taxi_trips", list(trips))
+        stop_at_each_commit(lambda: job.catch_up(feed.stream("taxi_trips"), zones))
+        return [(hour.hour, count) for hour, _, count in rows_of(job.emitted.read())]
+
+    misdated = trip("23:50", "02:15")
+    assert emitted_after(trip("02:10", "02:10"), misdated, trip("04:59", "04:59:59")) == []
+    assert emitted_after(trip("02:20", "02:20"), trip("02:25", "05:00")) == [(2, 2)]
+    assert emitted_after(trip("02:30", "02:30"), trip("07:00", "07:00")) == [(2, 2), (4, 1)]
+    assert [hour.hour for hour, *_ in rows_of(job.open_hours())] == [7, 23]
+    assert [pickup.minute for pickup, *_ in rows_of(job.set_aside.read())] == [25, 30]
+
 
-    assert emitted_after("02:10", "04:59:59") == []
-    assert emitted_after("02:20", "05:00") == [(2, 2)]
-    assert emitted_after("02:30", "07:00") == [(2, 2), (4, 1)]
+@pytest.mark.parametrize("batch_bytes", [1 << 30, 1], ids=["one batch", "four batches"])
+def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut(feed, folder, zones, odd_dir, batch_bytes):
+    job = ClosedHours(folder)
+    for quarter in range(4):
+        feed.add("taxi_trips", ODD_ROWS["taxi_trips"][quarter::4])
+    job.catch_up(feed.stream("taxi_trips", batch_bytes), zones)
+    counted = job.emitted.read().union(job.open_hours()).groupBy().sum("trip_count").first()[0]
+    pickups = sql_result(odd_dir, f"WITH {common.PICKUPS_CTE} SELECT count(*) FROM pickups")[1]
+    assert [(counted + job.set_aside.read().count(),)] == pickups
+    job.catch_up(feed.stream("taxi_trips"), zones, has_ended=True)
+    assert_matches_sql(job.emitted.read(), odd_dir, streams.STREAM_CLOSED_HOURS_SQL)
+
+
+def rows_written(folder):
+    return sum(parquet.read_metadata(file).num_rows for file in Path(folder.path).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["counts", "dense", "latest", "truth", "windows"])
+def test_ten_batches_write_ten_times_what_one_does(feed, folder, zones, name):
+    day, noon = date(2025, 3, 9), time("2025-03-09 12:00")
+
+    def deliver(number):
+        feed.add("taxi_trips", [trip(f"{number:02}:10", "00:00")])
+        feed.add("prediction_log", [(number, noon, number, noon, 1.0, "m", "1", "champion", "r")])
+        feed.add("stored_demand", [(number, noon, noon, number, 1)])
+        feed.add("api_requests", [(number, noon, "GET", "/health", 200, 0.1)])
+
+    def run():
+        arriving = partial(feed.stream, max_bytes_per_batch=1)
+        log, trips = arriving("prediction_log"), arriving("taxi_trips")
+        writers = {
+            "counts": lambda: HourlyCounts(folder).follow(trips, zones),
+            "dense": lambda: DenseDemand(folder, zones, day, day).follow(trips),
+            "latest": lambda: LatestPredictions(folder).follow(log),
+            "truth": lambda: TruthJoin(folder).follow(log, arriving("stored_demand")),
+            "windows": lambda: RequestWindows(folder).follow(arriving("api_requests")),
+        }
+        drain(writers[name]())
+        return rows_written(folder)
+
+    deliver(0)
+    after_one = run()
+    for number in range(1, 10):
+        deliver(number)
+    assert run() == 10 * after_one > 0
+
+
+def test_a_corrected_hour_recomputes_only_its_zones_following_week(feed, folder):
+    job, start = LiveFeatures(folder), "2025-04-01"
+    writes = [(h, time(start), time(start, h), zone, 5) for zone in (1, 2, 3) for h in range(480)]
+    for rows in (writes, [(900, time(start), time(start, 200), 2, 7)]):
+        feed.add("stored_demand", rows)
+        drain(job.follow(feed.stream("stored_demand")))
+    revised = rows_of(job.outcomes.changes().where("batch = 1"), "zone_id", "target_datetime")
+    assert revised == [(2, time(start, hour)) for hour in range(201, 369)]
 
 
 def test_features(feed, folder, odd_dir):
     job = LiveFeatures(folder)
     feed.play(["stored_demand"], lambda: job.follow(feed.stream("stored_demand")))
-    assert_matches_sql(job.features.read(), odd_dir, streams.STREAM_FEATURES_SQL)
+    assert_matches_sql(job.read(), odd_dir, streams.STREAM_FEATURES_SQL)
 
 
 def test_a_rewritten_hour_revises_or_withdraws_the_week_after_it(feed, folder):
@@ -129,7 +199,7 @@ def test_a_rewritten_hour_revises_or_withdraws_the_week_after_it(feed, folder):
         rows = [(line, time(start), time(start, hour), 1, count) for line, hour, count in writes]
         feed.add("stored_demand", rows)
         drain(job.follow(feed.stream("stored_demand")))
-        return [lag for _, lag in rows_of(job.features.read(), "target_datetime", "lag_168h")]
+        return [lag for _, lag in rows_of(job.read(), "target_datetime", "lag_168h")]
 
     assert weekly_lags_after(*[(hour, hour, 5) for hour in range(169)]) == [5, 5]
     assert weekly_lags_after((900, 0, 7)) == [7, 5]
