@@ -1,5 +1,6 @@
 """The command line's jobs. Each connects inputs to a plan or stream and sums up the outcome."""
 
+import time
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
@@ -25,10 +26,12 @@ from curbcast.plans import (
     monitoring,
     scoring,
     snapshots,
+    source_files,
     training,
 )
 from curbcast.plans.lifecycle import run_lifecycle
 from curbcast.plans.project import Project
+from curbcast.plans.review import review_challenger
 from curbcast.queries.catalog import all_queries, find_query
 from curbcast.sources import formats
 from curbcast.sources.datasets import by_date
@@ -143,6 +146,15 @@ def migrate(
     return {"datasets": migration.migrate_to_csv(place, originals, dry_run, keep_legacy)}
 
 
+@_command
+def migrate_tree(
+    context: Context, folder: str, dry_run: bool = False, keep_legacy: bool = False
+) -> dict:
+    """Migrate the data sets in a project's nested folders to CSV and archive the derived ones."""
+    place = Location(context.spark, folder)
+    return {"datasets": migration.migrate_tree(place, dry_run, keep_legacy)}
+
+
 @_command
 def bootstrap(context: Context, months: list[str], force: bool = False) -> dict:
     """Reduce monthly trips to the replay source."""
@@ -191,6 +203,14 @@ def csv_demand(
     return _tally(demand.publish_csv_demand(context.project, lines, context.zones(), days, force))
 
 
+@_command
+def file_demand(context: Context, folder: str, start: date, end: date, force: bool = False) -> dict:
+    """Publish each feed's hourly demand from a folder with zones.csv, monthly/ and daily/."""
+    source, output = Location(context.spark, folder), context.project.root / "feeds"
+    feeds = source_files.publish_feeds(source, output, start, end, force, context.borough)
+    return {feed: _tally(statuses) for feed, statuses in feeds.items()}
+
+
 @_command
 def merge_late(context: Context) -> dict:
     """Correct the published demand by the trips that arrived after their date.
@@ -293,6 +313,12 @@ def register(context: Context, run_id: str) -> dict:
     return asdict(context.project.registry.register(run_id))
 
 
+@_command
+def review(context: Context, start: date, end: date) -> dict:
+    """Compare champion and challenger on the features of later dates. No alias moves."""
+    return review_challenger(context.project, context.project.features.read(), start, end)[1]
+
+
 @_command
 def promote(context: Context, version: str, alias: str = CHAMPION) -> dict:
     """Point the champion alias, or another, to a registered version."""
@@ -350,7 +376,7 @@ def monitor(
     summary = monitoring.evaluate_champion(project, log, writes, aliases, runs, rule)
     if summary is None:
         raise ValueError("there is no champion with a validation error to compare with")
-    monitoring.publish_gauges(project, gauges(monitoring.published_summaries(project)))
+    monitoring.publish_gauges(project, gauges(monitoring.published_summaries(project)), log)
     if retrain:
         summary["retraining"] = monitoring.retrain_if_recommended(project, summary, writes, aliases)
     return summary
@@ -370,7 +396,10 @@ def stream(context: Context, job: str, every_seconds: int | None = None) -> dict
     request-windows, scoring. Each resumes where it stopped.
     """
     folder = context.project.streams / job
-    _run_stream(_stream_writer(context, job, folder), every_seconds)
+    if job == "closed-hours":
+        _emit_closed_hours(context, ClosedHours(folder), every_seconds)
+    else:
+        _run_stream(_stream_writer(context, job, folder), every_seconds)
     return {"folder": folder.path}
 
 
@@ -391,8 +420,6 @@ def _stream_writer(context: Context, job: str, folder: Location) -> DataStreamWr
     match job:
         case "hourly-counts":
             return HourlyCounts(folder).follow(arriving("taxi_trips"), context.zones())
-        case "closed-hours":
-            return ClosedHours(folder).follow(arriving("taxi_trips"), context.zones())
         case "features":
             return LiveFeatures(folder).follow(arriving("stored_demand"))
         case "latest-predictions":
@@ -409,6 +436,14 @@ def _stream_writer(context: Context, job: str, folder: Location) -> DataStreamWr
     raise ValueError(f"there is no streaming job called {job}")
 
 
+def _emit_closed_hours(context: Context, job: ClosedHours, every_seconds: int | None) -> None:
+    while True:
+        job.catch_up(context.tables.stream("taxi_trips"), context.zones())
+        if every_seconds is None:
+            return
+        time.sleep(every_seconds)
+
+
 def _run_stream(writer: DataStreamWriter, every_seconds: int | None) -> None:
     if every_seconds is None:
         drain(writer)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions import clock
 from curbcast.operators.joins import join_lookup
+from curbcast.operators.performance import CHALLENGER, CHAMPION
 
 PREDICTION_KEY = ("zone_id", "target_datetime", "model_version")
 # How long a server may keep its model after the alias has moved.
@@ -95,3 +96,36 @@ def distinct_targets(log: DataFrame) -> DataFrame:
         estimate("zone_id").alias("approx_zones"),
         estimate("zone_id", "target_datetime").alias("approx_targets"),
     )
+
+
+def trace_versions(aliases: DataFrame, runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Every model that was registered or has answered, with its aliases, its training run and the
+    extent of its answers. The log is reduced to one row per model before anything is joined."""
+    model = ["model_name", "model_version", "run_id"]
+    newest = F.max("change_id").over(Window.partitionBy("model_name", "model_alias"))
+    promotion = F.when(F.col("model_alias") == CHAMPION, F.col("change_id"))
+    holders = [
+        F.bool_or(F.col("is_current") & (F.col("model_alias") == alias)).alias(f"is_{alias}")
+        for alias in (CHAMPION, CHALLENGER)
+    ]
+    moves = aliases.withColumn("is_current", F.col("change_id") == newest).groupBy(model)
+    registered = moves.agg(
+        F.when(F.count(promotion) > 0, "approved").otherwise("pending").alias("validation_status"),
+        F.max_by("changed_at", promotion).alias("promoted_at"),
+        *holders,
+    )
+    answered = log.groupBy(model).agg(
+        F.count("*").alias("prediction_count"),
+        F.min("logged_at").alias("first_logged_at"),
+        F.max("logged_at").alias("last_logged_at"),
+    )
+    trained = runs.select(
+        "run_id", "run_status", "stage", "config_name", "dataset_sha256", "mae", "params.*"
+    )
+    unknown = {"validation_status": "unregistered", "prediction_count": 0}
+    return (
+        registered.join(answered, model, "full")
+        .join(trained, "run_id", "left")
+        .select(*registered.columns, *trained.columns[1:], *answered.columns[len(model) :])
+        .fillna(unknown | {"is_champion": False, "is_challenger": False})
+    )

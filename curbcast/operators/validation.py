@@ -126,6 +126,33 @@ def residual_histogram(report: DataFrame, bins: int = RESIDUAL_BINS) -> DataFram
     )
 
 
+def report_sections(report: DataFrame, histogram: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
+    """An error report and its residual histogram as one table, whose ``section`` is ``row``,
+    ``zone``, ``hour`` or ``bin``. Columns that do not apply to a section are null."""
+    keys = ["zone_id", "hour_start"]
+    totals = report.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(
+        F.lit(["row", "zone", "hour"])[F.grouping_id().cast("int")].alias("section"),
+        F.count("*").alias("row_count"),
+        F.sum(TARGET).alias("actual_total"),
+        F.sum("prediction").alias("predicted_total"),
+        F.avg("absolute_error").alias("mae"),
+    )
+
+    def edge(number: str) -> str:
+        inner = f"range_low + (range_high - range_low) * ({number}) / {bins}"
+        return f"if({number} = {bins}, range_high, {inner})"
+
+    binned = histogram.selectExpr(
+        "'bin' AS section",
+        "bin_no",
+        f"{edge('bin_no')} AS bin_low",
+        f"{edge('bin_no + 1')} AS bin_high",
+        "row_count AS residual_count",
+    )
+    both, first = totals.unionByName(binned, allowMissingColumns=True), ["section", *keys, "bin_no"]
+    return both.select(*first, *both.drop(*first).columns)
+
+
 def errors_by_cutoff(
     report: DataFrame, first: date, last: date, validation_days: int = VALIDATION_DAYS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Migrating a work folder of Parquet data sets to CSV."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,16 @@ from curbcast.sources.files import Location
 from curbcast.sources.journal import to_json
 
 DOWNLOADS = ("taxi_trips",)
+# Where a project tree keeps original data, and where it keeps what jobs made from it.
+DOWNLOAD_FOLDER = "source/downloads"
+DERIVED_FOLDERS = (
+    "source/replay",
+    "raw/trips",
+    "processed/demand",
+    "features",
+    "snapshots/training",
+    "monitoring",
+)
 REPORT = "dataset_name string, status string, row_count bigint, archived boolean"
 
 
@@ -31,29 +41,69 @@ def migrate_to_csv(
     All other data sets are derived. Their CSV is kept if there is one, as jobs may have updated it,
     and their Parquet moves to ``archive/`` unless ``keep_legacy``. A dry run only lists the work.
     """
-    session = f"{clock.utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    archive, report_file = folder / "archive" / session, folder / "migrations" / f"{session}.json"
     names = [name.removesuffix(".parquet") for name in folder.names() if name.endswith(".parquet")]
-    touched = [folder / f"{name}.{kind}" for name in names for kind in ("parquet", "csv")]
-    for place in (*touched, archive, report_file):
+    return _migrate(folder, {name: name not in downloads for name in names}, dry_run, keep_legacy)
+
+
+def migrate_tree(folder: Location, dry_run: bool = False, keep_legacy: bool = False) -> list[dict]:
+    """The same for a project's nested folders, whose data sets are found at any depth.
+
+    Those below ``DOWNLOAD_FOLDER`` are downloads, those below ``DERIVED_FOLDERS`` are derived and
+    keep their relative path in the archive, and all else is left alone. Kept CSV is counted too.
+    """
+    found = {
+        name: top != DOWNLOAD_FOLDER
+        for top in (DOWNLOAD_FOLDER, *DERIVED_FOLDERS)
+        for name in _data_sets_below(folder, top)
+    }
+    return _migrate(folder, found, dry_run, keep_legacy, count_kept=True)
+
+
+def _data_sets_below(folder: Location, path: str) -> Iterator[str]:
+    _require_inside(folder, folder / path)
+    if path.endswith(".parquet"):
+        yield path.removesuffix(".parquet")
+    elif not path.endswith(".csv") and not (folder / path).is_file():
+        for name in (folder / path).names():
+            yield from _data_sets_below(folder, f"{path}/{name}")
+
+
+def _require_inside(folder: Location, *places: Location) -> None:
+    for place in places:
         if not place.resolved().startswith(f"{folder.resolved().rstrip('/')}/"):
             raise ValueError(f"{place} leads outside the work folder")
 
+
+def _migrate(
+    folder: Location,
+    is_derived: dict[str, bool],
+    dry_run: bool,
+    keep_legacy: bool,
+    count_kept: bool = False,
+) -> list[dict]:
+    session = f"{clock.utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    archive, report_file = folder / "archive" / session, folder / "migrations" / f"{session}.json"
+    touched = [folder / f"{name}.{kind}" for name in is_derived for kind in ("parquet", "csv")]
+    _require_inside(folder, *touched, archive, report_file)
+
     def migrate(name: str) -> dict:
         source, target = folder / f"{name}.parquet", folder / f"{name}.csv"
-        derived = name not in downloads
-        if derived and target.exists():
+        if is_derived[name] and target.exists():
             outcome = {"status": "existing_csv_kept"}
+            if count_kept:
+                kept = formats.read_folders(folder.spark, [target], "first_cell string", "csv")
+                outcome["row_count"] = kept.count()
         elif dry_run:
             outcome = {"status": "to_convert"}
         else:
             outcome = _convert(source, target, archive / f"{name}.csv")
-        archived = derived and not keep_legacy and not dry_run
+        archived = is_derived[name] and not keep_legacy and not dry_run
         if archived:
             source.move_to(archive / f"{name}.parquet")
-        return {"dataset_name": name, "row_count": None, **outcome, "archived": archived}
+        found = {"dataset_name": name, "source_path": f"{name}.parquet", "row_count": None}
+        return found | outcome | {"archived": archived}
 
-    report = run_together(folder.spark, migrate, names)
+    report = run_together(folder.spark, migrate, list(is_derived))
     if not dry_run:
         report_file.write_text(to_json({"archive": archive.path, "datasets": report}))
     return report

@@ -24,6 +24,7 @@ RUNS = f"""{schemas.INPUTS["model_runs"]},
     seed int, fitted_trees int, snapshot_name string, features array<string>, validation_days int,
     train_rows bigint, train_start timestamp_ntz, train_end timestamp_ntz,
     validation_rows bigint, validation_start timestamp_ntz, validation_end timestamp_ntz,
+    parameters string, parameters_sha256 string,
     code_revision string, spark_version string, application_id string,
     evaluation_seconds double, total_seconds double, artifacts array<string>, error string"""
 

@@ -1,5 +1,6 @@
 """Training candidates against the naive baseline on one snapshot and split."""
 
+import hashlib
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -33,6 +34,7 @@ CONFIGURATIONS = {
 DEFAULT_CANDIDATE = {"balanced": CONFIGURATIONS["balanced"]}
 
 _PREDICTIONS = "validation_predictions"
+_HISTOGRAM = "bin_no int, range_low double, range_high double, row_count bigint"
 _RUN_FIGURES = """
     config_name string, learning_rate double, max_iter int, max_leaf_nodes int,
     l2_regularization double, validation_rows bigint, baseline_mae double, mae double, rmse double,
@@ -90,6 +92,7 @@ def compare(
         "snapshot_name": snapshot.name,
         "dataset_sha256": snapshot.fingerprint,
         "validation_days": validation_days,
+        **_parameter_file(project),
     }
     with project.runs.start(config_name=BASELINE_CONFIG, features=[BASELINE], **shared) as baseline:
         split = validation.split_by_time(snapshot.verified_rows(), validation_days)
@@ -102,7 +105,10 @@ def compare(
         with project.runs.start(config_name=name, **_settings(params), **shared) as run:
             model = _fit_and_save(project, run, split.train.rows, params)
             predicted = model.transform(split.validation.rows)
-            _judge(project, run, validation.error_report(predicted, "prediction"))
+            report = _judge(project, run, validation.error_report(predicted, "prediction"))
+            artifacts = project.runs.artifacts(run["run_id"])
+            formats.write_new(report, artifacts / f"{_PREDICTIONS}.csv", "csv")
+            _write_charts(report, artifacts)
         return run
 
     return Comparison(baseline, run_together(project.spark, candidate, list(configurations)))
@@ -205,11 +211,31 @@ def write_chart_data(project: Project, run_id: str, folder: Location) -> None:
     stored = project.runs.artifacts(run_id) / _PREDICTIONS
     if not stored.exists():
         raise UnknownModel(f"run {run_id} has no validation predictions")
-    report = project.spark.read.parquet(stored.path)
+    _write_charts(project.spark.read.parquet(stored.path), folder)
+
+
+def evaluation_report(project: Project, run_id: str) -> DataFrame:
+    """A model run's stored errors as one table: by row, by zone, by hour and by residual bin."""
+    artifacts = project.runs.artifacts(run_id)
+    if not (artifacts / "residuals.csv").exists():
+        raise UnknownModel(f"run {run_id} has no evaluation report")
+    rows = project.spark.read.parquet((artifacts / _PREDICTIONS).path)
+    histogram = formats.read_folders(project.spark, [artifacts / "residuals.csv"], _HISTOGRAM, "csv")
+    return validation.report_sections(rows, histogram)
+
+
+def _write_charts(report: DataFrame, folder: Location) -> None:
     formats.write_new(validation.hourly_totals(report), folder / "hourly_totals.csv", "csv")
     formats.write_new(validation.residual_histogram(report), folder / "residuals.csv", "csv")
 
 
+def _parameter_file(project: Project) -> dict:
+    if not project.parameters.exists():
+        return {}
+    content = project.parameters.read_text()
+    return {"parameters": content, "parameters_sha256": hashlib.sha256(content.encode()).hexdigest()}
+
+
 def _bounds(split: Split) -> dict:
     bounds = {}
     for name, side in (("train", split.train), ("validation", split.validation)):
@@ -233,8 +259,9 @@ def _fit_and_save(
     return model
 
 
-def _judge(project: Project, run: dict, report: DataFrame) -> None:
+def _judge(project: Project, run: dict, report: DataFrame) -> DataFrame:
     began = time.perf_counter()
     stored = write_error_reports(report, project.runs.artifacts(run["run_id"]))
     run |= validation.overall_errors(stored)
     run["evaluation_seconds"] = time.perf_counter() - began
+    return stored

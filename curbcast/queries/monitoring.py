@@ -328,3 +328,29 @@ WITH hours AS (
 SELECT *, coalesce(model_name != lag(model_name) OVER timeline
                    OR model_version != lag(model_version) OVER timeline, false) AS switched
 FROM hours WINDOW timeline AS (PARTITION BY model_alias ORDER BY hour_start)"""
+
+
+def trace_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version traced back to its training run and forward to its predictions."""
+    tables = map(Tables(spark, data_dir).read, ("model_aliases", "model_runs", "prediction_log"))
+    return predictions.trace_versions(*tables)
+
+
+TRACE_MODEL_VERSIONS_SQL = """
+WITH moves AS (
+    SELECT *, change_id = max(change_id) OVER (PARTITION BY model_name, model_alias) AS is_current
+    FROM model_aliases),
+events AS (FROM moves UNION ALL BY NAME SELECT * EXCLUDE (model_alias) FROM prediction_log),
+models AS (
+    SELECT model_name, model_version, run_id,
+           CASE WHEN bool_or(model_alias = 'champion') THEN 'approved'
+                WHEN count(change_id) > 0 THEN 'pending' ELSE 'unregistered' END AS validation_status,
+           arg_max(changed_at, change_id) FILTER (model_alias = 'champion') AS promoted_at,
+           count(*) FILTER (is_current AND model_alias = 'champion') > 0 AS is_champion,
+           count(*) FILTER (is_current AND model_alias = 'challenger') > 0 AS is_challenger,
+           {'prediction_count': count(logged_at), 'first_logged_at': min(logged_at),
+            'last_logged_at': max(logged_at)} AS answers
+    FROM events GROUP BY ALL)
+SELECT models.* EXCLUDE (answers), run_status, stage, config_name, dataset_sha256, mae, params.*,
+       answers.*
+FROM models LEFT JOIN model_runs USING (run_id)"""

@@ -1,26 +1,36 @@
 """Models and the naive baseline on held-out days."""
 
+import logging
 from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.errors import DataError
+from curbcast.errors import EmptySnapshot, EmptySplit, InvalidTarget
 from curbcast.functions import clock
 from curbcast.models import boosting, poisson_regression
 from curbcast.operators import validation
 from curbcast.operators.features import TARGET, model_features, with_features
+from curbcast.operators.history import known_demand
 from curbcast.operators.performance import recent_evaluations
 from curbcast.operators.validation import BASELINE, VALIDATION_DAYS
-from curbcast.plans import lifecycle, snapshots, training
+from curbcast.plans import lifecycle, review, snapshots, training
 from curbcast.plans.project import Project
 from curbcast.queries import common
 from curbcast.queries.common import FEATURES_CTE, FIRST_DAY, LAST_DAY, TRAINING_CUTOFF
+from curbcast.session import run_together
 from curbcast.sources.formats import scratch_table, small_frame
 from curbcast.sources.tables import Tables
 
 BACKTEST_CUTOFFS = (date(2025, 1, 26), date(2025, 2, 23), date(2025, 3, 23))
+REVIEWED_CUTOFFS = (date(2025, 5, 2), date(2025, 5, 9))
+
+_LOG = logging.getLogger(__name__)
+_REVIEW = """
+    zone_id bigint, row_count bigint, actual_sum bigint, baseline_mae double, baseline_rmse double,
+    champion_mae double, champion_rmse double, challenger_mae double, challenger_rmse double,
+    challenger_better boolean"""
 
 
 def _stored_features(spark: SparkSession, data_dir: str, end: date) -> DataFrame:
@@ -43,6 +53,41 @@ def train_initial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [outcome], f"{training.OUTCOME}, registration string")
 
 
+def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first model's stored validation report: errors by row, zone, hour and residual bin."""
+    project = common.project_with_demand(Tables(spark, data_dir), TRAINING_CUTOFF)
+    try:
+        snapshot = snapshots.reproduce(project)
+    except EmptySnapshot:
+        nothing = validation.error_report(project.features.read(), BASELINE)
+        return validation.report_sections(nothing, validation.residual_histogram(nothing))
+    comparison = training.compare(project, snapshot, "initial-validation")
+    return training.evaluation_report(project, comparison.best["run_id"])
+
+
+def review_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone by zone, a champion and a challenger trained a week later, on days after both.
+
+    If either training is refused, the reason is logged and there are no rows.
+    """
+    project, writes = Project.scratch(spark), Tables(spark, data_dir).read("stored_demand")
+    rows = scratch_table(model_features(known_demand(writes)))
+
+    def train(cutoff: date) -> str:
+        snapshot = snapshots.freeze(project, rows, cutoff)
+        return training.compare(project, snapshot, "retraining-validation").best["run_id"]
+
+    try:
+        champion_run, challenger_run = run_together(spark, train, REVIEWED_CUTOFFS)
+    except (EmptySnapshot, EmptySplit, InvalidTarget) as refusal:
+        _LOG.warning("training was refused, so there is nothing to review: %s", refusal)
+        return small_frame(spark, [], _REVIEW)
+    project.registry.register_champion(champion_run)
+    project.registry.register(challenger_run)
+    by_zone, _ = review.review_challenger(project, rows, max(REVIEWED_CUTOFFS) + timedelta(days=1))
+    return by_zone.drop("champion_version", "challenger_version")
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three model configurations and the baseline on one snapshot, with the best selected."""
     project = common.project_with_demand(Tables(spark, data_dir), TRAINING_CUTOFF)
@@ -57,9 +102,9 @@ def experiment_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     project = common.project_with_demand(Tables(spark, data_dir), TRAINING_CUTOFF)
     snapshot = snapshots.reproduce(project)
-    for stage, days in (("initial-validation", VALIDATION_DAYS), ("long-validation", 28)):
-        with suppress(DataError):
-            training.compare(project, snapshot, stage, validation_days=days)
+    training.compare(project, snapshot, "initial-validation")
+    with suppress(EmptySplit):
+        training.compare(project, snapshot, "long-validation", validation_days=28)
     return project.runs.read().selectExpr(
         "* EXCEPT (params, features, artifacts)",
         "params.*",

@@ -1,21 +1,26 @@
 """Delivered text files as tables with one row per line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.operators.joins import join_lookup
 from curbcast.sources.formats import scratch_table
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, wanted: Column | None = None) -> DataFrame:
     """``file_id``, ``line_no`` from 1, ``line_text`` and ``file_path`` of all files below a path.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the blocks' sizes
-    then turn those numbers into positions in the file, so no file is sorted in one task.
+    then turn those numbers into positions in the file, so no file is sorted in one task. ``wanted``
+    is a condition on a file's ``_metadata``; other files are not opened.
     """
+    files = spark.read.text(path, recursiveFileLookup=True)
     # The tasks' numbers are stored, since a second scan might cut the files differently.
     lines = scratch_table(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        (files if wanted is None else files.where(wanted)).selectExpr(
             "xxhash64(_metadata.file_path) AS file_id",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
@@ -33,12 +38,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return placed.selectExpr("file_id", "serial + shift AS line_no", "line_text", "file_path")
 
 
-def read_daily_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Daily CSV files in the shape of ``trip_csv_lines``.
+def read_daily_csv_lines(
+    spark: SparkSession, path: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Daily CSV files, all or those of some dates, in the shape of ``trip_csv_lines``.
 
     A file's ``batch_date`` is the last ``YYYY-MM-DD`` in its path, in its name or its folder's.
     """
-    named = F.regexp_extract("file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
-    undated = F.raise_error(F.concat(F.lit("no date in the path "), "file_path"))
-    batch_date = F.coalesce(named, undated).alias("batch_date")
-    return read_lines(spark, path).select("file_id", batch_date, "line_no", "line_text")
+
+    def batch_date(file_path: str) -> Column:
+        named = F.regexp_extract(file_path, r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+        return F.coalesce(named, F.raise_error(F.concat(F.lit("no date in the path "), file_path)))
+
+    wanted = None if days is None else batch_date("_metadata.file_path").isin(list(days))
+    lines = read_lines(spark, path, wanted).withColumn("batch_date", batch_date("file_path"))
+    return lines.select("file_id", "batch_date", "line_no", "line_text")

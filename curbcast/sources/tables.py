@@ -1,6 +1,8 @@
 """The input tables, as batches or as streams."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbcast import schemas
 from curbcast.errors import MissingData
+from curbcast.functions import text
 from curbcast.sources.files import Location
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -76,6 +79,27 @@ def read_monthly_trip_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(*declared, *given.values())
 
 
+def read_monthly_trip_csv(months: Mapping[str, Location]) -> DataFrame:
+    """``source_month``, pickup time and pickup zone of one CSV data set per month.
+
+    Columns are found by their header names, and a cell that cannot be read becomes null. Cells may
+    hold quoted line breaks, so each file is read by one task; deliver a large month as many files.
+    """
+
+    def read(month: str, file: Location) -> DataFrame:
+        reader = file.spark.read.options(header=True, escape='"', multiLine=True)
+        cells = reader.csv(file.path, enforceSchema=False)
+        schemas.require_columns(cells, ("tpep_pickup_datetime", "PULocationID"), file.path)
+        zone = F.col("PULocationID")
+        return cells.select(
+            F.lit(month).alias("source_month"),
+            text.clock_time(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
+            F.coalesce(zone.try_cast("bigint"), text.zone_number(zone)).alias("pulocationid"),
+        )
+
+    return reduce(DataFrame.union, map(read, months, months.values()))
+
+
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """One CSV file with ``LocationID``, ``Borough`` and ``Zone``, in the shape of ``zone_lookup``.
 

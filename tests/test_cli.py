@@ -56,6 +56,12 @@ def test_from_raw_trips_to_a_monitored_champion(run, project, tmp_path):
     assert run("lifecycle")["model_version"] == "2"
     assert [files_under(stage.location) for stage in stages] == finished
 
+    run("promote --version 1")
+    reviewed = run("review --start 2025-01-27 --end 2025-01-27")
+    assert (reviewed["champion_version"], reviewed["challenger_version"]) == ("1", "2")
+    assert reviewed["row_count"] == day["demand_rows"] and not reviewed["challenger_better"]
+    assert run("model-info")["model_version"] == "1"
+
 
 def test_from_delivered_csv_files_to_an_exported_custom_run(spark, run, tmp_path):
     (tmp_path / "feed").mkdir()
@@ -83,6 +89,26 @@ def test_from_delivered_csv_files_to_an_exported_custom_run(spark, run, tmp_path
     assert sizes == [24, 30, 240]
 
 
+def test_demand_from_a_folder_of_source_files(run, tmp_path):
+    files = {
+        "zones.csv": 'LocationID,Borough,Zone\n1,Manhattan,"Dock, ""North"""\n',
+        "monthly/2025-02.csv": "fare,PULocationID,tpep_pickup_datetime\n9,1,2025-02-01 08:00:00\n",
+        "monthly/2025-03.csv": "fare,pickup\n",
+        "daily/2025-02-01/a.csv": "tpep_pickup_datetime,PULocationID\n2025-02-01 09:00:00,1\n",
+        "daily/2025-02-02/a.csv": "tpep_pickup_datetime,PULocationID\n2025-02-03 00:00:00,1\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "source" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "source" / name).write_text(content)
+    command = f"file-demand --folder {tmp_path}/source --start 2025-02-01 --end"
+    feeds = run(f"{command} 2025-02-03")
+    assert feeds["monthly"]["counts"] == {"prepared": 3}
+    assert list(feeds["daily"]["statuses"].values()) == ["prepared", "wrong_date", "missing"]
+    assert run(f"{command} 2025-02-01")["daily"]["counts"] == {"skipped": 1}
+    assert "lacks the columns: PULocationID, tpep_pickup_datetime" in run(f"{command} 2025-03-01")
+    assert "monthly/2025-04.csv" in run(f"{command} 2025-04-01")
+
+
 def test_reports_and_streams(spark, run, tmp_path):
     run(f"report --name top_pickup_zones --output {tmp_path}/top --file-format csv")
     assert spark.read.csv(f"{tmp_path}/top", header=True).count() == 10
@@ -92,8 +118,10 @@ def test_reports_and_streams(spark, run, tmp_path):
     closed = run("stream-demand --start 2025-03-31 --end 2025-06-30 --close")
     assert closed["closed_until"] == "2025-07-01T00:00:00"
     run("init --history-start 2025-01-01 --training-cutoff 2025-01-26")
+    assert run("superseded")["paths"] == []
+    assert run("evaluate --from-tables") == run("evaluate --from-tables")
     replaced = run("superseded")["paths"]
-    assert replaced and all(path.startswith(closed["folder"]) for path in replaced)
+    assert replaced and all("/evaluations/" in path for path in replaced)
 
 
 def test_the_commands_in_the_readme_exist():

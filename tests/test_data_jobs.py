@@ -259,6 +259,16 @@ def test_no_step_runs_after_a_failed_validation(spark, project, source, lookup,
     assert project.demand.dates() == project.features.dates() == []
 
 
+def test_a_forced_day_whose_trips_are_gone_ends_the_run(project, source, lookup, zones):
+    ingestion.prepare_replay_source(project, source, lookup, ["2025-01"])
+    ingestion.release_batches(project, [january(5)])
+    thinned = source.where("day(tpep_pickup_datetime) != 5")
+    ingestion.prepare_replay_source(project, thinned, lookup, ["2025-01"])
+    with pytest.raises(errors.InvalidBatch, match="no pickups"):
+        daily.replay_day(project, zones, january(5), force=True)
+    assert project.demand.dates() == []
+
+
 def test_a_snapshot_is_reused_until_it_is_touched(project, source, zones):
     snapshots.TrainingPeriod(january(1), january(9)).save(project.parameters)
     demand.backfill(project, source, zones, january(1), january(10))
@@ -322,6 +332,20 @@ def test_migration(folder, source):
     assert [len(report["datasets"]) for report in reports] == [3, 3]
 
 
+def test_a_tree_is_migrated_at_every_depth(folder, source):
+    paths = ["source/downloads/2025-01.parquet", "features/a/b/c.parquet", "monitoring/log.parquet"]
+    for path in (*paths, "metadata/zones.parquet"):
+        formats.write_new(source, folder / path)
+    before = files_under(folder)
+    assert [each["source_path"] for each in migration.migrate_tree(folder, dry_run=True)] == paths
+    assert files_under(folder) == before
+
+    assert [each["archived"] for each in migration.migrate_tree(folder)] == [False, True, True]
+    assert len(list(Path(folder.path).glob("archive/*/features/a/b/c.parquet"))) == 1
+    assert (folder / "features/a/b").names() == ["c.csv"]
+    assert (folder / "metadata").names() == ["zones.parquet"]
+
+
 def test_migration_stays_inside_its_work_folder(folder, source, tmp_path):
     formats.write_new(source, folder / "outside.parquet")
     (tmp_path / "work").mkdir()

@@ -1,11 +1,14 @@
 """The queries that train a model, judged on held-out rows that SQL derives from the tables."""
 
 from datetime import date
+from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from curbcast.queries import demand, history, monitoring, serving, streams, training
+from tests import odd_tables
 from tests.support import assert_matches_sql, data_dir, sql_result, time
 
 
@@ -75,6 +78,8 @@ def test_experiment_lineage(spark, tables):
     assert (model.run_status, model.validation_start) == ("FINISHED", time("2025-01-22"))
     assert (model.learning_rate, model.seed) == (0.05, 42)
     assert model.total_seconds > model.fit_seconds > 0
+    assert '"training_cutoff": "2025-01-26"' in model.parameters
+    assert model.parameters_sha256 == sha256(model.parameters.encode()).hexdigest()
     assert "model" in model.artifacts and "error_by_zone.csv" in baseline.artifacts
 
 
@@ -143,3 +148,37 @@ def test_monitor_and_retrain(spark, tables):
     assert outcome.baseline_mae == pytest.approx(mae(validation))
     assert outcome.candidate_mae <= 0.8 * outcome.baseline_mae
     assert outcome.registration == "registered"
+
+
+def test_model_evaluation_report(spark, tables, features):
+    report = dict(list(training.model_evaluation_report(spark, tables).toPandas().groupby("section")))
+    validation = sides(features, "2025-01-26")[1]
+    rows = report["row"].merge(validation)
+    assert len(rows) == len(validation) and rows.actual_total.eq(rows.target_trip_count).all()
+    assert rows.mae.mean() <= 0.9 * mae(rows)
+    for section, key in (("zone", "zone_id"), ("hour", "hour_start")):
+        expected = rows.groupby(key).agg({"row_count": "sum", "predicted_total": "sum", "mae": "mean"})
+        assert np.allclose(report[section].sort_values(key)[expected.columns], expected)
+    counts, edges = np.histogram(rows.actual_total - rows.predicted_total, 30)
+    bins = report["bin"].sort_values("bin_no")[["residual_count", "bin_low", "bin_high"]]
+    assert np.allclose(bins.T, [counts, edges[:-1], edges[1:]])
+
+
+def test_review_challenger(spark, tables):
+    stored = from_sql(tables, history.STORED_FEATURES_SQL)
+    holdout = stored[stored.hour_start >= "2025-05-10"]
+    zones = training.review_challenger(spark, tables).toPandas().sort_values("zone_id")
+    assert list(zones.actual_sum) == list(holdout.groupby("zone_id").target_trip_count.sum())
+    errors = zones[["baseline_mae", "champion_mae", "challenger_mae"]]
+    baseline, *models = np.average(errors, axis=0, weights=zones.row_count)
+    assert baseline == pytest.approx(mae(holdout)) and max(models) <= 0.8 * baseline
+    assert zones.challenger_better.eq(zones.challenger_mae < zones.champion_mae).all()
+
+
+@pytest.mark.parametrize("counts", [[], [5] * 170 + [-1] * 200], ids=["no rows", "negative target"])
+def test_a_refused_training_answers_nothing(spark, tmp_path, caplog, counts):
+    writes = [(n, time("2025-04-01"), time("2025-04-01", n), 1, c) for n, c in enumerate(counts)]
+    odd_tables.write_table("stored_demand", writes, tmp_path / "stored_demand.parquet")
+    for query in (serving.score_requests, streams.stream_score_requests, training.review_challenger):
+        assert query(spark, str(tmp_path)).collect() == []
+    assert caplog.text.count("training was refused") == 3
