@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Repeated links do no harm. Links of a node with itself or with null are ignored.
     """
-    links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))
+    links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     cores = links.sparkSession.sparkContext.defaultParallelism
     parts = max(cores, math.ceil(links.count() / LINKS_PER_PART))
     state = links.mapInArrow(partial(_shorten_batches, parts=parts), _ROUND)

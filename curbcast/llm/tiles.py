@@ -68,7 +68,8 @@ def _block(count: str) -> Column:
 def _compare(rows: DataFrame, values: DataFrame, matcher: Matcher, across_only: bool) -> DataFrame:
     rows = rows.select("group", "id", "blocks", "side", "tiles").join(values, "id")
     tiled = rows.withColumn("tile", F.explode("tiles")).drop("tiles")
-    ordered = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile")
+    # Links lead to a tile's smallest ids, so those of overlapping groups mostly coincide.
+    ordered = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", "id")
     return ordered.mapInArrow(partial(_link, matcher=matcher, across_only=across_only), _FOUND)
 
 
