@@ -7,8 +7,10 @@
    is verified in double precision, and a link counts in the first shard that holds both ends.
 4. Recall is audited against brute force, and the search is repeated more widely if it falls short.
 
-A shard that no clustering can divide, such as a crowd of near copies, is cut into blocks that are
-all searched. Tasks return counts and a spanning forest, never the pairs.
+A shard that no clustering can divide is cut into blocks, which are searched against each other.
+Only a crowd is spared that: more than a block of vectors within half the threshold angle of one
+centre. By the triangle inequality they are all linked, so they cost linear time however many they
+are. Tasks return counts and a spanning forest, never the pairs.
 """
 
 import math
@@ -57,6 +59,11 @@ class GraphParams:
         if min(self.overlap, self.shard_rows, self.degree, self.beam) < 1 or self.fanout < 2:
             raise ValueError("sizes must be positive, and the fanout at least 2")
 
+    @property
+    def block_rows(self) -> int:
+        """The size from which a shard is cut into blocks."""
+        return 2 * self.shard_rows
+
 
 def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams()) -> DataFrame:
     """``vec_id, n_links, component_id, kept, audited_recall`` for each row of ``embeddings``.
@@ -84,7 +91,8 @@ def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams())
     points = materialize(points.withColumn("id", F.monotonically_increasing_id()))
 
     for _ in range(_ATTEMPTS):
-        found = materialize(_search(_indexed_shards(points, params), params))
+        shards, within_crowds = _split_off_crowds(_shards(points, params), params)
+        found = materialize(_search(_indexed(shards, points, params), params).union(within_crowds))
         totals = found.groupBy("id").agg(F.sum("links").alias("links"))
         recall = _audit(points, totals, params)
         if recall >= params.min_recall:
@@ -111,39 +119,76 @@ def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams())
     )
 
 
-def _indexed_shards(points: DataFrame, params: GraphParams) -> DataFrame:
-    """One row per vector and shard, with the vector's shards and its united neighbours."""
+def _shards(points: DataFrame, params: GraphParams) -> DataFrame:
+    """One row per vector and ``cell`` of its space. ``crowd`` is the vector's nearest cell if it
+    lies within half the threshold angle of that cell's centre."""
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     leaves = max(largest * params.overlap / params.shard_rows, 1)
-    rows = points.drop("key", "salts").withColumn("cell", F.lit(0).cast("bigint"))
+    rows = points.drop("key", "salts").selectExpr("*", "0L AS cell", "bigint(NULL) AS crowd")
+    nearest_first = Window.partitionBy("id").orderBy(F.desc("closeness"), "cell")
+    best = {"rank": F.row_number().over(nearest_first), "crowd": F.first("crowd").over(nearest_first)}
     for level in range(math.ceil(math.log(leaves, params.fanout))):
-        rows = materialize(_divide(rows, params, growth=1 if level else params.overlap))
-
-    def adjacency(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("first_id", "ascending"), ("id", "ascending")])
-        vectors = _unit_vectors(shard).astype(np.float32)
+        rows = _divide(rows, params, growth=1 if level else params.overlap)
+        if level:
+            rows = rows.withColumns(best).where(F.col("rank") <= params.overlap)
+        rows = materialize(rows.drop("rank", "closeness"))
+    return rows
+
+
+def _split_off_crowds(rows: DataFrame, params: GraphParams) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``crowd`` kept only where it is larger than a block, and the links within those
+    crowds in the form that ``_search`` returns."""
+    crowds = rows.where("crowd = cell").groupBy("space", "crowd")
+    total, first = F.sum("copies").alias("total"), F.min("first_id").alias("first")
+    crowds = crowds.agg(F.count("*").alias("size"), total, first, used_salts("id"))
+    large = crowds.where(F.col("size") > params.block_rows).drop("size")
+    rows = join_groups(rows, large, ["space", "crowd"], "id", "left")
+    rows = rows.withColumn("crowd", F.when(F.isnotnull("total"), F.col("crowd")))
+    links = rows.where("crowd = cell").selectExpr("id", "total - copies", "first_id", "first")
+    return rows.drop("total", "first"), links
+
+
+def _indexed(shards: DataFrame, points: DataFrame, params: GraphParams) -> DataFrame:
+    """One row per vector and shard, with all the vector's ``cells`` and its united neighbours."""
+    place = ["cell", "crowd", "block", "others"]
+
+    def adjacency(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("first_id", "ascending"), ("id", "ascending")])
+        vectors = _unit_vectors(block).astype(np.float32)
         graph = proximity_graph.build(vectors, params.degree, params.beam, params.alpha)
-        ids = shard["id"].to_numpy()
+        ids = block["id"].to_numpy()
         neighbours = pa.array([ids[each[each >= 0]] for each in graph], pa.list_(pa.int64()))
-        return shard.select(["id", "cell"]).append_column("neighbours", neighbours)
+        return block.select(["id", *place]).append_column("neighbours", neighbours)
 
-    rows = _in_blocks(rows, 2 * params.shard_rows).where("size > 1")
-    lists = rows.groupBy("space", "cell", "block").applyInArrow(
-        adjacency, "id bigint, cell bigint, neighbours array<bigint>"
-    )
-    united = lists.groupBy("id").agg(
-        F.collect_list("cell").alias("cells"),
+    schema = "".join(f"{name} bigint, " for name in ("id", *place)) + "neighbours array<bigint>"
+    blocks = _in_blocks(shards, params.block_rows).groupBy("space", "cell", "block")
+    lists = blocks.applyInArrow(adjacency, schema).groupBy("id")
+    united = lists.agg(
+        F.collect_list(F.struct(*place)).alias("places"),
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
     )
-    return rows.join(united, "id")
+    rows = points.drop("key", "salts").join(united, "id").withColumn("cells", F.col("places.cell"))
+    return rows.select("*", F.inline("places")).drop("places")
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Add the ``size`` of each row's cell, its number of ``blocks``, and the row's ``block``."""
-    sizes = rows.groupBy("space", "cell").agg(F.count("*").alias("size"), used_salts("id"))
-    blocks = F.ceil(F.col("size") / block_rows)
-    rows = join_groups(rows, sizes, ["space", "cell"], "id")
-    return rows.withColumns({"blocks": blocks, "block": _draw(blocks)})
+    """Add each row's ``block`` in its shard, and how many of the first blocks, ``others``, it must
+    meet. The shard's largest crowd fills the last blocks, which need not meet each other."""
+    shard, in_crowd = ["space", "cell"], F.when(F.isnotnull("crowd"), F.col("size"))
+    sizes = rows.groupBy(*shard, "crowd").agg(F.count("*").alias("size"), used_salts("id"))
+    sizes = sizes.groupBy(shard).agg(
+        F.sum("size").alias("size"),
+        F.max_by("crowd", in_crowd).alias("main_crowd"),
+        F.coalesce(F.max(in_crowd), F.lit(0)).alias("crowd_size"),
+        F.bit_or("salts").alias("salts"),
+    )
+    loose, packed = (F.ceil(F.expr(n) / block_rows) for n in ("size - crowd_size", "crowd_size"))
+    is_packed = F.col("crowd") == F.col("main_crowd")
+    places = {
+        "block": F.when(is_packed, loose + _draw(packed)).otherwise(_draw(loose)),
+        "others": F.when(is_packed, loose).otherwise(loose + packed),
+    }
+    return join_groups(rows, sizes, shard, "id").withColumns(places).where("size > 1 AND others > 0")
 
 
 def _draw(count: Column) -> Column:
@@ -152,15 +197,20 @@ def _draw(count: Column) -> Column:
 
 def _divide(rows: DataFrame, params: GraphParams, growth: int) -> DataFrame:
     """Split every cell by k-means, and move each vector to its nearest of the new cells."""
-    columns = rows.drop("cell").schema
-    schema = rows.drop("cell").selectExpr("*", "0L AS cell", "0D AS closeness").schema.simpleString()
+    columns = rows.drop("cell", "crowd").schema
+    schema = rows.withColumn("closeness", F.lit(0.0)).schema.simpleString()
+    crowd_radius = math.sqrt((1 + params.threshold) / 2) + 1e-9
     centres = F.least(F.ceil(F.col("size") * growth / params.shard_rows), F.lit(params.fanout))
     centres = F.when(F.col("size") > params.shard_rows, centres).otherwise(1)
-    rows = _in_blocks(rows, _ROWS_PER_ASSIGNMENT).withColumn("centres", centres)
+    sizes = rows.groupBy("space", "cell").agg(F.count("*").alias("size"), used_salts("id"))
+    blocks = F.ceil(F.col("size") / _ROWS_PER_ASSIGNMENT)
+    rows = join_groups(rows, sizes, ["space", "cell"], "id")
+    rows = rows.withColumns({"centres": centres, "blocks": blocks, "block": _draw(blocks)})
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("first_id", "ascending"), ("id", "ascending")])
-        fitted = proximity_graph.cluster_centres(_unit_vectors(sample), sample["centres"][0].as_py())
+        count = sample["centres"][0].as_py()
+        fitted = proximity_graph.cluster_centres(_unit_vectors(sample), count)
         cell = sample.select(["space", "cell", "blocks"]).slice(0, 1)
         return cell.append_column("fitted", pa.array([fitted.ravel()]))
 
@@ -173,7 +223,10 @@ def _divide(rows: DataFrame, params: GraphParams, growth: int) -> DataFrame:
         nearest = np.argsort(-closeness, axis=1, kind="stable")[:, : params.overlap]
         source = np.arange(len(block)).repeat(nearest.shape[1])
         cell = mix(block["cell"].to_numpy() + 1).view(np.int64)[source] + nearest.ravel()
+        home = cell[:: nearest.shape[1]][source]
+        crowd = pa.array(home, mask=closeness.max(axis=1)[source] < crowd_radius)
         moved = block.select(columns.names).take(source).append_column("cell", pa.array(cell))
+        moved = moved.append_column("crowd", crowd)
         return moved.append_column("closeness", pa.array(closeness[source, nearest.ravel()]))
 
     sample = rows.where(_draw(F.col("size")) < F.col("centres") * _SAMPLE_PER_CENTRE)
@@ -183,10 +236,7 @@ def _divide(rows: DataFrame, params: GraphParams, growth: int) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     models = materialize(models).withColumn("block", every_block)
     keys = ("space", "cell", "block")
-    moved = rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(assign, schema)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("closeness"), "cell"))
-    nearest = moved.withColumn("rank", rank).where(F.col("rank") <= params.overlap)
-    return nearest.drop("rank", "closeness")
+    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(assign, schema)
 
 
 def _search(rows: DataFrame, params: GraphParams) -> DataFrame:
@@ -204,7 +254,7 @@ def _search(rows: DataFrame, params: GraphParams) -> DataFrame:
             found = proximity_graph.range_search(vectors[asked], edges, queries, least, params.beam)
             for query, hits in zip(asking, found):
                 is_linked[query, asked[hits]] = unit[asked[hits]] @ unit[query] >= params.threshold
-        is_linked = (is_linked | is_linked.T) & ~_met_earlier(tile)
+        is_linked = (is_linked | is_linked.T) & ~_counted_elsewhere(tile)
         np.fill_diagonal(is_linked, False)
         a, b = np.nonzero(is_linked)
         links = np.bincount(a, tile["copies"].to_numpy()[b], len(tile)).astype(np.int64)
@@ -212,7 +262,7 @@ def _search(rows: DataFrame, params: GraphParams) -> DataFrame:
         result = pa.table({"id": tile["id"], "links": links, "a": tile["first_id"], "b": roots})
         return result.filter(links > 0)
 
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
     pair = {"asking": F.least("block", "other"), "asked": F.greatest("block", "other")}
     tiles = rows.withColumns(pair).groupBy("space", "cell", "asking", "asked")
     return tiles.applyInArrow(search, "id bigint, links bigint, a bigint, b bigint")
@@ -227,14 +277,16 @@ def _edges_within(block: pa.Table) -> np.ndarray:
     return edges[:, :-1]
 
 
-def _met_earlier(tile: pa.Table) -> np.ndarray:
-    """Which pairs of rows also share a shard with a smaller number than this one."""
+def _counted_elsewhere(tile: pa.Table) -> np.ndarray:
+    """Which pairs of rows are counted elsewhere: in their crowd, or in a shard with a smaller
+    number than this one."""
     lists = tile["cells"].combine_chunks()
     cells, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     member = np.zeros((len(tile), len(cells)), np.float32)
     member[lists.value_parent_indices().to_numpy(), column] = 1
     earlier = member[:, cells < tile["cell"][0].as_py()]
-    return earlier @ earlier.T > 0
+    crowd = tile["crowd"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    return (earlier @ earlier.T > 0) | (crowd[:, None] == crowd) & (crowd >= 0)
 
 
 def _audit(points: DataFrame, totals: DataFrame, params: GraphParams) -> float:

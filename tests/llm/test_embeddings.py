@@ -17,17 +17,18 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def cloud(singles, crowd):
+def cloud(singles, crowd, spread=0.1):
     """Scattered vectors, partners on either side of the threshold, a crowd, and exact copies."""
     random = np.random.default_rng(1)
     base = random.normal(size=(singles, 32))
     partners = base[: singles // 3] + 0.38 * random.normal(size=(singles // 3, 32))
-    near = base[-1] + 0.1 * random.normal(size=(crowd, 32))
+    near = base[-1] + spread * random.normal(size=(crowd, 32))
     return random.permutation(np.vstack([base, partners, near, near[:20], base[:20]])).astype("f4")
 
 
-def test_shards_and_blocks_find_nearly_all_links_and_no_false_one(spark):
-    vectors = cloud(singles=900, crowd=500)
+@pytest.mark.parametrize("spread", [0.1, 0.19], ids=["tight crowd", "frayed crowd"])
+def test_shards_and_blocks_find_nearly_all_links_and_no_false_one(spark, spread):
+    vectors = cloud(singles=900, crowd=500, spread=spread)
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     exact = unit(vectors.astype(float))
     linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
@@ -44,6 +45,20 @@ def test_shards_and_blocks_find_nearly_all_links_and_no_false_one(spark):
     assert (found == list(component.values())).mean() >= 0.99 and recall[0] >= 0.95
 
 
+def test_a_crowd_of_near_copies_is_not_searched_against_itself(spark, monkeypatch):
+    search, tile_rows = embeddings._search, []
+
+    def counting(rows, params):
+        tile_rows.append(rows.groupBy().sum("others").first()[0])
+        return search(rows, params)
+
+    monkeypatch.setattr(embeddings, "_search", counting)
+    rows = [(n, vector, 1) for n, vector in enumerate(cloud(singles=300, crowd=3000).tolist())]
+    result = embeddings.near_duplicates(frame(spark, VECTORS, rows), GraphParams(shard_rows=64))
+    assert result.where("n_links = 3020").count() == 3021
+    assert tile_rows[0] < 6 * len(rows)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
