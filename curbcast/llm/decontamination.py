@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.joins import broadcast_if_small, every_salt, join_groups
+from curbcast.llm.joins import broadcast_if_small, every_salt, join_groups, likely_among
 from curbcast.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -106,12 +106,14 @@ def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> Data
         F.sort_array(_shingles(params, F.xxhash64)).alias("hashes"),
     )
     items = materialize(items).where(F.size("shingles") > 0)
-    candidates = _candidates(docs, items, params)
+    candidates = materialize(_candidates(docs, items, params))
 
     by_item = items.select("item", "shingles", every_salt())
     suspected = join_groups(candidates, by_item, ["item"], "suspect").groupBy("suspect")
     suspected = suspected.agg(F.collect_list(F.struct("item.item_id", "shingles")).alias("items"))
-    paired = docs.join(broadcast_if_small(suspected), _identity() == F.col("suspect"))
+    wanted = broadcast_if_small(candidates.select("suspect").distinct())
+    texts = docs.select(_identity().alias("suspect"), "text").join(wanted, "suspect", "semi")
+    paired = texts.join(suspected, "suspect")
 
     def verified(item: Column, held: Column) -> Column:
         share = F.size(F.array_intersect(held, item.shingles)) / F.size(item.shingles)
@@ -140,7 +142,8 @@ def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) ->
     sketches = F.inline(F.array(F.struct(_identity().alias("suspect"), sketch.alias("sketch"))))
     probes = docs.select(sketches).select("suspect", F.explode("sketch").alias("hash"))
     index = index.select("hash", "item", every_salt())
-    return join_groups(probes, index, ["hash"], "suspect").select("suspect", "item").distinct()
+    met = join_groups(likely_among(probes, index, "hash"), index, ["hash"], "suspect")
+    return met.select("suspect", "item").distinct()
 
 
 def _shingles(params: ContainmentParams, combine: Callable, distinct: bool = True) -> Column:

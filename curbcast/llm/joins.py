@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from curbcast.session import materialize
 MAX_BROADCAST_BYTES = 16 << 20
 _SALTS = 64
 _FIELD_BYTES = 16
+_FILTER_WORDS = 1 << 19
 
 
 def used_salts(spread_by: str) -> Column:
@@ -34,8 +36,8 @@ def join_groups(
     groups, is_small = _measured(groups)
     if is_small:
         return rows.join(F.broadcast(groups.drop("salts")), list(keys), how)
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    used = F.filter(every_salt, lambda salt: F.bit_get("salts", salt) == 1)
+    numbers = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = F.filter(numbers, lambda salt: F.bit_get("salts", salt) == 1)
     salted = groups.withColumn("salts", F.explode(used))
     spread = rows.withColumn("salts", _salt(spread_by))
     return spread.join(salted, [*keys, "salts"], how).drop("salts")
@@ -47,6 +49,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small else frame
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All rows whose 64-bit hash in ``column`` is among those of ``keys``, and a few others.
+
+    The keys are broadcast as a Bloom filter of fixed size, so a later exact join has little left to
+    shuffle. Up to two million keys, about one in a hundred other rows passes.
+    """
+    value, one = F.col(column), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(value, 18), F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.shiftright(value, shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def _salt(spread_by: str) -> Column:
     return F.pmod(F.hash(spread_by), F.lit(_SALTS))
 
