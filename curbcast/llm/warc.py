@@ -100,7 +100,8 @@ def write_archive(
     records = join_groups(pages, repeated, ["digest"], "page_id", "left")
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_bundles, folder=folder, date=date, layout=layout)
+    bundles = Location(pages.sparkSession, f"{folder}/bundles").resolved()
+    write = partial(_write_bundles, folder=bundles, date=date, layout=layout)
     records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
 
 
@@ -118,14 +119,15 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     run = F.floor(F.col("frame") / _FRAMES_PER_READ)
     places = entries.select("bundle", "frame", "offset", "length").repartition("bundle", run)
     places = places.sortWithinPartitions("bundle", "frame", "offset")
-    return places.mapInArrow(partial(_read_places, folder=folder), from_arrow_schema(RECORDS))
+    bundles = Location(entries.sparkSession, f"{folder}/bundles").resolved()
+    return places.mapInArrow(partial(_read_places, folder=bundles), from_arrow_schema(RECORDS))
 
 
-def _bundle_folder(folder: str) -> tuple[FileSystem, str]:
-    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", f"{folder}/bundles")
-    if local:
-        return LocalFileSystem(), local[1]
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", f"{folder}/bundles"))
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a folder, and the folder's path in it."""
+    if folder.startswith("/"):
+        return LocalFileSystem(), folder
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
 
 def _record_id(page_id: int | None, url: str, digest: str) -> str:
@@ -212,7 +214,7 @@ def _write_bundles(
     )
     waiting = _pack_frames(records, layout.frame_bytes)
     compressor = zstandard.ZstdCompressor(level=layout.level, write_checksum=True)
-    system, path = _bundle_folder(folder)
+    system, path = _file_system(folder)
     for opening in waiting:
         name, frames = f"{uuid.uuid4().hex}.warc.zst", []
         system.create_dir(path)
@@ -229,7 +231,7 @@ def _write_bundles(
 
 
 def _read_places(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, path = _bundle_folder(folder)
+    system, path = _file_system(folder)
     places = chain.from_iterable(batch.to_pylist() for batch in batches)
     for bundle, in_bundle in groupby(places, itemgetter("bundle")):
         with system.open_input_file(f"{path}/{bundle}") as file:
