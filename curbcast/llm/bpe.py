@@ -36,6 +36,9 @@ from curbcast.llm.words import split_before_spaces
 
 BLOCK_BYTES = 32 << 20
 
+# Letters, digits, marks and white space on either side of a space.
+_PROBE = "Of the 12 34 it 's . . . a  b, \n c\n\n d é ! 5 "
+
 
 @dataclass(frozen=True)
 class BpeTokenizer:
@@ -71,7 +74,11 @@ class BpeTokenizer:
             symbol_ids[:, ord(letter)] = ids[letter], ids[letter + suffix]
         rules = {name: config[name] for name in ("normalizer", "pre_tokenizer", "decoder")}
         rules["model"] = {"type": "BPE", "vocab": {}, "merges": []}
-        return cls(tokens, merges, symbol_ids, added, json.dumps(rules))
+        tokenizer = cls(tokens, merges, symbol_ids, added, json.dumps(rules))
+        probe = pa.array([_PROBE])
+        if tokenizer.encode_each(probe) != next(_encode_batch(probe, tokenizer)):
+            raise ValueError("the tokenizer's text rules look across spaces")
+        return tokenizer
 
     def encode_each(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text, through one pair index over all their words."""

@@ -73,6 +73,9 @@ def test_a_tokenizer_that_cannot_be_reproduced_is_refused():
     for change in ({"dropout": 0.1}, {"merges": config["model"]["merges"][::-1]}):
         with pytest.raises(ValueError):
             bpe.BpeTokenizer.from_json(json.dumps(config | {"model": config["model"] | change}))
+    joining = {"type": "Replace", "pattern": {"Regex": r"\w \w"}, "content": "_"}
+    with pytest.raises(ValueError, match="across spaces"):
+        bpe.BpeTokenizer.from_json(json.dumps(config | {"normalizer": joining}))
 
 
 @pytest.mark.parametrize("sizes", [(), (20, 3)], ids=["default chunks", "tiny chunks that widen"])
