@@ -143,6 +143,9 @@ class _Page(HTMLParser):
             return
         _, path, number, is_unread = self.open[-1]
         classes, words, is_hidden = _read_attributes(dict(attrs)) if attrs else ("", set(), False)
+        if tag in _HEADINGS or self.open_tags["code"] or self.open_tags["pre"]:
+            # Their names come from the heading's own words or from syntax colouring.
+            words = set()
         if tag in _BLOCKS:
             path = self._step(path, tag, classes, words)
             self.elements += 1
@@ -220,7 +223,7 @@ def _readable_blocks(page: _Page) -> list[_Block]:
     """The blocks outside furniture and lists of links.
 
     A form or a suspicious name does not count against an element that wraps the page's title and
-    most of its text.
+    most of its text, nor does a form that wraps nearly all of it.
     """
     own, shown, titled = Counter(), Counter(), set()
     for block in page.blocks:
@@ -233,7 +236,8 @@ def _readable_blocks(page: _Page) -> list[_Block]:
             titled.add(path.parent)
     furniture = set()
     for path in page.paths:
-        is_wrapper = path in titled and 2 * below[path] > below[page.paths[0]]
+        share = below[path] / max(below[page.paths[0]], 1)
+        is_wrapper = path in titled and share > 0.5 or path.tag == "form" and share > 0.9
         if path.parent in furniture or path.is_furniture or path.is_suspect and not is_wrapper:
             furniture.add(path)
     furniture.update(path for path in shown if 3 * own[path] < shown[path] and path.tag != "h1")

@@ -39,6 +39,11 @@ def test_references_white_space_and_inline_markup():
     assert extract(page) == "Fish & chips! unbroken line, linked <p> Next."
 
 
+def test_names_that_only_look_like_furniture():
+    page = f"<h2 id=side-effects>Effects</h2><p>{FIRST}<pre>x <i class=comment># y</i></pre>"
+    assert extract(f"<form>{page}</form>") == f"Effects {FIRST} x # y"
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(strategies.lists(strategies.sampled_from("<p> </p> <div </div> <a> <![ <!-- & x > <li>".split())))
 def test_broken_markup_never_fails(pieces):
