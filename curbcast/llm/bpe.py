@@ -1,9 +1,10 @@
 """Byte-pair encoding with an index of pair occurrences, and decoding.
 
-A task cuts a block of texts into words and lays the distinct ones out as one linked list of symbols.
-An index maps each mergeable pair, by its rank, to all its positions. The active ranks are applied in
-ascending order, each at all its positions at once, and only the pairs next to a merge are indexed
-anew. The cost thus follows the distinct words and the merges in use, not the length of the corpus.
+A task cuts a block of texts into words and lays the distinct ones out as one linked list of
+symbols. An index maps each mergeable pair, by its rank, to all its positions. The active ranks are
+applied in ascending order, each at all its positions at once, and only the pairs next to a merge
+are indexed anew. The cost thus follows the distinct words and the merges in use, not the length of
+the corpus.
 
 Tokenizers are byte-level BPE models in the JSON format of the ``tokenizers`` library, whose
 normaliser and word splitter are used so that their Unicode rules hold exactly.

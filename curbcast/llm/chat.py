@@ -1,9 +1,9 @@
 """Conversations as training text with a loss mask, built from Spark expressions only.
 
 A conversation reads ``<s>[SYS]...[/SYS][INST]...[/INST][ANSWER]...</s>``. Any other role is written
-as ``[ROLE]name[SAYS]...[/ROLE]``. Adjacent turns of one role share a block, separated by ``[MORE]``.
-Inside texts, backslashes are doubled and a control string gets a backslash after its first
-character. So no text can pass for a marker, and ``read_turns`` recovers every turn exactly.
+as ``[ROLE]name[SAYS]...[/ROLE]``. Adjacent turns of one role share a block, separated by
+``[MORE]``. Inside texts, backslashes are doubled and a control string gets a backslash after its
+first character. So no text can pass for a marker, and ``read_turns`` recovers every turn exactly.
 """
 
 import re
@@ -30,9 +30,9 @@ _LAYOUT = "struct<length: int, spans: array<struct<start: int, length: int>>>"
 def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """``conv_id, part, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
-    ``loss_spans`` holds the zero-based start and the length, in code points, of each assistant text.
-    A conversation is one row unless its turn numbers pass ``turns_per_part``. It then continues in
-    further self-contained parts, so that no task gathers an endless conversation.
+    ``loss_spans`` holds the zero-based start and the length, in code points, of each assistant
+    text. A conversation is one row unless its turn numbers pass ``turns_per_part``. It then
+    continues in further self-contained parts, so that no task gathers an endless conversation.
 
     A null role or text counts as empty. Turns without a number form a last part, numbered null, and
     ties are ordered by role and text. Repeated rows are all kept, rows without a ``conv_id`` form

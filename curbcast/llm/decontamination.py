@@ -121,7 +121,8 @@ def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> Data
 
     shingles = _shingles(params, lambda *words: F.concat_ws(" ", *words), distinct=False)
     shares = _once(shingles, lambda held: F.transform("items", lambda item: verified(item, held)))
-    return paired.select("suspect", F.inline(shares)).where(F.col("containment") >= params.threshold)
+    measured = paired.select("suspect", F.inline(shares))
+    return measured.where(F.col("containment") >= params.threshold)
 
 
 def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:

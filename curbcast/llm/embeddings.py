@@ -126,7 +126,9 @@ def _shards(points: DataFrame, params: GraphParams) -> DataFrame:
     leaves = max(largest * params.overlap / params.shard_rows, 1)
     rows = points.drop("key", "salts").selectExpr("*", "0L AS cell", "bigint(NULL) AS crowd")
     nearest_first = Window.partitionBy("id").orderBy(F.desc("closeness"), "cell")
-    best = {"rank": F.row_number().over(nearest_first), "crowd": F.first("crowd").over(nearest_first)}
+    best = {
+        "rank": F.row_number().over(nearest_first), "crowd": F.first("crowd").over(nearest_first)
+    }
     for level in range(math.ceil(math.log(leaves, params.fanout))):
         rows = _divide(rows, params, growth=1 if level else params.overlap)
         if level:
@@ -188,7 +190,9 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
         "block": F.when(is_packed, loose + _draw(packed)).otherwise(_draw(loose)),
         "others": F.when(is_packed, loose).otherwise(loose + packed),
     }
-    return join_groups(rows, sizes, shard, "id").withColumns(places).where("size > 1 AND others > 0")
+    return join_groups(rows, sizes, shard, "id").withColumns(places).where(
+        "size > 1 AND others > 0"
+    )
 
 
 def _draw(count: Column) -> Column:
@@ -307,7 +311,9 @@ def _true_links(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for space in queries["space"].filter(pc.is_in(queries["space"], batch["space"])).unique():
-            asking, rows = (each.filter(pc.equal(each["space"], space)) for each in (queries, batch))
+            asking, rows = (
+                each.filter(pc.equal(each["space"], space)) for each in (queries, batch)
+            )
             ids, vectors, links = asking["id"].to_numpy(), _unit_vectors(asking), 0
             for start in range(0, len(rows), _AUDIT_BLOCK_ROWS):
                 block = rows.slice(start, _AUDIT_BLOCK_ROWS)

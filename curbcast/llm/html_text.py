@@ -44,18 +44,18 @@ _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"),
 # Words of a class, id or role that announce furniture.
 _FURNITURE_WORDS = set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead banner footer contentinfo copyright legal sidebar side aside complementary widget
-    related recommended teaser trending ad ads adsbygoogle advert adverts advertisement advertising
-    sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal overlay dialog
-    newsletter subscribe signup login search share sharing social comment comments reply replies
-    respond discussion""".split()
+    header masthead banner footer contentinfo copyright legal sidebar side aside complementary
+    widget related recommended teaser trending ad ads adsbygoogle advert adverts advertisement
+    advertising sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal overlay
+    dialog newsletter subscribe signup login search share sharing social comment comments reply
+    replies respond discussion""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、！？"
 
-# What a ratio keeps when it is smoothed across a box, and gains inside an article or after its title.
+# What a ratio keeps when it is smoothed across a box, and gains in an article or after its title.
 _BOX_DECAY, _ARTICLE_BONUS, _LEAD_BONUS = 0.3, 4.0, 3.0
 _OPEN_ELEMENTS_SEARCHED = 64
 

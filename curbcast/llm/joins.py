@@ -58,7 +58,9 @@ def likely_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     value, one = F.col(column), F.lit(1).cast("bigint")
     word = F.pmod(F.shiftright(value, 18), F.lit(_FILTER_WORDS))
     places = (F.pmod(F.shiftright(value, shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places]
+    )
     words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
     return rows.join(F.broadcast(words), passes, "semi")

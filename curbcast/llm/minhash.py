@@ -2,12 +2,12 @@
 
 A signature has one 8-bit symbol per MinHash permutation, and two signatures differ in a share of
 about ``1 - Jaccard`` of their symbols. It is split into chunks. By the pigeonhole principle, two
-signatures that differ in fewer than ``chunks * (chunk_errors + 1)`` symbols have a chunk with at most
-``chunk_errors`` differences. Each chunk is therefore indexed once for every choice of that many
-symbols to ignore, and every pair within the distance is certain to share an index key.
+signatures that differ in fewer than ``chunks * (chunk_errors + 1)`` symbols have a chunk with at
+most ``chunk_errors`` differences. Each chunk is therefore indexed once for every choice of that
+many symbols to ignore, and every pair within the distance is certain to share an index key.
 
-Documents connected by such pairs form candidate groups, inside which links are confirmed on the full
-shingle sets. Equal sets are collapsed first, and no step lists the pairs of a group.
+Documents connected by such pairs form candidate groups, inside which links are confirmed on the
+full shingle sets. Equal sets are collapsed first, and no step lists the pairs of a group.
 """
 
 from collections.abc import Callable
@@ -104,7 +104,9 @@ def _classified(docs: DataFrame, params: MinHashParams) -> DataFrame:
     originals = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"), used_salts("doc_id"))
+        .agg(
+            F.min("doc_id").alias("id"), F.min("signature").alias("signature"), used_salts("doc_id")
+        )
         .where("id IS NOT NULL")
     )
     signatures = originals.select("id", "signature")
@@ -149,7 +151,9 @@ def _shared_buckets(signatures: DataFrame, params: MinHashParams) -> DataFrame:
     members = F.bit_xor(F.xxhash64("leader", "mark")).over(bucket).alias("members")
     index = shards.applyInArrow(leaders, "key bigint, leader bigint, others bigint, mark bigint")
     shared = index.select("key", "leader", size, members).where("size > 1")
-    shared = materialize(shared.selectExpr("key", "leader", "size", "xxhash64(members, size) AS group"))
+    shared = materialize(
+        shared.selectExpr("key", "leader", "size", "xxhash64(members, size) AS group")
+    )
     led = shards.applyInArrow(followers, "key bigint, leader bigint, id bigint")
     led = led.join(shared, ["key", "leader"]).select("group", "id", "size")
     return led.union(shared.select("group", "leader", "size")).distinct()
@@ -197,7 +201,8 @@ def _sorted_index(rows: pa.Table, params: MinHashParams) -> tuple[np.ndarray, ..
     masks = np.array([sum(0xFF << 8 * place for place in places) for places in compared], np.uint64)
     index_of = mix(np.arange(params.chunks * len(masks))).reshape(params.chunks, len(masks))
     rows = rows.sort_by("id")
-    symbols = text_bytes(rows["signature"].combine_chunks())[0].reshape(len(rows), params.chunks, -1)
+    symbols, _ = text_bytes(rows["signature"].combine_chunks())
+    symbols = symbols.reshape(len(rows), params.chunks, params.chunk_symbols)
     chunks = (symbols << 8 * np.arange(params.chunk_symbols, dtype=np.uint64)).sum(2, keepdims=True)
     keys = ((chunks & masks) ^ index_of).view(np.int64).ravel()
     order = np.argsort(keys, kind="stable")

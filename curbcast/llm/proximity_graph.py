@@ -90,9 +90,9 @@ def range_search(
 ) -> np.ndarray:
     """Which nodes each query finds with a similarity of at least ``least``.
 
-    ``edges`` is the graph as a boolean matrix. After the greedy search, every node found in range is
-    expanded in turn, so the result may be far larger than the beam. Without ``queries`` the nodes
-    search for each other, and each also starts from its own place.
+    ``edges`` is the graph as a boolean matrix. After the greedy search, every node found in range
+    is expanded in turn, so the result may be far larger than the beam. Without ``queries`` the
+    nodes search for each other, and each also starts from its own place.
     """
     own = queries is None
     queries = vectors if own else queries

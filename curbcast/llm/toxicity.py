@@ -2,12 +2,14 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary texts. Every window of a
 text is compressed with both, and its gain is how many bytes shorter the toxic dictionary makes it.
-A calibrated threshold decides which gains count, and a logistic curve turns them into a probability.
+A calibrated threshold decides which gains count, and a logistic curve turns them into a
+probability.
 
 A few insults among hundreds of words save only a few bytes, so two sources of noise are removed.
-Text is compressed as fixed-width codes of each word and its stem, which cannot match by a chance run
-of letters. And the dictionaries are trained against each other: both hold the common words, and each
-holds the terms that are significantly typical of its class, but not those that it met by chance.
+Text is compressed as fixed-width codes of each word and its stem, which cannot match by a chance
+run of letters. And the dictionaries are trained against each other: both hold the common words, and
+each holds the terms that are significantly typical of its class, but not those that it met by
+chance.
 """
 
 from collections.abc import Iterator
@@ -97,7 +99,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> Toxic
 
     terms, counts = _candidate_terms(examples, sizes.sum(axis=0))
     others = ~np.eye(_FOLDS, dtype=bool)
-    unseen = [_train(terms, counts[:, rest].sum(axis=1), sizes[rest].sum(axis=0)) for rest in others]
+    unseen = [
+        _train(terms, counts[:, rest].sum(axis=1), sizes[rest].sum(axis=0)) for rest in others
+    ]
     threshold, coefficients = _calibrate(examples, unseen)
     dictionaries = _train(terms, counts.sum(axis=1), sizes.sum(axis=0))
     return ToxicityModel(dictionaries, threshold, coefficients)
@@ -115,7 +119,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = DEFAULT_CU
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of two 64-bit codes for each word, of its stem and of itself, and the texts' offsets."""
+    """Two 64-bit codes for each word, of its stem and of itself, and the texts' offsets."""
     tokens = split_words(texts)
     letters = pc.replace_substring_regex(tokens.distinct, r"[^\pL\pM\pN]+", " ")
     words = split_words(pc.utf8_lower(letters))

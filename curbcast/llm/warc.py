@@ -59,6 +59,9 @@ RECORDS = pa.schema(
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _END_OF_HEADERS = b"\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _FRAMES_PER_READ = 8
 
 
@@ -138,8 +141,7 @@ def _serialize(page: dict, date: str) -> tuple[dict, bytes]:
     """A page's first columns of the index, and its record."""
     first, digest = page["first"] or page, page["digest"]
     is_revisit = (first["page_id"], first["url"]) != (page["page_id"], page["url"])
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    block = block % len(page["payload"]) + _END_OF_HEADERS + (b"" if is_revisit else page["payload"])
+    block = _HTTP_HEAD % len(page["payload"]) + (b"" if is_revisit else page["payload"])
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest),

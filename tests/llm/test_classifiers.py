@@ -28,7 +28,9 @@ def insulting(random, insults, length=120):
 def quality_model(spark):
     random = Random(1)
     rows = [(number, graded(random, number % 3), 1 + 2 * (number % 3)) for number in range(300)]
-    docs = frame(spark, f"{DOCS}, grade int", [*rows, (300, None, 1), (301, "x", None), (None, "", 5)])
+    docs = frame(
+        spark, f"{DOCS}, grade int", [*rows, (300, None, 1), (301, "x", None), (None, "", 5)]
+    )
     return quality.fit(docs, docs.union(docs), max_examples=250)
 
 
@@ -36,7 +38,9 @@ def quality_model(spark):
 def toxicity_model(spark):
     random = Random(2)
     rows = [(n, insulting(random, 3 * (n % 5 == 0)), int(n % 5 == 0)) for n in range(500)]
-    docs = frame(spark, f"{DOCS}, toxic int", [*rows, (500, None, 0), (501, "", None), (None, "x", 1)])
+    docs = frame(
+        spark, f"{DOCS}, toxic int", [*rows, (500, None, 0), (501, "", None), (None, "x", 1)]
+    )
     return toxicity.fit(docs, docs.union(docs))
 
 
@@ -52,7 +56,9 @@ def test_held_out_texts_get_their_grade(spark, quality_model):
 def test_quality_reads_whole_texts_and_keeps_other_columns(spark, quality_model):
     random = Random(4)
     good, bad = graded(random, 2), graded(random, 0)
-    kept = [(None, good, "a"), (1, good, "b"), (1, good, "b"), (2, f"{bad} {f'{good} ' * 900}", None)]
+    kept = [
+        (None, good, "a"), (1, good, "b"), (1, good, "b"), (2, f"{bad} {f'{good} ' * 900}", None)
+    ]
     dropped = [(3, None, "c"), (4, "", "d"), (5, " \n", "e"), (6, f"{good} {f'{bad} ' * 900}", "f")]
     docs = frame(spark, f"{DOCS}, expected_grade string", kept + dropped)
     assert rows_of(quality.keep_good(docs, quality_model, min_grade=3)) == kept

@@ -18,7 +18,9 @@ def test_leaks_equal_those_of_exact_containment(spark, broadcast_bytes, monkeypa
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = Random(1)
     items = [prose(random, length) for length in (5, 6, 9, 14, 20, 37, 70, 300, 2000)]
-    quotes = [edited(random, item, len(item.split()) // n) for item in items for n in (5, 9, 20, 999)]
+    quotes = [
+        edited(random, item, len(item.split()) // n) for item in items for n in (5, 9, 20, 999)
+    ]
     quotes += [item[: len(item) * tenths // 10] for item in items for tenths in (3, 5, 6, 8)]
     quotes += [items[4].upper().replace(" ", ",\n"), f"{items[2]} {items[3]}"]
     texts = [f"{prose(random, 50)} {quote} {prose(random, 50)}" for quote in quotes]
@@ -34,7 +36,9 @@ def test_leaks_equal_those_of_exact_containment(spark, broadcast_bytes, monkeypa
         for item, wanted in enumerate(sets(items))
         if 2 * len(held & wanted) >= len(wanted) > 0
     ]
-    docs, benchmark = frame(spark, DOCS, [*enumerate(texts)]), frame(spark, ITEMS, [*enumerate(items)])
+    docs, benchmark = frame(spark, DOCS, [*enumerate(texts)]), frame(
+        spark, ITEMS, [*enumerate(items)]
+    )
     leaks = decontamination.find_leaks(docs, benchmark.union(benchmark))
     assert_same_rows(leaks.collect(), expected)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(leaks))

@@ -31,11 +31,15 @@ def test_shards_and_blocks_find_nearly_all_links_and_no_false_one(spark, spread)
     vectors = cloud(singles=900, crowd=500, spread=spread)
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     exact = unit(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(
+        len(labels), dtype=bool
+    )
     component = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    result = embeddings.near_duplicates(frame(spark, VECTORS, rows), GraphParams(shard_rows=64, fanout=16))
+    result = embeddings.near_duplicates(
+        frame(spark, VECTORS, rows), GraphParams(shard_rows=64, fanout=16)
+    )
     ids, links, found, _, recall = map(np.array, zip(*rows_of(result)))
     true_links = linked.sum(axis=1)
     assert ids.tolist() == list(component) and (links <= true_links).all()
@@ -65,10 +69,14 @@ def test_odd_rows(spark):
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2)]
     rows += [(33, [1.0, 0.0, 0.0], 1), (34, [0.929, -0.3701], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
-    rows += [(1, [3e38, 0.0], 1), (2, [0.931, 0.365], 1), (2, [0.931, 0.365], 1), (3, [0.75, 0.66], 1)]
+    rows += [
+        (1, [3e38, 0.0], 1), (2, [0.931, 0.365], 1), (2, [0.931, 0.365], 1), (3, [0.75, 0.66], 1)
+    ]
     table = frame(spark, f"{VECTORS}, key string, n_links int", [*rows, (None, [1.0, 0.0], 1)])
     chained = [(1, 2, 1, True), (2, 3, 1, False), (2, 3, 1, False), (3, 2, 1, False)]
-    assert rows_of(embeddings.near_duplicates(table), *RESULT) == [(None, 0, None, True), *chained, *alone]
+    assert rows_of(embeddings.near_duplicates(table), *RESULT) == [
+        (None, 0, None, True), *chained, *alone
+    ]
 
 
 def test_no_vectors(spark):

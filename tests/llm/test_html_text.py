@@ -12,6 +12,7 @@ BODY = f"<p>{FIRST}</p><h2>Damage</h2><p>{SECOND}</p><ul><li>Mill<li>Bridge</ul>
 ARTICLE = f"Flood {FIRST} Damage {SECOND} Mill Bridge"
 MENU = "<ul>" + "<li><a href='/'>Some other section of the site</a></li>" * 9 + "</ul>"
 COMMENT = "<div class=c7><b>Reader</b><p>Terrible, just terrible. I was there, you know.</p></div>"
+SCRAPS = "<p> </p> <div </div> <a> <![ <!-- & x > <li>".split()
 
 LAYOUTS = {
     "semantic": f"""<title>Site</title><header><h1>Site</h1></header><nav>{MENU}</nav>
@@ -19,13 +20,18 @@ LAYOUTS = {
         <section id=comments>{COMMENT * 30}</section></main><aside><p>{FIRST * 9}</p></aside>""",
     "named boxes": f"""<body class=has-sidebar><div class=cookieNotice>We use cookies, OK?</div>
         <div class=content><h1>Flood</h1><div class=text>{BODY}<div class=ad-slot>Buy, now!</div>
-        </div></div><div class=sidebar><p>{SECOND * 9}</p></div><form><p>Sign up, today.</p></form>""",
+        </div></div><div class=sidebar><p>{SECOND * 9}</p></div>
+        <form><p>Sign up, today.</p></form>""",
     "meaningless names": f"""<div class=a1>{MENU}</div><div class=b2><h1>Flood</h1>{BODY}
-        <div class=x>Buy now!</div></div><div class=k>{COMMENT * 8}</div><div class=z>© Site.</div>""",
-    "table": f"<table><tr><td class=l>{MENU}<td class=m><h1>Flood</h1>{BODY}<tr><td>Imprint.</table>",
-    "wrapped in a form": f"<form><div class=with-ads>{MENU}<div><h1>Flood</h1>{BODY}</div></div></form>",
+        <div class=x>Buy now!</div></div><div class=k>{COMMENT * 8}</div>
+        <div class=z>© Site.</div>""",
+    "table": f"""<table><tr><td class=l>{MENU}<td class=m><h1>Flood</h1>{BODY}
+        <tr><td>Imprint.</table>""",
+    "wrapped in a form": f"""<form><div class=with-ads>{MENU}
+        <div><h1>Flood</h1>{BODY}</div></div></form>""",
     "hidden parts": f"""<article><h1>Flood</h1><script>let a = "<p>x, y.</p>";</script>{BODY}
-        <p hidden>No, no.</p><p style="display: none">No.</p><!-- <p>No.</p> --><style>p{{}}</style>""",
+        <p hidden>No, no.</p><p style="display: none">No.</p><!-- <p>No.</p> -->
+        <style>p{{}}</style>""",
 }
 
 
@@ -35,7 +41,8 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> Fish &amp;\n\tchips&#33; <b>un</b>broken<br>line, <a href=x>linked</a> &lt;p&gt;<p>Next."
+    page = "<p> Fish &amp;\n\tchips&#33; <b>un</b>broken<br>line,"
+    page += " <a href=x>linked</a> &lt;p&gt;<p>Next."
     assert extract(page) == "Fish & chips! unbroken line, linked <p> Next."
 
 
@@ -45,7 +52,7 @@ def test_names_that_only_look_like_furniture():
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(strategies.lists(strategies.sampled_from("<p> </p> <div </div> <a> <![ <!-- & x > <li>".split())))
+@given(strategies.lists(strategies.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert extract("".join(pieces)) == " ".join(extract("".join(pieces)).split())
 
@@ -61,5 +68,7 @@ def test_null_empty_huge_deep_and_repeated_pages(spark):
     rows = [(number, html, "old") for number, (html, _) in enumerate(cases)]
     pages = frame(spark, "page_id int, html string, text string", rows)
     extracted = pages.withColumn("text", main_text("html"))
-    assert [text for _, text in rows_of(extracted, "page_id", "text")] == [text for _, text in cases]
+    assert [text for _, text in rows_of(extracted, "page_id", "text")] == [
+        text for _, text in cases
+    ]
     assert pages.limit(0).select(main_text("html")).collect() == []

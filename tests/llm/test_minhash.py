@@ -13,7 +13,9 @@ from tests.support import frame, rows_of
 
 
 def brute_force(texts, params):
-    sets, least = [shingles(t, params.shingle_words) for t in texts], Fraction(str(params.threshold))
+    sets, least = [shingles(t, params.shingle_words) for t in texts], Fraction(
+        str(params.threshold)
+    )
     pairs = combinations([number for number, own in enumerate(sets) if own], 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
     component = smallest_reachable(range(len(texts)), links)

@@ -73,7 +73,9 @@ def test_each_stage_removes_its_cases_and_no_clean_document(spark, tmp_path):
     junk = [prose(random, 150).upper().replace(" ", "!! ") for _ in range(40)]
     labels = [(number, int(number < 280), int(200 <= number < 280)) for number in range(320)]
     planted = [clean[0], edited(random, clean[1], 1), f"{prose(random, 300)} {item}", None, ""]
-    texts = [*enumerate(clean + toxic + junk + planted), (5, clean[5]), (900, prose(random, 50_000))]
+    texts = [
+        *enumerate(clean + toxic + junk + planted), (5, clean[5]), (900, prose(random, 50_000))
+    ]
 
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, labels, [item, None]))
     assert [number for (number,) in rows_of(result, "doc_id")] == [*range(200), 900]

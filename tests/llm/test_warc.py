@@ -27,7 +27,9 @@ def test_round_trip_with_revisits(spark, tmp_path, broadcast_bytes, monkeypatch)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     # Made up to be hostile: a payload and a URL that imitate the format.
     imitation = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 5
-    bodies = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, imitation, prose(Random(1), 200_000)]
+    bodies = [
+        None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, imitation, prose(Random(1), 200_000)
+    ]
     rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(bodies)]
     rows += [(9, None, imitation), (9, None, imitation), (None, "http://b\r\nA: é", "é" * 50)]
     folder = f"file://{tmp_path}/an archive"
@@ -53,7 +55,9 @@ def test_a_record_costs_one_frame_and_any_tool_reads_the_rest(spark, tmp_path):
     index = archive(spark, folder, rows)
     bundles = list(Path(folder, "bundles").iterdir())
     decompress = zstandard.ZstdDecompressor().stream_reader
-    plain = b"".join(decompress(each.read_bytes(), read_across_frames=True).read() for each in bundles)
+    plain = b"".join(
+        decompress(each.read_bytes(), read_across_frames=True).read() for each in bundles
+    )
     assert len(bundles) > 2 and plain.count(b"WARC/1.1\r\nWARC-Type: response") == 120
 
     wanted = index.where("frame = 1 AND offset > 0").first()
