@@ -1,13 +1,13 @@
 """From raw documents to a tokenized training corpus.
 
 Toxic documents go first, then junk, then near copies, then documents that quote a benchmark, and
-what is left is encoded. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of
-the tables ``documents``, ``labels`` and ``benchmark``. The classifiers learn from that folder's
+what is left is encoded. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder
+of the tables ``documents``, ``labels`` and ``benchmark``. The classifiers learn from that folder's
 labelled documents, including those that an earlier stage removed.
 
-The four filters return their input's columns, whatever those are called, and an empty input gives an
-empty result. A null or wordless text is not toxic, but is junk. Repeated rows stay together until
-the third stage keeps one. A null id, language or source does not count against a document.
+The four filters return their input's columns, whatever those are called, and an empty input gives
+an empty result. A null or wordless text is not toxic, but is junk. Repeated rows stay together
+until the third stage keeps one. A null id, language or source does not count against a document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
