@@ -36,7 +36,7 @@ def on_dates(time: str, first: date, last: date) -> Column:
 
 
 def on_any_of(time: str, days: Collection[date]) -> Column:
-    """Whether a time falls on one of the dates. The ranges that they form reach the Parquet scan."""
+    """Whether a time falls on one of the dates. Their ranges reach the Parquet scan."""
     ranges = covering_ranges(days, _MAX_RANGES)
     if not ranges:
         return F.lit(False)

@@ -1,7 +1,7 @@
 """Typed access to JSON objects through Spark's variant type.
 
-By itself ``from_json`` turns numbers into text and overlooks trailing junk, so it cannot tell a sound
-record from a damaged one. A variant keeps the JSON type of every value.
+By itself ``from_json`` turns numbers into text and overlooks trailing junk, so it cannot tell a
+sound record from a damaged one. A variant keeps the JSON type of every value.
 """
 
 from collections.abc import Sequence

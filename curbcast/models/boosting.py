@@ -1,14 +1,14 @@
 """Gradient-boosted trees with Poisson loss, which Spark ML does not offer.
 
 Training is data-parallel histogram boosting (Friedman, 2001; Chen and Guestrin, 2016): every pass
-sums the residuals of all fitting rows over all inputs on the cluster, and trees grow best-first from
-those sums. Nothing is sampled, and only the number of leaves limits a tree.
+sums the residuals of all fitting rows over all inputs on the cluster, and trees grow best-first
+from those sums. Nothing is sampled, and only the number of leaves limits a tree.
 
 Growing one tree after another would take a Spark job per tree level, two thousand for 200 trees.
 Here the trees overlap instead: each pass starts one, deepens those under way, and finishes the
 oldest. A tree thus chooses its splits while its last few predecessors are still being refined. Its
-leaf values are exactly those of sequential boosting: a Newton step at the residuals that all earlier
-trees leave, shrunk by the learning rate.
+leaf values are exactly those of sequential boosting: a Newton step at the residuals that all
+earlier trees leave, shrunk by the learning rate.
 """
 
 import math
@@ -135,7 +135,9 @@ def fit(rows: DataFrame, params: BoostingParams) -> BoostedModel:
     bins = inputs.fit_bins(prepared)
     with TrainingRows(prepared, bins, row_count, params.seed) as data:
         trees = _boost(data, bins.widths, params)
-        return BoostedModel(params, materialize(profiles.join(data.ranks(), "zone_id")), bins, trees)
+        return BoostedModel(
+            params, materialize(profiles.join(data.ranks(), "zone_id")), bins, trees
+        )
 
 
 def _boost(data: TrainingRows, widths: list[int], params: BoostingParams) -> list[Tree]:

@@ -65,7 +65,9 @@ class TrainingRows:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 packed = {
-                    "cells": [bins.cells(own.values.to_numpy()).tobytes() for own in batch["steps"]],
+                    "cells": [
+                        bins.cells(own.values.to_numpy()).tobytes() for own in batch["steps"]
+                    ],
                     "counts": [own.values.to_numpy().tobytes() for own in batch["counts"]],
                     "ranks": [bytes([NEUTRAL_RANK])] * len(batch),
                 }
@@ -123,7 +125,9 @@ class TrainingRows:
                     leaves = tree.find_leaves(cells, ranks)
                     weights = np.stack([actual - expected, expected])
                     if tree is growing[0]:
-                        by_leaf += [np.bincount(leaves, w * fits, len(tree.values)) for w in weights]
+                        by_leaf += [
+                            np.bincount(leaves, w * fits, len(tree.values)) for w in weights
+                        ]
                     rows = np.flatnonzero(fits & (leaves < total.shape[1]))
                     inputs = np.vstack([ranks[tree.ranking, rows], cells.take(rows, axis=1)])
                     total += histograms(leaves[rows], inputs, weights[:, rows], total.shape[1:])

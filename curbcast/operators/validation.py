@@ -126,7 +126,9 @@ def residual_histogram(report: DataFrame, bins: int = RESIDUAL_BINS) -> DataFram
     )
 
 
-def report_sections(report: DataFrame, histogram: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
+def report_sections(
+    report: DataFrame, histogram: DataFrame, bins: int = RESIDUAL_BINS
+) -> DataFrame:
     """An error report and its residual histogram as one table, whose ``section`` is ``row``,
     ``zone``, ``hour`` or ``bin``. Columns that do not apply to a section are null."""
     keys = ["zone_id", "hour_start"]

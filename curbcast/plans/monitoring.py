@@ -103,7 +103,9 @@ def published_summaries(project: Project) -> DataFrame:
     )
 
 
-def publish_gauges(project: Project, readings: DataFrame, log: DataFrame | None = None) -> DataFrame:
+def publish_gauges(
+    project: Project, readings: DataFrame, log: DataFrame | None = None
+) -> DataFrame:
     """Replace the dashboard's gauges by those of the newest summary, and return them.
 
     With a prediction log they also name the serving model, which need not be the evaluated one.

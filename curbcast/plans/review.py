@@ -46,5 +46,9 @@ def _errors(groups: GroupedData) -> DataFrame:
         for name in ("baseline", CHAMPION, CHALLENGER)
         for measure in (statistics.mae, statistics.rmse)
     ]
-    figures = groups.agg(F.count("*").alias("row_count"), F.sum(TARGET).alias("actual_sum"), *errors)
-    return figures.withColumn("challenger_better", F.expr("(challenger_mae < champion_mae) IS TRUE"))
+    figures = groups.agg(
+        F.count("*").alias("row_count"), F.sum(TARGET).alias("actual_sum"), *errors
+    )
+    return figures.withColumn(
+        "challenger_better", F.expr("(challenger_mae < champion_mae) IS TRUE")
+    )

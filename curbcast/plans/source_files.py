@@ -51,9 +51,10 @@ def publish_feeds(
     """
     days = date_range(start, end)
     months = {month: source / "monthly" / f"{month}.csv" for month in months_of(days)}
-    if absent := [file.path for file in (source / "zones.csv", *months.values()) if not file.exists()]:
+    zone_list = source / "zones.csv"
+    if absent := [file.path for file in (zone_list, *months.values()) if not file.exists()]:
         raise MissingData(f"the source folder lacks {', '.join(absent)}")
-    zones = materialize(borough_zones(read_zone_csv(source.spark, f"{source}/zones.csv"), borough))
+    zones = materialize(borough_zones(read_zone_csv(source.spark, zone_list.path), borough))
     trips = read_monthly_trip_csv(months)
     monthly, daily = (feed_project(output, feed) for feed in FEEDS)
     return {

@@ -220,7 +220,9 @@ def evaluation_report(project: Project, run_id: str) -> DataFrame:
     if not (artifacts / "residuals.csv").exists():
         raise UnknownModel(f"run {run_id} has no evaluation report")
     rows = project.spark.read.parquet((artifacts / _PREDICTIONS).path)
-    histogram = formats.read_folders(project.spark, [artifacts / "residuals.csv"], _HISTOGRAM, "csv")
+    histogram = formats.read_folders(
+        project.spark, [artifacts / "residuals.csv"], _HISTOGRAM, "csv"
+    )
     return validation.report_sections(rows, histogram)
 
 
@@ -233,7 +235,9 @@ def _parameter_file(project: Project) -> dict:
     if not project.parameters.exists():
         return {}
     content = project.parameters.read_text()
-    return {"parameters": content, "parameters_sha256": hashlib.sha256(content.encode()).hexdigest()}
+    return {
+        "parameters": content, "parameters_sha256": hashlib.sha256(content.encode()).hexdigest()
+    }
 
 
 def _bounds(split: Split) -> dict:

@@ -344,7 +344,8 @@ events AS (FROM moves UNION ALL BY NAME SELECT * EXCLUDE (model_alias) FROM pred
 models AS (
     SELECT model_name, model_version, run_id,
            CASE WHEN bool_or(model_alias = 'champion') THEN 'approved'
-                WHEN count(change_id) > 0 THEN 'pending' ELSE 'unregistered' END AS validation_status,
+                WHEN count(change_id) > 0 THEN 'pending' ELSE 'unregistered'
+           END AS validation_status,
            arg_max(changed_at, change_id) FILTER (model_alias = 'champion') AS promoted_at,
            count(*) FILTER (is_current AND model_alias = 'champion') > 0 AS is_champion,
            count(*) FILTER (is_current AND model_alias = 'challenger') > 0 AS is_challenger,

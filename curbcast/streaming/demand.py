@@ -45,8 +45,8 @@ def _split_counts(pickups: DataFrame, late: Column) -> tuple[DataFrame, datetime
             F.max("received_at").alias("now"),
         )
     )
-    first_open = counts.agg(clock.add_hours(clock.floor_hour(F.max("now")), -GRACE_HOURS)).first()[0]
-    return counts.drop("now"), first_open or datetime.min
+    first_open = clock.add_hours(clock.floor_hour(F.max("now")), -GRACE_HOURS)
+    return counts.drop("now"), counts.agg(first_open).first()[0] or datetime.min
 
 
 def _closed_until(log: ChangeLog, otherwise: datetime = datetime.min) -> datetime:
@@ -75,8 +75,8 @@ class ClosedHours:
 
     An hour closes two hours after its end, by the clock of ``received_at``. Hours are emitted only
     when everything that has arrived is counted, so it does not matter how a backlog is ordered or
-    cut into batches. A pickup that is received after its hour closed, or is delivered after its hour
-    was emitted, goes to ``set_aside``. Every pickup is thus emitted, still open or set aside.
+    cut into batches. A pickup that is received after its hour closed, or is delivered after its
+    hour was emitted, goes to ``set_aside``. Every pickup is thus emitted, still open or set aside.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -121,7 +121,9 @@ class DenseDemand:
 
     def __init__(self, folder: Location, zones: DataFrame, start: date, end: date) -> None:
         self.folder, self.zones, self.days = folder, zones, date_range(start, end)
-        self.late_pickups = ChangeLog(folder / "late_pickups", _LATE_PICKUPS, "to_date(received_at)")
+        self.late_pickups = ChangeLog(
+            folder / "late_pickups", _LATE_PICKUPS, "to_date(received_at)"
+        )
         # Stream batch n is stored as 2n + 1, which leaves the even numbers for a closing.
         self._demand = ChangeLog(folder / "demand", _SPLIT_COUNTS, _DATE, _summed)
         self._start = datetime.combine(start, time())

@@ -17,7 +17,8 @@ from curbcast.sources.changes import ChangeLog, last_change
 from curbcast.sources.files import Location
 from curbcast.streaming.batches import each_batch
 
-_OUTCOMES = f"target_datetime timestamp_ntz, zone_id bigint, {schemas.FEATURE_VALUES}, status string"
+_OUTCOMES = f"""
+    target_datetime timestamp_ntz, zone_id bigint, {schemas.FEATURE_VALUES}, status string"""
 
 
 class LiveFeatures:
@@ -29,7 +30,10 @@ class LiveFeatures:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         self.history = ChangeLog(
-            folder / "history", schemas.CURRENT_DEMAND, "to_date(hour_start)", history.current_demand
+            folder / "history",
+            schemas.CURRENT_DEMAND,
+            "to_date(hour_start)",
+            history.current_demand,
         )
         self.outcomes = ChangeLog(
             folder / "features",

@@ -52,10 +52,16 @@ class TruthJoin:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         self.actuals = ChangeLog(
-            folder / "actuals", schemas.CURRENT_DEMAND, "to_date(hour_start)", history.current_demand
+            folder / "actuals",
+            schemas.CURRENT_DEMAND,
+            "to_date(hour_start)",
+            history.current_demand,
         )
         self.matched = ChangeLog(
-            folder / "matched", _MATCHED, _TARGET_DATE, lambda rows: last_change(rows, *PREDICTION_KEY)
+            folder / "matched",
+            _MATCHED,
+            _TARGET_DATE,
+            lambda rows: last_change(rows, *PREDICTION_KEY),
         )
 
     def follow(self, log: DataFrame, writes: DataFrame) -> DataStreamWriter:

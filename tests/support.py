@@ -66,7 +66,8 @@ def files_under(folder: Location) -> dict[Path, int]:
 
 def stop_at_each_commit(job: Callable[[], object]) -> int:
     """Run a job until it ends, stopping it once right before and once right after each step that
-    makes output visible; of a table's parts, the first stands for all. Returns the number of stops."""
+    makes output visible; of a table's parts, the first stands for all. Returns the number of
+    stops."""
     move, stopped = Location.move_to, set()
 
     def stop_once(moment: str, target: Location) -> None:

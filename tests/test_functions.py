@@ -55,8 +55,12 @@ def test_zone_numbers_are_never_rounded(spark):
 def test_only_one_whole_json_object_is_parsed(spark):
     # Made-up damaged records.
     texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}]', '{"a": 1},2', "{'a': 1}", "[1]"]
-    texts += ['{"a": 1},"end of text"] junk', '{"a": 1},{"_end": "x"}]} junk', '{"a": 1},{}', "null"]
-    parsed = applied(spark, "string", texts, lambda t: json_fields.parse_object(t, ["a"]).isNotNull())
+    texts += [
+        '{"a": 1},"end of text"] junk', '{"a": 1},{"_end": "x"}]} junk', '{"a": 1},{}', "null"
+    ]
+    parsed = applied(
+        spark, "string", texts, lambda t: json_fields.parse_object(t, ["a"]).isNotNull()
+    )
     assert parsed == [True, True] + [False] * 9
 
 
@@ -69,7 +73,9 @@ def test_of_a_repeated_json_key_the_last_value_counts(spark):
 
 
 def test_iso_times_may_end_with_the_minute(spark):
-    texts = ["2025-05-01T10:00", "2025-05-01T10:00Z", "2025-05-01 12:00+02:00", "2025-05-01T10:00.5"]
+    texts = [
+        "2025-05-01T10:00", "2025-05-01T10:00Z", "2025-05-01 12:00+02:00", "2025-05-01T10:00.5"
+    ]
     utc = applied(spark, "string", texts, lambda t: text.iso_time_in_zone(t, "UTC"))
     assert utc == [time("2025-05-01 10:00")] * 3 + [None]
     assert applied(spark, "string", texts[:1], text.clock_time) == [None]
@@ -135,6 +141,8 @@ def test_scattered_dates_are_covered_by_few_ranges(spark):
     assert dates.covering_ranges(days, 9)[1:3] == [(days[1], days[2]), (days[3], days[3])]
     assert dates.covering_ranges(days, 3) == [(date.min,) * 2, (days[1], days[4]), (date.max,) * 2]
     assert len(dates.widen([date.min, date.max], before=1, after=1)) == 4
-    noons = spark.range(200).selectExpr("timestampadd(DAY, id, TIMESTAMP_NTZ '2025-01-01 12:00') AS t")
+    noons = spark.range(200).selectExpr(
+        "timestampadd(DAY, id, TIMESTAMP_NTZ '2025-01-01 12:00') AS t"
+    )
     every_other = dates.date_range(date(2025, 1, 1), date(2025, 4, 10))[::2]
     assert noons.where(clock.on_any_of("t", [*every_other, date.max])).count() == 50

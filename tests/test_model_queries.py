@@ -151,13 +151,17 @@ def test_monitor_and_retrain(spark, tables):
 
 
 def test_model_evaluation_report(spark, tables, features):
-    report = dict(list(training.model_evaluation_report(spark, tables).toPandas().groupby("section")))
+    report = dict(
+        list(training.model_evaluation_report(spark, tables).toPandas().groupby("section"))
+    )
     validation = sides(features, "2025-01-26")[1]
     rows = report["row"].merge(validation)
     assert len(rows) == len(validation) and rows.actual_total.eq(rows.target_trip_count).all()
     assert rows.mae.mean() <= 0.9 * mae(rows)
     for section, key in (("zone", "zone_id"), ("hour", "hour_start")):
-        expected = rows.groupby(key).agg({"row_count": "sum", "predicted_total": "sum", "mae": "mean"})
+        expected = rows.groupby(key).agg(
+            {"row_count": "sum", "predicted_total": "sum", "mae": "mean"}
+        )
         assert np.allclose(report[section].sort_values(key)[expected.columns], expected)
     counts, edges = np.histogram(rows.actual_total - rows.predicted_total, 30)
     bins = report["bin"].sort_values("bin_no")[["residual_count", "bin_low", "bin_high"]]
@@ -179,6 +183,8 @@ def test_review_challenger(spark, tables):
 def test_a_refused_training_answers_nothing(spark, tmp_path, caplog, counts):
     writes = [(n, time("2025-04-01"), time("2025-04-01", n), 1, c) for n, c in enumerate(counts)]
     odd_tables.write_table("stored_demand", writes, tmp_path / "stored_demand.parquet")
-    for query in (serving.score_requests, streams.stream_score_requests, training.review_challenger):
+    for query in (
+        serving.score_requests, streams.stream_score_requests, training.review_challenger
+    ):
         assert query(spark, str(tmp_path)).collect() == []
     assert caplog.text.count("training was refused") == 3

@@ -66,7 +66,8 @@ def test_every_row_finds_its_leaf(leaf_count):
 
 
 def test_gain_alone_decides_which_leaves_split():
-    # Each bin is four times as wrong as the one before, so the best tree of eight leaves is a chain.
+    # Each bin is four times as wrong as the one before, so the best tree of eight leaves is a
+    # chain.
     cells, weights = np.arange(12)[None], np.stack([4.0 ** np.arange(12), np.full(12, 10.0)])
     growing = trees.GrowingTree(12, max_leaves=8, ranking=0)
     while growing.unmeasured:

@@ -77,7 +77,9 @@ def scans(spark, monkeypatch):
 
         return record
 
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording(type(spark.range(0)).checkpoint))
+    monkeypatch.setattr(
+        type(spark.range(0)), "checkpoint", recording(type(spark.range(0)).checkpoint)
+    )
     monkeypatch.setattr(formats, "save", recording(formats.save))
     with default_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
         yield lambda table: re.findall(rf"{table}\.parquet.*PushedFilters: (.*)", "\n".join(plans))
@@ -95,15 +97,21 @@ def test_serving_reads_only_the_weeks_before_its_targets(spark, odd_dir, project
     asked = tables.read("forecast_requests")
 
     materialize(requests.request_features(asked, writes))
-    materialize(requests.missing_history(requests.requested_targets(requests.validate(asked)), writes))
+    materialize(
+        requests.missing_history(requests.requested_targets(requests.validate(asked)), writes)
+    )
     scoring.score_requests(project, asked, writes)
     drain(RequestScorer(project, lambda: writes).follow(tables.stream("forecast_requests")))
     assert len(scans("stored_demand")) == 4
-    assert dates_in(scans("stored_demand")) == {"2025-03-02", "2025-03-10", "2031-01-13", "2031-01-21"}
+    assert dates_in(scans("stored_demand")) == {
+        "2025-03-02", "2025-03-10", "2031-01-13", "2031-01-21"
+    }
 
 
 def test_monitoring_reads_only_the_dates_that_it_judges(spark, odd_dir, project, scans):
-    writes, days = Tables(spark, odd_dir).read("stored_demand"), {"1": "2025-03-05", "2": "2025-03-09"}
+    writes, days = Tables(spark, odd_dir).read("stored_demand"), {
+        "1": "2025-03-05", "2": "2025-03-09"
+    }
     rows = [(1, time(day), 1, time(day), 1.0, "m", version) for version, day in days.items()]
     for version in days:
         publish_evaluations(project, frame(spark, "prediction_log", rows), writes, version)

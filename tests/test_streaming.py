@@ -130,7 +130,9 @@ def test_an_hour_is_emitted_once_and_what_comes_later_is_set_aside(feed, folder,
 
 
 @pytest.mark.parametrize("batch_bytes", [1 << 30, 1], ids=["one batch", "four batches"])
-def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut(feed, folder, zones, odd_dir, batch_bytes):
+def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut(
+    feed, folder, zones, odd_dir, batch_bytes
+):
     job = ClosedHours(folder)
     for quarter in range(4):
         feed.add("taxi_trips", ODD_ROWS["taxi_trips"][quarter::4])
@@ -143,7 +145,9 @@ def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut(feed, folder, zones,
 
 
 def rows_written(folder):
-    return sum(parquet.read_metadata(file).num_rows for file in Path(folder.path).rglob("*.parquet"))
+    return sum(
+        parquet.read_metadata(file).num_rows for file in Path(folder.path).rglob("*.parquet")
+    )
 
 
 @pytest.mark.parametrize("name", ["counts", "dense", "latest", "truth", "windows"])

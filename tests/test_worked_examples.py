@@ -45,7 +45,9 @@ def test_request_counters_and_rates(spark):
     assert rows_of(traffic.request_rate(log)) == rates
     windows = rows_of(traffic.error_ratios(log))
     assert (windows[0][0], windows[-1][0]) == (at("09:56"), at("10:02"))
-    assert [row[1:] for row in windows] == [(2, 0.5, 0)] * 2 + [(4, 0.25, 0.25)] * 3 + [(2, 0, 0.5)] * 2
+    assert [row[1:] for row in windows] == [(2, 0.5, 0)] * 2 + [(4, 0.25, 0.25)] * 3 + [
+        (2, 0, 0.5)
+    ] * 2
 
 
 def test_a_value_on_a_bound_belongs_to_its_bucket(spark):
@@ -108,7 +110,9 @@ def test_versions_meet_only_on_shared_targets_and_sort_as_text(spark):
     values = {"9": {1: 4.0, 2: 8.0, 3: 5.0, 4: 0.0}, "10": {1: 6.0, 2: 5.5, 3: 9.0}}
     rows = [answer(1, "10:00", v, zone, value=x) for v in values for zone, x in values[v].items()]
     log = frame(spark, "prediction_log", [*rows, answer(0, "10:00", "10", value=99.0)])
-    writes = frame(spark, "stored_demand", [(1, None, at("12:00"), zone, 5) for zone in range(1, 5)])
+    writes = frame(
+        spark, "stored_demand", [(1, None, at("12:00"), zone, 5) for zone in range(1, 5)]
+    )
     duel = evaluation.head_to_head(evaluation.evaluate(log, writes))
     assert_same_rows(duel.collect(), [("10", "9", 3, 5.5 / 3, 4 / 3, 1, 1)])
     day = date(2025, 5, 1)
@@ -118,7 +122,8 @@ def test_versions_meet_only_on_shared_targets_and_sort_as_text(spark):
 def test_each_day_is_judged_on_the_newest_evaluations_up_to_it(spark):
     errors = {(1, 1): 9.0, (2, 1): 1.0, (2, 2): 5.0, (4, 1): 2.0, (4, 2): 11.0}
     rows = [("1", time(f"2025-05-0{day}"), zone, error) for (day, zone), error in errors.items()]
-    columns = "model_version string, target_datetime timestamp_ntz, zone_id int, absolute_error double"
+    columns = """
+        model_version string, target_datetime timestamp_ntz, zone_id int, absolute_error double"""
     models = frame(spark, "model_version string, reference_mae double", [("1", 4.0)])
     rule = performance.RetrainRule(1.25, min_samples=2, recent_limit=3)
     days = performance.summarize_by_day(frame(spark, columns, rows), models, rule)
@@ -132,7 +137,9 @@ def test_each_day_is_judged_on_the_newest_evaluations_up_to_it(spark):
 def test_gaps_and_what_they_do_to_lags(spark):
     counts = {0: 1, 1: 2, 3: 9, 4: 4, 5: 4}
     rows = [(hour, None, at(f"0{hour}:00"), 1, count) for hour, count in counts.items()]
-    rows += [(1, None, at("02:00"), 2, 3), (2, None, at("03:00"), 2, 3), (3, None, at("03:00"), 2, None)]
+    rows += [
+        (1, None, at("02:00"), 2, 3), (2, None, at("03:00"), 2, 3), (3, None, at("03:00"), 2, None)
+    ]
     writes = frame(spark, "stored_demand", rows)
     assert rows_of(history.gap_ranges(writes)) == [
         (1, at("02:00"), at("02:00"), 1),
@@ -172,7 +179,9 @@ def test_alerts_ages_and_gauge_labels(spark):
         body |= {"evaluation_count": 100, "retrain_recommended": mae > 5}
         return number, at(written), json.dumps(body | {"evaluated_at": f"2025-05-01T{written}Z"})
 
-    rows = [summary(1, "01:00", "1", 6.0), summary(2, "01:30", "1", 8.0), summary(3, "02:10", "2", 7.0)]
+    rows = [
+        summary(1, "01:00", "1", 6.0), summary(2, "01:30", "1", 8.0), summary(3, "02:10", "2", 7.0)
+    ]
     rows += [(4, at("02:20"), "{"), summary(5, "03:40", "2", 9.0)]
     readings = summaries.gauges(frame(spark, "performance_summaries", rows))
     assert rows_of(summaries.alert_episodes(readings)) == [
@@ -184,7 +193,9 @@ def test_alerts_ages_and_gauge_labels(spark):
     expected = [(None, 0, None), (1, 3, 0), (2, 3, 1_800_000), (4, 0, None), (5, 3, 1_200_000)]
     assert [(row[1], row[2], row[-1]) for row in ages] == expected
     gauge = summaries.newest_gauges(readings).where("metric = 'recent_mae'")
-    assert rows_of(gauge, "model_name", "model_version", "run_id", "value") == [("m", "2", "r", 9.0)]
+    assert rows_of(gauge, "model_name", "model_version", "run_id", "value") == [
+        ("m", "2", "r", 9.0)
+    ]
     log = frame(spark, "prediction_log", [answer(2, "10:00", "3"), answer(1, "10:00", "4")])
     serving = ("serving_model_info", "m", "3", "run-3", "champion", 1.0)
     assert summaries.serving_model_gauge(log).collect() == [serving]
