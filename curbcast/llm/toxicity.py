@@ -37,9 +37,10 @@ _STEM_LETTERS = 4
 _CODE_BYTES = 16
 _FOLDS = 4
 _COMMON_WORDS, _TYPICAL_TERMS = 200, 4000
-# A typical term is this many times as frequent in its class, with this log-likelihood ratio.
-_MIN_RATE_RATIO, _MIN_EVIDENCE = 20, 11
+# How many times as frequent in its class a term must be, and with what log-likelihood ratio.
+_TYPICAL, _SUGGESTIVE = (20, 11), (6, 5)
 _GAIN_THRESHOLDS = range(1, 8)
+_EVIDENCE_COLUMNS = 5
 
 
 @dataclass(frozen=True)
@@ -159,37 +160,44 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _candidate_terms(examples: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The commonest and the most one-sided terms, with their document counts by fold and class."""
     occurrences = examples.mapInArrow(_distinct_terms, "stem bigint, word bigint, cell bigint")
-    cell = F.col("cell")
+    cell, total = F.col("cell"), F.count("*")
+    surplus = F.count_if(cell % 2 == 1) - total * (sizes[1] / max(sizes.sum(), 1))
     counted = occurrences.groupBy("stem", "word").agg(
         F.array(*[F.count_if(cell == each) for each in range(2 * _FOLDS)]).alias("counts"),
-        (F.count_if(cell % 2 == 0) / max(sizes[0], 1)).alias("ordinary"),
-        (F.count_if(cell % 2 == 1) / max(sizes[1], 1)).alias("toxic"),
-        F.count("*").alias("total"),
+        total.alias("total"),
+        (surplus**2 / total).alias("lean"),
     )
     counted = materialize(counted.where("total > 2"))
-    rates = ("ordinary", "toxic")
-    one_sided = counted.where(F.greatest(*rates) > _MIN_RATE_RATIO / 2 * F.least(*rates))
-    order = (F.desc("total"), "stem", "word")
-    common = counted.where("word != 0").orderBy(*order).limit(2 * _COMMON_WORDS)
-    chosen = common.union(one_sided.orderBy(*order).limit(2 * _TYPICAL_TERMS))
-    found = {(row.stem, row.word): row.counts for row in chosen.collect()}
+    common = counted.where("word != 0").orderBy(F.desc("total"), "word").limit(2 * _COMMON_WORDS)
+    one_sided = counted.orderBy(F.desc("lean"), "stem", "word").limit(2 * _TYPICAL_TERMS)
+    found = {(row.stem, row.word): row.counts for row in common.union(one_sided).collect()}
     terms = np.array(list(found), np.int64).reshape(-1, 2)
     return terms, np.array(list(found.values()), float).reshape(-1, _FOLDS, 2)
 
 
 def _train(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Dictionaries:
-    """Dictionaries from the number of ordinary and toxic texts that hold each term."""
+    """Dictionaries from the number of ordinary and toxic texts that hold each term.
+
+    A word that only suggests its class is entered without its stem, and so saves half as much.
+    """
     sizes = np.maximum(sizes, 1)
     expected = counts.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     evidence = (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=1, keepdims=True)
-    rates = counts / sizes
-    is_typical = (evidence >= _MIN_EVIDENCE) & (rates >= _MIN_RATE_RATIO * rates[:, ::-1])
-    shared = np.flatnonzero(~is_typical.any(axis=1) & (terms[:, 1] != 0) & counts.all(axis=1))
+    rates, is_word = counts / sizes, terms[:, 1] != 0
+    is_typical, suggests = (
+        (rates >= ratio * rates[:, ::-1]) & (evidence >= least)
+        for ratio, least in (_TYPICAL, _SUGGESTIVE)
+    )
+    halves = np.where(is_word[:, None], terms * (0, 1), terms)
+    shared = np.flatnonzero(~suggests.any(axis=1) & is_word & counts.all(axis=1))
     shared = shared[np.argsort(counts[shared].sum(axis=1), kind="stable")][-_COMMON_WORDS:]
-    # The common words come last in both, where a match with them costs the same number of bits.
-    chosen = [np.concatenate([terms[typical], terms[shared]]) for typical in is_typical.T]
-    padding = bytes(_CODE_BYTES)
-    return Dictionaries(*(padding + codes.tobytes() + padding for codes in chosen))
+
+    def content(typical: np.ndarray, suggestive: np.ndarray) -> bytes:
+        # The common words come last in both, where a match with them costs the same number of bits.
+        codes = np.concatenate([halves[suggestive & ~typical], terms[typical], terms[shared]])
+        return np.pad(codes, [(1, 1), (0, 0)]).tobytes()
+
+    return Dictionaries(*map(content, is_typical.T, suggests.T))
 
 
 def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -> np.ndarray:
@@ -205,11 +213,11 @@ def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -
 
 
 def _evidence(gains: np.ndarray, owner: np.ndarray, texts: int, threshold: int) -> np.ndarray:
-    """Per text: a constant, the summed gain above the threshold, and that sum damped by length,
-    since a long text has more occasions for a stray hit."""
-    excess = np.bincount(owner, np.maximum(gains - threshold, 0), texts)
-    damped = excess / np.sqrt(1 + np.bincount(owner, minlength=texts))
-    return np.stack([np.ones(texts), np.log1p(excess), np.log1p(damped)], axis=1)
+    """Per text: a constant, the summed gains above the threshold and above what half a code can
+    save, and both sums damped by length, since a long text has more occasions for a stray hit."""
+    floors, windows = (threshold, _CODE_BYTES // 2 + 1), np.bincount(owner, minlength=texts)
+    excess = np.stack([np.bincount(owner, np.maximum(gains - f, 0), texts) for f in floors])
+    return np.vstack([np.ones(texts), np.log1p(excess), np.log1p(excess / np.sqrt(1 + windows))]).T
 
 
 def _unseen_evidence(
@@ -230,7 +238,9 @@ def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> tuple[int, np
     rows = examples.mapInArrow(partial(_unseen_evidence, unseen=unseen), schema).toArrow()
     rows = rows.sort_by([("family", "ascending"), ("label", "ascending")])
     labels = rows["label"].to_numpy()
-    evidence = pc.list_flatten(rows["evidence"]).to_numpy().reshape(-1, len(_GAIN_THRESHOLDS), 3)
+    evidence = pc.list_flatten(rows["evidence"]).to_numpy().reshape(
+        -1, len(_GAIN_THRESHOLDS), _EVIDENCE_COLUMNS
+    )
 
     def log_loss(coefficients: np.ndarray, inputs: np.ndarray) -> tuple[float, np.ndarray]:
         logits, ridge = inputs @ coefficients, 0.1 * coefficients
@@ -239,6 +249,6 @@ def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> tuple[int, np
 
     fits = []
     for threshold, inputs in zip(_GAIN_THRESHOLDS, evidence.swapaxes(0, 1)):
-        coefficients = minimize(partial(log_loss, inputs=inputs), np.zeros(3))
+        coefficients = minimize(partial(log_loss, inputs=inputs), np.zeros(_EVIDENCE_COLUMNS))
         fits.append((log_loss(coefficients, inputs)[0], threshold, coefficients))
     return min(fits)[1:]
