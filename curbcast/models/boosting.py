@@ -156,9 +156,11 @@ def _boost(data: TrainingRows, widths: list[int], params: BoostingParams) -> lis
             return finished[: min(losses, key=losses.get)]
 
         oldest_is_grown = not growing[0].unmeasured
-        for tree, histograms in zip(growing, sums.histograms):
+        splits = best_splits(sums.histograms, widths, CATEGORICAL, params.l2_regularization)
+        ends = np.cumsum([tree.unmeasured for tree in growing])
+        for tree, *own in zip(growing, *(np.split(each, ends) for each in splits)):
             if tree.unmeasured:
-                tree.extend(*best_splits(histograms, widths, CATEGORICAL, params.l2_regularization))
+                tree.extend(*own)
         if oldest_is_grown:
             values = _leaf_values(*sums.by_leaf_of_first_tree, params)
             finished.append(growing.pop(0).with_values(values))

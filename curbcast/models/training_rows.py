@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,7 @@ class Sums:
 
     held_out_deviance: float
     by_leaf_of_first_tree: np.ndarray
-    histograms: list[np.ndarray]
+    histograms: np.ndarray
 
 
 class TrainingRows:
@@ -136,7 +136,7 @@ class TrainingRows:
 
         partials = self._zones.mapInArrow(add_up, _PARTIAL)
         deviance, by_leaf, *by_cell = _views(_merge(partials, self._tasks, size), shapes)
-        return Sums(float(deviance[0]), by_leaf, by_cell)
+        return Sums(float(deviance[0]), by_leaf, np.concatenate(by_cell, axis=1))
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -167,10 +167,9 @@ def _sparse(vector: np.ndarray) -> dict[str, list[bytes]]:
     return {"places": [places.tobytes()], "sums": [vector[places].tobytes()]}
 
 
-def _add_sparse(partials: pa.Table, size: int) -> np.ndarray:
+def _add_sparse(partials: Iterable[tuple[bytes, bytes]], size: int) -> np.ndarray:
     # Sorted, so that rounding does not depend on which task finished first.
-    rows = sorted(zip(partials["places"].to_pylist(), partials["sums"].to_pylist()))
-    places, sums = map(b"".join, zip(*rows))
+    places, sums = map(b"".join, zip(*sorted(partials)))
     return np.bincount(np.frombuffer(places, np.int32), np.frombuffer(sums), size)
 
 
@@ -178,10 +177,11 @@ def _merge(partials: DataFrame, count: int, size: int) -> np.ndarray:
     """Add up one vector per task, in stages on the cluster for as long as there are many."""
 
     def add(group: pa.Table) -> pa.Table:
-        return pa.table(_sparse(_add_sparse(group, size)))
+        rows = zip(group["places"].to_pylist(), group["sums"].to_pylist())
+        return pa.table(_sparse(_add_sparse(rows, size)))
 
     while count > MERGE_FAN_IN:
         count = math.ceil(count / MERGE_FAN_IN)
         lanes = partials.withColumn("lane", F.pmod(F.xxhash64("sums"), F.lit(count)))
         partials = lanes.groupBy("lane").applyInArrow(add, _PARTIAL)
-    return _add_sparse(partials.toArrow(), size)
+    return _add_sparse(partials.collect(), size)
