@@ -95,7 +95,8 @@ def extract(html: str, threshold: float = 0.8) -> str:
 
 @dataclass(eq=False)
 class _Path:
-    """A node in the tree of tag paths. Elements share it if their tags and classes agree."""
+    """A node in the tree of tag paths. Elements share it if their tags agree, and for boxes and
+    lists their classes too."""
 
     parent: "_Path | None"
     tag: str
@@ -103,6 +104,7 @@ class _Path:
     in_article: bool = False
     is_furniture: bool = False
     is_suspect: bool = False
+    elements: int = 0
     children: dict = field(default_factory=dict)
 
 
@@ -149,6 +151,7 @@ class _Page(HTMLParser):
         if tag in _BLOCKS:
             path = self._step(path, tag, classes, words)
             self.elements += 1
+            path.elements += 1
             number = self.elements if path.is_box else number
         is_unread = is_unread or is_hidden or tag in _UNREAD or bool(words) and tag not in _BLOCKS
         self.open.append((tag, path, number, is_unread))
@@ -170,7 +173,8 @@ class _Page(HTMLParser):
                 self.link_length += len(" ".join(data.split()))
 
     def _step(self, parent: _Path, tag: str, classes: str, words: set[str]) -> _Path:
-        key = (tag, classes, bool(words))
+        is_box = tag not in _PROSE or bool(classes) and tag in ("section", "td")
+        key = (tag, classes if is_box or tag in ("ul", "ol") else "", bool(words))
         if key not in parent.children:
             is_article = tag in ("article", "main")
             is_title_area = parent.in_article and (tag == "header" or words == {"header"})
@@ -178,7 +182,7 @@ class _Page(HTMLParser):
             parent.children[key] = _Path(
                 parent,
                 tag,
-                is_box=tag not in _PROSE or bool(classes) and tag in ("section", "td"),
+                is_box,
                 in_article=parent.in_article or is_article,
                 is_furniture=tag in _FURNITURE and not is_title_area,
                 is_suspect=is_suspect and not is_title_area,
@@ -260,12 +264,22 @@ def _ratios(blocks: list[_Block], lead: _Path | None, measure: Callable) -> dict
 
 
 def _smoothed(paths: list[_Path], ratios: dict[_Path, float]) -> dict[_Path, float]:
-    """Each path's best ratio among all paths, weakened by every box on the way between them."""
+    """Each path's best ratio among all paths, weakened by every box on the way between them.
+
+    A repeated box with nothing but text in it is a paragraph, and passes its strength up in full.
+    An article element shares its own with the boxes that occur once in it, such as its lead.
+    """
     best = {path: ratios.get(path, 0.0) for path in paths}
     for path in paths[:0:-1]:
-        kept = _BOX_DECAY if path.is_box else 1
+        is_paragraph = not path.children and path.elements > 2 * path.parent.elements > 0
+        kept = _BOX_DECAY if path.is_box and not is_paragraph and not _is_article_part(path) else 1
         best[path.parent] = max(best[path.parent], kept * best[path])
     for path in paths[1:]:
-        kept = _BOX_DECAY if path.is_box else 1
+        kept = _BOX_DECAY if path.is_box and not _is_article_part(path) else 1
         best[path] = max(best[path], kept * best[path.parent])
     return best
+
+
+def _is_article_part(path: _Path) -> bool:
+    is_single = path.elements == path.parent.elements
+    return path.tag == "div" and path.parent.tag == "article" and is_single

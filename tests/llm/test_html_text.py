@@ -29,6 +29,10 @@ LAYOUTS = {
         <tr><td>Imprint.</table>""",
     "wrapped in a form": f"""<form><div class=with-ads>{MENU}
         <div><h1>Flood</h1>{BODY}</div></div></form>""",
+    "boxes as paragraphs": f"""<div class=m>{MENU}</div><div class=t><h1>Flood</h1>
+        <div>{FIRST}</div><h2>Damage</h2><div>{SECOND}</div><div>Mill</div><div>Bridge</div></div>
+        <div>Imprint.</div>""",
+    "a boxed lead": f"<article><div class=a>Flood</div><div class=b>{BODY}</div>{COMMENT * 2}",
     "hidden parts": f"""<article><h1>Flood</h1><script>let a = "<p>x, y.</p>";</script>{BODY}
         <p hidden>No, no.</p><p style="display: none">No.</p><!-- <p>No.</p> -->
         <style>p{{}}</style>""",
