@@ -5,6 +5,7 @@ One weight vector gives each text a latent score ``s``, and ordered thresholds t
 probability of a least grade selects them.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.errors import DataError
 from curbcast.llm.batches import map_texts, text_bytes
 from curbcast.llm.training import labelled_sample, minimize, sigmoid
 from curbcast.llm.words import hash_strings, mix, split_words
 
 MIN_GRADE, MIN_PROBABILITY = 1, 0.5
 
+_LOG = logging.getLogger(__name__)
 _FEATURES = "struct<buckets: array<int>, shares: array<float>>"
 _SCORES = "struct<expected_grade: double, tail_probability: double>"
 
@@ -66,16 +67,16 @@ def fit(
 
     At most ``max_examples`` rated documents are used, each reduced on the executors to at most
     ``buckets`` numbers. Null grades are ignored, and of repeated ratings the highest counts. With a
-    single grade the model always gives that grade. Without any rated document ``DataError`` is
-    raised, unless there is no document to score either.
+    single grade the model always gives that grade. Without any rated document it gives
+    ``MIN_GRADE``, so that nothing is rejected, and a warning is logged.
     """
     sample = labelled_sample(docs, ratings.selectExpr("doc_id", "grade AS label"), max_examples)
     features = map_texts(partial(_features, buckets=buckets), _FEATURES, "text").alias("features")
     rows = sample.select("doc_id", "label", features).select("doc_id", "label", "features.*")
     rows = rows.toArrow().sort_by("doc_id")
-    if not len(rows) and not docs.isEmpty():
-        raise DataError("no document has a rating")
-    grades, levels = np.unique(rows["label"].to_pylist() or [0], return_inverse=True)
+    if not len(rows):
+        _LOG.warning("no document has a rating, so every text will pass")
+    grades, levels = np.unique(rows["label"].to_pylist() or [MIN_GRADE], return_inverse=True)
     if len(grades) == 1:
         return QualityModel(np.zeros(buckets), np.zeros(0), grades)
     objective = partial(
@@ -93,8 +94,9 @@ def fit(
 def score(docs: DataFrame, model: QualityModel, min_grade: float = MIN_GRADE) -> DataFrame:
     """Add ``expected_grade`` and ``tail_probability``, the chance of at least ``min_grade``.
 
-    Each row is scored on its whole ``text`` alone; null and wordless texts have the lowest grade.
-    Other columns stay, and columns of those two names are replaced.
+    Each row, repeated or not, is scored on its whole ``text`` alone, however long; null and
+    wordless texts have the lowest grade. Other columns stay, and columns of those two names are
+    replaced. No rows give no rows.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ each holds the terms that are significantly typical of its class, but not those
 chance.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.errors import DataError
 from curbcast.llm.batches import SLICE_BYTES, bounded_ranges, byte_lengths, map_texts, offsets_of
 from curbcast.llm.training import labelled_sample, minimize, sigmoid
 from curbcast.llm.words import hash_strings, mix, shingle_sets, split_words
@@ -33,6 +33,7 @@ from curbcast.session import materialize
 WINDOW_WORDS = 16
 DEFAULT_CUTOFF = 0.7
 
+_LOG = logging.getLogger(__name__)
 _STEM_LETTERS = 4
 _CODE_BYTES = 16
 _FOLDS = 4
@@ -85,9 +86,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> Toxic
     Near copies count once. The threshold and the curve are calibrated on gains under dictionaries
     that never saw the example. Null labels are ignored, and a document labelled both ways is toxic.
     With one class only, every text gets about that class's score. Without any labelled document
-    ``DataError`` is raised, unless there is no document to score either.
+    every text scores 0.5, so that nothing is rejected, and a warning is logged.
     """
-    flags = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    flags = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label"))
     sample = labelled_sample(docs, flags, max_examples)
     families = sample.withColumn("family", map_texts(_family, "bigint", "text"))
     examples = families.groupBy("family", "label").agg(F.min_by("text", "doc_id").alias("text"))
@@ -95,8 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> Toxic
     sizes = np.zeros((_FOLDS, 2))
     for fold, label, count in examples.groupBy("fold", "label").count().collect():
         sizes[fold, label] = count
-    if not sizes.any() and not docs.isEmpty():
-        raise DataError("no document has a toxicity label")
+    if not sizes.any():
+        _LOG.warning("no document has a toxicity label, so every text will pass")
 
     terms, counts = _candidate_terms(examples, sizes.sum(axis=0))
     others = ~np.eye(_FOLDS, dtype=bool)
@@ -115,7 +116,8 @@ def toxicity_score(model: ToxicityModel, texts: Column | str = "text") -> Column
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """The rows, unchanged and repeats included, whose ``text`` scores below ``cutoff``."""
+    """The rows whose whole ``text`` scores below ``cutoff``, with their repeats and all their
+    columns, null or not. No rows give no rows."""
     return docs.where(toxicity_score(model) < cutoff)
 
 

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curbcast.errors import DataError
 from curbcast.llm import quality, toxicity
 from curbcast.llm.training import labelled_sample, minimize
 from tests.llm.support import DOCS, INSULTS, edited, prose
@@ -95,16 +94,16 @@ def test_toxicity_reads_whole_texts_and_keeps_other_columns(spark, toxicity_mode
     assert rows_of(toxicity.drop_toxic(docs, toxicity_model)) == kept
 
 
-def test_one_class_no_labels_and_no_documents(spark):
+def test_one_class_no_labels_and_no_documents(spark, caplog):
     docs = frame(spark, f"{DOCS}, toxic int, grade int", [(n, f"word {n}", 0, 2) for n in range(9)])
     assert toxicity.drop_toxic(docs, toxicity.fit(docs, docs)).count() == 9
     assert quality.keep_good(docs, quality.fit(docs, docs)).count() == 9
     empty = docs.limit(0)
     assert toxicity.drop_toxic(empty, toxicity.fit(empty, empty)).collect() == []
     assert quality.score(empty, quality.fit(empty, empty)).collect() == []
-    for fit in (toxicity.fit, quality.fit):
-        with pytest.raises(DataError):
-            fit(docs, empty)
+    assert rows_of(docs.select(toxicity.toxicity_score(toxicity.fit(docs, empty)))) == [(0.5,)] * 9
+    assert quality.keep_good(docs, quality.fit(docs, empty)).count() == 9
+    assert "has a rating" in caplog.text and "has a toxicity label" in caplog.text
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
