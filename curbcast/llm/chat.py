@@ -36,7 +36,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
 
     A null role or text counts as empty. Turns without a number form a last part, numbered null, and
     ties are ordered by role and text. Repeated rows are all kept, rows without a ``conv_id`` form
-    one conversation, and other columns are ignored.
+    one conversation, and other columns are ignored. No text is cut, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")

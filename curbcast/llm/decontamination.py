@@ -60,7 +60,8 @@ def find_leaks(
     Case and punctuation are ignored. A text with fewer words than a shingle has its whole sequence
     as its one shingle, so such an item is found only in a document that says nothing else. Null and
     wordless texts match nothing. Repeated rows give one result, a null id is treated like any other
-    id, and other columns are ignored.
+    id, and other columns are ignored. Texts of any length are searched whole, and if either table
+    is empty nothing is found.
     """
     leaks = _leaks(docs, items, params).groupBy(F.col("suspect.doc_id").alias("doc_id"), "item_id")
     return leaks.agg(F.max("containment").alias("containment"))

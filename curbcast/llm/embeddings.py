@@ -71,8 +71,8 @@ def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams())
     Rows (``vec_id, embedding, label``) are linked if their labels and lengths are equal and their
     cosine reaches the threshold. A row links with nothing if its id, label or vector is null, or if
     the vector is empty, zero or has a null or non-finite part. Repeated rows are linked copies that
-    share their id's component. Other columns are ignored. If recall stays below ``min_recall`` in
-    three ever wider searches, ``DataError`` is raised.
+    share their id's component. Other columns are ignored, and no rows give no rows. If recall stays
+    below ``min_recall`` in three ever wider searches, ``DataError`` is raised.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))

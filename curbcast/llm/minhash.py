@@ -73,7 +73,8 @@ def near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) ->
     ``component_id`` is the smallest id reachable by links, and the document with that id is kept. A
     null or wordless text has no shingles and is linked with nothing. Repeated rows are each
     reported, and texts under one id share that id's links. A row without an id joins its exact
-    copies, but links nothing. Other columns are ignored.
+    copies, but links nothing. Texts of any length count whole, a pair exactly at the threshold is
+    linked, other columns are ignored, and no rows give no rows.
     """
     return _classified(docs, params).drop("text_hash")
 

@@ -35,7 +35,8 @@ def count_tokens(
 
     ``model`` is the content of a SentencePiece BPE model with byte fallback that leaves text
     unnormalised; others raise ``ValueError``. A null text counts as empty. Rows with null or
-    repeated ids are each counted on their own text, and other columns are ignored.
+    repeated ids are each counted on their own text, other columns are ignored, and no rows give no
+    rows.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need at least one character")
