@@ -37,18 +37,21 @@ from curbcast.llm.words import split_before_spaces
 
 BLOCK_BYTES = 32 << 20
 
+# Words take some twenty times their size while they are Python objects.
+_SPLIT_BYTES = 64 << 10
 # Letters, digits, marks and white space on either side of a space.
 _PROBE = "Of the 12 34 it 's . . . a  b, \n c\n\n d é ! 5 "
 
 
 @dataclass(frozen=True)
 class BpeTokenizer:
-    """A tokenizer as arrays. A merge's rank is its index in ``merges``: left, right and result."""
+    """A tokenizer as arrays. A merge's rank is its index in ``merges``: left, right and result.
+    ``symbol_ids`` gives each letter's id within a word, and at its end."""
 
     tokens: pa.Array
     merges: np.ndarray
     symbol_ids: np.ndarray
-    added_tokens: dict[str, int]
+    added_letters: dict[str, str]
     text_rules: str
 
     @classmethod
@@ -70,29 +73,24 @@ class BpeTokenizer:
         if (made_at[merges[:, :2]] >= ranks[:, None]).any():
             raise ValueError("a merge uses a token that a later merge makes")
         alphabet = pre_tokenizers.ByteLevel.alphabet()
-        symbol_ids = np.zeros((2, ord(max(alphabet)) + 1), np.int32)
+        letters = {name: chr(code) for code, name in enumerate(added, ord(max(alphabet)) + 1)}
+        symbol_ids = np.array([[0] * (ord(max(alphabet)) + 1) + [*added.values()]] * 2, np.int32)
         for letter in alphabet:
             symbol_ids[:, ord(letter)] = ids[letter], ids[letter + suffix]
         rules = {name: config[name] for name in ("normalizer", "pre_tokenizer", "decoder")}
         rules["model"] = {"type": "BPE", "vocab": {}, "merges": []}
-        tokenizer = cls(tokens, merges, symbol_ids, added, json.dumps(rules))
+        tokenizer = cls(tokens, merges, symbol_ids, letters, json.dumps(rules))
         probe = pa.array([_PROBE])
         if tokenizer.encode_each(probe) != next(_encode_batch(probe, tokenizer)):
             raise ValueError("the tokenizer's text rules look across spaces")
         return tokenizer
 
     def encode_each(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text, through one pair index over all their words."""
-        letters, word_lengths, words_per_text, added = self._split(texts)
-        word_offsets = offsets_of(word_lengths)
-        last = word_offsets[1:] - 1
-        symbols = self.symbol_ids[0][letters]
-        symbols[last] = self.symbol_ids[1][letters[last]]
-        symbols[last[list(added)]] = list(added.values())
-        merged = _PairIndex(symbols, word_offsets, self.merges).merge_all()
-        remaining = np.flatnonzero(merged >= 0)
-        offsets = np.searchsorted(remaining, word_offsets[offsets_of(words_per_text)])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), merged[remaining])
+        """The token ids of each text, through one pair index over all their distinct words."""
+        words = self._words(texts)
+        coded = words.values.dictionary_encode()
+        ids = self._merged(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def decode_each(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""
@@ -107,25 +105,39 @@ class BpeTokenizer:
             return pc.binary_join(lists, " ")
         return pa.array([decoder.decode(each.as_py()) for each in lists], pa.string())
 
-    def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, int]]:
-        """The letters of all words, their lengths, each text's number of words, and the ids of the
-        words that are added tokens."""
+    def _words(self, texts: pa.Array) -> pa.Array:
+        """Each text's words in byte-level letters. An added token is a word of one letter."""
         rules = Tokenizer.from_str(self.text_rules)
         normalize = rules.normalizer.normalize_str if rules.normalizer else str
         split = rules.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(self.added_tokens, key=len, reverse=True)
+        longest_first = sorted(self.added_letters, key=len, reverse=True)
         around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        words, ends, added = [], [0], {}
-        for text in texts.to_numpy(zero_copy_only=False):
+
+        def words_of(text: str) -> list[str]:
+            words = []
             for part in around_added(text):
-                if part in self.added_tokens:
-                    added[len(words)] = self.added_tokens[part]
-                    words.append("!")
+                if part in self.added_letters:
+                    words.append(self.added_letters[part])
                 else:
                     words += [word for word, _ in split(normalize(part))]
-            ends.append(len(words))
-        letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        return letters, np.fromiter(map(len, words), np.int64, len(words)), np.diff(ends), added
+            return words
+
+        ranges = list(bounded_ranges(byte_lengths(texts), _SPLIT_BYTES)) or [(0, 0)]
+        slices = (texts[start:stop].to_numpy(zero_copy_only=False) for start, stop in ranges)
+        kind = pa.list_(pa.string())
+        return pa.concat_arrays([pa.array(list(map(words_of, own)), kind) for own in slices])
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The token ids of each word."""
+        letters = np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-16-le"), "<u2")
+        word_offsets = offsets_of(pc.utf8_length(words).to_numpy())
+        last = word_offsets[1:] - 1
+        symbols = self.symbol_ids[0][letters]
+        symbols[last] = self.symbol_ids[1][letters[last]]
+        merged = _PairIndex(symbols, word_offsets, self.merges).merge_all()
+        remaining = np.flatnonzero(merged >= 0)
+        offsets = np.searchsorted(remaining, word_offsets).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, merged[remaining])
 
 
 class _PairIndex:
@@ -146,7 +158,7 @@ class _PairIndex:
         self.before[word_offsets] = self.after[word_offsets - 1] = -1
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        for some in np.array_split(everywhere, 1 + len(everywhere) // 1_000_000):
+        for some in np.array_split(everywhere, 1 + len(everywhere) // 100_000):
             self._index(some)
 
     def merge_all(self) -> np.ndarray:
@@ -164,7 +176,8 @@ class _PairIndex:
             self.symbols[at], self.symbols[absorbed] = result, -1
             self.after[at] = self.after[absorbed]
             self.before[self.after[at]] = at
-            self._index(np.union1d(self.before[at], at))
+            changed = np.sort(np.concatenate([self.before[at], at]))
+            self._index(changed[np.diff(changed, prepend=-1) > 0])
         return self.symbols[:-1]
 
     def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
@@ -228,12 +241,14 @@ def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 def _encode_batch(texts: pa.Array, tokenizer: BpeTokenizer) -> Iterator[pa.Array]:
     """The ids of consecutive slices of the texts."""
     for first, last in bounded_ranges(byte_lengths(texts), BLOCK_BYTES):
-        words = split_before_spaces(*text_bytes(texts[first:last]))
+        words = split_before_spaces(texts[first:last])
+        pa.default_memory_pool().release_unused()
         ids_of_word = tokenizer.encode_each(words.distinct)
         for start, stop in bounded_ranges(byte_lengths(texts[first:last]), SLICE_BYTES):
             bounds = words.offsets[start : stop + 1]
             ids = ids_of_word.take(words.codes[bounds[0] : bounds[-1]])
             yield pa.ListArray.from_arrays(ids.offsets.take(bounds - bounds[0]), ids.values)
+        pa.default_memory_pool().release_unused()
 
 
 def _replace_column(docs: DataFrame, source: str, results: str, compute: Callable) -> DataFrame:

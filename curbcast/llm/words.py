@@ -8,7 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from curbcast.llm.batches import from_bytes, offsets_of
+from curbcast.llm.batches import (
+    SLICE_BYTES,
+    bounded_ranges,
+    byte_lengths,
+    from_bytes,
+    offsets_of,
+    text_bytes,
+)
 
 # Which two bytes may be the end of a white-space character, or of SentencePiece's sign for a space.
 _ENDS_BLANK = np.zeros(1 << 16, bool)
@@ -73,13 +80,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def split_before_spaces(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Cut UTF-8 texts before each space that follows a visible character. Nothing is left out, so
-    the parts add up to the texts."""
-    begins = np.append(data == ord(" "), True)
-    begins[2:] &= ~_ENDS_BLANK[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    begins[1:2] = False
-    begins[offsets] = True
-    bounds = np.flatnonzero(begins)
-    encoded = from_bytes(data, bounds, pa.string()).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(bounds, offsets))
+def split_before_spaces(texts: pa.Array) -> Words:
+    """Cut texts before each space that follows a visible character. Nothing is left out, so the
+    parts add up to the texts."""
+    parts, counts = [], []
+    for start, stop in bounded_ranges(byte_lengths(texts), SLICE_BYTES):
+        data, offsets = text_bytes(texts[start:stop])
+        begins = np.append(data == ord(" "), True)
+        begins[2:] &= ~_ENDS_BLANK[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        begins[1:2] = False
+        begins[offsets] = True
+        bounds = np.flatnonzero(begins)
+        parts.append(from_bytes(data, bounds, pa.string()))
+        counts.append(np.diff(np.searchsorted(bounds, offsets)))
+    coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+    return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
