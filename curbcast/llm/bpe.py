@@ -205,7 +205,8 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Replace ``text`` with ``token_ids``, the ids of the whole text without begin or end tokens.
 
     Null counts as empty. Strings of added tokens become those tokens. Every row is encoded, repeats
-    too. Other columns stay, but one named like a result is replaced; so in the functions below.
+    too and however long, and no rows give no rows. Other columns stay, but one named like a result
+    is replaced. The same holds for the functions below.
     """
 
     def encoded(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
@@ -254,18 +255,20 @@ def _encode_batch(texts: pa.Array, tokenizer: BpeTokenizer) -> Iterator[pa.Array
 def _replace_column(docs: DataFrame, source: str, results: str, compute: Callable) -> DataFrame:
     """Replace a column with those that ``compute`` yields for consecutive slices of each batch."""
     added = StructType.fromDDL(results)
-    kept = [field for field in docs.schema if field.name.lower() not in (source, *added.names)]
-    kept_names, schema = [field.name for field in kept], StructType(kept + added.fields)
+    names = [name.lower() for name in docs.columns]
+    kept = [place for place, name in enumerate(names) if name not in (source, *added.names)]
+    schema = StructType([docs.schema[place] for place in kept] + added.fields)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rest = batch.select(kept_names)
+            rest = batch.select(kept)
             for columns in compute(batch):
                 rows = len(columns[0])
                 yield pa.record_batch(rest.slice(0, rows).columns + columns, names=schema.names)
                 rest = rest.slice(rows)
 
-    return docs.mapInArrow(extended, schema)
+    plain_names = [name if name == source else f"_{place}" for place, name in enumerate(names)]
+    return docs.toDF(*plain_names).mapInArrow(extended, schema)
 
 
 def _check_supported(config: dict) -> None:

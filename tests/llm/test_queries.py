@@ -5,12 +5,15 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from curbcast.llm import queries
 from tests.llm.support import INSULTS, edited, prose
 from tests.support import assert_matches_sql, data_dir, frame, rows_of
 
+CLASHING = "score label kept id count docs special suspect text_hash salts item a.b".split()
+
 
 @pytest.fixture(scope="module")
 def tables():
@@ -61,7 +64,8 @@ def write_tables(spark, folder, texts, labels, items):
         "benchmark": "item_id bigint, text string",
     }
     for (name, schema), own in zip(schemas.items(), (rows, labels, [*enumerate(items)])):
-        frame(spark, schema, own).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        table = frame(spark, schema, own).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+        table.coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -80,6 +84,7 @@ def test_each_stage_removes_its_cases_and_no_clean_document(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, labels, [item, None]))
     assert [number for (number,) in rows_of(result, "doc_id")] == [*range(200), 900]
     assert result.where("n_tokens < 150 OR length(packed_ids) != 4 * n_tokens").isEmpty()
+    assert {result.first()[name] for name in CLASHING} == {"mine"}
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
