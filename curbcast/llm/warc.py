@@ -120,7 +120,9 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     and digest of the full one, and the record and page that it refers to.
     """
     run = F.floor(F.col("frame") / _FRAMES_PER_READ)
-    places = entries.select("bundle", "frame", "offset", "length").repartition("bundle", run)
+    # A fixed task count: adaptive execution would size the tasks by the index, not by the records.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = entries.select("bundle", "frame", "offset", "length").repartition(tasks, "bundle", run)
     places = places.sortWithinPartitions("bundle", "frame", "offset")
     bundles = Location(entries.sparkSession, f"{folder}/bundles").resolved()
     return places.mapInArrow(partial(_read_places, folder=bundles), from_arrow_schema(RECORDS))
