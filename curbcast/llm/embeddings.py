@@ -127,7 +127,8 @@ def _shards(points: DataFrame, params: GraphParams) -> DataFrame:
     rows = points.drop("key", "salts").selectExpr("*", "0L AS cell", "bigint(NULL) AS crowd")
     nearest_first = Window.partitionBy("id").orderBy(F.desc("closeness"), "cell")
     best = {
-        "rank": F.row_number().over(nearest_first), "crowd": F.first("crowd").over(nearest_first)
+        "rank": F.row_number().over(nearest_first),
+        "crowd": F.first("crowd").over(nearest_first),
     }
     for level in range(math.ceil(math.log(leaves, params.fanout))):
         rows = _divide(rows, params, growth=1 if level else params.overlap)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.llm.batches import SLICE_BYTES
 from curbcast.llm.components import merge_labels
 from curbcast.llm.joins import every_salt, join_groups
 from curbcast.session import materialize
@@ -116,11 +117,14 @@ def _first_of_tile(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows a few megabytes at a time, cut only between tiles."""
     unfinished = []
     for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        last_tile = _first_of_tile(rows)[-1]
-        if last_tile:
-            yield rows.slice(0, last_tile)
-        unfinished = [rows.slice(last_tile)]
+        step = 1 + len(batch) * SLICE_BYTES // batch.nbytes
+        for start in range(0, len(batch), step):
+            rows = pa.concat_batches([*unfinished, batch.slice(start, step)])
+            last_tile = _first_of_tile(rows)[-1]
+            if last_tile:
+                yield rows.slice(0, last_tile)
+            unfinished = [rows.slice(last_tile)]
     yield from unfinished
