@@ -2,11 +2,13 @@
 
 from datetime import date
 from hashlib import sha256
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from curbcast.errors import InvalidTarget
 from curbcast.queries import demand, history, monitoring, serving, streams, training
 from tests import odd_tables
 from tests.support import assert_matches_sql, data_dir, sql_result, time
@@ -83,6 +85,12 @@ def test_experiment_lineage(spark, tables):
     assert "model" in model.artifacts and "error_by_zone.csv" in baseline.artifacts
 
 
+def test_an_unplanned_failure_of_an_experiment_is_raised(spark, tables):
+    failing = mock.patch("curbcast.models.boosting.fit", side_effect=InvalidTarget)
+    with failing, pytest.raises(InvalidTarget):
+        training.experiment_lineage(spark, tables)
+
+
 @pytest.mark.parametrize(
     "query", [training.boosted_validation_predictions, training.poisson_regression_fit]
 )
