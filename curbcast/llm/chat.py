@@ -11,6 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.llm.joins import broadcast_if_small
+
 BEGIN, MORE = "<s>", "[MORE]"
 MARKERS = {
     "system": ("[SYS]", "[/SYS]"),
@@ -28,11 +30,12 @@ _LAYOUT = "struct<length: int, spans: array<struct<start: int, length: int>>>"
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """``conv_id, part, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, is_whole, formatted, loss_spans`` from ``conv_id, turn, role, text``.
 
     ``loss_spans`` holds the zero-based start and the length, in code points, of each assistant
     text. A conversation is one row unless its turn numbers pass ``turns_per_part``. It then
     continues in further self-contained parts, so that no task gathers an endless conversation.
+    ``is_whole`` promises that a row is all of its conversation.
 
     A null role or text counts as empty. Turns without a number form a last part, numbered null, and
     ties are ordered by role and text. Repeated rows are all kept, rows without a ``conv_id`` form
@@ -44,10 +47,13 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _add_turn)
     pieces = F.flatten(F.transform(blocks, _pieces))
     parts = turns.groupBy("conv_id", part).agg(in_order).withColumn("pieces", pieces)
+    split = turns.select("conv_id", part).distinct().groupBy("conv_id").count().where("count > 1")
+    parts = parts.join(broadcast_if_small(split), "conv_id", "left")
     start = F.struct(F.lit(len(BEGIN)), F.array()).cast(_LAYOUT)
     return parts.select(
         "conv_id",
         "part",
+        (F.isnotnull("conv_id") & F.isnull("count")).alias("is_whole"),
         F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("formatted"),
         F.aggregate("pieces", start, _place, lambda layout: layout.spans).alias("loss_spans"),
     )
@@ -76,30 +82,33 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 def digest_conversations(parts: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each conversation, read back from its formatted parts.
 
-    A digest needs its text in one piece, so this audit, unlike the formatting, holds a whole
-    conversation in one row.
+    A whole conversation is digested where it lies. A digest needs its text in one piece, so the
+    parts of any other meet in one row here, which they never do in the formatting.
     """
+
+    def early(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(f"parts.{name}", "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
     formatted = F.col("formatted")
+    read = {"turns": read_turns(formatted), "loss": read_loss_text(formatted, F.col("loss_spans"))}
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = F.struct(
-        F.col("part").isNull(),
-        "part",
-        F.array_join(lines, "").alias("lines"),
-        read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
-    )
-    conversations = parts.withColumn("turns", read_turns(formatted)).groupBy("conv_id")
-    whole = conversations.agg(
+    texts = early(F.array_join(lines, "")).alias("lines"), early(F.col("loss")).alias("loss")
+    conversations = parts.withColumns(read).groupBy("conv_id", "is_whole")
+    return conversations.agg(
         F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read)).alias("parts"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
+        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *texts))).alias("parts"),
+    ).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        digest("lines").alias("turns_sha256"),
+        "loss_chars",
+        digest("loss").alias("loss_sha256"),
         "formatted_chars",
     )
 
