@@ -3,61 +3,34 @@
 The paragraphs of an article share a root-to-leaf tag path, and that path holds much text and
 punctuation for few containers. Menus, teasers and comments spread little text over many. So:
 
-1. Text length and punctuation outside links are aggregated per path, and set against the numbers
-   of its blocks and containers. Markup that declares page furniture gives a path no weight.
+1. Text length and punctuation outside links are aggregated per path, and set against the number of
+   its containers. Boxes around a headline have paths of their own, even if others look the same.
 2. Both ratios are smoothed over the tree of paths, so that a heading or list beside strong
-   paragraphs shares their strength, while a separate box does not.
+   paragraphs shares their strength, while a separate box does not. Inside the story, which is the
+   box around the headline and the strongest path, boxes of running text are no barrier.
 3. The two are fused by their geometric mean, and the paths near the page's best are selected.
+4. The selection is smoothed in page order, which adds the headline, the lead and short gaps.
 
 After Wu et al., "Web News Extraction via Path Ratios".
 """
 
 import math
-import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from curbcast.llm.batches import map_texts
+from curbcast.llm.html_blocks import Block, Element, Page, read_page
 
-# Elements by their part in a page. Prose elements structure an article without boxing it off.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PROSE = _HEADINGS | set(
-    """p ul ol li dl dt dd blockquote pre table caption thead tbody tfoot tr th td figure figcaption
-    section hgroup details summary""".split()
-)
-_FURNITURE = set("nav header footer aside menu dialog address".split())
-_BLOCKS = _PROSE | _FURNITURE | set("html body main article div center form fieldset hr".split())
-_UNREAD = set(
-    """title script style noscript template iframe object svg canvas audio video button select
-    textarea label""".split()
-)
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# A start tag ends these open elements, as far as the nearest container.
-_ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "a": {"a"}}
-_ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
-
-# Words of a class, id or role that announce furniture.
-_FURNITURE_WORDS = set(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead banner footer contentinfo copyright legal sidebar side aside complementary
-    widget related recommended teaser trending ad ads adsbygoogle advert adverts advertisement
-    advertising sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal overlay
-    dialog newsletter subscribe signup login search share sharing social comment comments reply
-    replies respond discussion""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_PUNCTUATION = ".,;:!?。，、！？"
-
-# What a ratio keeps when it is smoothed across a box, and gains in an article or after its title.
-_BOX_DECAY, _ARTICLE_BONUS, _LEAD_BONUS = 0.3, 4.0, 3.0
-_OPEN_ELEMENTS_SEARCHED = 64
+# What a ratio keeps when it is smoothed across a box, and in a list of signed entries.
+_BOX_DECAY, _ENTRY_WEIGHT = 0.3, 0.1
+# What it gains in an article element, and at most in the box of the headline.
+_ARTICLE_BONUS, _HEADLINE_BONUS = 4, 8
+# A named box with less bare text than this is more likely a notice than a paragraph.
+_NOTICE_CHARS = 200
 
 
 def main_text(html: Column | str, threshold: float = 0.8) -> Column:
@@ -67,6 +40,8 @@ def main_text(html: Column | str, threshold: float = 0.8) -> Column:
     ratio is at least ``threshold`` times the page's best. A null page, or one with only furniture,
     gives the empty string. Broken markup is read leniently, and each row is judged on its own.
     """
+    if not 0 <= threshold <= 1:
+        raise ValueError("the threshold is a share of the best ratio")
 
     def extract_all(pages: pa.Array) -> pa.Array:
         return pa.array([extract(page or "", threshold) for page in pages.to_pylist()], pa.string())
@@ -76,210 +51,183 @@ def main_text(html: Column | str, threshold: float = 0.8) -> Column:
 
 def extract(html: str, threshold: float = 0.8) -> str:
     """The article text of one page."""
-    page = _Page(html)
-    blocks = _readable_blocks(page)
-    title = next((block for block in blocks if block.path.tag == "h1"), None)
-    after_title = blocks[blocks.index(title) + 1 :] if title else []
-    lead = next((block.path for block in after_title if block.punctuation > 1), None)
-
-    length = _smoothed(page.paths, _ratios(blocks, lead, lambda block: block.length))
-    marks = _smoothed(page.paths, _ratios(blocks, lead, lambda block: block.punctuation + 0.5))
-    fused = {block.path: math.sqrt(length[block.path] * marks[block.path]) for block in blocks}
-    least = threshold * max(fused.values(), default=0)
-    chosen = [block for block in blocks if fused[block.path] >= least]
-    if chosen and all(block.path.tag != "h1" for block in chosen):
-        titles = [block for block in blocks[: blocks.index(chosen[0])] if block.path.tag == "h1"]
-        chosen = titles[-1:] + chosen
-    return " ".join(block.text for block in chosen)
-
-
-@dataclass(eq=False)
+    page = read_page(html)
+    if not page.blocks:
+        return ""
+    headlines = _headlines(page.blocks)
+    title = max(headlines, key=headlines.get, default=None)
+    path_of = _tag_paths(page, headlines)
+    paths = list(dict.fromkeys(path_of.values()))
+    _weigh(page, path_of, paths, title)
+
+    lengths = {path: path.ratio(path.length) for path in paths}
+    marks = {path: path.ratio(path.punctuation) for path in paths}
+    core = max(page.blocks, key=lambda b: lengths[path_of[b.element]] * marks[path_of[b.element]])
+    story = _box_around(page, title or core, core)
+    if story:
+        _open_story(paths, path_of[story], path_of[core.element])
+    lengths, marks = _smoothed(paths, lengths), _smoothed(paths, marks)
+    fused = {path: math.sqrt(lengths[path] * marks[path]) for path in paths if path.containers}
+    least = threshold * max(fused.values())
+    chosen = [block for block in page.blocks if fused[path_of[block.element]] >= least]
+    return " ".join(block.text for block in _smoothed_in_order(page.blocks, chosen, story))
+
+
+@dataclass(eq=False, slots=True)
 class _Path:
     """A node in the tree of tag paths. Elements share it if their tags agree, and for boxes and
-    lists their classes too."""
+    lists their classes too.
+
+    ``length`` and ``punctuation`` are sums over its own blocks. ``passages`` and ``labels`` count
+    the blocks at any depth that are content, and that are only a name or a date. ``upward`` and
+    ``downward`` are the shares of a ratio that pass to its parent, and from it.
+    """
 
     parent: "_Path | None"
     tag: str
-    is_box: bool = True
-    in_article: bool = False
-    is_furniture: bool = False
-    is_suspect: bool = False
+    is_named: bool = False
+    upward: float = 1.0
+    downward: float = 1.0
+    weight: float = 1.0
     elements: int = 0
+    length: int = 0
+    punctuation: float = 0.0
+    passages: int = 0
+    labels: int = 0
+    in_entry: bool = False
+    containers: set[int] = field(default_factory=set)
     children: dict = field(default_factory=dict)
 
+    def ratio(self, total: float) -> float:
+        """The weighted geometric mean of a total and of its mean per container."""
+        return self.weight * total / math.sqrt(len(self.containers) or 1)
 
-@dataclass(eq=False)
-class _Block:
-    """A run of text between block-level tags. ``length`` leaves out the text of links."""
-
-    path: _Path
-    container: int
-    text: str
-    length: int
-    punctuation: int
-
-
-class _Page(HTMLParser):
-    """A page as its blocks and their paths, parents before children."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.paths, self.blocks = [_Path(None, "")], []
-        # An open element is its tag, its path, its number, and whether its text is unread.
-        self.open, self.open_tags = [("", self.paths[0], 0, False)], Counter()
-        self.pieces, self.link_length, self.elements = [], 0, 0
-        # Browsers read a marked section as a comment, whereas this parser may refuse it.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
-        self._end_block()
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-            self._end_implied({"p"} | _HEADINGS)
-        if tag in _ENDS:
-            self._end_implied(_ENDS[tag])
-        if tag == "br":
-            self.pieces.append(" ")
-        if tag in _VOID:
-            return
-        _, path, number, is_unread = self.open[-1]
-        classes, words, is_hidden = _read_attributes(dict(attrs)) if attrs else ("", set(), False)
-        if tag in _HEADINGS or self.open_tags["code"] or self.open_tags["pre"]:
-            # Their names come from the heading's own words or from syntax colouring.
-            words = set()
-        if tag in _BLOCKS:
-            path = self._step(path, tag, classes, words)
-            self.elements += 1
-            path.elements += 1
-            number = self.elements if path.is_box else number
-        is_unread = is_unread or is_hidden or tag in _UNREAD or bool(words) and tag not in _BLOCKS
-        self.open.append((tag, path, number, is_unread))
-        self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-        if tag in _BLOCKS or tag in _UNREAD:
-            while self.open_tags[tag] and self._pop() != tag:
-                pass
-        elif self.open_tags[tag]:
-            self._end_implied({tag})
-
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1][3]:
-            self.pieces.append(data)
-            if self.open_tags["a"]:
-                self.link_length += len(" ".join(data.split()))
-
-    def _step(self, parent: _Path, tag: str, classes: str, words: set[str]) -> _Path:
-        is_box = tag not in _PROSE or bool(classes) and tag in ("section", "td")
-        key = (tag, classes if is_box or tag in ("ul", "ol") else "", bool(words))
-        if key not in parent.children:
-            is_article = tag in ("article", "main")
-            is_title_area = parent.in_article and (tag == "header" or words == {"header"})
-            is_suspect = tag == "form" or bool(words) and tag not in ("html", "body", "main")
-            parent.children[key] = _Path(
-                parent,
-                tag,
-                is_box,
-                in_article=parent.in_article or is_article,
-                is_furniture=tag in _FURNITURE and not is_title_area,
-                is_suspect=is_suspect and not is_title_area,
-            )
-            self.paths.append(parent.children[key])
-        return parent.children[key]
-
-    def _pop(self) -> str:
-        tag = self.open.pop()[0]
-        self.open_tags[tag] -= 1
-        return tag
-
-    def _end_implied(self, tags: set[str]) -> None:
-        ended = 0
-        for depth, (tag, *_) in enumerate(self.open[: -_OPEN_ELEMENTS_SEARCHED : -1], start=1):
-            if tag in tags:
-                ended = depth
-            elif tag in _BLOCKS:
-                break
-        for _ in range(ended):
-            self._pop()
 
-    def _end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            _, path, container, _ = self.open[-1]
-            marks = sum(map(text.count, _PUNCTUATION))
-            length = max(len(text) - self.link_length, 0)
-            self.blocks.append(_Block(path, container, text, length, marks))
-        self.pieces, self.link_length = [], 0
+def _headlines(blocks: list[Block]) -> dict[Block, int]:
+    """The headings of the page's highest level, each with the punctuation that follows it."""
+    level = min((block.element.tag for block in blocks if block.is_heading), default=None)
+    following, latest = Counter(), None
+    for block in blocks:
+        latest = block if block.element.tag == level else latest
+        following[latest] += block.punctuation
+    following.pop(None, None)
+    return following
 
 
-def _read_attributes(attributes: dict) -> tuple[str, set[str], bool]:
-    """An element's classes without numbers, its furniture words, and whether it is hidden."""
-    classes, *names = (attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = _NAME_WORD.findall(_STATE_NAME.sub("", " ".join([classes, *names])))
-    is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
-    label = " ".join(_NAME_WORD.findall(classes or names[0]))
-    return label, _FURNITURE_WORDS.intersection(map(str.lower, words)), bool(is_hidden)
+def _ancestors(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
-def _readable_blocks(page: _Page) -> list[_Block]:
-    """The blocks outside furniture and lists of links.
+def _tag_paths(page: Page, headlines: dict[Block, int]) -> dict[Element, _Path]:
+    """Each element's path, with the sums over the path's blocks."""
+    titled = set()
+    for headline in headlines:
+        for element in _ancestors(headline.element.parent):
+            if element in titled:
+                break
+            titled.add(element)
+
+    path_of = {page.elements[0]: _Path(None, "", elements=1)}
+    for element in page.elements[1:]:
+        parent, tag = path_of[element.parent], element.tag
+        is_box = element.is_box or tag == "td" and element in titled
+        label = element.label if is_box or tag in ("ul", "ol") else ""
+        key = (tag, label, is_box and element in titled, element.in_article)
+        if key not in parent.children:
+            kept, weight = _BOX_DECAY if is_box else 1, _ARTICLE_BONUS if element.in_article else 1
+            parent.children[key] = _Path(parent, tag, bool(label), kept, kept, weight)
+        path_of[element] = parent.children[key]
+        path_of[element].elements += 1
 
-    A form or a suspicious name does not count against an element that wraps the page's title and
-    most of its text, nor does a form that wraps nearly all of it.
-    """
-    own, shown, titled = Counter(), Counter(), set()
     for block in page.blocks:
-        own[block.path] += block.length
-        shown[block.path] += len(block.text)
-    below = own.copy()
-    for path in page.paths[:0:-1]:
-        below[path.parent] += below[path]
-        if path.tag == "h1" or path in titled:
-            titled.add(path.parent)
-    furniture = set()
-    for path in page.paths:
-        share = below[path] / max(below[page.paths[0]], 1)
-        is_wrapper = path in titled and share > 0.5 or path.tag == "form" and share > 0.9
-        if path.parent in furniture or path.is_furniture or path.is_suspect and not is_wrapper:
-            furniture.add(path)
-    furniture.update(path for path in shown if 3 * own[path] < shown[path] and path.tag != "h1")
-    return [block for block in page.blocks if block.path not in furniture]
-
-
-def _ratios(blocks: list[_Block], lead: _Path | None, measure: Callable) -> dict[_Path, float]:
-    """Per path, the geometric mean of the measure's total and of its mean per container."""
-    totals, containers = Counter(), Counter()
-    for block in blocks:
-        totals[block.path] += measure(block)
-    containers.update(path for path, _ in {(block.path, block.container) for block in blocks})
-    return {
-        path: total
-        / math.sqrt(containers[path])
-        * (_ARTICLE_BONUS if path.in_article else 1)
-        * (_LEAD_BONUS if path is lead else 1)
-        for path, total in totals.items()
-    }
+        path = path_of[block.element]
+        path.length += block.length
+        path.punctuation += block.punctuation + 0.5
+        path.containers.add(block.element.box)
+        is_label = (block.element.is_box or path.tag == "p") and not block.is_sentence
+        path.labels += is_label
+        path.passages += not is_label and not block.is_heading
+    for path in reversed(dict.fromkeys(path_of.values())):
+        if path.parent:
+            path.parent.labels += path.labels
+            path.parent.passages += path.passages
+    return path_of
+
+
+def _weigh(
+    page: Page, path_of: dict[Element, _Path], paths: list[_Path], title: Block | None
+) -> None:
+    """Weaken repeated boxes that each bear a name or date, as comments do. Strengthen the box of
+    the title and its first sentence, the more so the more sentences it has."""
+    for path in paths[1:]:
+        is_entry = path.upward < 1 and path.labels >= path.elements >= 2 * path.parent.elements
+        path.in_entry = path.parent.in_entry or is_entry and bool(path.children)
+        path.weight *= _ENTRY_WEIGHT if path.in_entry else 1
+    sentences = [b for b in page.blocks if title and b.place > title.place and b.is_sentence]
+    if sentences and (box := _box_around(page, title, sentences[0])):
+        bonus = min(sum(map(box.holds, sentences)), _HEADLINE_BONUS)
+        for path in {path_of[block.element] for block in page.blocks if box.holds(block)}:
+            path.weight *= bonus
+
+
+def _box_around(page: Page, first: Block, second: Block) -> Element | None:
+    """The article that holds both blocks, or else the smallest box short of the whole page."""
+    around = [each for each in _ancestors(first.element) if each.holds(second)]
+    articles = (each for each in around if each.tag == "article")
+    box = next(articles, None) or next(each for each in around if each.is_box or each.tag == "td")
+    holds_all = (box.start, box.end) == (0, page.elements[0].end)
+    is_page = box.tag in ("", "html", "body") or holds_all and page.has_menu and not box.in_article
+    return None if is_page else box
+
+
+def _open_story(paths: list[_Path], story: _Path, core: _Path) -> None:
+    """Let ratios pass in full out of the story's boxes, and into those that hold running text."""
+    inside = {story}
+    for path in paths:
+        if path.parent in inside and not path.in_entry and path.tag != "article":
+            inside.add(path)
+            path.upward = 1
+            is_short = path.length < _NOTICE_CHARS * path.elements
+            is_notice = path.is_named and not path.children and is_short and path.tag != core.tag
+            if path.passages > path.labels and not is_notice:
+                path.downward = 1
 
 
 def _smoothed(paths: list[_Path], ratios: dict[_Path, float]) -> dict[_Path, float]:
     """Each path's best ratio among all paths, weakened by every box on the way between them.
 
     A repeated box with nothing but text in it is a paragraph, and passes its strength up in full.
-    An article element shares its own with the boxes that occur once in it, such as its lead.
     """
-    best = {path: ratios.get(path, 0.0) for path in paths}
+    best = dict(ratios)
     for path in paths[:0:-1]:
-        is_paragraph = not path.children and path.elements > 2 * path.parent.elements > 0
-        kept = _BOX_DECAY if path.is_box and not is_paragraph and not _is_article_part(path) else 1
+        is_paragraph = not path.children and path.elements > 2 * path.parent.elements
+        kept = 1 if is_paragraph else path.upward
         best[path.parent] = max(best[path.parent], kept * best[path])
     for path in paths[1:]:
-        kept = _BOX_DECAY if path.is_box and not _is_article_part(path) else 1
-        best[path] = max(best[path], kept * best[path.parent])
+        best[path] = max(best[path], path.downward * best[path.parent])
     return best
 
 
-def _is_article_part(path: _Path) -> bool:
-    is_single = path.elements == path.parent.elements
-    return path.tag == "div" and path.parent.tag == "article" and is_single
+def _smoothed_in_order(
+    blocks: list[Block], chosen: list[Block], story: Element | None
+) -> list[Block]:
+    """Add the headline, the story's lead and the prose in its gaps, and drop links at the end."""
+    while len(chosen) > 1 and chosen[-1].is_link and chosen[-1].element.tag == "p":
+        chosen.pop()
+    begins = next((block for block in chosen if not block.is_heading), chosen[0]).place
+    before = [block for block in blocks if block.place < begins]
+    told = [block for block in blocks if story and story.holds(block)]
+    opening = (
+        [block for block in before if block.element.tag == "h1"][-1:]
+        or [block for block in told[:1] if block.place < begins and block.element.in_article]
+        or [block for block in before[-1:] if block.is_heading]
+    )
+    kept = {*opening, *chosen}
+    first = min(block.place for block in kept)
+    for block in told:
+        is_lead = block.place < begins and block.is_sentence
+        if first < block.place < chosen[-1].place and (is_lead or not block.element.is_box):
+            kept.add(block)
+    return [block for block in blocks if block in kept]

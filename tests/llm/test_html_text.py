@@ -12,7 +12,8 @@ BODY = f"<p>{FIRST}</p><h2>Damage</h2><p>{SECOND}</p><ul><li>Mill<li>Bridge</ul>
 ARTICLE = f"Flood {FIRST} Damage {SECOND} Mill Bridge"
 MENU = "<ul>" + "<li><a href='/'>Some other section of the site</a></li>" * 9 + "</ul>"
 COMMENT = "<div class=c7><b>Reader</b><p>Terrible, just terrible. I was there, you know.</p></div>"
-SCRAPS = "<p> </p> <div </div> <a> <![ <!-- & x > <li>".split()
+SCRAPS = """<p> </p> <div <div> </div> <a> <![ <!-- & x x. > <li> <h1> </h1> <h2> Comments <td>
+    <article> </article> <form> <nav> <br>""".split() + ["<a href=/>", "<div class=ad>"]
 
 LAYOUTS = {
     "semantic": f"""<title>Site</title><header><h1>Site</h1></header><nav>{MENU}</nav>
@@ -44,6 +45,50 @@ def test_only_the_article_is_left(layout):
     assert extract(LAYOUTS[layout]) == ARTICLE
 
 
+TEXTS = [f"Part {n}. " + " ".join([FIRST] * size) for n, size in enumerate((2, 1, 3, 1, 2))]
+LONG_COMMENT = f"<div class=q><span>Reader, 3 May:</span><p>{SECOND * 3}</p></div>"
+
+
+def paragraphs(start=0, stop=None):
+    return "".join(f"<p>{text}</p>" for text in TEXTS[start:stop])
+
+
+STORY = f"<h1>Flood</h1>{paragraphs()}"
+STORIES = {
+    "in boxes of different names": f"""<div>{MENU}</div><div class=k><h1>Flood</h1>
+        <div class=intro>{paragraphs(0, 2)}</div><div class=x>Buy now!</div>
+        <div class=more>{paragraphs(2)}</div></div><div>Imprint.</div>""",
+    "partly nested": f"""<article><h1>Flood</h1>{paragraphs(0, 3)}
+        <div class=a><div class=b>{paragraphs(3, 4)}</div></div>{paragraphs(4)}</article>""",
+    "with a bare lead": f"""<main><h1>Flood</h1><div class=lead>{TEXTS[0]}</div>
+        <div class=body>{paragraphs(1)}</div></main>""",
+    "in lines": f"""<div>{MENU}</div><div><h1>Flood</h1>{'<br>'.join(TEXTS)}</div>
+        <div>Imprint.</div>""",
+    "below a logo and a lesser heading": f"""<div><h1><a href=/>Site</a></h1></div>
+        <div class=post><h2>Flood</h2><div class=entry>{paragraphs()}</div></div>{COMMENT * 3}""",
+    "above longer comments": f"<div class=a>{STORY}</div><div class=z>{LONG_COMMENT * 200}</div>",
+    "above announced comments": f"""<article>{STORY}<section><h3>3 Comments</h3>
+        <p>{SECOND * 50}</p></section></article>""",
+    "among boxes that look the same": f"""<div><div>{MENU}</div><div>{STORY}</div>
+        <div><p>About us, really.</p></div><div><p>All rights reserved.</p></div></div>""",
+    "among cells that look the same": f"""<table><tr><td>{MENU}<td>{STORY}<td>News, and more.
+        <tr><td>Imprint.</table>""",
+    "beside a teaser": f"""<main><article>{STORY}</article>
+        <article><h2><a href=x>Other</a></h2><p>{SECOND}</p></article></main>""",
+    "named after its comments": f"""<article class='post comments-open'>{STORY}</article>
+        <div class=comments>{LONG_COMMENT * 30}</div>""",
+    "ending in links": f"""<article>{STORY}<p><a href=x>Next story</a> | <a href=y>Back</a></p>
+        <div><h3>More</h3>{MENU}</div></article>""",
+    "after an unclosed anchor": f"<div><a name=top>{STORY}</div>",
+    "marked by its role": f"<div role=main>{STORY}</div><div class=x><p>{SECOND * 40}</p></div>",
+}
+
+
+@pytest.mark.parametrize("layout", STORIES)
+def test_a_story_is_found_whole_and_alone(layout):
+    assert extract(STORIES[layout]) == " ".join(["Flood", *TEXTS])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> Fish &amp;\n\tchips&#33; <b>un</b>broken<br>line,"
     page += " <a href=x>linked</a> &lt;p&gt;<p>Next."
@@ -55,7 +100,7 @@ def test_names_that_only_look_like_furniture():
     assert extract(f"<form>{page}</form>") == f"Effects {FIRST} x # y"
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, database=None)
 @given(strategies.lists(strategies.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert extract("".join(pieces)) == " ".join(extract("".join(pieces)).split())
