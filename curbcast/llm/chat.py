@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.joins import broadcast_if_small
+from curbcast.llm.joins import join_groups, used_salts
 
 BEGIN, MORE = "<s>", "[MORE]"
 MARKERS = {
@@ -33,27 +33,32 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     """``conv_id, part, is_whole, formatted, loss_spans`` from ``conv_id, turn, role, text``.
 
     ``loss_spans`` holds the zero-based start and the length, in code points, of each assistant
-    text. A conversation is one row unless its turn numbers pass ``turns_per_part``. It then
-    continues in further self-contained parts, so that no task gathers an endless conversation.
-    ``is_whole`` promises that a row is all of its conversation.
-
-    A null role or text counts as empty. Turns without a number form a last part, numbered null, and
-    ties are ordered by role and text. Repeated rows are all kept, rows without a ``conv_id`` form
-    one conversation, and other columns are ignored. No text is cut, and no rows give no rows.
+    text. A conversation of at most ``turns_per_part`` turns is one row, part 0, however its turns
+    are numbered. A longer one is cut by turn number into self-contained parts, so that no task
+    gathers an endless conversation. ``is_whole`` promises that a row is all of its conversation.
+
+    A null role or text counts as empty. Turns without a number come last, if need be in a part
+    numbered null, and ties are ordered by role and text. Repeated rows are all kept, rows without
+    a ``conv_id`` form one long conversation, and other columns are ignored. No text is cut, and no
+    rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns")
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("size"), used_salts("turn"))
+    long = sizes.where(F.col("size") > turns_per_part)
+    turns = turns.select("conv_id", "turn", role, text)
+    turns = join_groups(turns, long, ["conv_id"], "turn", "left")
+    is_whole = F.isnotnull("conv_id") & F.isnull("size")
+    part = F.when(is_whole, 0).otherwise(F.floor(F.col("turn") / turns_per_part))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _add_turn)
     pieces = F.flatten(F.transform(blocks, _pieces))
-    parts = turns.groupBy("conv_id", part).agg(in_order).withColumn("pieces", pieces)
-    split = turns.select("conv_id", part).distinct().groupBy("conv_id").count().where("count > 1")
-    parts = parts.join(broadcast_if_small(split), "conv_id", "left")
+    parts = turns.groupBy("conv_id", part.alias("part"), is_whole.alias("is_whole"))
+    parts = parts.agg(in_order.alias("turns")).withColumn("pieces", pieces)
     start = F.struct(F.lit(len(BEGIN)), F.array()).cast(_LAYOUT)
     return parts.select(
         "conv_id",
         "part",
-        (F.isnotnull("conv_id") & F.isnull("count")).alias("is_whole"),
+        "is_whole",
         F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("formatted"),
         F.aggregate("pieces", start, _place, lambda layout: layout.spans).alias("loss_spans"),
     )

@@ -57,6 +57,14 @@ def test_hostile_conversations_read_back_exactly_across_parts(spark):
     assert "Python" not in plan_of(digests) and "Arrow" not in plan_of(digests)
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    numbers = [-1, 0, 1000, 1_700_000_000, None]
+    rows = [(1, number, "user", text) for number, text in zip(numbers, "abcde")]
+    parts = chat.format_conversations(frame(spark, TURNS, rows))
+    whole = "<s>[INST]a[MORE]b[MORE]c[MORE]d[MORE]e[/INST]"
+    assert rows_of(parts, "part", "is_whole", "formatted") == [(0, True, whole)]
+
+
 def test_no_turns(spark):
     parts = chat.format_conversations(frame(spark, TURNS, []))
     assert chat.digest_conversations(parts).collect() == []
