@@ -6,7 +6,8 @@ works on containment:
 
 1. Items are partitioned by size. An item's MinHash sketch is its smallest shingle hashes, which are
    a random sample of its shingles. Each partition takes as many as its sizes need for a leaked item
-   to have one of them in the document.
+   to have one of them in the document. Phrases that many items share, such as the instruction of a
+   test, are left out of the sketch where they cannot make a leak alone.
 2. A document's sketch is its hashes up to the largest one indexed by the partitions that could fit
    into it. It thus holds every indexed hash that the document has, however long that is.
 3. Items and documents whose sketches meet are verified on their complete shingles, as strings.
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.joins import broadcast_if_small, every_salt, join_groups, likely_among
+from curbcast.llm.joins import broadcast_if_small, every_salt, join_groups, likely_among, used_salts
 from curbcast.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -29,11 +30,13 @@ _SIZE_PARTITIONS = 32
 @dataclass(frozen=True)
 class ContainmentParams:
     """``miss_rate`` bounds the chance of overlooking an item that is contained just at the
-    threshold. An item that is contained whole is always found."""
+    threshold. An item that is contained whole is always found. A shingle of more than
+    ``template_items`` items is part of a template; that number affects only the cost."""
 
     shingle_words: int = 5
     threshold: float = 0.5
     miss_rate: float = 1e-6
+    template_items: int = 8
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
@@ -98,15 +101,19 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("variant"))
 
 
-def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
-    docs = docs.select("doc_id", "text")
+def _shingled(items: DataFrame, params: ContainmentParams) -> DataFrame:
+    """``item, shingles, hashes`` of the distinct items that have a word."""
     items = items.select("item_id", "text").distinct()
     items = items.select(
         F.struct("item_id", F.xxhash64("text").alias("variant")).alias("item"),
         _shingles(params, lambda *words: F.concat_ws(" ", *words)).alias("shingles"),
         F.sort_array(_shingles(params, F.xxhash64)).alias("hashes"),
     )
-    items = materialize(items).where(F.size("shingles") > 0)
+    return materialize(items).where(F.size("shingles") > 0)
+
+
+def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
+    docs, items = docs.select("doc_id", "text"), _shingled(items, params)
     candidates = materialize(_candidates(docs, items, params))
 
     by_item = items.select("item", "shingles", every_salt())
@@ -128,10 +135,7 @@ def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> Data
 
 def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
     """The distinct ``suspect`` documents and ``item`` keys whose sketches share a hash."""
-    partition = F.ceil(F.log2(F.size("shingles"))).cast("int")
-    sketch_sizes = F.lit([params.sketch_size(each) for each in range(_SIZE_PARTITIONS)])
-    sketch = F.slice("hashes", 1, sketch_sizes[partition])
-    index = items.select("item", partition.alias("partition"), F.explode(sketch).alias("hash"))
+    index = materialize(_item_sketches(items, params))
     largest = sorted(index.groupBy("partition").agg(F.max("hash")).collect())
 
     def sketched(hashes: Column) -> Column:
@@ -148,6 +152,30 @@ def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) ->
     return met.select("suspect", "item").distinct()
 
 
+def _item_sketches(items: DataFrame, params: ContainmentParams) -> DataFrame:
+    """``item, partition, hash`` for each hash of an item's sketch.
+
+    A document that quotes a template must not meet every item built on it. Even with the whole
+    template it needs some of an item's own shingles, so the sketch is drawn from those, and is
+    longer in return.
+    """
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    counted = held.groupBy("hash").agg(F.count("*").alias("items"), used_salts("item"))
+    common = counted.where(F.col("items") > params.template_items)
+    templates = join_groups(held, common, ["hash"], "item").groupBy("item")
+    items = items.join(templates.agg(F.collect_list("hash").alias("template")), "item", "left")
+
+    own = F.array_except("hashes", "template")
+    needed = F.ceil(params.threshold * F.size("hashes") - 1e-9) - F.array_size("template")
+    for_certain = F.size(own) - needed + 1
+    most_likely = F.ceil(math.log(params.miss_rate) / F.log1p(-needed / F.size(own)))
+    partition = F.ceil(F.log2(F.size("shingles"))).cast("int")
+    sketch_sizes = F.lit([params.sketch_size(each) for each in range(_SIZE_PARTITIONS)])
+    sketch = F.when(needed > 0, F.slice(own, 1, F.least(for_certain, most_likely).cast("int")))
+    sketch = sketch.otherwise(F.slice("hashes", 1, sketch_sizes[partition]))
+    return items.select("item", partition.alias("partition"), F.explode(sketch).alias("hash"))
+
+
 def _shingles(params: ContainmentParams, combine: Callable, distinct: bool = True) -> Column:
     """``combine`` of the words of each shingle of ``text``. Words past the end are null, which both
     ``xxhash64`` and ``concat_ws`` skip."""

@@ -44,6 +44,25 @@ def test_leaks_equal_those_of_exact_containment(spark, broadcast_bytes, monkeypa
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(leaks))
 
 
+def test_a_shared_instruction_makes_no_candidates_but_counts_towards_a_leak(spark):
+    random = Random(3)
+    instruction, notice = prose(random, 24), prose(random, 40)
+    questions = [prose(random, 30) for _ in range(50)]
+    items = [f"{instruction} q{n} {question}" for n, question in enumerate(questions)]
+    items += [f"{notice} q{n}" for n in range(10)]
+    texts = [f"{prose(random, 30)} {instruction} {prose(random, 30)}" for _ in range(50)]
+    # An item has 51 shingles, of which its first 30 words hold 26 and its first 29 words 25.
+    texts += [questions[7], *(" ".join(items[9].split()[:words]) for words in (30, 29)), notice]
+    docs = frame(spark, DOCS, [*enumerate(texts)])
+    benchmark = frame(spark, ITEMS, [*enumerate(items)])
+
+    expected = [(50, 7), (51, 9), *[(53, item) for item in range(50, 60)]]
+    assert rows_of(decontamination.find_leaks(docs, benchmark), "doc_id", "item_id") == expected
+    params = ContainmentParams()
+    met = decontamination._candidates(docs, decontamination._shingled(benchmark, params), params)
+    assert met.where("suspect.doc_id < 50").count() == 0
+
+
 def test_repeats_null_ids_and_clashing_columns(spark):
     item = prose(Random(2), 12)
     rows = [(1, item, 7), (1, item, 7), (None, "clean", 8), (1, "clean", 8), (None, f"x {item}", 9)]
