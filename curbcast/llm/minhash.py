@@ -7,10 +7,12 @@ most ``chunk_errors`` differences. Each chunk is therefore indexed once for ever
 many symbols to ignore, and every pair within the distance is certain to share an index key.
 
 Documents connected by such pairs form candidate groups, inside which links are confirmed on the
-full shingle sets. Equal sets are collapsed first, and no step lists the pairs of a group.
+full shingle sets. Equal sets are collapsed first, and no step lists the pairs of a group. A large
+group whose members mostly fail to link, such as pages of one template, is divided by its rarest
+shingles before the rest of it is compared.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
@@ -22,7 +24,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.llm.batches import from_bytes, map_texts, offsets_of, text_bytes
+from curbcast.llm.batches import (
+    SLICE_BYTES,
+    bounded_ranges,
+    byte_lengths,
+    from_bytes,
+    map_texts,
+    offsets_of,
+    text_bytes,
+)
 from curbcast.llm.components import connected_components
 from curbcast.llm.joins import broadcast_if_small, join_groups, used_salts
 from curbcast.llm.tiles import spanning_links
@@ -31,6 +41,7 @@ from curbcast.session import materialize
 
 _SKETCH = "struct<n_shingles: bigint, fingerprint: binary, signature: binary>"
 _SHARD_ROWS = 4096
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -171,11 +182,49 @@ def _confirmed_links(
     texts = docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "semi")
     sets = texts.select("id", map_texts(packed_sets, "binary", "text").alias("shingles"))
     values = materialize(sets.repartition("id").distinct().join(signatures, "id"))
-    members = candidates.select(F.col("component_id").alias("group"), "id")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), used_salts("id"))
-    members = join_groups(members, sizes, ["group"], "id")
     matcher = partial(_similar_sets, params=params)
-    return spanning_links(members, values, matcher, params.sets_per_block)
+    divide = partial(_by_rarest_shingles, threshold=params.threshold)
+    return spanning_links(_as_groups(candidates), values, matcher, params.sets_per_block, divide)
+
+
+def _as_groups(components: DataFrame) -> DataFrame:
+    members = components.select(F.col("component_id").alias("group"), "id")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), used_salts("id"))
+    return join_groups(members, sizes, ["group"], "id")
+
+
+def _by_rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """Groups that keep all similar sets together, by prefix filtering (Xiao et al., 2008).
+
+    Two sets share no more shingles than either has left from their rarest shared one on. To be
+    similar, that must be a share ``threshold / (1 + threshold)`` of both sizes together.
+    """
+
+    def one_row_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in bounded_ranges(byte_lengths(batch["shingles"]), SLICE_BYTES):
+                data, offsets = text_bytes(batch["shingles"][start:stop])
+                sizes = np.diff(offsets) // 8
+                ids = batch["id"][start:stop].to_numpy().repeat(sizes)
+                columns = {"id": ids, "size": sizes.repeat(sizes), "shingle": data.view(np.int64)}
+                yield pa.record_batch(columns)
+
+    schema = "id bigint, size bigint, shingle bigint"
+    held = sets.select("id", "shingles").mapInArrow(one_row_each, schema)
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), used_salts("id"))
+    shared = join_groups(held, counts.where("holders > 1"), ["shingle"], "id")
+    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle"))
+    # The size of the largest set that this one could still be similar to.
+    reach = left * (1 + 1 / threshold) - F.col("size") + _ROUNDING
+    prefixes = shared.select("id", "shingle", "size", reach.alias("reach"))
+    prefixes = materialize(prefixes.where(F.col("reach") >= threshold * F.col("size")))
+    smaller = [F.min(F.when(F.expr("reach >= size"), F.col(name))) for name in ("id", "size")]
+    leaders = prefixes.groupBy("shingle").agg(
+        smaller[0].alias("b"), smaller[1].alias("least_size"), used_salts("id")
+    )
+    links = join_groups(prefixes, leaders.where("b IS NOT NULL"), ["shingle"], "id")
+    links = links.where("reach >= least_size")
+    return _as_groups(connected_components(links.selectExpr("id AS a", "b")))
 
 
 def _sketch(texts: pa.Array, params: MinHashParams) -> pa.Array:

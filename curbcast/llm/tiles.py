@@ -7,6 +7,7 @@ cut into blocks, and a task works on tiles of at most two blocks, whatever the g
    end up connected with most of the anchors are thereby connected with each other. This settles a
    group of copies in time linear in its size.
 2. Only the remaining, loose members are compared with every other block, so no match is lost.
+   Where they are many, the caller may first divide the group by a finer rule of its own.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,15 +28,22 @@ Matcher = Callable[[pa.RecordBatch, np.ndarray], Callable[[np.ndarray, np.ndarra
 
 # A row is a link from ``id`` to ``partner``, or without a partner a loose member of its group.
 _FOUND = "id bigint, partner bigint, group bigint, blocks bigint"
+# A group travels once per block of loose members. Beyond this many, dividing it costs less.
+_DIVIDE_ABOVE_BLOCKS = 8
 
 
 def spanning_links(
-    members: DataFrame, values: DataFrame, matcher: Matcher, block_rows: int
+    members: DataFrame,
+    values: DataFrame,
+    matcher: Matcher,
+    block_rows: int,
+    divide: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``a, b`` that connect the matching members of each group.
 
     ``members`` has the bigint columns ``group``, ``id`` and the group's ``size``. ``values`` has
-    ``id`` and the columns that ``matcher`` reads.
+    ``id`` and the columns that ``matcher`` reads. ``divide`` takes some rows of ``values`` and
+    returns them as members of new groups, without parting any that match.
     """
     placed = members.select("group", "id", F.ceil(F.col("size") / block_rows).alias("blocks"))
     placed = materialize(placed.withColumn("block", _block("blocks")))
@@ -47,9 +55,16 @@ def spanning_links(
     found = materialize(_compare(anchored, values, matcher, across_only=False))
 
     loose = found.where(F.col("partner").isNull()).drop("partner")
-    if loose.count():
-        loose_blocks = F.ceil(F.count("*") / block_rows).alias("loose_blocks")
-        unsettled = loose.groupBy("group").agg(loose_blocks, every_salt())
+    loose_blocks = F.ceil(F.count("*") / block_rows).alias("loose_blocks")
+    unsettled = loose.groupBy("group").agg(loose_blocks, every_salt())
+    links, most_blocks = _links(found), unsettled.agg(F.max("loose_blocks")).first()[0] or 0
+    if divide and most_blocks > _DIVIDE_ABOVE_BLOCKS:
+        is_crowded = F.col("loose_blocks") > _DIVIDE_ABOVE_BLOCKS
+        crowded = join_groups(placed, unsettled.where(is_crowded), ["group"], "id")
+        divided = divide(values.join(crowded, "id", "semi"))
+        links = links.union(spanning_links(divided, values, matcher, block_rows))
+        unsettled = unsettled.where(~is_crowded)
+    if most_blocks:
         rows = placed.where(~is_anchor).unionByName(loose, allowMissingColumns=True)
         rows = join_groups(rows, unsettled, ["group"], "id")
         is_loose = F.col("block").isNull()
@@ -58,7 +73,11 @@ def spanning_links(
         tiles = F.when(is_loose, F.transform(later_blocks, lambda block: first_tile + block))
         tiles = tiles.otherwise(F.sequence("block", last_tile, "blocks"))
         rows = rows.withColumns({"tiles": tiles, "side": is_loose})
-        found = found.union(_compare(rows, values, matcher, across_only=True))
+        links = links.union(_links(_compare(rows, values, matcher, across_only=True)))
+    return links
+
+
+def _links(found: DataFrame) -> DataFrame:
     return found.where(F.col("partner").isNotNull()).selectExpr("id AS a", "partner AS b")
 
 

@@ -50,6 +50,25 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, params, monkeypatch):
     assert rows_of(found) == brute_force(texts, params)
 
 
+def test_pages_of_one_template_are_divided_without_losing_a_link(spark, monkeypatch):
+    random, params = Random(6), MinHashParams(3, 0.85, sets_per_block=8)
+    template = prose(random, 172)
+    texts = [f"{template} {prose(random, 25)}" for _ in range(300)]
+    texts += [edited(random, text, 2) for text in texts[:20]]
+    # These two share 170 of their 200 shingles, which is exactly the threshold.
+    texts += [f"{template} {' '.join(f'{mark}{n}' for n in range(15))}" for mark in "xy"]
+    divide, divided = minhash._by_rarest_shingles, []
+
+    def recorded(sets, threshold):
+        divided.append(divide(sets, threshold))
+        return divided[-1]
+
+    monkeypatch.setattr(minhash, "_by_rarest_shingles", recorded)
+    found = minhash.near_duplicates(frame(spark, DOCS, [*enumerate(texts)]), params)
+    assert rows_of(found) == brute_force(texts, params)
+    assert max(row.size for row in divided[0].collect()) <= params.sets_per_block
+
+
 @pytest.mark.parametrize("chunk_errors", [0, 1, 2])
 def test_every_pair_within_the_distance_is_found_however_the_errors_lie(spark, chunk_errors):
     params, random, rows = MinHashParams(chunks=8, chunk_errors=chunk_errors), Random(3), []
