@@ -19,6 +19,8 @@ from curbcast.operators.joins import join_lookup
 from curbcast.session import materialize
 
 TARGET_KEY = ("zone_id", "target_datetime")
+# About so many requests for one target meet their answer in one task.
+REQUESTS_PER_SALT = 100_000
 
 _OFFSET_LENGTH = """CASE WHEN endswith(target_text, 'Z') THEN 1
     WHEN right(target_text, 6) RLIKE '^[+-][0-9]{2}:[0-9]{2}' THEN 6 ELSE 0 END"""
@@ -106,14 +108,24 @@ def features_at(targets: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(validated: DataFrame, answers: DataFrame) -> DataFrame:
+def answer_requests(validated: DataFrame, targets: DataFrame, answers: DataFrame) -> DataFrame:
     """Hand each target's answer to all of its requests; rejected requests keep their status.
 
-    Both sides reach this join through a shuffle of their own, which lets adaptive execution split
-    a target that very many requests ask for.
+    A target is spread over as many salts as its ``request_count`` in ``targets`` needs, so only the
+    answers to hot ones are repeated. Rejected requests match nothing and are spread by their id.
     """
     values = [name for name in answers.columns if name not in (*TARGET_KEY, "status")]
-    joined = validated.join(answers.withColumnRenamed("status", "outcome"), [*TARGET_KEY], "left")
+    needed = F.ceil(F.col("request_count") / REQUESTS_PER_SALT).alias("salts")
+    hot, salts = targets.select(*TARGET_KEY, needed).where("salts > 1"), F.lit(1)
+    if hot.count():
+        validated = join_lookup(validated, hot, TARGET_KEY, "left", spread_by="request_id")
+        answers, salts = answers.join(hot, [*TARGET_KEY], "left"), F.coalesce("salts", salts)
+    draw = F.xxhash64("request_id")
+    salt = F.when(F.isnull("target_datetime"), draw).otherwise(F.pmod(draw, salts))
+    repeated = answers.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = validated.withColumn("salt", salt).join(
+        repeated.withColumnRenamed("status", "outcome"), [*TARGET_KEY, "salt"], "left"
+    )
     status = F.coalesce("outcome", "status").alias("status")
     return joined.select("request_id", "zone_id", status, "target_datetime", *values)
 
@@ -122,7 +134,7 @@ def request_features(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """Every request with its model input, or with the reason why it has none."""
     validated = validate(requests)
     targets = requested_targets(validated)
-    return answer_requests(validated, features_at(targets, history_for(targets, writes)))
+    return answer_requests(validated, targets, features_at(targets, history_for(targets, writes)))
 
 
 def _week_before(target: str) -> Column:

@@ -45,7 +45,7 @@ class Forecaster:
         targets = materialize(requests.features_at(asked, requests.history_for(asked, writes)))
         scored = self.predict(targets.where("status = 'ok'"))
         answers = scored.unionByName(targets.where("status != 'ok'"), allowMissingColumns=True)
-        return requests.answer_requests(validated, answers)
+        return requests.answer_requests(validated, asked, answers)
 
 
 def score_requests(

@@ -261,3 +261,26 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, zones):
     once, twice = (predictions.distinct_targets(rows).first() for rows in (log, log.union(log)))
     assert (once.logged_count, twice.logged_count) == (5 * zones, 10 * zones)
     assert once[3:] == twice[3:] == pytest.approx((zones, 5 * zones), rel=0.05)
+
+
+def test_hot_and_rejected_requests_are_spread_in_a_fixed_plan(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(requests, "REQUESTS_PER_SALT", 20)
+    validated = spark.range(6000).selectExpr(
+        "id AS request_id",
+        "if(id % 3 = 2, id, 1) AS zone_id",
+        "if(id % 3 = 0, 'bad_time', 'valid') AS status",
+        "if(id % 3 = 0, NULL, TIMESTAMP_NTZ '2025-05-09 18:00:00') AS target_datetime",
+    )
+    targets = requests.requested_targets(validated)
+    answers = targets.selectExpr(*requests.TARGET_KEY, "'ok' AS status", "2 * zone_id AS value")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        answered = requests.answer_requests(validated, targets, answers)
+        rows = sorted(answered.withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+    expected = [[("bad_time", None), ("ok", 2), ("ok", 2 * n)][n % 3] for n in range(6000)]
+    assert [(row.status, row.value) for row in rows] == expected
+    for third in (rows[0::3], rows[1::3]):
+        assert np.bincount([row.task for row in third]).max() < len(third) / 3
