@@ -1,11 +1,12 @@
 """Near-duplicate embeddings, found by range search in a robust-pruned graph.
 
 1. Equal vectors are collapsed. Each label is divided by a tree of k-means steps, and every vector
-   joins its few nearest leaves, so that the shards overlap.
+   joins its few nearest leaves, so that the shards overlap: the more, the deeper the tree is.
 2. Each shard builds a graph, and a vector's adjacency lists from all its shards are united.
 3. Every vector runs a range-expanding greedy search from the medoids of its shards. What it finds
    is verified in double precision, and a link counts in the first shard that holds both ends.
-4. Recall is audited against brute force, and the search is repeated more widely if it falls short.
+4. Recall is audited against brute force for a share of all vectors. The search is repeated more
+   widely if it falls short, be it overall or only for the vectors outside large groups.
 
 A shard that no clustering can divide is cut into blocks, which are searched against each other.
 Only a crowd is spared that: more than a block of vectors within half the threshold angle of one
@@ -14,35 +15,40 @@ are. Tasks return counts and a spanning forest, never the pairs.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from curbcast.errors import DataError
 from curbcast.llm import proximity_graph
 from curbcast.llm.components import connected_components, merge_labels
-from curbcast.llm.joins import MAX_BROADCAST_BYTES, join_groups, used_salts
+from curbcast.llm.joins import join_groups, used_salts
 from curbcast.llm.words import mix
 from curbcast.session import materialize
 
 _ATTEMPTS = 3
 _SAMPLE_PER_CENTRE = 48
 _ROWS_PER_ASSIGNMENT = 20_000
-_AUDIT_BLOCK_ROWS = 2048
+_AUDIT_BLOCK_VALUES = 1 << 19
+_AUDIT_STEP_PAIRS = 1 << 21
+_FEW_NEIGHBOURS = 8
 
 
 @dataclass(frozen=True)
 class GraphParams:
     """``threshold`` defines a link; the rest trades time for recall.
 
-    A k-means step has at most ``fanout`` centres and is fitted on about 48 vectors for each. The
-    audit compares at most ``audit_queries`` vectors, chosen by hash, with all rows.
+    A k-means step has at most ``fanout`` centres and is fitted on about 48 vectors for each. A
+    vector joins ``overlap`` shards in a tree of one step, three times as many in one of two steps,
+    six times as many in one of three, and so on.
+
+    The audit compares every vector whose id is divisible by ``audit_every`` with all rows of its
+    label. Where those are fewer than ``audit_queries`` or than one in ``audit_every``, others are
+    drawn by hash to make up for it.
     """
 
     threshold: float = 0.93
@@ -54,9 +60,11 @@ class GraphParams:
     alpha: float = 1.2
     audit_queries: int = 2000
     min_recall: float = 0.9
+    audit_every: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.overlap, self.shard_rows, self.degree, self.beam) < 1 or self.fanout < 2:
+        sizes = self.overlap, self.shard_rows, self.degree, self.beam, self.audit_every
+        if min(sizes) < 1 or self.fanout < 2:
             raise ValueError("sizes must be positive, and the fanout at least 2")
 
     @property
@@ -71,8 +79,11 @@ def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams())
     Rows (``vec_id, embedding, label``) are linked if their labels and lengths are equal and their
     cosine reaches the threshold. A row links with nothing if its id, label or vector is null, or if
     the vector is empty, zero or has a null or non-finite part. Repeated rows are linked copies that
-    share their id's component. Other columns are ignored, and no rows give no rows. If recall stays
-    below ``min_recall`` in three ever wider searches, ``DataError`` is raised.
+    share their id's component. Other columns are ignored, and no rows give no rows.
+
+    ``audited_recall`` is null if no audited vector has a link to a different one. If recall, over
+    all audited vectors or over those with at most eight distinct neighbours, stays below
+    ``min_recall`` in three ever wider searches, ``DataError`` is raised.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -86,20 +97,23 @@ def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams())
         F.min("vec_id").alias("first_id"),
         F.count("*").alias("copies"),
         F.any_value("embedding").alias("embedding"),
+        F.bool_or(F.col("vec_id") % params.audit_every == 0).alias("is_audited"),
         used_salts("vec_id"),
     )
     points = materialize(points.withColumn("id", F.monotonically_increasing_id()))
+    exact = materialize(_true_links(_with_audit_filled(points, params), params.threshold))
+    points = points.drop("is_audited")
 
     for _ in range(_ATTEMPTS):
         shards, within_crowds = _split_off_crowds(_shards(points, params), params)
         found = materialize(_search(_indexed(shards, points, params), params).union(within_crowds))
         totals = found.groupBy("id").agg(F.sum("links").alias("links"))
-        recall = _audit(points, totals, params)
-        if recall >= params.min_recall:
+        recall, worst = _audit(exact, totals)
+        if worst is None or worst >= params.min_recall:
             break
         params = replace(params, overlap=2 * params.overlap, beam=2 * params.beam)
     else:
-        raise DataError(f"the search found only {recall:.1%} of the audited links")
+        raise DataError(f"the search found only {worst:.1%} of the audited links")
 
     components = connected_components(found).withColumnRenamed("id", "first_id")
     classes = points.join(totals, "id", "left").join(components, "first_id", "left")
@@ -115,7 +129,7 @@ def near_duplicates(embeddings: DataFrame, params: GraphParams = GraphParams())
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -123,14 +137,15 @@ def _shards(points: DataFrame, params: GraphParams) -> DataFrame:
     """One row per vector and ``cell`` of its space. ``crowd`` is the vector's nearest cell if it
     lies within half the threshold angle of that cell's centre."""
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    leaves = max(largest * params.overlap / params.shard_rows, 1)
+    levels, overlap = _tree_shape(largest, params)
+    params = replace(params, overlap=overlap)
     rows = points.drop("key", "salts").selectExpr("*", "0L AS cell", "bigint(NULL) AS crowd")
     nearest_first = Window.partitionBy("id").orderBy(F.desc("closeness"), "cell")
     best = {
         "rank": F.row_number().over(nearest_first),
         "crowd": F.first("crowd").over(nearest_first),
     }
-    for level in range(math.ceil(math.log(leaves, params.fanout))):
+    for level in range(levels):
         rows = _divide(rows, params, growth=1 if level else params.overlap)
         if level:
             rows = rows.withColumns(best).where(F.col("rank") <= params.overlap)
@@ -138,6 +153,16 @@ def _shards(points: DataFrame, params: GraphParams) -> DataFrame:
     return rows
 
 
+def _tree_shape(vectors: int, params: GraphParams) -> tuple[int, int]:
+    """How many k-means steps so many vectors need, and how many cells each vector joins. Every step
+    is one more chance to part a pair, among ever finer cells, so each adds more than the last."""
+    levels, overlap = 0, params.overlap
+    while vectors * overlap > params.shard_rows * params.fanout**levels:
+        levels += 1
+        overlap = params.overlap * levels * (levels + 1) // 2
+    return levels, overlap
+
+
 def _split_off_crowds(rows: DataFrame, params: GraphParams) -> tuple[DataFrame, DataFrame]:
     """The rows with ``crowd`` kept only where it is larger than a block, and the links within those
     crowds in the form that ``_search`` returns."""
@@ -294,34 +319,61 @@ def _counted_elsewhere(tile: pa.Table) -> np.ndarray:
     return (earlier @ earlier.T > 0) | (crowd[:, None] == crowd) & (crowd >= 0)
 
 
-def _audit(points: DataFrame, totals: DataFrame, params: GraphParams) -> float:
-    """The mean share of its true links that an audited vector found; 1 if none has any."""
-    width = points.agg(F.max(F.size("embedding"))).first()[0] or 1
-    count = min(params.audit_queries, max(MAX_BROADCAST_BYTES // (8 * width), 1))
-    points = points.select("id", "space", "embedding", "copies", "key")
-    queries = points.orderBy("key").limit(count).drop("key").toArrow()
-    schema = "id bigint, true_links bigint"
-    exact = points.drop("key").mapInArrow(partial(_true_links, queries, params.threshold), schema)
-    exact = exact.groupBy("id").agg(F.sum("true_links").alias("true_links"))
+def _audit(exact: DataFrame, totals: DataFrame) -> tuple[float | None, float | None]:
+    """The mean share of its true links that an audited vector found, and the lesser of that and
+    the mean outside large groups, which are easy to find and would hide lost pairs."""
     share = F.coalesce("links", F.lit(0)) / F.col("true_links")
-    return exact.join(totals, "id", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-
-
-def _true_links(
-    queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for space in queries["space"].filter(pc.is_in(queries["space"], batch["space"])).unique():
-            asking, rows = (
-                each.filter(pc.equal(each["space"], space)) for each in (queries, batch)
-            )
-            ids, vectors, links = asking["id"].to_numpy(), _unit_vectors(asking), 0
-            for start in range(0, len(rows), _AUDIT_BLOCK_ROWS):
-                block = rows.slice(start, _AUDIT_BLOCK_ROWS)
+    sparse = F.avg(F.when(F.col("neighbours") <= _FEW_NEIGHBOURS, share))
+    return exact.join(totals, "id", "left").agg(F.avg(share), F.least(F.avg(share), sparse)).first()
+
+
+def _with_audit_filled(points: DataFrame, params: GraphParams) -> DataFrame:
+    """Set ``is_audited`` for further vectors where the ids select too few."""
+    total, chosen = points.agg(F.count("*"), F.count_if("is_audited")).first()
+    lacking = max(params.audit_queries, math.ceil(total / params.audit_every)) - chosen
+    is_drawn = F.pmod("key.a", F.lit(max(total - chosen, 1))) < lacking
+    return points.withColumn("is_audited", F.col("is_audited") | is_drawn)
+
+
+def _true_links(points: DataFrame, threshold: float) -> DataFrame:
+    """``id, true_links, neighbours`` of the audited vectors that have a link, by brute force. Each
+    block of them meets each block of their space, so that no task grows with the table."""
+
+    def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        ids = queries["id"].to_numpy()
+        links, neighbours = np.zeros((2, len(ids)), np.int64)
+        if len(queries) and len(rows):
+            vectors, step = _unit_vectors(queries), max(_AUDIT_STEP_PAIRS // len(queries), 1)
+            for start in range(0, len(rows), step):
+                block = rows.slice(start, step)
                 is_linked = vectors @ _unit_vectors(block).T >= threshold
                 is_linked &= ids[:, None] != block["id"].to_numpy()
-                links = links + is_linked @ block["copies"].to_numpy()
-            yield pa.record_batch({"id": ids, "true_links": links}).filter(links > 0)
+                links += is_linked @ block["copies"].to_numpy()
+                neighbours += is_linked.sum(axis=1)
+        result = pa.table({"id": ids, "true_links": links, "neighbours": neighbours})
+        return result.filter(links > 0)
+
+    def blocks(count: Column) -> Column:
+        return F.ceil(count * F.max(F.size("embedding")) / _AUDIT_BLOCK_VALUES)
+
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        # Fresh aliases let Spark tell apart the two sides, which stem from one table.
+        return rows.select(
+            *[F.col(name).alias(name) for name in ("space", "id", "embedding", "copies")],
+            F.pmod("key.b", own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        ).groupBy("space", "asking", "asked")
+
+    sizes = points.groupBy("space").agg(
+        blocks(F.count_if("is_audited")).alias("asking"),
+        blocks(F.count("*")).alias("asked"),
+        used_salts("id"),
+    )
+    rows = join_groups(points.drop("salts"), sizes.where("asking > 0"), ["space"], "id")
+    queries = tiles(rows.where("is_audited"), "asking", "asked")
+    schema = "id bigint, true_links bigint, neighbours bigint"
+    counts = queries.cogroup(tiles(rows, "asked", "asking")).applyInArrow(compare, schema)
+    return counts.groupBy("id").agg(*[F.sum(n).alias(n) for n in ("true_links", "neighbours")])
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbcast.errors import DataError
 from curbcast.llm import embeddings, proximity_graph
@@ -26,6 +27,18 @@ def cloud(singles, crowd, spread=0.1):
     return random.permutation(np.vstack([base, partners, near, near[:20], base[:20]])).astype("f4")
 
 
+def pairs(count, cosine):
+    """Scattered vectors, followed by a partner for each at just that cosine."""
+    base, aside = map(unit, np.random.default_rng(2).normal(size=(2, count, 64)))
+    aside = unit(aside - base * (aside * base).sum(axis=1, keepdims=True))
+    return np.vstack([base, cosine * base + np.sqrt(1 - cosine**2) * aside])
+
+
+def one_label(spark, vectors, ids=None):
+    numbered = zip(ids or range(len(vectors)), vectors.tolist())
+    return frame(spark, VECTORS, [(vec_id, vector, 1) for vec_id, vector in numbered])
+
+
 @pytest.mark.parametrize("spread", [0.1, 0.19], ids=["tight crowd", "frayed crowd"])
 def test_shards_and_blocks_find_nearly_all_links_and_no_false_one(spark, spread):
     vectors = cloud(singles=900, crowd=500, spread=spread)
@@ -96,6 +109,44 @@ def test_a_search_that_misses_its_recall_is_refused(spark, monkeypatch):
     assert beams == [16, 32, 64]
 
 
+def test_a_deeper_tree_keeps_pairs_near_the_threshold_without_a_second_search(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_ATTEMPTS", 1)
+    table = one_label(spark, pairs(2000, cosine=0.935))
+    result = embeddings.near_duplicates(table, GraphParams(shard_rows=64, fanout=32))
+    assert result.where("n_links = 1").count() >= 0.995 * 4000
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    search = embeddings._search
+    monkeypatch.setattr(embeddings, "_search", lambda *given: search(*given).where("a >= 10"))
+    monkeypatch.setattr(embeddings, "_ATTEMPTS", 1)
+    group = 1 + 0.05 * np.random.default_rng(3).normal(size=(150, 64))
+    with pytest.raises(DataError, match="only 0.0%"):
+        embeddings.near_duplicates(one_label(spark, np.vstack([pairs(5, cosine=0.95), group])))
+
+
+@pytest.mark.parametrize("ids", [range(3000), range(1, 6000, 2)], ids=["dense ids", "odd ids"])
+def test_the_audit_grows_with_the_table_and_meets_every_block(spark, monkeypatch, ids):
+    audit, audited = embeddings._audit, []
+
+    def recording(exact, *others):
+        audited.extend(rows_of(exact, "true_links", "neighbours"))
+        return audit(exact, *others)
+
+    monkeypatch.setattr(embeddings, "_audit", recording)
+    monkeypatch.setattr(embeddings, "_AUDIT_BLOCK_VALUES", 40 * 64)
+    table = one_label(spark, pairs(1500, cosine=0.99), ids)
+    embeddings.near_duplicates(table, GraphParams(audit_queries=5))
+    assert set(audited) == {(1, 1)}
+    assert len(audited) == pytest.approx(60, abs=0 if ids.step == 1 else 20)
+
+
+def test_recall_is_unknown_when_no_link_was_audited(spark):
+    result = embeddings.near_duplicates(one_label(spark, np.eye(2)))
+    assert rows_of(result, "audited_recall") == [(None,), (None,)]
+    assert dict(result.dtypes)["audited_recall"] == "double"
+
+
 def test_pruning_keeps_one_neighbour_per_direction():
     angles = np.radians([0, 10, 12, 14, -20, -22])
     vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
