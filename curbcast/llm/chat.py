@@ -8,10 +8,11 @@ first character. So no text can pass for a marker, and ``read_turns`` recovers e
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.llm.joins import join_groups, used_salts
+from curbcast.llm.joins import broadcast_if_small, join_groups, used_salts
+from curbcast.session import materialize
 
 BEGIN, MORE = "<s>", "[MORE]"
 MARKERS = {
@@ -25,6 +26,7 @@ LEARNED_ROLE = "assistant"
 _OPENERS, _CLOSERS = zip(*MARKERS.values())
 CONTROL_STRINGS = (BEGIN, MORE, ROLE, SAYS, END_ROLE, *_OPENERS, *_CLOSERS)
 
+_RANGE_KEY_CHARS = 256
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _LAYOUT = "struct<length: int, spans: array<struct<start: int, length: int>>>"
 
@@ -33,39 +35,32 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     """``conv_id, part, is_whole, formatted, loss_spans`` from ``conv_id, turn, role, text``.
 
     ``loss_spans`` holds the zero-based start and the length, in code points, of each assistant
-    text. A conversation of at most ``turns_per_part`` turns is one row, part 0, however its turns
-    are numbered. A longer one is cut by turn number into self-contained parts, so that no task
-    gathers an endless conversation. ``is_whole`` promises that a row is all of its conversation.
-
-    A null role or text counts as empty. Turns without a number come last, if need be in a part
-    numbered null, and ties are ordered by role and text. Repeated rows are all kept, rows without
-    a ``conv_id`` form one long conversation, and other columns are ignored. No text is cut, and no
-    rows give no rows.
+    text in its row. A conversation of at most ``turns_per_part`` turns is one row, part 0. A longer
+    one is cut after every ``turns_per_part`` turns, however they are numbered, so that no task
+    gathers an endless conversation. Its parts, joined in order, are exactly the text of the uncut
+    conversation. ``is_whole`` promises that a row is all of its conversation.
+
+    A null role or text counts as empty. Turns without a number come last, and ties are ordered by
+    role and text. Repeated rows are all kept, rows without a ``conv_id`` form one long
+    conversation, and other columns are ignored. No text is cut, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("size"), used_salts("turn"))
-    long = sizes.where(F.col("size") > turns_per_part)
+    is_long = (F.col("count") > turns_per_part) | F.isnull("conv_id")
+    long = turns.groupBy("conv_id").count().where(is_long).selectExpr("conv_id AS long_id")
+    long, is_listed = broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
     turns = turns.select("conv_id", "turn", role, text)
-    turns = join_groups(turns, long, ["conv_id"], "turn", "left")
-    is_whole = F.isnotnull("conv_id") & F.isnull("size")
-    part = F.when(is_whole, 0).otherwise(F.floor(F.col("turn") / turns_per_part))
+
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _add_turn)
-    pieces = F.flatten(F.transform(blocks, _pieces))
-    parts = turns.groupBy("conv_id", part.alias("part"), is_whole.alias("is_whole"))
-    parts = parts.agg(in_order.alias("turns")).withColumn("pieces", pieces)
-    start = F.struct(F.lit(len(BEGIN)), F.array()).cast(_LAYOUT)
-    return parts.select(
-        "conv_id",
-        "part",
-        "is_whole",
-        F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("formatted"),
-        F.aggregate("pieces", start, _place, lambda layout: layout.spans).alias("loss_spans"),
-    )
+    whole = turns.join(long, is_listed, "anti").groupBy("conv_id").agg(in_order.alias("turns"))
+    alone = "0L AS part", "true AS is_whole", "string(NULL) AS before", "string(NULL) AS after"
+    whole = _formatted(whole.selectExpr("*", *alone))
+    if long.isEmpty():
+        return whole
+    return whole.union(_formatted(_cut(turns.join(long, is_listed, "semi"), turns_per_part)))
 
 
 def read_turns(formatted: Column) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+    """The original turns of a whole conversation's text, as an array of ``role`` and ``text``."""
 
     def turns_of(block: Column) -> Column:
         role = unescape(F.substring_index(F.substring_index(block, SAYS, 1), ROLE, -1))
@@ -91,31 +86,22 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     parts of any other meet in one row here, which they never do in the formatting.
     """
 
-    def early(text: Column) -> Column:
-        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
-
-    def digest(name: str) -> Column:
-        joined = F.array_join(f"parts.{name}", "")
-        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
-
-    formatted = F.col("formatted")
-    read = {"turns": read_turns(formatted), "loss": read_loss_text(formatted, F.col("loss_spans"))}
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    texts = early(F.array_join(lines, "")).alias("lines"), early(F.col("loss")).alias("loss")
-    conversations = parts.withColumns(read).groupBy("conv_id", "is_whole")
-    return conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *texts))).alias("parts"),
-    ).select(
-        "conv_id",
-        "n_turns",
-        digest("lines").alias("turns_sha256"),
-        "loss_chars",
-        digest("loss").alias("loss_sha256"),
-        "formatted_chars",
-    )
+    def digested(conversations: DataFrame) -> DataFrame:
+        lines = F.transform("turns", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
+        return conversations.withColumn("turns", read_turns(F.col("formatted"))).select(
+            "conv_id",
+            F.size("turns").cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("bigint").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            F.length("formatted").cast("bigint").alias("formatted_chars"),
+        )
+
+    parts = parts.withColumn("loss", read_loss_text(F.col("formatted"), F.col("loss_spans")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss")))
+    cut = parts.where("NOT is_whole").groupBy("conv_id").agg(in_order.alias("parts"))
+    joined = {name: F.array_join(f"parts.{name}", "") for name in ("formatted", "loss")}
+    return digested(parts.where("is_whole")).union(digested(cut.withColumns(joined)))
 
 
 def escape(text: Column) -> Column:
@@ -133,6 +119,58 @@ def _any_of(*strings: str) -> str:
     return "|".join(map(re.escape, strings))
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its conversation. Turns are sorted into ranges, and only the
+    sizes of a conversation's runs in those ranges meet in one task."""
+    order = "conv_id", F.asc_nulls_last("turn"), "role"
+    turns = turns.repartitionByRange(*order, F.substring("text", 1, _RANGE_KEY_CHARS))
+    run = F.struct("conv_id", F.spark_partition_id().alias("range"))
+    place = {"run": run, "row": F.monotonically_increasing_id()}
+    turns = materialize(turns.sortWithinPartitions(*order, "text").withColumns(place))
+    size, first = F.count("*").alias("size"), F.min("row").alias("first")
+    runs = turns.groupBy("run").agg(size, first, used_salts("row"))
+    earlier = F.sum("size").over(Window.partitionBy("run.conv_id").orderBy("first")) - F.col("size")
+    runs = runs.select("run", "salts", (earlier - F.col("first")).alias("shift"))
+    return join_groups(turns, runs, ["run"], "row").withColumn("position", F.expr("row + shift"))
+
+
+def _cut(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``turns`` of each part, with the roles just ``before`` and ``after`` it, if any."""
+    part, place = F.expr(f"position DIV {turns_per_part}"), F.col("position") % turns_per_part
+    # The turns at the edges of a part also send their role, but not their text, across the cut.
+    steps = F.array(F.lit(0), F.when(place == 0, -1), F.when(place == turns_per_part - 1, 1))
+    step, role = F.col("step"), F.col("role")
+    sent = _numbered(turns).withColumn("step", F.explode(F.array_compact(steps)))
+    own = F.when(step == 0, F.struct("position", "role", "text"))
+    parts = sent.groupBy("conv_id", (part + step).alias("part")).agg(
+        F.sort_array(F.collect_list(own)).alias("turns"),
+        F.max(F.when(step == 1, role)).alias("before"),
+        F.max(F.when(step == -1, role)).alias("after"),
+    )
+    return parts.where(F.size("turns") > 0).withColumn("is_whole", F.lit(False))
+
+
+def _formatted(parts: DataFrame) -> DataFrame:
+    """Write out ``turns``. A block stays open towards a neighbouring part with the same role."""
+
+    def pieces_of(block: Column, index: Column) -> Column:
+        is_resumed = (index == 0) & block.role.eqNullSafe(F.col("before"))
+        goes_on = (index == F.size("blocks") - 1) & block.role.eqNullSafe(F.col("after"))
+        return _pieces(block, is_resumed, goes_on)
+
+    parts = parts.withColumn("blocks", F.aggregate("turns", F.array().cast(_BLOCKS), _add_turn))
+    parts = parts.withColumn("pieces", F.flatten(F.transform("blocks", pieces_of)))
+    begin = F.when(F.isnull("before"), BEGIN).otherwise("")
+    start = F.struct(F.length(begin), F.array()).cast(_LAYOUT)
+    return parts.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.concat(begin, F.array_join("pieces.text", "")).alias("formatted"),
+        F.aggregate("pieces", start, _place, lambda layout: layout.spans).alias("loss_spans"),
+    )
+
+
 def _add_turn(blocks: Column, turn: Column) -> Column:
     def block(texts: Column) -> Column:
         return F.array(F.struct(turn.role.alias("role"), texts.alias("texts")))
@@ -142,7 +180,7 @@ def _add_turn(blocks: Column, turn: Column) -> Column:
     return F.when(last.role == turn.role, merged).otherwise(F.concat(blocks, block(text)))
 
 
-def _pieces(block: Column) -> Column:
+def _pieces(block: Column, is_resumed: Column, goes_on: Column) -> Column:
     """A block's markers and texts in order, each with whether it is learned."""
 
     def piece(text: Column, is_learned: Column | bool = False) -> Column:
@@ -154,9 +192,10 @@ def _pieces(block: Column) -> Column:
         closer = F.when(block.role == name, markers[1]).otherwise(closer)
 
     def introduced(text: Column, index: Column) -> Column:
-        marker = F.when(index == 0, opener).otherwise(MORE)
+        marker = F.when((index == 0) & ~is_resumed, opener).otherwise(MORE)
         return F.array(piece(marker), piece(text, block.role == LEARNED_ROLE))
 
+    closer = F.when(goes_on, "").otherwise(closer)
     return F.concat(F.flatten(F.transform(block.texts, introduced)), F.array(piece(closer)))
 
 

@@ -3,9 +3,10 @@
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from curbcast.llm import chat
+from curbcast.llm import chat, joins
 from tests.llm.support import plan_of
 from tests.support import frame, rows_of
 
@@ -65,6 +66,31 @@ def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
     assert rows_of(parts, "part", "is_whole", "formatted") == [(0, True, whole)]
 
 
+@pytest.mark.parametrize("size, broadcast_bytes", [(256, joins.MAX_BROADCAST_BYTES), (1, 0)])
+def test_joined_parts_equal_the_uncut_conversation(spark, monkeypatch, size, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    random, roles = Random(2), ["user", "assistant", "assistant", "tool", None]
+    numbers = {1: range(-5000, 595_000, 1000), 2: [7] * 300 + [None] * 212}
+    rows = [
+        (conv_id, turn, random.choice(roles), random.randbytes(200).hex())
+        for conv_id, own in numbers.items()
+        for turn in own
+    ]
+    turns = frame(spark, TURNS, rows)
+    cut, uncut = chat.format_conversations(turns, size), chat.format_conversations(turns, 1000)
+
+    def masked(parts):
+        return [p.formatted[start : start + n] for p in parts for start, n in p.loss_spans]
+
+    parts = sorted(cut.collect())
+    for whole in uncut.collect():
+        own = [part for part in parts if part.conv_id == whole.conv_id]
+        assert [part.part * size for part in own] == [*range(0, len(numbers[whole.conv_id]), size)]
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert masked(own) == masked([whole])
+    assert rows_of(chat.digest_conversations(cut)) == rows_of(chat.digest_conversations(uncut))
+
+
 def test_no_turns(spark):
     parts = chat.format_conversations(frame(spark, TURNS, []))
     assert chat.digest_conversations(parts).collect() == []
