@@ -11,6 +11,9 @@ works on containment:
 2. A document's sketch is its hashes up to the largest one indexed by the partitions that could fit
    into it. It thus holds every indexed hash that the document has, however long that is.
 3. Items and documents whose sketches meet are verified on their complete shingles, as strings.
+
+An item with fewer words than a shingle is one narrower shingle. Each such width has a partition of
+its own, and documents are also shingled at the widths that occur.
 """
 
 import math
@@ -60,11 +63,10 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, containment`` for each item (``item_id, text``) found in a document.
 
-    Case and punctuation are ignored. A text with fewer words than a shingle has its whole sequence
-    as its one shingle, so such an item is found only in a document that says nothing else. Null and
-    wordless texts match nothing. Repeated rows give one result, a null id is treated like any other
-    id, and other columns are ignored. Texts of any length are searched whole, and if either table
-    is empty nothing is found.
+    Case and punctuation are ignored. An item with fewer words than a shingle is found in every
+    document that has all its words in a row. Null and wordless texts match nothing. Repeated rows
+    give one result, a null id is treated like any other id, and other columns are ignored. Texts of
+    any length are searched whole, and if either table is empty nothing is found.
     """
     leaks = _leaks(docs, items, params).groupBy(F.col("suspect.doc_id").alias("doc_id"), "item_id")
     return leaks.agg(F.max("containment").alias("containment"))
@@ -102,16 +104,26 @@ def _identity() -> Column:
 
 
 def _shingled(items: DataFrame, params: ContainmentParams) -> DataFrame:
-    """``item, shingles, hashes`` of the distinct items that have a word."""
+    """``item, width, shingles, hashes`` of the distinct items that have a word."""
+
+    def distinct(combine: Callable) -> Column:
+        return F.array_distinct(_text_shingles([params.shingle_words], combine))
+
     items = items.select("item_id", "text").distinct()
     items = items.select(
         F.struct("item_id", F.xxhash64("text").alias("variant")).alias("item"),
-        _shingles(params, lambda *words: F.concat_ws(" ", *words)).alias("shingles"),
-        F.sort_array(_shingles(params, F.xxhash64)).alias("hashes"),
+        F.least(F.size(_words()), F.lit(params.shingle_words)).alias("width"),
+        distinct(_phrase).alias("shingles"),
+        F.sort_array(distinct(F.xxhash64)).alias("hashes"),
     )
     return materialize(items).where(F.size("shingles") > 0)
 
 
+def _widths(items: DataFrame, params: ContainmentParams) -> list[int]:
+    """The numbers of words that the items' shingles have."""
+    return sorted(items.agg(F.collect_set("width")).first()[0]) or [params.shingle_words]
+
+
 def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
     docs, items = docs.select("doc_id", "text"), _shingled(items, params)
     candidates = materialize(_candidates(docs, items, params))
@@ -127,7 +139,7 @@ def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> Data
         share = F.size(F.array_intersect(held, item.shingles)) / F.size(item.shingles)
         return F.struct(item.item_id.alias("item_id"), share.alias("containment"))
 
-    shingles = _shingles(params, lambda *words: F.concat_ws(" ", *words), distinct=False)
+    shingles = _text_shingles(_widths(items, params), _phrase)
     shares = _once(shingles, lambda held: F.transform("items", lambda item: verified(item, held)))
     measured = paired.select("suspect", F.inline(shares))
     return measured.where(F.col("containment") >= params.threshold)
@@ -136,14 +148,19 @@ def _leaks(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> Data
 def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) -> DataFrame:
     """The distinct ``suspect`` documents and ``item`` keys whose sketches share a hash."""
     index = materialize(_item_sketches(items, params))
-    largest = sorted(index.groupBy("partition").agg(F.max("hash")).collect())
-
-    def sketched(hashes: Column) -> Column:
-        fitting = [F.when(F.size(hashes) >= params.least_shared(p), top) for p, top in largest]
+    largest = sorted(index.groupBy("width", "partition").agg(F.max("hash")).collect())
+    widths = _widths(index, params)
+
+    def sketched(words: Column, width: int) -> Column:
+        count = F.size(words) - width + 1
+        fitting = [
+            F.when(count >= params.least_shared(p), top) for w, p, top in largest if w == width
+        ]
         cutoff = F.array_max(F.array(F.lit(None).cast("bigint"), *fitting))
+        hashes = _shingles(words, width, F.xxhash64)
         return _once(cutoff, lambda top: F.filter(hashes, lambda value: value <= top))
 
-    sketch = _once(_shingles(params, F.xxhash64, distinct=False), sketched)
+    sketch = _once(_words(), lambda words: F.concat(*[sketched(words, w) for w in widths]))
     # Inside the generator the text is hashed once, and not again for each of its shingles.
     sketches = F.inline(F.array(F.struct(_identity().alias("suspect"), sketch.alias("sketch"))))
     probes = docs.select(sketches).select("suspect", F.explode("sketch").alias("hash"))
@@ -153,7 +170,7 @@ def _candidates(docs: DataFrame, items: DataFrame, params: ContainmentParams) ->
 
 
 def _item_sketches(items: DataFrame, params: ContainmentParams) -> DataFrame:
-    """``item, partition, hash`` for each hash of an item's sketch.
+    """``item, width, partition, hash`` for each hash of an item's sketch.
 
     A document that quotes a template must not meet every item built on it. Even with the whole
     template it needs some of an item's own shingles, so the sketch is drawn from those, and is
@@ -173,22 +190,32 @@ def _item_sketches(items: DataFrame, params: ContainmentParams) -> DataFrame:
     sketch_sizes = F.lit([params.sketch_size(each) for each in range(_SIZE_PARTITIONS)])
     sketch = F.when(needed > 0, F.slice(own, 1, F.least(for_certain, most_likely).cast("int")))
     sketch = sketch.otherwise(F.slice("hashes", 1, sketch_sizes[partition]))
-    return items.select("item", partition.alias("partition"), F.explode(sketch).alias("hash"))
+    hashes = F.explode(sketch).alias("hash")
+    return items.select("item", "width", partition.alias("partition"), hashes)
 
 
-def _shingles(params: ContainmentParams, combine: Callable, distinct: bool = True) -> Column:
-    """``combine`` of the words of each shingle of ``text``. Words past the end are null, which both
-    ``xxhash64`` and ``concat_ws`` skip."""
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
-    def of_words(words: Column) -> Column:
-        def at(start: Column) -> Column:
-            return combine(*[F.get(words, start + k) for k in range(params.shingle_words)])
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - params.shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, at))
+def _phrase(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
+def _text_shingles(widths: list[int], combine: Callable) -> Column:
+    """The shingles of ``text`` at all the widths, in one array."""
+    return _once(_words(), lambda words: F.concat(*[_shingles(words, w, combine) for w in widths]))
+
+
+def _shingles(words: Column, width: int, combine: Callable) -> Column:
+    """``combine`` of each run of ``width`` words. Words past the end are null, which both
+    ``xxhash64`` and ``concat_ws`` skip."""
+
+    def at(start: Column) -> Column:
+        return combine(*[F.get(words, start + k) for k in range(width)])
 
-    shingles = _once(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), of_words)
-    return F.array_distinct(shingles) if distinct else shingles
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+    return F.when(F.size(words) > 0, F.transform(starts, at))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -27,12 +27,14 @@ def test_leaks_equal_those_of_exact_containment(spark, broadcast_bytes, monkeypa
     texts += [f"{prose(random, 100_000)} {items[1]}", items[0], "Très court!", "très court ici"]
     texts, items = [*texts, None, "", "?!"], [*items, "très court", None, "", "..."]
 
-    def sets(own):
-        return [shingles(" ".join(re.findall(r"\w+", (text or "").lower())), 5) for text in own]
+    def sets(own, width=5):
+        words = [re.findall(r"\w+", (text or "").lower()) for text in own]
+        return [shingles(" ".join(each), width) for each in words]
 
+    # The item of two words is looked for among a document's pairs of words.
     expected = [
         (doc, item, len(held & wanted) / len(wanted))
-        for doc, held in enumerate(sets(texts))
+        for doc, held in enumerate(wide | pairs for wide, pairs in zip(sets(texts), sets(texts, 2)))
         for item, wanted in enumerate(sets(items))
         if 2 * len(held & wanted) >= len(wanted) > 0
     ]
@@ -44,6 +46,21 @@ def test_leaks_equal_those_of_exact_containment(spark, broadcast_bytes, monkeypa
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(leaks))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    # Items and documents are made up for the test.
+    items = ["Quokka", "red heron", "one lame duck", "two very old owls", "a b c d e f"]
+    filler = " ".join(f"w{n}" for n in range(40))
+    texts = [f"{filler} {item} {filler}" for item in items]
+    texts += [f"RED, heron! {filler} one lame duck", "the quokka"]
+    texts += [f"heron red {filler} one lame old duck quokkas", "two very old"]
+    docs = frame(spark, DOCS, [*enumerate(texts)])
+    benchmark = frame(spark, ITEMS, [*enumerate(items)])
+
+    expected = [*[(n, n, 1.0) for n in range(5)], (5, 1, 1.0), (5, 2, 1.0), (6, 0, 1.0)]
+    assert rows_of(decontamination.find_leaks(docs, benchmark)) == expected
+    assert rows_of(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(7,), (8,)]
+
+
 def test_a_shared_instruction_makes_no_candidates_but_counts_towards_a_leak(spark):
     random = Random(3)
     instruction, notice = prose(random, 24), prose(random, 40)
