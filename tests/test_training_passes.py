@@ -1,11 +1,14 @@
 """What a pass over the training rows computes, and what it costs."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from curbcast.models import blocks, training_rows, trees
+from curbcast.models import blocks, boosting, training_rows, trees
 from curbcast.models.inputs import CATEGORICAL
+from tests.support import rhythmic_features
 
 WIDTHS = [trees.ZONE_RANKS, 60, 50, 24, 7, 2, 1, *[58] * 7]
 BINS = trees.Bins([np.arange(width - 1) + 0.5 for width in WIDTHS[1:]])
@@ -73,3 +76,20 @@ def test_a_packed_row_takes_thirty_bytes():
 def test_many_rows_make_whole_waves_of_tasks():
     counts = [training_rows.task_count(rows, 12) for rows in (10, 100_000, 5_000_000, 30_000_000)]
     assert counts == [2, 4, 12, 36]
+
+
+def test_what_training_collects_does_not_grow_with_the_tasks(spark, monkeypatch):
+    rows, sizes = rhythmic_features(spark), []
+    collect = type(rows).collect
+
+    def weigh(frame):
+        found = collect(frame)
+        sizes[-1] += len(pickle.dumps(found))
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", weigh)
+    for rows_per_task in (1100, 200):
+        sizes.append(0)
+        monkeypatch.setattr(training_rows, "MAX_ROWS_PER_TASK", rows_per_task)
+        boosting.fit(rows, boosting.BoostingParams(max_iter=2, max_leaf_nodes=4))
+    assert sizes[0] == sizes[1] < 30_000
