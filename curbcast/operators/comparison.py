@@ -1,17 +1,28 @@
 """Comparing two versions of a table."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
 
-def row_balance(left: DataFrame, right: DataFrame) -> DataFrame:
+def row_balance(left: DataFrame, right: DataFrame, row_count: int | None = None) -> DataFrame:
     """Each distinct row with ``left_copies`` and ``right_copies``; null equals null.
 
-    One shuffle answers both directions, where ``exceptAll`` would take one for each.
+    One shuffle answers both directions, where ``exceptAll`` would take one for each. Most rows are
+    distinct, so counting them before the shuffle would only fill memory. They are dealt out first,
+    to as many tasks as keep each one's share small. ``row_count``, the rows of both sides together,
+    only sizes the tasks; giving it spares a count.
     """
+    if row_count is None:
+        row_count = left.count() + right.count()
+    slots = left.sparkSession.sparkContext.defaultParallelism
     sides = left.withColumn("_left", F.lit(True)).unionByName(
         right.withColumn("_left", F.lit(False))
     )
-    return sides.groupBy(*left.columns).agg(
+    dealt = sides.repartition(max(slots, math.ceil(row_count / ROWS_PER_TASK)), *left.columns)
+    return dealt.groupBy(*left.columns).agg(
         F.count_if("_left").alias("left_copies"), F.count_if(~F.col("_left")).alias("right_copies")
     )

@@ -116,7 +116,7 @@ def convert_trips_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = F.col("right_copies")
     stored_pickup = F.when(copies > 0, F.col("tpep_pickup_datetime"))
     months = (
-        row_balance(source, project.trip_csv.read())
+        row_balance(source, project.trip_csv.read(), 2 * source.count())
         .groupBy("source_month")
         .agg(
             F.sum(copies).alias("row_count"),
