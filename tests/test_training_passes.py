@@ -1,6 +1,7 @@
 """What a pass over the training rows computes, and what it costs."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -93,3 +94,17 @@ def test_what_training_collects_does_not_grow_with_the_tasks(spark, monkeypatch)
         monkeypatch.setattr(training_rows, "MAX_ROWS_PER_TASK", rows_per_task)
         boosting.fit(rows, boosting.BoostingParams(max_iter=2, max_leaf_nodes=4))
     assert sizes[0] == sizes[1] < 30_000
+
+
+def test_a_task_needs_no_more_memory_for_more_rows(monkeypatch):
+    monkeypatch.setattr(training_rows, "BLOCK_ROWS", 4000)
+    bundles, peaks = blocks.Bundles(WIDTHS, 500), []
+    root = trees.GrowingTree(sum(WIDTHS), 2, 0).with_values(np.zeros(1))
+    for zone_count in (20, 200):
+        zones, *_ = random_zones([1000] * zone_count)
+        tracemalloc.start()
+        packed = training_rows.cut_into_blocks(zones, BINS, bundles)
+        training_rows.sum_blocks(packed, bundles, [root], [root], [1])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
