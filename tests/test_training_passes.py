@@ -108,3 +108,22 @@ def test_a_task_needs_no_more_memory_for_more_rows(monkeypatch):
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_rare_checkpoints_give_the_same_trees_as_frequent_ones(spark, monkeypatch):
+    rows, copies, values = rhythmic_features(spark), [], []
+    materialize = training_rows.materialize
+
+    def counting(frame):
+        copies[-1] += 1
+        return materialize(frame)
+
+    monkeypatch.setattr(training_rows, "materialize", counting)
+    monkeypatch.setattr(boosting, "_ABSORB_AFTER_TREES", 1)
+    for rankings in (1, 3):
+        copies.append(0)
+        monkeypatch.setattr(training_rows, "RANKINGS_PER_CHECKPOINT", rankings)
+        fitted = boosting.fit(rows, boosting.BoostingParams(max_iter=8, max_leaf_nodes=3))
+        values.append([tree.values.tolist() for tree in fitted.trees])
+    assert copies == [9, 3]
+    assert values[0] == values[1]
