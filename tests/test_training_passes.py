@@ -127,3 +127,31 @@ def test_rare_checkpoints_give_the_same_trees_as_frequent_ones(spark, monkeypatc
         values.append([tree.values.tolist() for tree in fitted.trees])
     assert copies == [9, 3]
     assert values[0] == values[1]
+
+
+def overlapping_trees(cells, ranks, counts, rankings, max_leaves=15):
+    """Drafts and unmeasured leaves of trees that were started one pass after another."""
+    random, growing = np.random.default_rng(7), []
+    for ranking in rankings:
+        growing.append(trees.GrowingTree(sum(WIDTHS), max_leaves, ranking))
+        drafts = [tree.with_values(random.normal(0, 0.1, len(tree.leaves))) for tree in growing]
+        unmeasured = [tree.unmeasured for tree in growing]
+        found = plain_sums(cells, ranks, counts, [], drafts, unmeasured)
+        splits = trees.best_splits(found, WIDTHS, CATEGORICAL, 0.1)
+        for tree, *own in zip(growing, *(np.split(each, np.cumsum(unmeasured)) for each in splits)):
+            tree.extend(*own)
+    return drafts, unmeasured
+
+
+@pytest.mark.parametrize("tree_count, max_leaves, sums", [(4, 15, 1), (5, 15, 2), (7, 2, 1)])
+def test_small_trees_share_one_sum_over_the_rows(tree_count, max_leaves, sums, monkeypatch):
+    (zones, cells, counts), ranks = random_zones([3000]), np.full((1, 3000), trees.NEUTRAL_RANK)
+    asked = overlapping_trees(cells, ranks, counts, [0] * tree_count, max_leaves)
+    bundles, add, calls = blocks.Bundles(WIDTHS, 4096), blocks.Tally.add, []
+    monkeypatch.setattr(blocks.Tally, "add", lambda *given: calls.append(1) or add(*given))
+    packed = training_rows.cut_into_blocks(zones, BINS, bundles)
+    *_, found = training_rows.sum_blocks(packed, bundles, [], *asked)
+    wanted = plain_sums(cells, ranks, counts, [], *asked)
+    np.testing.assert_allclose(found, wanted, rtol=1e-10, atol=1e-9)
+    assert not found[:, wanted[1] == 0].any()
+    assert len(calls) == sums
