@@ -155,3 +155,14 @@ def test_small_trees_share_one_sum_over_the_rows(tree_count, max_leaves, sums, m
     np.testing.assert_allclose(found, wanted, rtol=1e-10, atol=1e-9)
     assert not found[:, wanted[1] == 0].any()
     assert len(calls) == sums
+
+
+def test_a_prediction_looks_up_several_trees_at_once(monkeypatch):
+    _, cells, counts = random_zones([3000])
+    ranks = np.random.default_rng(8).integers(0, trees.ZONE_RANKS, (2, 3000), np.uint8)
+    grown, _ = overlapping_trees(cells, ranks, counts, [0] * 10 + [1] * 3, max_leaves=64)
+    wanted = np.exp(sum(tree.values[tree.find_leaves(cells, ranks)] for tree in grown))
+    find, calls = trees._find_leaves, []
+    monkeypatch.setattr(trees, "_find_leaves", lambda *given: calls.append(1) or find(*given))
+    assert np.array_equal(trees.growth(grown, cells, ranks), wanted)
+    assert len(calls) == 3
