@@ -166,3 +166,15 @@ def test_a_prediction_looks_up_several_trees_at_once(monkeypatch):
     monkeypatch.setattr(trees, "_find_leaves", lambda *given: calls.append(1) or find(*given))
     assert np.array_equal(trees.growth(grown, cells, ranks), wanted)
     assert len(calls) == 3
+
+
+def test_a_row_takes_one_byte_for_its_leaf_in_each_tree():
+    (zones, cells, counts), ranks = random_zones([5000]), np.full((1, 5000), trees.NEUTRAL_RANK)
+    grown, _ = overlapping_trees(cells, ranks, counts, [0] * 11, max_leaves=31)
+    bundles = blocks.Bundles(WIDTHS, 4096)
+    (block,) = training_rows.cut_into_blocks(zones, BINS, bundles)
+    found = blocks.Forest(grown, bundles).find_leaves(block.codes, block.zones(), block.ranks)
+    fitting_first = np.argsort(counts[2], kind="stable")
+    for tree, leaves in zip(grown, found, strict=True):
+        assert np.array_equal(leaves, tree.find_leaves(cells, ranks)[fitting_first])
+        assert leaves.nbytes == 5000
