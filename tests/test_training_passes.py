@@ -178,3 +178,9 @@ def test_a_row_takes_one_byte_for_its_leaf_in_each_tree():
     for tree, leaves in zip(grown, found, strict=True):
         assert np.array_equal(leaves, tree.find_leaves(cells, ranks)[fitting_first])
         assert leaves.nbytes == 5000
+
+
+def test_a_pass_needs_fewer_tasks_than_the_sorting_of_its_rows():
+    sizes = (10, 100_000, 5_000_000, 30_000_000, 180_000_000)
+    layouts = [training_rows.pass_layout(rows, 12) for rows in sizes]
+    assert layouts == [(2, 1), (4, 1), (12, 1), (12, 3), (48, 4)]
