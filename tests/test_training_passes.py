@@ -184,3 +184,21 @@ def test_a_pass_needs_fewer_tasks_than_the_sorting_of_its_rows():
     sizes = (10, 100_000, 5_000_000, 30_000_000, 180_000_000)
     layouts = [training_rows.pass_layout(rows, 12) for rows in sizes]
     assert layouts == [(2, 1), (4, 1), (12, 1), (12, 3), (48, 4)]
+
+
+def test_zones_are_handed_on_whole_while_later_rows_are_still_unread(monkeypatch):
+    monkeypatch.setattr(training_rows, "BLOCK_ROWS", 100)
+    lengths = {None: 130, 1: 1, 2**60: 250, 2**60 + 1: 70} | dict.fromkeys(range(2, 40), 35)
+    owners = [zone for zone, length in lengths.items() for _ in range(length)]
+    steps = [[row, -row] for row in range(len(owners))]
+    rows = pa.table({"zone_id": owners, "steps": steps, "counts": [[*own, 0.0] for own in steps]})
+    read, found = [], []
+    batches = (read.append(len(batch)) or batch for batch in rows.to_batches(30))
+    for zones in training_rows.gather_zones(batches):
+        found += zones.to_pylist()
+        assert sum(read) - sum(len(zone["steps"]) // 2 for zone in found) <= 30
+    assert [(zone["zone_id"], len(zone["counts"]) // 3) for zone in found] == [*lengths.items()]
+    for name in ("steps", "counts"):
+        values = [value for zone in found for value in zone[name]]
+        assert values == rows[name].combine_chunks().flatten().to_pylist()
+    assert not list(training_rows.gather_zones([]))
