@@ -202,3 +202,26 @@ def test_zones_are_handed_on_whole_while_later_rows_are_still_unread(monkeypatch
         values = [value for zone in found for value in zone[name]]
         assert values == rows[name].combine_chunks().flatten().to_pylist()
     assert not list(training_rows.gather_zones([]))
+
+
+@pytest.mark.parametrize("common, most_sums", [(1024, 2.5), (3, 5)])
+def test_rows_with_common_leaves_are_summed_once_for_all_young_trees(
+    common, most_sums, monkeypatch
+):
+    monkeypatch.setattr(training_rows, "BLOCK_ROWS", 3000)
+    monkeypatch.setattr(blocks, "_COMMON_LEAVES", common)
+    (zones, cells, counts), ranks = random_zones([3000] * 3), np.full((1, 9000), trees.NEUTRAL_RANK)
+    # Trees that follow one input agree on most rows, as successive trees of a real model do.
+    smooth = np.stack([(cells[0] - trees.ZONE_RANKS) ** 2.0, *counts[1:]])
+    asked = overlapping_trees(cells, ranks, smooth, [0] * 7, max_leaves=31)
+    bundles, add, summed = blocks.Bundles(WIDTHS, 4096), blocks.Bundles.add, []
+    monkeypatch.setattr(blocks.Bundles, "add", lambda *own: summed.append(len(own[2])) or add(*own))
+    packed = training_rows.cut_into_blocks(zones, BINS, bundles)
+    *_, found = training_rows.sum_blocks(packed, bundles, [], *asked)
+    wanted = plain_sums(cells, ranks, counts, [], *asked)
+    np.testing.assert_allclose(found, wanted, rtol=1e-10, atol=1e-9)
+    assert not found[:, wanted[1] == 0].any()
+    assert sum(summed) < most_sums * 9000
+
+    *_, of_no_rows = training_rows.sum_blocks([], bundles, [], *asked)
+    assert of_no_rows.shape == wanted.shape and not of_no_rows.any()
