@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -225,3 +226,20 @@ def test_rows_with_common_leaves_are_summed_once_for_all_young_trees(
 
     *_, of_no_rows = training_rows.sum_blocks([], bundles, [], *asked)
     assert of_no_rows.shape == wanted.shape and not of_no_rows.any()
+
+
+def test_training_broadcasts_nothing_that_grows_with_the_zones(spark, monkeypatch, capsys):
+    rows, plans = rhythmic_features(spark), []
+
+    def explained(step, frame):
+        result = step(frame)
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return result
+
+    for module, name in ((boosting.inputs, "fit_bins"), (boosting, "materialize")):
+        monkeypatch.setattr(module, name, partial(explained, getattr(module, name)))
+    monkeypatch.setattr(training_rows, "materialize", boosting.materialize)
+    boosting.fit(rows, boosting.BoostingParams(max_iter=1, max_leaf_nodes=2))
+    assert len(plans) == 3
+    assert all("ShuffledHashJoin" in plan and "Broadcast" not in plan for plan in plans)
