@@ -243,3 +243,15 @@ def test_training_broadcasts_nothing_that_grows_with_the_zones(spark, monkeypatc
     boosting.fit(rows, boosting.BoostingParams(max_iter=1, max_leaf_nodes=2))
     assert len(plans) == 3
     assert all("ShuffledHashJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
+def test_finished_trees_are_applied_two_at_a_time(monkeypatch):
+    random = np.random.default_rng(9)
+    grown = [trees.Tree(np.zeros(0), random.normal(0, 0.1, size), 0) for size in (64, 64, 1, 31, 7)]
+    leaves = [random.integers(0, len(tree.values), 5000, np.uint8) for tree in grown]
+    wanted = 3 * np.exp(sum(tree.values[own] for tree, own in zip(grown, leaves)))
+    calls = []
+    monkeypatch.setattr(training_rows, "pick", lambda *own: calls.append(1) or blocks.pick(*own))
+    found = training_rows._grown(np.full(5000, 3.0), grown, iter(leaves))
+    np.testing.assert_allclose(found, wanted, rtol=1e-14)
+    assert len(calls) == 3
