@@ -1,5 +1,9 @@
 """What training and forecasting take off the cluster stays small, whatever the input."""
 
+import pickle
+
+import pytest
+
 from curbcast.models import boosting
 from tests.support import rhythmic_features
 
@@ -16,3 +20,23 @@ def test_predicting_broadcasts_nothing_that_grows_with_the_zones(spark, folder,
         predicted.explain()
         plan = capsys.readouterr().out
         assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The size in bytes of each result that is collected during the test."""
+    frame_class, sizes = type(spark.range(0)), []
+    collect = frame_class.collect
+
+    def weigh(frame):
+        found = collect(frame)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(frame_class, "collect", weigh)
+    return sizes
+
+
+def test_histograms_stay_on_the_cluster_even_with_the_fewest_tasks(spark, collected):
+    assert len(boosting.fit(rhythmic_features(spark), SMALL).trees) == 2
+    assert 0 < sum(collected) < 30_000
