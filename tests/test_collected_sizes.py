@@ -1,10 +1,12 @@
 """What training and forecasting take off the cluster stays small, whatever the input."""
 
 import pickle
+from datetime import date
 
 import pytest
 
 from curbcast.models import boosting
+from curbcast.plans import snapshots, training
 from tests.support import rhythmic_features
 
 SMALL = boosting.BoostingParams(max_iter=2, max_leaf_nodes=4)
@@ -40,3 +42,10 @@ def collected(spark, monkeypatch):
 def test_histograms_stay_on_the_cluster_even_with_the_fewest_tasks(spark, collected):
     assert len(boosting.fit(rhythmic_features(spark), SMALL).trees) == 2
     assert 0 < sum(collected) < 30_000
+
+
+def test_no_step_from_snapshot_to_registration_collects_much(spark, project, collected):
+    snapshot = snapshots.freeze(project, rhythmic_features(spark), date(2025, 1, 26))
+    outcome = training.train_challenger(project, snapshot, {"small": SMALL})
+    assert (outcome["train_rows"], outcome["validation_rows"]) == (6 * 14 * 24, 6 * 5 * 24)
+    assert max(collected) < 15_000
