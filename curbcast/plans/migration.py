@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbcast.errors import LossyConversion
@@ -110,21 +110,24 @@ def _migrate(
 
 
 def _convert(source: Location, target: Location, outdated: Location) -> dict:
-    """Publish the CSV once it has read back equal; an earlier one is kept as ``outdated``."""
+    """Publish the CSV once it has read back equal; an earlier one is kept as ``outdated``.
+
+    The source is measured while it is written. Only judging an earlier CSV takes a pass of its own.
+    """
     rows = source.spark.read.parquet(source.path)
-    expected = _measure(rows)
 
-    def holds_the_rows(place: Location) -> bool:
+    def read_back(place: Location) -> dict:
         stored = formats.read_folders(
             source.spark, [place], rows.schema, "csv", **SKIP_BROKEN_FILES
         )
-        return _measure(stored) == expected
+        return _measure(stored)
 
-    if target.exists() and holds_the_rows(target):
+    if target.exists() and (expected := _measure(rows)) == read_back(target):
         return {"status": "cached", **expected}
-    staged = target.staging()
-    formats.save(rows, staged, "csv")
-    if not holds_the_rows(staged):
+    staged, written = target.staging(), Observation()
+    formats.save(rows.observe(written, *_figures(rows)), staged, "csv")
+    expected = written.get
+    if read_back(staged) != expected:
         raise LossyConversion(f"the CSV of {source} does not read back as its source")
     if target.exists():
         target.move_to(outdated)
@@ -132,6 +135,9 @@ def _convert(source: Location, target: Location, outdated: Location) -> dict:
     return {"status": "converted", **expected}
 
 
+def _figures(rows: DataFrame) -> tuple[Column, Column]:
+    return F.count("*").alias("row_count"), content_fingerprint(rows.columns).alias("fingerprint")
+
+
 def _measure(rows: DataFrame) -> dict:
-    row_count, fingerprint = rows.agg(F.count("*"), content_fingerprint(rows.columns)).first()
-    return {"row_count": row_count, "fingerprint": fingerprint}
+    return rows.agg(*_figures(rows)).first().asDict()

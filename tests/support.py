@@ -11,6 +11,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -58,6 +59,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _ordered((result.select(*columns) if columns else result).collect())
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the tally whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            tally.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def files_under(folder: Location) -> dict[Path, int]:
     """Every file below a folder, with the time at which it was written."""
     files = (path for path in Path(folder.path).rglob("*") if path.is_file())
