@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbcast.errors import LossyConversion
@@ -16,6 +16,7 @@ from curbcast.functions.fingerprints import code_fingerprint, content_fingerprin
 from curbcast.operators import trip_csv, trips, zones
 from curbcast.plans import caching
 from curbcast.plans.project import Project
+from curbcast.sources.datasets import Dataset, Entries
 from curbcast.sources.formats import small_frame
 
 
@@ -33,19 +34,54 @@ def convert_to_csv(
     if months is not None:
         months = checked_months(months)
         source = _of_months(source, months)
-    found = caching.fingerprints(source.withColumn("part", dataset.part()))
-    months = checked_months(found) if months is None else months
-    inputs = {month: {"source": found.get(month, caching.NO_ROWS)} for month in months}
 
     known = caching.recorded(dataset)["parts"]
-    result = caching.refresh(
-        dataset, {} if force else known, inputs, lambda stale: _of_months(source, stale)
-    )
-    if lossy := [m for m in months if result.entries[m]["output"] != inputs[m]["source"]]:
+    if not force and any(months is None or month in months for month in known):
+        result = _convert_changed(dataset, source, months, known)
+    else:
+        result = _convert_all(dataset, source, months)
+    entries = dict(sorted(result.entries.items()))
+    if lossy := [m for m, entry in entries.items() if entry["output"] != entry["inputs"]["source"]]:
         raise LossyConversion(f"the CSV of {', '.join(lossy)} does not read back as its source")
     if result.rebuilt:
-        dataset.commit(known | result.entries)
-    return {month: "converted" if month in result.rebuilt else "cached" for month in months}
+        dataset.commit(known | entries)
+    return {month: "converted" if month in result.rebuilt else "cached" for month in entries}
+
+
+def _convert_changed(
+    dataset: Dataset, source: DataFrame, months: list[str] | None, known: Entries
+) -> caching.Refresh:
+    inputs = _month_inputs(_month_fingerprints(dataset, source), months)
+    return caching.refresh(dataset, known, inputs, lambda stale: _of_months(source, stale))
+
+
+def _convert_all(dataset: Dataset, source: DataFrame, months: list[str] | None) -> caching.Refresh:
+    """With no month to skip, the source is measured while it is written and so is read once.
+
+    Every row holds its month, so if the source as a whole reads back equal, each month does. If it
+    does not, or nothing was written, it is measured by month after all to name those at fault.
+    """
+    given, stored = Observation(), Observation()
+    whole = content_fingerprint(source.columns).alias("fingerprint")
+    # A null, empty or overlong month cannot name a folder. Left out here, it is refused below.
+    rows = source.observe(given, whole).where(F.length("source_month") == len("YYYY-MM"))
+    written = dataset.write(rows, months or ())
+    outputs = caching.fingerprints(dataset.read_with_part(written).observe(stored, whole))
+    found = outputs if outputs and given.get == stored.get else _month_fingerprints(dataset, source)
+    entries = {
+        month: written[month] | {"inputs": inputs, "output": outputs.get(month, caching.NO_ROWS)}
+        for month, inputs in _month_inputs(found, months).items()
+    }
+    return caching.Refresh(entries, list(entries))
+
+
+def _month_fingerprints(dataset: Dataset, source: DataFrame) -> dict[str, dict]:
+    return caching.fingerprints(source.withColumn("part", dataset.part()))
+
+
+def _month_inputs(found: dict[str, dict], months: list[str] | None) -> dict[str, dict]:
+    months = checked_months(found) if months is None else months
+    return {month: {"source": found.get(month, caching.NO_ROWS)} for month in months}
 
 
 def prepare_replay_source(

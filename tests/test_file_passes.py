@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from curbcast.errors import LossyConversion
-from curbcast.plans import migration
+from curbcast.plans import caching, ingestion, migration
+from curbcast.queries.ingestion import convert_trips_to_csv
 from curbcast.sources import formats
-from tests.support import frame, rows_of, tallied
+from curbcast.sources.tables import Tables
+from tests.support import frame, rows_of, tallied, time
 
 NOTES = "id bigint, note string"
+TRIPS = [("2025-01", None), ("2025-01", None), ("2025-02", time("2025-02-03 08:00:00.000001"))]
 
 
 @pytest.fixture
@@ -44,3 +47,45 @@ def test_a_lossy_migration_is_neither_published_nor_archived(spark, folder):
     with pytest.raises(LossyConversion, match="a.parquet"):
         migration.migrate_tree(folder)
     assert (folder / "features").names() == ["a.parquet", "b.csv"]
+
+
+def test_a_conversion_with_nothing_to_skip_reads_its_source_once(spark, project, tally):
+    source = tallied(frame(spark, "taxi_trips", TRIPS), tally)
+    for options in ({"months": ["2025-01"]}, {"months": ["2025-02"]}, {"force": True}):
+        tally.value = 0
+        assert set(ingestion.convert_to_csv(project, source, **options).values()) == {"converted"}
+        assert tally.value == len(TRIPS)
+
+
+def test_two_conversions_and_their_comparison_take_a_pass_each(spark, tally, monkeypatch):
+    source = tallied(frame(spark, "taxi_trips", TRIPS), tally)
+    monkeypatch.setattr(Tables, "read", lambda tables, name: source)
+    months = rows_of(convert_trips_to_csv(spark, "unused"), "row_count", "differing_rows")
+    assert months == [(1, 0), (2, 0)]
+    assert tally.value == 3 * len(TRIPS)
+
+
+@pytest.mark.parametrize("months", [None, ["2025-01", "2025-06"]])
+@pytest.mark.parametrize("rows", [[], TRIPS])
+def test_each_month_records_the_fingerprint_of_its_own_source(spark, project, rows, months):
+    source = frame(spark, "taxi_trips", rows)
+    found = caching.fingerprints(source.withColumn("part", source.source_month))
+    expected = {month: found.get(month, caching.NO_ROWS) for month in months or found}
+    assert ingestion.convert_to_csv(project, source, months) == dict.fromkeys(expected, "converted")
+    published = project.trip_csv.published()
+    assert {month: entry["inputs"]["source"] for month, entry in published.items()} == expected
+    assert ingestion.convert_to_csv(project, source, months) == dict.fromkeys(expected, "cached")
+
+
+@pytest.mark.parametrize("month", [None, "", "2025-13", "2025/01", "9" * 300])
+def test_a_source_with_a_senseless_month_is_refused(spark, project, month):
+    with pytest.raises(ValueError, match=f"not: {month}$"):
+        ingestion.convert_to_csv(project, frame(spark, "taxi_trips", [*TRIPS, (month,)]))
+    assert project.trip_csv.published() == {}
+
+
+def test_a_lossy_conversion_names_its_month_and_publishes_nothing(spark, project, monkeypatch):
+    monkeypatch.setitem(formats._CSV_WRITE_OPTIONS, "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    with pytest.raises(LossyConversion, match="the CSV of 2025-02 does not"):
+        ingestion.convert_to_csv(project, frame(spark, "taxi_trips", TRIPS))
+    assert project.trip_csv.published() == {}
