Parse each line of the daily CSV batches once

Symptom: demand_from_source_files worked through every daily line three times: to find headers, to validate batches and to count pickups.
Evidence: On 0.09 GB, each of those steps read all 606,818 lines, and they took 5, 11 and 28 s of raw executor time. The last parsed the records again, and once more for each pushed-down time filter.
Fix: Only a file's first line goes to the header step. The others are parsed once into date, time and zone, which validation and counting share through a cache that can spill and is released at the end.
Effect: at 1 GB of input CPU 1078 -> 878 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 8.41 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5644 -> 3582 s, shuffle 6.32 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 53.08 -> 53.49 GB, longest task 82 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1094 -> 963 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 8.38 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -70,12 +70,23 @@ def _publish_valid_batches(
     if not folder.names():
         return statuses
     lines = read_daily_csv_lines(folder.spark, folder.path, days)
-    headers = materialize(trip_csv.file_headers(lines))
-    records = trip_csv.parse_records(lines, headers)
+    # Each line is parsed once: a file's first as its header, and the others into three narrow
+    # columns that validation and counting share.
+    headers = materialize(trip_csv.file_headers(lines.where("line_no = 1")).drop("record_count"))
+    records = trip_csv.parse_records(lines, headers).select("batch_date", "pickup_time", "zone_id")
+    records.persist()
+    try:
+        delivered = _judge_batches(records, headers)
+        valid = [day for day, status in delivered.items() if status == "valid"]
+        pickups = records.where(F.col("batch_date").isin(valid))
+        return statuses | delivered | demand.publish_demand(project, pickups, zones, valid, force)
+    finally:
+        records.unpersist()
+
+
+def _judge_batches(records: DataFrame, headers: DataFrame) -> dict[date, str]:
     judged = trip_csv.validate_batches(records, trip_csv.delivered_batches(headers))
     delivered = dict(sorted(judged.select("batch_date", "status").collect()))
     if refused := [f"{day} ({status})" for day, status in delivered.items() if status != "valid"]:
         _LOG.warning("refused daily batches: %s", ", ".join(refused))
-    valid = [day for day, status in delivered.items() if status == "valid"]
-    pickups = records.where(F.col("batch_date").isin(valid))
-    return statuses | delivered | demand.publish_demand(project, pickups, zones, valid, force)
+    return delivered

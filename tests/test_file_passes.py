@@ -1,15 +1,20 @@
 """The jobs on CSV files take few passes over their rows, and still notice what is wrong."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameReader
 
 from curbcast.errors import LossyConversion
-from curbcast.plans import caching, ingestion, migration
+from curbcast.operators import trip_csv
+from curbcast.plans import caching, ingestion, migration, source_files
 from curbcast.queries.ingestion import convert_trips_to_csv
+from curbcast.session import default_setting
 from curbcast.sources import formats
 from curbcast.sources.tables import Tables
 from tests.support import frame, rows_of, tallied, time
 
+HEADER = "tpep_pickup_datetime,PULocationID"
 NOTES = "id bigint, note string"
 TRIPS = [("2025-01", None), ("2025-01", None), ("2025-02", time("2025-02-03 08:00:00.000001"))]
 
@@ -19,6 +24,17 @@ def tally(spark):
     return spark.sparkContext.accumulator(0)
 
 
+def publish_batches(folder, *batches):
+    """Deliver one batch a day from 1 January on, and give the statuses of the first week."""
+    source = folder / "source"
+    (source / "zones.csv").write_text("LocationID,Borough,Zone\n1,Manhattan,A\n")
+    (source / "monthly/2025-01.csv").write_text(f"{HEADER}\n")
+    for day, lines in enumerate(batches, start=1):
+        (source / f"daily/2025-01-0{day}/trips.csv").write_text("\n".join(lines))
+    feeds = source_files.publish_feeds(source, folder / "feeds", date(2025, 1, 1), date(2025, 1, 7))
+    return list(feeds["daily"].values())
+
+
 def test_a_migration_reads_each_source_once(spark, folder, tally, monkeypatch):
     formats.write_new(spark.range(5), folder / "source/downloads/2025-01.parquet")
     formats.write_new(spark.range(7), folder / "features/a.parquet")
@@ -89,3 +105,40 @@ def test_a_lossy_conversion_names_its_month_and_publishes_nothing(spark, project
     with pytest.raises(LossyConversion, match="the CSV of 2025-02 does not"):
         ingestion.convert_to_csv(project, frame(spark, "taxi_trips", TRIPS))
     assert project.trip_csv.published() == {}
+
+
+def test_each_daily_line_is_parsed_once_and_then_released(spark, folder, tally, monkeypatch):
+    headers, parse = trip_csv.file_headers, trip_csv.parse_records
+    monkeypatch.setattr(trip_csv, "file_headers", lambda lines: headers(tallied(lines, tally)))
+    monkeypatch.setattr(trip_csv, "parse_records", lambda *given: tallied(parse(*given), tally))
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(persisted())
+    statuses = publish_batches(folder, [HEADER, "2025-01-01 08:00:00,1", "2025-01-01 09:00:00,1"])
+    assert (statuses[0], tally.value) == ("prepared", 3)
+    assert set(persisted()) <= before
+
+
+def test_repeated_records_count_and_those_of_refused_batches_do_not(folder):
+    # The damaged batches are made up for the test.
+    trip = "2025-01-01 08:59:59.999999,1"
+    batches = {
+        "prepared": [HEADER, trip, "", trip],
+        "invalid_time": [HEADER, ",1", "2025-01-02 08:00:00,1"],
+        "missing_zone": [HEADER, "2025-01-03 08:00:00,"],
+        "wrong_date": [HEADER, trip],
+        "empty": [HEADER, " "],
+        "missing_columns": ["PULocationID", "1"],
+    }
+    assert publish_batches(folder, *batches.values()) == [*batches, "missing"]
+    stored = source_files.feed_project(folder / "feeds", "daily").demand.read()
+    assert stored.count() == 24
+    assert rows_of(stored.where("trip_count > 0")) == [(time("2025-01-01 08:00"), 1, "A", 2)]
+
+
+def test_only_the_very_first_line_is_a_header_however_files_are_split(spark, folder):
+    long = [HEADER, *["2025-01-01 08:00:00,1"] * 300]
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+        statuses = publish_batches(folder, long, ["", HEADER, "2025-01-02 08:00:00,1"], [])
+    assert statuses[:3] == ["prepared", "missing_columns", "missing"]
+    stored = source_files.feed_project(folder / "feeds", "daily").demand.read()
+    assert rows_of(stored.where("trip_count > 0"), "trip_count") == [(300,)]
